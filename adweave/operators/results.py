@@ -1,0 +1,159 @@
+"""The six results of the main job. The same code serves batch runs and streams."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adweave.feeds import BIDS, IMPRESSIONS
+from adweave.functions.numbers import rate, spend_band, user_sketch
+from adweave.functions.times import WINDOW, interval, window_bounds
+
+PROFILE_COLUMNS = ("user_id", "geo_location", "user_age", "user_gender", "user_interests")
+
+# All that the five results below the join read from it.
+JOINED_COLUMNS = (
+    *PROFILE_COLUMNS,
+    "ad_campaign_id",
+    "website",
+    "conversion_type",
+    IMPRESSIONS.time_column,
+    BIDS.time_column,
+)
+
+
+def avg_spent(bids: DataFrame, width: timedelta = WINDOW) -> DataFrame:
+    """The mean price of cleaned ``bids`` per window and user, with its spend band."""
+    return (
+        bids.groupBy(F.window(BIDS.time_column, interval(width)), "user_id")
+        .agg(F.avg("bid_price").alias("avg_spent"))
+        .select(*window_bounds(), "user_id", "avg_spent")
+        .withColumn("avg_spent_threshold", spend_band("avg_spent"))
+    )
+
+
+def user_profile(joined: DataFrame) -> DataFrame:
+    """The viewer's place, age, gender and interests, once per joined row."""
+    return joined.select(*PROFILE_COLUMNS)
+
+
+@dataclass(frozen=True)
+class WindowReport:
+    """A result that groups the joined rows by window of bid time. Call it on them to build it.
+
+    Attributes:
+        keys: What it groups by, besides the window.
+        columns: Its value columns, from the measures that ``window_measures`` gives.
+        counts_users: Whether it needs the ``users`` measure.
+        lists_conversions: Whether it needs the ``steps`` measure, and converted rows only.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    columns: Callable[[], dict[str, Column]]
+    counts_users: bool = False
+    lists_conversions: bool = False
+
+    def __call__(self, joined: DataFrame, width: timedelta = WINDOW) -> DataFrame:
+        return self.from_measures(window_measures(joined, [self], width))
+
+    def from_measures(self, measures: DataFrame) -> DataFrame:
+        values = [column.alias(name) for name, column in self.columns().items()]
+        mine = measures.filter(F.col("report") == self.name)
+        return mine.select("window_start", "window_end", *self.keys, *values)
+
+
+def window_measures(
+    joined: DataFrame, reports: Sequence[WindowReport], width: timedelta = WINDOW
+) -> DataFrame:
+    """Aggregate the joined rows for several reports at once, so that streams share one join.
+
+    One row per ``report``, window and that report's keys, with the measures ``conversions``
+    (joined rows that have one), ``users`` (distinct users) and ``steps`` (campaign and type of
+    each conversion, in order of impression time). Rows without a bid are in no window.
+    """
+
+    def for_reports(wanted: Callable[[WindowReport], bool]) -> Column:
+        return F.col("report").isin([report.name for report in reports if wanted(report)])
+
+    def group_key(key: str) -> Column:
+        return F.when(for_reports(lambda report: key in report.keys), F.col(key)).alias(key)
+
+    names = [report.name for report in reports]
+    keys = sorted({key for report in reports for key in report.keys})
+    converted = F.isnotnull("conversion_type")
+    listed = for_reports(lambda report: report.lists_conversions)
+    step = F.struct(
+        F.unix_micros(IMPRESSIONS.time_column).alias("time"), "ad_campaign_id", "conversion_type"
+    )
+    rows = (
+        joined.withColumn("report", F.explode(F.lit(names)) if len(names) > 1 else F.lit(names[0]))
+        .filter(converted | ~listed)
+        .select(
+            "report",
+            BIDS.time_column,
+            *map(group_key, keys),
+            converted.alias("converted"),
+            F.when(for_reports(lambda report: report.counts_users), F.col("user_id")).alias("user"),
+            F.when(listed, step).alias("step"),
+        )
+    )
+
+    measures = {"conversions": F.count_if("converted")}
+    if any(report.counts_users for report in reports):
+        measures["users"] = _distinct_users(rows.isStreaming)
+    if any(report.lists_conversions for report in reports):
+        measures["steps"] = F.sort_array(F.collect_list("step"))
+    return (
+        rows.groupBy(F.window(BIDS.time_column, interval(width)), "report", *keys)
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .select(*window_bounds(), "report", *keys, *measures)
+    )
+
+
+def _distinct_users(streaming: bool) -> Column:
+    """A stream keeps a sketch of bounded size per group, good to about 2%.
+
+    A batch counts exactly: groups are so many that a task sees few rows of each, and shuffling
+    user ids costs no more than shuffling sketches would.
+    """
+    return F.hll_sketch_estimate(user_sketch("user")) if streaming else F.count_distinct("user")
+
+
+def _funnel_columns() -> dict[str, Column]:
+    return {
+        "ad_campaign_list": F.array_compact("steps.ad_campaign_id"),
+        "conversion_type_list": F.col("steps.conversion_type"),
+    }
+
+
+def _ctr_columns(users: Column) -> dict[str, Column]:
+    """``impressions`` counts users rather than rows, so ``ctr`` can exceed 1."""
+    conversions = F.col("conversions")
+    return {"impressions": users, "conversions": conversions, "ctr": rate(conversions, users)}
+
+
+def _website_columns() -> dict[str, Column]:
+    return {
+        "conversions": F.col("conversions"),
+        "unique_users": F.col("users"),
+        "conversion_rate": rate("conversions", "users"),
+    }
+
+
+funnel = WindowReport("funnel", ("user_id",), _funnel_columns, lists_conversions=True)
+campaign_ctr = WindowReport(
+    "campaign_ctr", ("ad_campaign_id",), lambda: _ctr_columns(F.col("users")), counts_users=True
+)
+website_conversion_rate = WindowReport(
+    "website_conversion_rate", ("website", "conversion_type"), _website_columns, counts_users=True
+)
+user_performance = WindowReport(
+    "user_performance", ("user_id",), lambda: _ctr_columns(F.isnotnull("user_id").cast("bigint"))
+)
+
+WINDOW_REPORTS = (funnel, campaign_ctr, website_conversion_rate, user_performance)

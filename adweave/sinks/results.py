@@ -1,0 +1,61 @@
+"""The six result tables of the main job."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adweave.sinks.tables import Table
+
+# Each table and the column that it is partitioned by.
+RESULT_TABLES = {
+    "avg_spent": "avg_spent_threshold",
+    "user_profile": "user_age",
+    "funnel": None,
+    "campaign_ctr": None,
+    "website_conversion_rate": "website",
+    "user_performance": None,
+}
+
+
+def result_tables(
+    spark: SparkSession, out_dir: str, paths: Mapping[str, str] | None = None
+) -> dict[str, Table]:
+    """The six tables by name. They lie in ``out_dir`` unless ``paths`` names another place."""
+    paths = paths or {}
+    if unknown := sorted(set(paths) - set(RESULT_TABLES)):
+        raise ValueError(f"unknown result tables: {unknown}")
+    return {
+        name: Table(spark, paths.get(name, f"{out_dir}/{name}"), partition_by)
+        for name, partition_by in RESULT_TABLES.items()
+    }
+
+
+def highest_spend_first() -> list[Column]:
+    """The order of ``avg_spent``. The further columns let a common mean span several tasks."""
+    return [F.desc("avg_spent"), F.asc("window_start"), F.asc("user_id")]
+
+
+def control_totals(tables: Mapping[str, Table]) -> DataFrame:
+    """Each stored table's ``row_count`` and ``control_total``, for reconciling runs.
+
+    The total counts 'high' rows in ``avg_spent``, known ages in ``user_profile``, and conversions
+    in the four windowed tables, which must therefore agree.
+    """
+    special = {
+        "avg_spent": F.count_if(F.col("avg_spent_threshold") == "high"),
+        "user_profile": F.count("user_age"),
+        "funnel": F.sum(F.array_size("conversion_type_list")),
+    }
+    summaries = [
+        table.read().agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(special.get(name, F.sum("conversions"))).alias("control_total"),
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, summaries)

@@ -1,0 +1,108 @@
+"""The six result tables, kept up to date from streams of typed rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adweave.feeds import Feeds
+from adweave.operators import results
+from adweave.operators.cleaning import clean_bids, clean_feeds, clean_impressions, mean_price
+from adweave.operators.matching import SHOWN_AT, MatchRule, hot_requests, join_feeds
+from adweave.operators.request_grid import HotRequest
+from adweave.session import in_parallel
+from adweave.sinks.results import highest_spend_first
+from adweave.sinks.tables import Table
+from adweave.streaming.runs import MicroBatch, StreamRun
+
+DEFAULT_LOOKBACK = timedelta(days=1)
+
+
+def pinned_fill_price(run: StreamRun, baseline: DataFrame) -> Column:
+    """The mean price of the ``baseline`` bids at the first start. Restarts keep it."""
+    return F.lit(run.pinned("fill_price", lambda: mean_price(baseline).first()[0])).cast("double")
+
+
+def pinned_rule(run: StreamRun, lookback: timedelta | None) -> MatchRule:
+    """The match rule of the first start. Restarts keep it.
+
+    A stream that stays open always has a look-back. Without one it could forget no bid, and no
+    window of bid time could close, since any later impression might still add to it.
+    """
+    first = DEFAULT_LOOKBACK if lookback is None and not run.options.final else lookback
+    seconds = run.pinned("lookback", lambda: None if first is None else first.total_seconds())
+    kept = None if seconds is None else timedelta(seconds=seconds)
+    if lookback not in (None, kept):
+        raise ValueError(f"this checkpoint was started with a look-back of {kept}")
+    return MatchRule(lookback=kept)
+
+
+def join_streams(
+    run: StreamRun, arriving: Feeds, at_start: Feeds, lookback: timedelta | None = None
+) -> DataFrame:
+    """Clean and join the timed rows of the ``arriving`` streams, under their lateness limits.
+
+    Args:
+        at_start: The rows already waiting, as batch frames. At the first start they fix the fill
+            price and which request ids are spread over several tasks.
+    """
+    rule = pinned_rule(run, lookback)
+    fill_price = pinned_fill_price(run, at_start.bids)
+    hot = run.pinned("hot_requests", lambda: hot_requests(clean_feeds(at_start, fill_price), rule))
+    cleaned = clean_feeds(arriving, fill_price)
+    timed = cleaned.map(lambda rows, feed: run.watermarked(rows, feed.time_column, feed.lateness))
+    joined = join_feeds(timed, rule, [HotRequest(*request) for request in hot])
+    # A copy has no watermark, which leaves bid time as the one event time that Spark allows.
+    return joined.withColumn(SHOWN_AT, F.timestamp_micros(F.unix_micros(SHOWN_AT)))
+
+
+def with_untimed_impressions(joined: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Add the raw ``impressions`` that have no time, and so bypass ``join_streams``, unmatched."""
+    untimed = clean_impressions(impressions).filter(F.isnull(SHOWN_AT))
+    return joined.unionByName(untimed, allowMissingColumns=True)
+
+
+def start_spend(run: StreamRun, bids: DataFrame, baseline: DataFrame, table: Table) -> None:
+    """Replace ``avg_spent`` at each update. No bid is too late to change its window."""
+    spend = results.avg_spent(clean_bids(bids, pinned_fill_price(run, baseline)))
+    run.keep_current("avg_spent", spend, table, highest_spend_first())
+
+
+def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str, Table]) -> None:
+    """Append each window, once it closes, to those windowed tables that are in ``tables``.
+
+    They share one query, and so one copy of the join's state.
+    """
+    reports = [report for report in results.WINDOW_REPORTS if report.name in tables]
+
+    def append(batch: MicroBatch) -> None:
+        def write(report: results.WindowReport) -> None:
+            tables[report.name].append(report.from_measures(measures), batch.write_id)
+
+        measures = batch.rows.persist()
+        try:
+            if measures.count() or not all(tables[report.name].exists() for report in reports):
+                in_parallel(run.spark, write, reports)
+        finally:
+            measures.unpersist()
+
+    if reports:
+        run.start("window_reports", results.window_measures(joined, reports), append)
+
+
+def start_joined_results(
+    run: StreamRun,
+    arriving: Feeds,
+    at_start: Feeds,
+    tables: Mapping[str, Table],
+    lookback: timedelta | None = None,
+) -> None:
+    """Append to those of the five tables below the join that are in ``tables``."""
+    joined = join_streams(run, arriving, at_start, lookback)
+    if "user_profile" in tables:
+        profiles = results.user_profile(with_untimed_impressions(joined, arriving.impressions))
+        run.append_to("user_profile", profiles, tables["user_profile"])
+    start_window_reports(run, joined, tables)
