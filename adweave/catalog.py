@@ -42,3 +42,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if name.endswith("_query")
 }
+
+
+def purpose(name: str) -> str:
+    """What the query ``name`` is for, in one line."""
+    return QUERIES[name].__doc__.splitlines()[0]

@@ -11,7 +11,7 @@ removal effects, where removing the websites in turn would solve a chain for eac
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import ANONYMOUS_USER, CONVERSIONS, EVENT_TIME, IMPRESSIONS
@@ -43,7 +43,7 @@ def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     so_far = {"previous": (F.max, F.struct(*order)), "ended": (F.max, F.col("converts"))}
     piece = minute_if(is_hot(events, ["user_id"]), EVENT_TIME)
 
-    def step(source, steps):
+    def step(source: str, steps: Column) -> Column:
         target = F.col("website").alias("target")
         return F.struct(F.col(source).alias("source"), target, steps.alias("steps"))
 
@@ -118,7 +118,7 @@ def _solve_by_squaring(chances: DataFrame) -> DataFrame:
         totals = terms.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
         return materialize(totals, scratch)
 
-    def total(target_is):
+    def total(target_is: Column) -> Column:
         return F.sum(F.when(target_is, F.col("chance")).otherwise(0.0))
 
     with scratch_folder(chances.sparkSession) as scratch:

@@ -32,8 +32,10 @@ def usable_price() -> Column:
 
 
 def fit_prices(bids: DataFrame) -> PipelineModel | None:
-    examples = having(_with_traits(bids).withColumn("label", F.log(usable_price())), "label")
-    return fit_on_traits(examples, LinearRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
+    """Least squares on the mean of each group of like bids, which gives the same fit as on all."""
+    priced = having(_with_traits(bids).withColumn("label", F.log(usable_price())), "label")
+    alike = priced.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    return fit_on_traits(alike, LinearRegression(maxIter=20, tol=1e-5), _SHRINKAGE)
 
 
 def with_predicted_price(bids: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -54,8 +54,8 @@ def impression_examples(feeds: Feeds) -> DataFrame:
 
 
 def fit_propensity(examples: DataFrame) -> PipelineModel | None:
-    labelled = examples.withColumn("label", F.col("converted").cast("double"))
-    return fit_on_traits(labelled, LogisticRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
+    alike = examples.groupBy("traits", F.col("converted").cast("double").alias("label")).count()
+    return fit_on_traits(alike, LogisticRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
 
 
 def with_probability(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

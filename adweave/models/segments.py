@@ -2,13 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import BIDS, CONVERSIONS, EVENT_TIME
 from adweave.functions.numbers import HIGH_SPEND_FROM, finite
 from adweave.operators.cleaning import having, typed
-from adweave.session import in_parallel
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
@@ -18,7 +17,7 @@ _NIGHT_ENDS_AT_HOUR = 6
 def user_behaviour(bids: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per bidding user: bids, typed conversions, and the shares of high and of night-time bids."""
 
-    def share(condition):
+    def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
     bidding = (
@@ -36,11 +35,10 @@ def user_behaviour(bids: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def user_segments(behaviour: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
+def user_segments(behaviour: DataFrame, segments: int = 6) -> DataFrame:
     """Add each user's ``segment``, numbered from 0, to the output of ``user_behaviour``.
 
-    Counts enter by their logarithm, and all four measures are scaled to variance 1. As k-means
-    can settle badly, it is run from several ``starts`` and the tightest result is kept.
+    Counts enter by their logarithm, and all four measures are scaled to variance 1.
     """
     users = materialize(behaviour)
     measures = [F.log1p("bids"), F.log1p("conversions"), F.col("high_share"), F.col("night_share")]
@@ -50,13 +48,8 @@ def user_segments(behaviour: DataFrame, segments: int = 6, starts: int = 3) -> D
 
     scaled = [measure / (spread or 1.0) for measure, spread in zip(measures, spreads)]
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = in_parallel(
-        users.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points),
-        range(starts),
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, seed=0, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def user_segments_query(spark: SparkSession, data_dir: str) -> DataFrame:

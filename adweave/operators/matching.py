@@ -125,7 +125,7 @@ def _join(sides: list[Side], rule: MatchRule, hot: Sequence[HotRequest]) -> Data
 
     for axis in range(1, len(sides)):
         time = F.col(sides[axis].time)
-        partners = frames[axis].withColumn("key", F.col(REQUEST_ID))
+        partners = having(frames[axis], REQUEST_ID).withColumn("key", F.col(REQUEST_ID))
         partners = partners.withColumnsRenamed(keys).drop(*joined.columns)
         matches = [F.col(mine) == F.col(theirs) for mine, theirs in keys.items()]
         matches += [F.isnotnull(REQUEST_ID), rule.holds(F.col(SHOWN_AT), time)]

@@ -23,6 +23,14 @@ _SETTINGS = {
 }
 
 
+def session_builder(app_name: str = "adweave") -> SparkSession.Builder:
+    """A builder with the settings that can only be made before a session starts."""
+    # Recording the Python call site of every expression takes most of the time to build a plan.
+    return SparkSession.builder.appName(app_name).config(
+        "spark.python.sql.dataFrameDebugging.enabled", "false"
+    )
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -33,12 +41,21 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
     if is_local(spark):
-        # By default Spark lists folders with a task each, which only pays off on a cluster.
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        for key, value in _local_defaults(spark).items():
+            spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # Listing folders with a task each only pays off on a cluster.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # A small result can fill many partition folders, which one task would write in turn.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block."""

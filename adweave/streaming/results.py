@@ -15,6 +15,7 @@ from adweave.operators.matching import SHOWN_AT, MatchRule, hot_requests, join_f
 from adweave.operators.request_grid import HotRequest
 from adweave.session import in_parallel
 from adweave.sinks.results import highest_spend_first
+from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import MicroBatch, StreamRun
 
@@ -78,19 +79,19 @@ def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str,
     """
     reports = [report for report in results.WINDOW_REPORTS if report.name in tables]
 
-    def append(batch: MicroBatch) -> None:
-        def write(report: results.WindowReport) -> None:
+    def append_to_each(batch: MicroBatch) -> None:
+        def append(report: results.WindowReport) -> None:
             tables[report.name].append(report.from_measures(measures), batch.write_id)
 
-        measures = batch.rows.persist()
-        try:
-            if measures.count() or not all(tables[report.name].exists() for report in reports):
-                in_parallel(run.spark, write, reports)
-        finally:
-            measures.unpersist()
+        with scratch_folder(run.spark) as scratch:
+            measures = materialize(batch.rows, scratch)
+            in_parallel(run.spark, append, reports)
 
-    if reports:
-        run.start("window_reports", results.window_measures(joined, reports), append)
+    if len(reports) > 1:
+        run.start("window_reports", results.window_measures(joined, reports), append_to_each)
+    elif reports:
+        (report,) = reports
+        run.append_to(report.name, report(joined), tables[report.name])
 
 
 def start_joined_results(
