@@ -9,23 +9,17 @@ where b holds the chances of converting straight from each website. One matrix t
 removal effects, where removing the websites in turn would solve a chain for each.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import ANONYMOUS_USER, CONVERSIONS, EVENT_TIME, IMPRESSIONS
 from adweave.operators.cleaning import having, typed
-from adweave.operators.ordered import minute_if, running
+from adweave.operators.matrices import fundamental_matrix
+from adweave.operators.ordered import minute_if, numbered, running
 from adweave.operators.skew import is_hot
-from adweave.sinks.scratch import materialize, scratch_folder
+from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
-# A chain of up to this many websites (a 32 MB matrix) is inverted directly; a larger one by joins.
-MAX_DENSE_WEBSITES = 2_000
-
-_NEGLIGIBLE_CHANCE = 1e-14
-
 
 def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     """How many ``steps`` users took from website ``source`` to ``target``.
@@ -58,26 +52,27 @@ def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(steps: DataFrame, max_dense: int = MAX_DENSE_WEBSITES) -> DataFrame:
+def markov_attribution(steps: DataFrame) -> DataFrame:
     """Each website's ``visits``, ``removal_effect`` and ``credit``, from ``journey_steps``.
 
     Credit shares out the converted journeys in proportion to the removal effects.
     """
     steps = materialize(steps)
-    visits = having(steps, "target").groupBy(F.col("target").alias("source"))
-    visits = visits.agg(F.sum("steps").alias("visits"))
-    chances = steps.join(visits, "source").select(
-        "source", "target", (F.col("steps") / F.col("visits")).alias("chance")
-    )
-    websites, converted = steps.agg(
+    arrivals = having(steps, "target").groupBy(F.col("target").alias("website"))
+    websites = numbered(arrivals.agg(F.sum("steps").alias("visits")), [F.asc("website")], "state")
+    website_count, converted = steps.agg(
         F.count_distinct("target"), F.sum(F.when(F.isnull("target"), F.col("steps")))
     ).first()
-    solve = _solve_by_inverting if websites <= max_dense else _solve_by_squaring
 
-    # A website that no step leaves is never returned to, and never converts.
-    journeys_won = F.zeroifnull(F.col("visits") / F.col("returns") * F.col("converts"))
-    effects = visits.join(solve(chances), "source", "left").select(
-        F.col("source").alias("website"),
+    # Converting is state 0, which no step leaves, so its expected visits are its chance.
+    chances = (
+        steps.join(websites.toDF("row", "source", "visits"), "source")
+        .join(websites.drop("visits").toDF("column", "target"), "target", "left")
+        .withColumns({"column": F.zeroifnull("column"), "chance": F.col("steps") / F.col("visits")})
+    )
+    journeys_won = F.col("visits") / F.col("diagonal") * F.greatest("first_column", F.lit(0.0))
+    effects = websites.join(fundamental_matrix(chances, website_count + 1), "state").select(
+        "website",
         "visits",
         (journeys_won / F.lit(converted).cast("double")).alias("removal_effect"),
     )
@@ -88,47 +83,3 @@ def markov_attribution(steps: DataFrame, max_dense: int = MAX_DENSE_WEBSITES) ->
 def markov_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each website by the share of conversions that would be lost without it."""
     return markov_attribution(journey_steps(*read_some(spark, data_dir, IMPRESSIONS, CONVERSIONS)))
-
-
-def _solve_by_inverting(chances: DataFrame) -> DataFrame:
-    """Per ``source``: N[w, w] as ``returns``, and (N b)[w] as ``converts``."""
-    sources, targets, values = chances.toArrow().to_pydict().values()
-    states = list(dict.fromkeys([None, *sources, *targets]))
-    index = {state: position for position, state in enumerate(states)}
-    matrix = np.eye(len(states))
-    matrix[[index[state] for state in sources], [index[state] for state in targets]] -= values
-    # Converting is state 0, which no step leaves, so its expected visits are its chance.
-    fundamental = np.linalg.inv(matrix)
-    solved = {
-        "source": pa.array(states, pa.string()),
-        "returns": fundamental.diagonal(),
-        "converts": fundamental[:, 0].clip(min=0),
-    }
-    return chances.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_by_squaring(chances: DataFrame) -> DataFrame:
-    """The same by sparse matrix products, doubling the length of the walks summed each time."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        walks = left.toDF("source", "via", "there").join(right.toDF("via", "target", "on"), "via")
-        return walks.select("source", "target", (F.col("there") * F.col("on")).alias("chance"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        totals = terms.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
-        return materialize(totals, scratch)
-
-    def total(target_is: Column) -> Column:
-        return F.sum(F.when(target_is, F.col("chance")).otherwise(0.0))
-
-    with scratch_folder(chances.sparkSession) as scratch:
-        longest = all_lengths = summed(chances)
-        while not longest.filter(F.col("chance") > _NEGLIGIBLE_CHANCE).isEmpty():
-            all_lengths = summed(all_lengths.union(product(longest, all_lengths)))
-            longest = summed(product(longest, longest))
-        return materialize(
-            all_lengths.groupBy("source").agg(
-                (1 + total(F.col("target") == F.col("source"))).alias("returns"),
-                total(F.isnull("target")).alias("converts"),
-            )
-        )

@@ -1,0 +1,108 @@
+"""Inverting a matrix that may be too large for one task."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adweave.sinks.scratch import materialize, scratch_folder
+
+# A task holds at most four square tiles of this side, 8 MB each.
+MAX_TILE_SIDE = 1_024
+
+_TILE_SCHEMA = "tile_row int, tile_column int, cells binary"
+
+
+def fundamental_matrix(chances: DataFrame, states: int, max_side: int = MAX_TILE_SIDE) -> DataFrame:
+    """The diagonal and the first column of (I - Q)^-1, for the step ``chances`` Q of a chain.
+
+    This is Gauss-Jordan elimination on tiles, with one stored pass per row of tiles. It needs no
+    pivoting, provided that every walk of the chain ends sooner or later.
+
+    Args:
+        chances: ``row``, ``column`` and ``chance``, with the ``states`` numbered from 0.
+
+    Returns:
+        ``state``, ``diagonal`` and ``first_column``.
+    """
+    per_side = -(-states // max_side)
+    side = -(-states // per_side)
+
+    def read_off(tiles):
+        import numpy as np
+        import pyarrow as pa
+
+        row = tiles["tile_row"][0].as_py()
+        cells = dict(zip(tiles["tile_column"].to_pylist(), tiles["cells"].to_pylist()))
+        return pa.table(
+            {
+                "state": row * side + np.arange(side),
+                "diagonal": np.frombuffer(cells[row])[:: side + 1],
+                "first_column": np.frombuffer(cells[0])[::side],
+            }
+        )
+
+    with scratch_folder(chances.sparkSession) as scratch:
+        tiles = _identity_minus(chances, per_side, side)
+        for pivot in range(per_side):
+            stored = materialize(tiles, scratch) if pivot else tiles
+            tiles = _eliminate(stored, pivot, per_side, side)
+        wanted = tiles.filter(F.col("tile_column").isin(F.lit(0), F.col("tile_row")))
+        entries = wanted.groupBy("tile_row").applyInArrow(
+            read_off, "state bigint, diagonal double, first_column double"
+        )
+        return materialize(entries.filter(F.col("state") < states))
+
+
+def _identity_minus(chances: DataFrame, per_side: int, side: int) -> DataFrame:
+    """Every tile of I - Q, the empty ones too."""
+
+    def fill(key, entries):
+        import numpy as np
+        import pandas as pd
+
+        cells = np.eye(side) if key[0] == key[1] else np.zeros((side, side))
+        np.subtract.at(cells, (entries["row"] % side, entries["column"] % side), entries["chance"])
+        return pd.DataFrame([(*key, cells.tobytes())])
+
+    tile = F.col("id")
+    corners = chances.sparkSession.range(per_side**2).select(
+        F.floor(tile / per_side) * side, tile % per_side * side, F.lit(0.0)
+    )
+    return (
+        chances.select("row", "column", "chance")
+        .union(corners)
+        .groupBy(*[(F.col(index) / side).cast("int") for index in ("row", "column")])
+        .applyInPandas(fill, _TILE_SCHEMA)
+    )
+
+
+def _eliminate(tiles: DataFrame, pivot: int, per_side: int, side: int) -> DataFrame:
+    """One pass. A new tile needs the old one, the pivot, and the two where their lines cross."""
+
+    def update(key, received):
+        import numpy as np
+        import pandas as pd
+
+        row, column = key
+        old = {
+            (tile.tile_row, tile.tile_column): np.frombuffer(tile.cells).reshape(side, side)
+            for tile in received.itertuples()
+        }
+        new = np.linalg.inv(old[pivot, pivot])
+        if row != pivot:
+            new = -old[row, pivot] @ new
+        if column != pivot:
+            new = new @ old[pivot, column]
+        if pivot not in key:
+            new += old[key]
+        return pd.DataFrame([(row, column, new.tobytes())])
+
+    def needed_by(index: str) -> Column:
+        everywhere = F.sequence(F.lit(0), F.lit(per_side - 1))
+        return F.explode(F.when(F.col(index) == pivot, everywhere).otherwise(F.array(index)))
+
+    return (
+        tiles.withColumn("to_row", needed_by("tile_row"))
+        .withColumn("to_column", needed_by("tile_column"))
+        .groupBy("to_row", "to_column")
+        .applyInPandas(update, _TILE_SCHEMA)
+    )

@@ -1,4 +1,4 @@
-"""How far items have users in common, as a distributed matrix product."""
+"""How far items have users in common, as a distributed product of sparse matrices."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 TILE_ITEMS = 1_024
 
 _ROWS_PER_TASK = 1_000_000
-_USERS_PER_BLOCK = 4_096
 
 
 def shared_weight(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -34,19 +33,22 @@ def shared_weight(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
         import pandas as pd
 
         _, left_tile, right_tile = key
-        users, _ = pd.factorize(rows["user"])
         items, names = pd.factorize(rows["item"])
-        sides = (
-            np.where(rows["tile"] == left_tile, rows["left"], 0),
-            np.where(rows["tile"] == right_tile, rows["right"], 0),
-        )
+        rows = rows.assign(user=pd.factorize(rows["user"])[0], item=items).sort_values("user")
+        left = rows[(rows["tile"] == left_tile) & (rows["left"] != 0)]
+        right = rows[(rows["tile"] == right_tile) & (rows["right"] != 0)]
+        left_weights, right_weights = left["left"].to_numpy(), right["right"].to_numpy()
+        right_items = right["item"].to_numpy()
+        # For each left entry, the run of right entries that belong to its user.
+        starts = right["user"].searchsorted(left["user"], "left")
+        lengths = right["user"].searchsorted(left["user"], "right") - starts
+
         sums = np.zeros((len(names), len(names)))
-        for block in rows.groupby(users // _USERS_PER_BLOCK).indices.values():
-            positions = users[block] % _USERS_PER_BLOCK
-            left, right = matrices = np.zeros((2, positions.max() + 1, len(names)))
-            for matrix, weights in zip(matrices, sides):
-                matrix[positions, items[block]] = weights[block]
-            sums += left.T @ right
+        for item, own in left.groupby("item").indices.items():
+            runs = lengths[own]
+            shared = np.repeat(starts[own] + runs - runs.cumsum(), runs) + np.arange(runs.sum())
+            products = np.repeat(left_weights[own], runs) * right_weights[shared]
+            sums[item] = np.bincount(right_items[shared], products, len(names))
         a, b = sums.nonzero()
         return pd.DataFrame({"left_item": names[a], "right_item": names[b], "weight": sums[a, b]})
 
