@@ -9,8 +9,9 @@ from datetime import timedelta
 
 from adweave.catalog import QUERIES, purpose
 from adweave.job import MODES, JobPaths, run_job
-from adweave.session import session_builder
-from adweave.sinks.results import RESULT_TABLES
+from adweave.session import configure, session_builder
+from adweave.sinks.result_tables import RESULT_TABLES
+from adweave.sinks.tables import Table
 from adweave.streaming.runs import StreamOptions
 
 
@@ -68,6 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the feed tables")
     query.add_argument("--output", help="write Parquet here instead of showing the first rows")
 
+    export = commands.add_parser("export", help="copy a table's current rows to plain Parquet")
+    export.set_defaults(command=_export_table)
+    export.add_argument("table", help="folder of the table")
+    export.add_argument("--output", required=True, help="new folder for the copy")
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
     return parser
 
@@ -107,6 +113,11 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _export_table(options: argparse.Namespace) -> None:
+    rows = Table(configure(session_builder().getOrCreate()), options.table).read(stamped=True)
+    rows.write.parquet(options.output)
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name in QUERIES:
         print(f"{name}: {purpose(name)}")

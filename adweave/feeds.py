@@ -49,6 +49,11 @@ class Feed:
         """The declared columns as the raw files spell them."""
         return {self.name_in_files(column): kind for column, kind in self.columns.items()}
 
+    @property
+    def header(self) -> str:
+        """The first line of a CSV file that has the declared columns."""
+        return ",".join(self.file_columns)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())

@@ -30,6 +30,11 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def without_watermark(time: str) -> Column:
+    """A copy of a stream's ``time`` that isn't an event time, of which Spark allows only one."""
+    return F.timestamp_micros(F.unix_micros(time))
+
+
 def before(time: str, day: date) -> Column:
     """Whether ``time`` is null or earlier than ``day``. Never null, so it splits rows in two."""
     return F.col(time).isNull() | (F.col(time) < F.lit(day))

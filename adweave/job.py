@@ -10,21 +10,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.feeds import FEEDS, Feed, Feeds
-from adweave.operators import results, validation
+from adweave.operators import metrics, validation
 from adweave.operators.cleaning import clean_feeds
 from adweave.operators.matching import MatchRule, join_feeds
-from adweave.session import in_parallel
-from adweave.sinks.results import highest_spend_first, result_tables
+from adweave.session import in_parallel, scoped_settings
+from adweave.sinks.result_tables import highest_spend_first, result_tables
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
-from adweave.sources.files import read_folder
-from adweave.sources.parsers import parse_files, records_of
+from adweave.sources.files import parse_folder, read_folder
+from adweave.sources.parsers import records_of
 from adweave.streaming.landing import Landing
-from adweave.streaming.results import start_joined_results, start_spend
+from adweave.streaming.outputs import start_joined_results, start_spend
 from adweave.streaming.runs import StreamOptions, StreamRun
 
 MODES = ("batch", "streaming")
 
+# Delivered files are often tiny, and by default a task reads at most 32 files.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
+
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -91,23 +94,23 @@ def run_job(
 def _run_batch(spark: SparkSession, paths: JobPaths, rule: MatchRule, run_id: str | None) -> None:
     """Files are parsed once and feeds joined once; the tables are built from stored copies."""
     tables = paths.result_tables(spark)
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(spark) as scratch, scoped_settings(spark, _SMALL_FILES):
 
         def parse(feed: Feed) -> DataFrame:
-            files = read_folder(spark, paths.folder_of(feed))
-            return materialize(parse_files(files.select("content"), feed), scratch)
+            text = read_folder(spark, paths.folder_of(feed), feed)
+            return materialize(parse_folder(text, feed, scratch), scratch)
 
         def validate() -> None:
             findings = parsed.map(validation.findings_in).union()
             validation.report(findings, paths.validation_table(spark), run_id)
 
         def write_spend() -> None:
-            tables["avg_spent"].append(results.avg_spent(feeds.bids), run_id, highest_spend_first())
+            tables["avg_spent"].append(metrics.avg_spent(feeds.bids), run_id, highest_spend_first())
 
         def write_joined_results() -> None:
-            joined = materialize(join_feeds(feeds, rule).select(*results.JOINED_COLUMNS), scratch)
-            built = {report.name: report(joined) for report in results.WINDOW_REPORTS}
-            built["user_profile"] = results.user_profile(joined)
+            joined = materialize(join_feeds(feeds, rule).select(*metrics.JOINED_COLUMNS), scratch)
+            built = {report.name: report(joined) for report in metrics.WINDOW_REPORTS}
+            built["user_profile"] = metrics.user_profile(joined)
             in_parallel(spark, lambda name: tables[name].append(built[name], run_id), built)
 
         parsed = Feeds(*in_parallel(spark, parse, FEEDS))
@@ -134,16 +137,19 @@ def running_streams(
         for feed in FEEDS:
             landing.start(run, feed, paths.folder_of(feed), paths.validation_table(spark))
 
-    with StreamRun(spark, checkpoints, replace(options, trigger=None, final=False)) as backlog:
+    once = replace(options, trigger=None, final=False)
+    with scoped_settings(spark, _SMALL_FILES), StreamRun(spark, checkpoints, once) as backlog:
         start_landing(backlog)
         backlog.wait()
         landing.create_missing(backlog)
 
-    with StreamRun(spark, checkpoints, options) as run:
+    with scoped_settings(spark, _SMALL_FILES), StreamRun(spark, checkpoints, options) as run:
         if options.trigger is not None:
             start_landing(run)
         waiting = landing.records()
-        start_joined_results(run, landing.records(streaming=True), waiting, tables, lookback)
-        all_bids = landing.records(streaming=True, with_late=True).bids
-        start_spend(run, all_bids, waiting.bids, tables["avg_spent"])
+        # No row follows a final run, so a premature one can do no harm there.
+        set_aside = ["is_late"] if options.final else ["is_late", "is_premature"]
+        timely = landing.records(streaming=True, without=set_aside)
+        start_joined_results(run, timely, waiting, tables, lookback)
+        start_spend(run, landing.records(streaming=True).bids, waiting.bids, tables["avg_spent"])
         yield run

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.feeds import BIDS, CONVERSIONS, EVENT_TIME, IMPRESSIONS, REQUEST_ID, Feeds
-from adweave.operators import request_grid
+from adweave.feeds import EVENT_TIME, FEEDS, IMPRESSIONS, REQUEST_ID, Feed, Feeds
 from adweave.operators.cleaning import having, typed
-from adweave.operators.request_grid import HotRequest, Side
+from adweave.operators.request_grid import RequestGrid
 from adweave.operators.skew import lookup, salt
 
 SHOWN_AT = IMPRESSIONS.time_column
@@ -30,6 +29,11 @@ class MatchRule:
     grace: timedelta = timedelta(minutes=2)
     lookback: timedelta | None = None
 
+    @property
+    def span(self) -> timedelta | None:
+        """The length of the period in which an impression finds its matches."""
+        return None if self.lookback is None else self.lookback + self.grace
+
     def holds(self, shown_at: Column, other_at: Column) -> Column:
         in_time = other_at <= shown_at + F.lit(self.grace)
         if self.lookback is None:
@@ -44,28 +48,53 @@ def attach_conversions(
     impressions: DataFrame, conversions: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Left-join cleaned impressions to the type and time of each matching cleaned conversion."""
-    sides = [Side(impressions, SHOWN_AT), Side(conversions, CONVERSIONS.time_column)]
-    return _join(sides, rule, _find_hot(sides, rule))
+    sides = [impressions, conversions]
+    return join_on_grid(sides, rule, RequestGrid.fit(sides))
 
 
-def join_feeds(
-    feeds: Feeds, rule: MatchRule = DEFAULT_RULE, hot: Sequence[HotRequest] | None = None
-) -> DataFrame:
+def join_feeds(feeds: Feeds, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Left-join cleaned impressions to their conversions, then to their bids.
 
     Every match counts: two conversions and three bids give six rows, and no match gives one.
     Where feeds share a column, the impression's value is kept. Each feed is shuffled once.
+    """
+    return join_on_grid(feeds, rule, RequestGrid.fit(feeds))
+
+
+def join_on_grid(
+    sides: Sequence[DataFrame],
+    rule: MatchRule,
+    grid: RequestGrid,
+    before_join: Callable[[DataFrame, Feed], DataFrame] = lambda rows, _: rows,
+) -> DataFrame:
+    """Left-join the impressions to each other side in turn. Works on streams too.
+
+    Only the last side's time is kept: a stream can't take two event times into a further join.
 
     Args:
-        hot: The ids to spread, from ``hot_requests``. Found here if None; streams must give it.
+        sides: Cleaned impressions, conversions and, optionally, bids.
+        grid: Which request ids to spread over several tasks.
+        before_join: Applied to each side once it is spread. Streams set their watermarks here.
     """
-    hot = hot_requests(feeds, rule) if hot is None else hot
-    return _join(_sides(feeds), rule, hot)
-
+    impressions, *others = (
+        before_join(grid.spread(rows, axis, feed.time_column, rule.span), feed)
+        for axis, (rows, feed) in enumerate(zip(sides, FEEDS))
+    )
+    # Impressions without an id match nothing, and mustn't all meet in one task.
+    joined = impressions.withColumn("key", F.coalesce(REQUEST_ID, salt(SHOWN_AT).cast("string")))
+    keys = {name: f"partner_{name}" for name in ["key", *grid.cells]}
+    same_request = [F.col(mine) == F.col(theirs) for mine, theirs in keys.items()]
 
-def hot_requests(feeds: Feeds, rule: MatchRule = DEFAULT_RULE) -> list[HotRequest]:
-    """The request ids in cleaned ``feeds`` that are too large to join in one task."""
-    return _find_hot(_sides(feeds), rule)
+    for axis, rows in enumerate(others, start=1):
+        time = FEEDS[axis].time_column
+        partners = having(rows, REQUEST_ID).withColumn("key", F.col(REQUEST_ID))
+        partners = partners.withColumnsRenamed(keys).drop(*joined.columns)
+        matches = [*same_request, F.isnotnull(REQUEST_ID), rule.holds(F.col(SHOWN_AT), F.col(time))]
+        joined = joined.join(partners, matches, "left").drop(*keys.values())
+        joined = grid.settle(joined, axis, matched=F.isnotnull(time))
+        if axis < len(others):
+            joined = joined.drop(time)
+    return joined.drop(*keys)
 
 
 def with_converted(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -92,49 +121,3 @@ def with_served(bids: DataFrame, impressions: DataFrame) -> DataFrame:
 def per_request(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per non-null request id."""
     return having(rows, REQUEST_ID).groupBy(REQUEST_ID).agg(*aggregates)
-
-
-def _sides(feeds: Feeds) -> list[Side]:
-    return [
-        Side(feeds.impressions, SHOWN_AT),
-        Side(feeds.conversions, CONVERSIONS.time_column),
-        Side(feeds.bids, BIDS.time_column),
-    ]
-
-
-def _find_hot(sides: list[Side], rule: MatchRule) -> list[HotRequest]:
-    # A partner side can be split only if its earliest time tells whether an impression has any
-    # match. With a look-back it doesn't.
-    axes = range(len(sides)) if rule.lookback is None else [0]
-    return request_grid.find_hot_requests(sides, axes)
-
-
-def _join(sides: list[Side], rule: MatchRule, hot: Sequence[HotRequest]) -> DataFrame:
-    """Left-join the impressions, which come first, to each other side in turn.
-
-    Only the last side's time is kept: a stream can't take two event times into a further join.
-    """
-    cells = request_grid.cell_columns(hot)
-    frames = [
-        request_grid.spread(side, axis, hot) if hot else side.rows
-        for axis, side in enumerate(sides)
-    ]
-    # Impressions without an id match nothing, and mustn't all meet in one task.
-    joined = frames[0].withColumn("key", F.coalesce(REQUEST_ID, salt(SHOWN_AT).cast("string")))
-    keys = {name: f"partner_{name}" for name in ["key", *cells]}
-
-    for axis in range(1, len(sides)):
-        time = F.col(sides[axis].time)
-        partners = having(frames[axis], REQUEST_ID).withColumn("key", F.col(REQUEST_ID))
-        partners = partners.withColumnsRenamed(keys).drop(*joined.columns)
-        matches = [F.col(mine) == F.col(theirs) for mine, theirs in keys.items()]
-        matches += [F.isnotnull(REQUEST_ID), rule.holds(F.col(SHOWN_AT), time)]
-        joined = joined.join(partners, matches, "left").drop(*keys.values())
-        if hot:
-            # Of an impression's unmatched copies keep one, and only if no other copy matched.
-            matched_somewhere = rule.holds(F.col(SHOWN_AT), request_grid.earliest_on(axis))
-            stands_in = (F.col(cells[axis]) == 0) & ~matched_somewhere.eqNullSafe(True)
-            joined = joined.filter(time.isNotNull() | stands_in)
-        if axis < len(sides) - 1:
-            joined = joined.drop(sides[axis].time)
-    return joined.drop(*keys, "axis_lengths", "earliest")

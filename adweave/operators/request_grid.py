@@ -1,79 +1,126 @@
-"""Spreading the join of a hot request id over many tasks.
+"""Spreading the left join of a hot request id over many tasks.
 
 Adaptive execution can't split the right side of a left outer join, nor the second of two joins
-on one key, so a placeholder id or a flood of retries would land in one task. Such an id gets a
-grid with one axis per feed (the "shares" scheme of Afrati and Ullman, 2010). A row takes one
-position on its own feed's axis and is copied along the others, so that every combination of
-rows meets in exactly one cell. All other ids have a single cell.
+on one key, nor any join of streams, so a placeholder id or a flood of retries would land in one
+task. Such an id gets a grid with one axis per side of the join (the "shares" scheme of Afrati and
+Ullman, 2010). A row takes one position on its own side's axis and is copied along the others, so
+that every combination of rows meets in exactly one cell. All other ids have a single cell.
+
+A left row must come out unmatched once, and only if none of its copies has a match. Position 0 of
+a split axis therefore also gets *witnesses*: a few times that stand for all rows on that axis.
+The copy at position 0 stays unmatched exactly if no witness matches it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
-from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.feeds import REQUEST_ID
+from adweave.functions.times import window_start
+from adweave.operators.cleaning import having
 from adweave.operators.skew import MAX_HOT_KEYS, hot_rows, probe_fraction, salt
 
 # Fewer probed rows than this are taken for chance.
 _MIN_PROBED_ROWS = 4
 
 
-class Side(NamedTuple):
-    """One input of the join and the name of its time column."""
-
-    rows: DataFrame
-    time: str
-
-
-class HotRequest(NamedTuple):
-    """A hot id with, for each side, its axis length and its earliest time in microseconds."""
-
-    request_id: str
-    axis_lengths: Sequence[int]
-    earliest: Sequence[int | None]
-
-
-def find_hot_requests(sides: Sequence[Side], axes: Sequence[int]) -> list[HotRequest]:
-    """The ids that would give one task too many rows, with grids that extend along ``axes``."""
-    spark = sides[0].rows.sparkSession
-    events = reduce(
-        DataFrame.unionByName,
-        [
-            rows.select(REQUEST_ID, F.lit(axis).alias("axis"), F.unix_micros(time).alias("time"))
-            for axis, (rows, time) in enumerate(sides)
-        ],
-    ).filter(F.isnotnull(REQUEST_ID))
-    on_axis = [F.col("axis") == axis for axis in range(len(sides))]
-
-    sizes = _estimate_hot_sizes(events, on_axis)
-    if not sizes:
-        return []
-    earliest = (
-        events.filter(F.col(REQUEST_ID).isin(list(sizes)))
-        .groupBy(REQUEST_ID)
-        .agg(F.array(*[F.min(F.when(mine, F.col("time"))) for mine in on_axis]))
-    )
-    max_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return [
-        HotRequest(request, _axis_lengths(sizes[request], axes, hot_rows(spark), max_cells), times)
-        for request, times in earliest.collect()
-    ]
-
-
-def _estimate_hot_sizes(events: DataFrame, on_axis: list[Column]) -> dict[str, list[float]]:
+@dataclass(frozen=True)
+class RequestGrid:
+    """The hot request ids, each with the length of every side's axis. Axis 0 is the left side."""
+
+    axis_lengths: Mapping[str, Sequence[int]]
+
+    @classmethod
+    def fit(cls, sides: Sequence[DataFrame]) -> RequestGrid:
+        """Find the ids that would give one task too many rows, and size a grid for each.
+
+        This runs a small job on the id column. It decides only how work is spread over tasks.
+        """
+        spark = sides[0].sparkSession
+        max_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(
+            {
+                request: _axis_lengths(sizes, hot_rows(spark), max_cells)
+                for request, sizes in _estimate_hot_sizes(sides).items()
+            }
+        )
+
+    @property
+    def cells(self) -> list[str]:
+        """The columns that ``spread`` adds to the join key: one per axis, none if no id is hot."""
+        axes = max(map(len, self.axis_lengths.values()), default=0)
+        return [f"cell_{axis}" for axis in range(axes)]
+
+    def spread(
+        self, rows: DataFrame, axis: int, time: str, span: timedelta | None = None
+    ) -> DataFrame:
+        """Put the ``rows`` of the side on ``axis`` into their cells.
+
+        Args:
+            span: The length of the period within which a left row finds its matches; None if
+                that period has no beginning.
+        """
+        if not self.cells:
+            return rows
+        cell, length = self.cells[axis], _length_of(axis)
+        sized = self._with_axis_lengths(rows)
+        placed = sized.withColumn(cell, F.pmod(salt(time), length).cast("int"))
+        if self._has_witnesses(axis):
+            witnesses = self._with_axis_lengths(_witnesses(sized.filter(length > 1), time, span))
+            witnesses = witnesses.withColumns({cell: F.lit(0), "is_witness": F.lit(True)})
+            placed = placed.unionByName(witnesses, allowMissingColumns=True)
+        return self._copied(placed)
+
+    def copy_to_all_cells(self, rows: DataFrame) -> DataFrame:
+        """Give every cell the ``rows`` of a side that has no axis of its own."""
+        return self._copied(self._with_axis_lengths(rows)) if self.cells else rows
+
+    def settle(self, joined: DataFrame, axis: int, matched: Column) -> DataFrame:
+        """After the left join to ``axis``, drop the witnesses and the surplus unmatched copies."""
+        if not self._has_witnesses(axis):
+            return joined
+        genuine = F.when(matched, F.isnull("is_witness")).otherwise(F.col(self.cells[axis]) == 0)
+        return joined.filter(genuine).drop("is_witness")
+
+    def _has_witnesses(self, axis: int) -> bool:
+        return axis > 0 and any(lengths[axis] > 1 for lengths in self.axis_lengths.values())
+
+    def _with_axis_lengths(self, rows: DataFrame) -> DataFrame:
+        lengths = pa.array(self.axis_lengths.values(), pa.list_(pa.int32()))
+        grids = pa.table({REQUEST_ID: list(self.axis_lengths), "axis_lengths": lengths})
+        # At most MAX_HOT_KEYS rows.
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(grids)), REQUEST_ID, "left")
+
+    def _copied(self, rows: DataFrame) -> DataFrame:
+        """Copy ``rows`` along each axis on which they have no position yet."""
+        for axis, cell in enumerate(self.cells):
+            if cell not in rows.columns:
+                rows = rows.withColumn(cell, F.explode(F.sequence(F.lit(0), _length_of(axis) - 1)))
+        return rows.drop("axis_lengths")
+
+
+def _length_of(axis: int) -> Column:
+    return F.coalesce(F.get("axis_lengths", axis), F.lit(1))
+
+
+def _estimate_hot_sizes(sides: Sequence[DataFrame]) -> dict[str, list[float]]:
     """Estimated rows per side, for the ids whose sides multiply to a hot number of rows."""
-    spark = events.sparkSession
+    spark = sides[0].sparkSession
     fraction = probe_fraction(spark)
-    counts = [F.count_if(mine) for mine in on_axis]
+    ids = [rows.select(REQUEST_ID, F.lit(axis).alias("axis")) for axis, rows in enumerate(sides)]
+    counts = [F.count_if(F.col("axis") == axis) for axis in range(len(sides))]
     sizes = [F.when(count >= _MIN_PROBED_ROWS, count / fraction).otherwise(1.0) for count in counts]
     hot = (
-        events.sample(fraction, seed=0)
+        having(reduce(DataFrame.union, ids), REQUEST_ID)
+        .sample(fraction, seed=0)
         .groupBy(REQUEST_ID)
         .agg(F.array(*sizes).alias("sizes"), math.prod(sizes).alias("joined_rows"))
         .filter(F.col("joined_rows") > hot_rows(spark))
@@ -82,42 +129,41 @@ def _estimate_hot_sizes(events: DataFrame, on_axis: list[Column]) -> dict[str, l
     return {row[REQUEST_ID]: row.sizes for row in heaviest}
 
 
-def _axis_lengths(
-    sizes: list[float], axes: Sequence[int], rows_per_cell: int, max_cells: int
-) -> list[int]:
+def _axis_lengths(sizes: list[float], rows_per_cell: int, max_cells: int) -> list[int]:
     """Halve the side with the most rows per position until the cells are small enough."""
     lengths = [1] * len(sizes)
     while math.prod(lengths) < min(2 * math.prod(sizes) / rows_per_cell, max_cells):
-        lengths[max(axes, key=lambda axis: sizes[axis] / lengths[axis])] *= 2
+        lengths[max(range(len(sizes)), key=lambda axis: sizes[axis] / lengths[axis])] *= 2
     return lengths
 
 
-def cell_columns(hot: Sequence[HotRequest]) -> list[str]:
-    """The columns that ``spread`` adds to the join key, one per axis."""
-    return [f"cell_{axis}" for axis in range(len(hot[0].axis_lengths))] if hot else []
-
-
-def earliest_on(axis: int) -> Column:
-    """On spread rows: the id's earliest time on ``axis``; null unless that axis is split."""
-    return F.when(F.get("axis_lengths", axis) > 1, F.timestamp_micros(F.get("earliest", axis)))
-
+def _witnesses(rows: DataFrame, time: str, span: timedelta | None) -> DataFrame:
+    """Each id's first and last ``time`` in every slot of length ``span``.
 
-def spread(side: Side, axis: int, hot: Sequence[HotRequest]) -> DataFrame:
-    """Put each row of the side on ``axis`` into its cells."""
-    grids = side.rows.sparkSession.createDataFrame(
-        list(map(tuple, hot)),
-        f"{REQUEST_ID} string, axis_lengths array<int>, earliest array<bigint>",
+    A period of that length reaches to an end of each slot that it touches. If it holds any of
+    the id's times, it therefore holds one of these.
+    """
+    slot = F.lit(0) if span is None else F.unix_micros(window_start(time, span))
+    micros = F.unix_micros(time)
+    times = having(rows, time).select(
+        REQUEST_ID, slot.alias("slot"), micros.alias("first"), micros.alias("last")
     )
-    # At most MAX_HOT_KEYS rows.
-    rows = side.rows.join(F.broadcast(grids), REQUEST_ID, "left")
-    for other, cell in enumerate(cell_columns(hot)):
-        length = F.coalesce(F.get("axis_lengths", other), F.lit(1))
-        if other == axis:
-            # A stream can bring a row older than the earliest known one. Position 0 must see it,
-            # because it is there that an impression is judged to have no match.
-            older = F.col(side.time) < earliest_on(axis)
-            position = F.when(older, 0).otherwise(F.pmod(salt(side.time), length)).cast("int")
-        else:
-            position = F.explode(F.sequence(F.lit(0), length - 1))
-        rows = rows.withColumn(cell, position)
-    return rows
+    group = [REQUEST_ID, "slot"]
+
+    def ends_within_task(batches):
+        ends = None
+        for batch in map(pa.table, batches):
+            seen = batch if ends is None else pa.concat_tables([ends, batch])
+            ends = seen.group_by(group).aggregate([("first", "min"), ("last", "max")])
+            columns = ends.select([*group, "first_min", "last_max"]).columns
+            ends = pa.table(columns, schema=batch.schema)
+        if ends is not None:
+            yield from ends.to_batches()
+
+    if rows.isStreaming:
+        # An aggregation would hold a slot's witnesses back until the watermark has passed it.
+        slots = times.mapInArrow(ends_within_task, times.schema)
+    else:
+        slots = times.groupBy(group).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    both_ends = F.array(F.timestamp_micros("first"), F.timestamp_micros("last"))
+    return slots.select(REQUEST_ID, F.explode(both_ends).alias(time))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with more rows than this is spread over several tasks.
-HOT_ROWS_SETTING = "adweave.hotKeyRows"
+HOT_ROWS_SETTING = "spark.adweave.hotKeyRows"
 _DEFAULT_HOT_ROWS = 20_000
 
 # Only this many keys are spread, heaviest first. Any other key holds about a thousandth of the

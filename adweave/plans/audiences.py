@@ -22,7 +22,7 @@ from adweave.operators.components import connected_components
 from adweave.operators.matching import per_request
 from adweave.operators.ordered import covering_weight, minute_if, running
 from adweave.operators.overlap import shared_weight
-from adweave.operators.results import avg_spent
+from adweave.operators.metrics import avg_spent
 from adweave.operators.skew import is_hot, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_feed, read_feeds, read_some

@@ -4,6 +4,7 @@ None of them builds the joined rows, so they stay cheap when a request id repeat
 the join itself explode.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -190,6 +191,45 @@ def conversion_lag_profile_query(spark: SparkSession, data_dir: str) -> DataFram
     return conversion_lag_profile(*read_some(spark, data_dir, CONVERSIONS, IMPRESSIONS))
 
 
+def lookback_loss(
+    impressions: DataFrame, bids: DataFrame, lookback_hours: Sequence[int] = (1, 6, 24, 72)
+) -> DataFrame:
+    """For each look-back, how many of the impressions that match a bid would match none.
+
+    Such impressions drop out of every windowed result. An impression's newest matching bid
+    decides, which is a running maximum along its request's timeline.
+    """
+    time, moment = F.col(EVENT_TIME), F.col("moment")
+    shown = impressions.select(REQUEST_ID, time.alias("moment"))
+    offered = bids.select(REQUEST_ID, (time - F.lit(DEFAULT_RULE.grace)).alias("moment"), time)
+    events = having(shown.unionByName(offered, allowMissingColumns=True), REQUEST_ID, "moment")
+    timeline = events.groupBy(REQUEST_ID, moment).agg(
+        F.count_if(time.isNull()).alias("impressions"), F.max(time).alias(EVENT_TIME)
+    )
+    piece = minute_if(is_hot(events, [REQUEST_ID]), "moment")
+    swept = running(timeline, [REQUEST_ID], ["moment"], piece, {"newest_bid": (F.max, time)})
+
+    def loss(hours: int) -> Column:
+        too_old = F.col("newest_bid") < moment - F.lit(hours * _HOUR)
+        return F.struct(
+            F.lit(hours).alias("lookback_hours"),
+            F.zeroifnull(F.sum("impressions")).alias("matched_impressions"),
+            F.zeroifnull(F.sum(F.when(too_old, F.col("impressions")))).alias("lost_impressions"),
+        )
+
+    return (
+        having(swept, "newest_bid")
+        .agg(F.array(*map(loss, lookback_hours)).alias("losses"))
+        .select(F.inline("losses"))
+        .withColumn("lost_share", F.try_divide("lost_impressions", "matched_impressions"))
+    )
+
+
+def lookback_loss_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a limited look-back costs, for weighing the streams' state against lost matches."""
+    return lookback_loss(*read_some(spark, data_dir, IMPRESSIONS, BIDS))
+
+
 def late_arrival_audit(feeds: Feeds) -> DataFrame:
     """Per feed and landing day, how far rows are behind the newest event that landed before them.
 

@@ -76,6 +76,20 @@ CONVERSION_LAG_PROFILE = f"""
     GROUP BY ad_campaign_id, conversion_type
 """
 
+LOOKBACK_LOSS = """
+    WITH matched AS (
+        SELECT event_timestamp AS shown_at, (
+            SELECT max(b.event_timestamp) FROM bid_requests b
+            WHERE b.bid_req_id = i.bid_req_id
+                AND b.event_timestamp <= i.event_timestamp + INTERVAL 2 MINUTE) AS newest_bid
+        FROM ad_impressions i)
+    SELECT lookback_hours, count(newest_bid) AS matched_impressions,
+           count(*) FILTER (newest_bid < shown_at - to_hours(lookback_hours)) AS lost_impressions,
+           lost_impressions / nullif(matched_impressions, 0) AS lost_share
+    FROM (SELECT unnest([1, 6, 24, 72]) AS lookback_hours) LEFT JOIN matched ON true
+    GROUP BY lookback_hours
+"""
+
 
 def _late_arrivals(feed: Feed) -> str:
     return f"""

@@ -92,6 +92,16 @@ def null_report_query(spark: SparkSession, data_dir: str, out_dir: str | None =
     return nulls
 
 
+def feed_validation_query(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """All that the main job's validation finds in the files: columns, types and nulls."""
+    parsed = read_archives(spark, data_dir).map(parsers.parse_files)
+    findings = materialize(parsed.map(validation.findings_in).union().drop("row_count"))
+    _report(findings, out_dir)
+    return findings
+
+
 def _read_files(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     files = read_archive(spark, data_dir, feed)
     rejected = parsers.rejected_files(files, feed).withColumn("feed", F.lit(feed.name))

@@ -118,9 +118,26 @@ def null_counts(feed: Feed, by: str = "") -> str:
         WHERE null_count > 0"""
 
 
+def _findings(feed: Feed) -> str:
+    return f"""
+        WITH {feed.table} AS ({records(feed)}), files AS MATERIALIZED ({_schema_check(feed)})
+        SELECT rule, column_name, count(*) AS violations
+        FROM (
+            SELECT status || '_files' AS rule, '*' AS column_name FROM files
+            WHERE status IN ('unreadable', 'reordered')
+            UNION ALL
+            SELECT 'files_with_unexpected_columns', '*' FROM files WHERE unexpected_columns <> []
+            UNION ALL
+            SELECT 'files_without_column', unnest(missing_columns) FROM files)
+        GROUP BY ALL
+        UNION ALL SELECT 'type_mismatches', column_name, violations FROM ({_type_check(feed)})
+        UNION ALL SELECT 'null_values', column_name, null_count FROM ({null_counts(feed)})"""
+
+
 READ_IMPRESSION_FILES = records(IMPRESSIONS)
 READ_CONVERSION_FILES = records(CONVERSIONS)
 READ_BID_FILES = records(BIDS)
 FILE_SCHEMA_CHECK = for_each_feed(_schema_check)
 FILE_TYPE_CHECK = for_each_feed(_type_check)
 NULL_REPORT = for_each_feed(null_counts)
+FEED_VALIDATION = for_each_feed(_findings)

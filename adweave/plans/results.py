@@ -15,12 +15,11 @@ from adweave.feeds import BIDS, CONVERSIONS, IMPRESSIONS, LANDED_AT, REQUEST_ID,
 from adweave.functions.numbers import settled
 from adweave.functions.text import place_parts
 from adweave.functions.times import calendar_parts, est_text
-from adweave.operators import results
+from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_conversions, clean_feeds, clean_impressions
 from adweave.operators.matching import SHOWN_AT, attach_conversions, join_feeds
 from adweave.operators.ordered import numbered
-from adweave.sinks.results import RESULT_TABLES, highest_spend_first
-from adweave.sinks.tables import output_table
+from adweave.sinks.result_tables import highest_spend_first, result_table
 from adweave.sources.tables import read_feed, read_feeds
 
 _IMPRESSION_COLUMNS = (REQUEST_ID, "ad_creative_id", "user_id", "ad_campaign_id", "website")
@@ -115,35 +114,35 @@ def avg_spent_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile_query(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The viewer's place, age, gender and interests for every impression."""
-    return _appended(results.user_profile(_joined(spark, data_dir)), out_dir, "user_profile")
+    return _appended(metrics.user_profile(_joined(spark, data_dir)), out_dir, "user_profile")
 
 
 def funnel_query(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each converting user's campaigns and conversion types, as lists per 10-minute window."""
-    return _window_report(spark, data_dir, out_dir, results.funnel)
+    return _window_report(spark, data_dir, out_dir, metrics.funnel)
 
 
 def campaign_ctr_query(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Users reached, conversions and their ratio per campaign and 10-minute window."""
-    return _window_report(spark, data_dir, out_dir, results.campaign_ctr)
+    return _window_report(spark, data_dir, out_dir, metrics.campaign_ctr)
 
 
 def website_conversion_rate_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Conversions per user for each website, conversion type and 10-minute window."""
-    return _window_report(spark, data_dir, out_dir, results.website_conversion_rate)
+    return _window_report(spark, data_dir, out_dir, metrics.website_conversion_rate)
 
 
 def user_performance_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Conversions per user and 10-minute window, for every user who was shown an ad."""
-    return _window_report(spark, data_dir, out_dir, results.user_performance)
+    return _window_report(spark, data_dir, out_dir, metrics.user_performance)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.avg_spent(clean_bids(read_feed(spark, data_dir, BIDS)))
+    return metrics.avg_spent(clean_bids(read_feed(spark, data_dir, BIDS)))
 
 
 def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None, report: results.WindowReport
+    spark: SparkSession, data_dir: str, out_dir: str | None, report: metrics.WindowReport
 ) -> DataFrame:
     return _appended(report(_joined(spark, data_dir)), out_dir, report.name)
 
@@ -159,5 +158,5 @@ def _window_report(
 def _appended(
     rows: DataFrame, out_dir: str | None, name: str, order_by: Sequence[Column] = ()
 ) -> DataFrame:
-    table = output_table(rows.sparkSession, out_dir, name, RESULT_TABLES[name])
+    table = result_table(rows.sparkSession, out_dir, name)
     return table.read(table.append(rows, order_by=order_by))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adweave.feeds import BIDS, EVENT_TIME, LANDED_AT, REQUEST_ID, Feeds
 from adweave.functions.numbers import finite
 from adweave.functions.times import before, window_start
-from adweave.operators import results
+from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_feeds, having
 from adweave.operators.matching import DEFAULT_RULE, join_feeds
 from adweave.operators.skew import lookup
@@ -30,7 +30,7 @@ _PROFILE_FIELDS = ("user_age", "user_gender", "user_interests", "user_location")
 
 def append_spend_run(history: Table, bids: DataFrame, run: int) -> None:
     """Append ``avg_spent`` over all of ``bids`` to ``history`` as run number ``run``."""
-    history.append(results.avg_spent(clean_bids(bids)).withColumn("run", F.lit(run)), f"run-{run}")
+    history.append(metrics.avg_spent(clean_bids(bids)).withColumn("run", F.lit(run)), f"run-{run}")
 
 
 def latest_spend(history: Table) -> DataFrame:
@@ -63,7 +63,7 @@ def daily_runs_latest_query(
 
 def campaign_windows(feeds: Feeds) -> DataFrame:
     """``campaign_ctr`` of raw ``feeds``, with the ``window_date`` that its table is split by."""
-    return results.campaign_ctr(join_feeds(clean_feeds(feeds))).select(
+    return metrics.campaign_ctr(join_feeds(clean_feeds(feeds))).select(
         "window_start",
         "ad_campaign_id",
         F.col("impressions").alias("unique_users"),
@@ -113,7 +113,7 @@ def incremental_campaign_windows_query(
     refresh_from: date = date(2025, 1, 4),
 ) -> DataFrame:
     """Build the campaign window table, then refresh just the windows that later rows touch."""
-    table = output_table(spark, out_dir, "campaign_windows", "window_date")
+    table = output_table(spark, out_dir, "campaign_windows", partition_by="window_date")
     feeds = read_feeds(spark, data_dir)
     early = before(LANDED_AT, refresh_from)
     first = feeds.map(lambda rows, _: rows.filter(early))
@@ -193,7 +193,7 @@ def bid_archive_partitions_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: date = SPLIT_DAY
 ) -> DataFrame:
     """Archive two deliveries of bids by event day, and give each partition's statistics."""
-    archive = output_table(spark, out_dir, "bid_archive", "event_date")
+    archive = output_table(spark, out_dir, "bid_archive", partition_by="event_date", gather=False)
     for delivery_id, bids in _two_deliveries(read_feed(spark, data_dir, BIDS), split).items():
         archive_bids(archive, bids, delivery_id)
     return partition_statistics(archive)

@@ -16,19 +16,28 @@ Result = TypeVar("Result")
 _SETTINGS = {
     # Feed times carry no zone and mean UTC, as do all days and hours in the results.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one has statistics, so filters on time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Skewed join partitions are split even where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression takes most of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let a job's streams share generated code, and keep it from one batch to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs run unattended and serve no web page; the event log has the same information.
+    "spark.ui.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "adweave") -> SparkSession.Builder:
     """A builder with the settings that can only be made before a session starts."""
-    # Recording the Python call site of every expression takes most of the time to build a plan.
-    return SparkSession.builder.appName(app_name).config(
-        "spark.python.sql.dataFrameDebugging.enabled", "false"
-    )
+    return SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
 
 
 def is_local(spark: SparkSession) -> bool:

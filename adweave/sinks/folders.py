@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -36,11 +37,14 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """What this folder holds, sorted; nothing if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match ``pattern``, sorted; none if it doesn't exist."""
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._matching(pattern)
+        return entries[-1].getPath().getName() if len(entries) else None
 
     def make_folder(self) -> Location:
         self._files.mkdirs(self._path)
@@ -73,3 +77,6 @@ class Location:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+    def _matching(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus((self / pattern)._path) or []

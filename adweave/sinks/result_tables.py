@@ -8,19 +8,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.sinks.tables import Table
+from adweave.sinks.tables import Table, output_table
 
-# Each table and the column that it is partitioned by.
+# Each table and how it is laid out.
 RESULT_TABLES = {
-    "avg_spent": "avg_spent_threshold",
-    "user_profile": "user_age",
-    "funnel": None,
-    "campaign_ctr": None,
-    "website_conversion_rate": "website",
-    "user_performance": None,
+    "avg_spent": {"partition_by": "avg_spent_threshold", "gather": False},
+    "user_profile": {"partition_by": "user_age"},
+    "funnel": {},
+    "campaign_ctr": {},
+    "website_conversion_rate": {"partition_by": "website"},
+    "user_performance": {},
 }
 
 
+def result_table(spark: SparkSession, out_dir: str | None, name: str) -> Table:
+    """The result table ``name`` in ``out_dir``, or in a new shared folder if that is None."""
+    return output_table(spark, out_dir, name, **RESULT_TABLES[name])
+
+
 def result_tables(
     spark: SparkSession, out_dir: str, paths: Mapping[str, str] | None = None
 ) -> dict[str, Table]:
@@ -29,8 +34,8 @@ def result_tables(
     if unknown := sorted(set(paths) - set(RESULT_TABLES)):
         raise ValueError(f"unknown result tables: {unknown}")
     return {
-        name: Table(spark, paths.get(name, f"{out_dir}/{name}"), partition_by)
-        for name, partition_by in RESULT_TABLES.items()
+        name: Table(spark, paths.get(name, f"{out_dir}/{name}"), **layout)
+        for name, layout in RESULT_TABLES.items()
     }
 
 

@@ -23,18 +23,27 @@ from adweave.sinks.scratch import new_folder
 UPDATED_TS = "updated_ts"
 
 _APPEND, _REPLACE, _PARTITIONS = "append", "replace", "partitions"
-_WRITE_FOLDER = re.compile(r"write=(\d+)-([a-z]+)-([\w.-]+)", re.ASCII)
+_WRITE_ID = re.compile(r"[\w.-]+", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
 
-# Holds a partition value that can't be a folder name. Such rows go to the null partition.
-_UNNAMED_VALUE = "unnamed_partition_value"
+# A row whose partition value can't be a folder name goes to the null partition. The value is
+# kept in a column that is named for the partition column, with this in front.
+_UNNAMED = "unnamed__"
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
     write_id: str
-    folder: str
+
+    @property
+    def folder(self) -> str:
+        return f"write={self.number:010d}-{self.kind}-{self.write_id}"
+
+    @classmethod
+    def of_folder(cls, name: str) -> _Write:
+        number, kind, write_id = name.removeprefix("write=").split("-", 2)
+        return cls(int(number), kind, write_id)
 
 
 class Table:
@@ -42,19 +51,26 @@ class Table:
 
     Written rows are stamped with ``updated_ts``. The writing methods do nothing if the table
     already holds their ``write_id``; without one, every call is a new write. They return the id.
+
+    Args:
+        gather: Whether to shuffle each partition's rows into few files. It isn't worth it where
+            a task has rows of only a few partitions anyway.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
+    ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = partition_by
+        self._gather = gather
         self._own_versions: list[Location] = []
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self._last_write() is not None
 
     def holds(self, write_id: str) -> bool:
-        return any(write.write_id == write_id for write in self._writes())
+        return bool(self._writes(write_id))
 
     def append(
         self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
@@ -62,17 +78,15 @@ class Table:
         """Add ``rows``, sorted by ``order_by`` within each partition if it is given."""
         return self._write(rows, _APPEND, write_id, order_by)
 
-    def replace(
-        self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
-    ) -> str:
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> str:
         """Make ``rows`` the whole table. Readers of the old version can finish."""
-        return self._write(rows, _REPLACE, write_id, order_by)
+        return self._write(rows, _REPLACE, write_id)
 
     def replace_partitions(self, rows: DataFrame, write_id: str | None = None) -> str:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
         if not self.partition_by:
             raise ValueError(f"{self.location} isn't partitioned")
-        return self._write(rows, _PARTITIONS, write_id, ())
+        return self._write(rows, _PARTITIONS, write_id)
 
     def drop_old_versions(self, keep: int) -> None:
         """Remove what this object wrote with ``replace``, but for the newest ``keep`` versions."""
@@ -81,29 +95,37 @@ class Table:
 
     def read(self, write_id: str | None = None, stamped: bool = False) -> DataFrame:
         """The current rows, or those of one write. ``stamped`` includes ``updated_ts``."""
-        writes = [write for write in self._writes() if write_id in (None, write.write_id)]
-        schema = self._schema(writes)
+        writes = self._writes(write_id)
+        schema = self._schema(writes[-1] if writes else None)
         reader = self.spark.read.schema(schema).option("basePath", str(self.location))
         rows = reader.parquet(*self._visible_folders(writes)).select(*schema.names)
-        if _UNNAMED_VALUE in schema.names:
-            rows = _restore_unnamed_values(rows, self.partition_by)
+        for name in schema.names:
+            if name.startswith(_UNNAMED):
+                rows = _restore_unnamed_values(rows, name.removeprefix(_UNNAMED))
         return rows if stamped else rows.drop(UPDATED_TS)
 
     def read_stream(self) -> DataFrame:
         """Every row ever appended to an unpartitioned table, as a stream."""
         if self.partition_by:
             raise ValueError(f"{self.location} is partitioned and can't be read as a stream")
-        reader = self.spark.readStream.schema(self._schema(self._writes()))
+        reader = self.spark.readStream.schema(self._schema(self._last_write()))
         return reader.option("recursiveFileLookup", True).parquet(str(self.location))
 
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self.location.names()))
-        return [_Write(int(match[1]), match[2], match[3], match[0]) for match in matches]
+    def _writes(self, write_id: str | None = None) -> list[_Write]:
+        """All writes, oldest first, or the one with ``write_id``."""
+        if write_id is not None and not _WRITE_ID.fullmatch(write_id):
+            raise ValueError(f"a write id takes letters, digits, '_', '.' and '-': {write_id!r}")
+        writes = map(_Write.of_folder, self.location.names(f"write=*{write_id or ''}"))
+        return [write for write in writes if write_id in (None, write.write_id)]
+
+    def _last_write(self) -> _Write | None:
+        name = self.location.last_name("write=*")
+        return _Write.of_folder(name) if name else None
 
-    def _schema(self, writes: list[_Write]) -> StructType:
-        if not writes:
+    def _schema(self, write: _Write | None) -> StructType:
+        if write is None:
             raise FileNotFoundError(f"no such write in {self.location}")
-        return StructType.fromJson((self.location / writes[-1].folder / _SCHEMA_FILE).read_json())
+        return StructType.fromJson((self.location / f"{write.folder}/{_SCHEMA_FILE}").read_json())
 
     def _visible_folders(self, writes: list[_Write]) -> list[str]:
         visible: list[str] = []
@@ -122,18 +144,16 @@ class Table:
         return visible
 
     def _write(
-        self, rows: DataFrame, kind: str, write_id: str | None, order_by: Sequence[Column]
+        self, rows: DataFrame, kind: str, write_id: str | None, order_by: Sequence[Column] = ()
     ) -> str:
-        write_id = write_id or uuid4().hex
-        writes = self._writes()
-        if any(write.write_id == write_id for write in writes):
+        if write_id is None:
+            write_id = uuid4().hex
+        elif self.holds(write_id):
             return write_id
-        name = f"write={writes[-1].number + 1 if writes else 0:010d}-{kind}-{write_id}"
-        if not _WRITE_FOLDER.fullmatch(name):
-            raise ValueError(f"a write id takes letters, digits, '_', '.' and '-': {write_id!r}")
 
         stored = self._arrange(rows, order_by).withColumn(UPDATED_TS, F.current_timestamp())
-        target = self.location / name
+        last = self._last_write()
+        target = self.location / _Write(last.number + 1 if last else 0, kind, write_id).folder
         draft = target.draft()
         try:
             stored.write.parquet(str(draft), partitionBy=self.partition_by)
@@ -148,20 +168,18 @@ class Table:
         return write_id
 
     def _arrange(self, rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
-        """Gather each partition's rows into few files, while a large one spans many tasks."""
         key = self.partition_by
         if key and isinstance(rows.schema[key].dataType, StringType):
             rows = _set_unnamed_values_aside(rows, key)
         if order_by:
             return rows.orderBy(key, *order_by) if key else rows.orderBy(*order_by)
-        return rows.hint("rebalance", key) if key else rows
+        # Unlike repartitioning, this lets a large partition span many tasks.
+        return rows.hint("rebalance", key) if key and self._gather else rows
 
 
-def output_table(
-    spark: SparkSession, out_dir: str | None, name: str, partition_by: str | None = None
-) -> Table:
+def output_table(spark: SparkSession, out_dir: str | None, name: str, **layout) -> Table:
     """The table ``name`` in ``out_dir``, or in a new shared folder if there is no ``out_dir``."""
-    return Table(spark, f"{out_dir or new_folder(spark)}/{name}", partition_by)
+    return Table(spark, f"{out_dir or new_folder(spark)}/{name}", **layout)
 
 
 def _set_unnamed_values_aside(rows: DataFrame, key: str) -> DataFrame:
@@ -173,11 +191,11 @@ def _set_unnamed_values_aside(rows: DataFrame, key: str) -> DataFrame:
         & (value != "__HIVE_DEFAULT_PARTITION__")
     )
     return rows.withColumns(
-        {key: F.when(nameable, value), _UNNAMED_VALUE: F.when(~nameable, value)}
+        {key: F.when(nameable, value), _UNNAMED + key: F.when(~nameable, value)}
     )
 
 
 def _restore_unnamed_values(rows: DataFrame, key: str) -> DataFrame:
     """Read the null partition apart from the others, so that filters still prune folders."""
-    unnamed = rows.filter(F.isnull(key)).withColumn(key, F.col(_UNNAMED_VALUE))
-    return rows.filter(F.isnotnull(key)).unionByName(unnamed).drop(_UNNAMED_VALUE)
+    unnamed = rows.filter(F.isnull(key)).withColumn(key, F.col(_UNNAMED + key))
+    return rows.filter(F.isnotnull(key)).unionByName(unnamed).drop(_UNNAMED + key)

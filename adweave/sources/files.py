@@ -1,23 +1,65 @@
-"""Feed folders, into which senders deliver raw JSON and CSV files."""
+"""Feed folders, into which senders deliver raw JSON and CSV files.
 
-from pyspark.sql import DataFrame, SparkSession
+The readers take the files in and below a folder, and unpack compressed ones. Spark passes over
+files of zero bytes and names that start with ``_`` or ``.``, so a sender can upload under such a
+name and then rename.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import LANDED_AT, Feed
 from adweave.session import configure
 from adweave.sinks.folders import Location
+from adweave.sinks.scratch import materialize
+from adweave.sources.parsers import parse_csv_lines, parse_files
 
 
-def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files in and below ``folder``, one row each, with the columns of a file archive.
+def read_folder(spark: SparkSession, folder: str, feed: Feed, streaming: bool = False) -> DataFrame:
+    """The raw text in a feed's ``folder``, for ``parse_folder``.
 
-    Compressed files are unpacked. Spark passes over files of zero bytes and names that start
-    with ``_`` or ``.``, so a sender can upload under such a name and then rename.
+    CSV is read by the line, so that a large file is split over many tasks. A JSON array can only
+    be judged whole.
     """
-    configure(spark)
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+    if feed.file_format == "json":
+        return read_whole_files(spark, folder, streaming).select("file_id", "content")
+    return _read_text(spark, folder, streaming, lineSep="\n").select(
+        _file_id(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    )
+
+
+def parse_folder(text: DataFrame, feed: Feed, scratch: str) -> DataFrame:
+    """What ``parsers.parse_files`` gives, for the output of ``read_folder`` or one batch of it.
+
+    CSV takes two passes: a quick one that finds each file's first line, and one that parses the
+    lines of the files that have the declared header. The first is stored in ``scratch``.
+    """
+    if feed.file_format == "json":
+        return parse_files(text, feed)
+
+    is_header = F.col("line") == feed.header
+    # Order within a block is the order in which its lines are read.
+    placed = text.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    heads = placed.groupBy("file_id").agg(
+        F.min_by("line", "place").alias("line"), F.count_if(is_header).cast("int").alias("headers")
+    )
+    heads = materialize(heads, scratch)
+    body = text.filter(~is_header).join(heads.filter(~is_header), "file_id", "left_anti")
+
+    # Each head is checked as a file of its own. A header that comes again is a record like any.
+    head = F.when(is_header, F.repeat(F.lit(f"{feed.header}\n"), "headers"))
+    head = head.otherwise(F.concat("line", F.lit("\n")))
+    checked = parse_files(heads.select("file_id", head.alias("content")), feed)
+    records = parse_csv_lines(body.select("file_id", "line"), feed)
+    return checked.unionByName(records, allowMissingColumns=True)
+
+
+def read_whole_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """One row per file, with the columns of a file archive."""
+    return _read_text(spark, folder, streaming, wholetext=True).select(
+        _file_id(),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias(LANDED_AT),
         F.col("value").alias("content"),
@@ -47,3 +89,13 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
     written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
     written.write.format("noop").mode("append").save()
     target.publish(draft)
+
+
+def _read_text(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
+    configure(spark)
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(folder, recursiveFileLookup=True, **options)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file_id")

@@ -8,7 +8,7 @@ from adweave.feeds import LANDED_AT, Feed, Feeds
 from adweave.session import configure
 from adweave.sinks.folders import Location
 
-ARCHIVE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
+_ARCHIVE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
 
 # An archive with less than this per core is scanned by too few tasks to be parsed in them.
 _ARCHIVE_BYTES_PER_CORE = 8 << 20
@@ -39,7 +39,7 @@ def read_archive(
     spark: SparkSession, data_dir: str, feed: Feed, streaming: bool = False
 ) -> DataFrame:
     """A feed's delivered files, one row each, with the whole text in ``content``."""
-    files = _read(spark, data_dir, feed.archive, ARCHIVE_SCHEMA, streaming)
+    files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA, streaming)
     cores = spark.sparkContext.defaultParallelism
     if stored_bytes(spark, data_dir, [feed.archive]) < cores * _ARCHIVE_BYTES_PER_CORE:
         return files.repartition(cores, "file_id")

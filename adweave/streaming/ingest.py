@@ -21,7 +21,7 @@ def start_ingest(
     loaded, so a batch that is repeated after a failure loads the same files.
 
     Args:
-        files: A stream from ``read_folder`` or ``read_archive``.
+        files: A stream from ``read_whole_files`` or ``read_archive``.
     """
 
     def load(batch: MicroBatch) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.feeds import (
@@ -16,32 +16,22 @@ from adweave.feeds import (
     Feeds,
 )
 from adweave.functions.numbers import finite
-from adweave.functions.times import WINDOW, interval, window_bounds, window_start
+from adweave.functions.times import WINDOW, interval, window_bounds, without_watermark
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matching import MatchRule
+from adweave.operators.request_grid import RequestGrid
+from adweave.operators.validation import null_counts
 from adweave.streaming.runs import StreamRun
 
 
 def daily_null_counts(feeds: Feeds) -> DataFrame:
-    """``rows`` per feed, landing day and null column. A null ``column_name`` counts all rows."""
-
-    def null_columns(rows: DataFrame, feed: Feed) -> DataFrame:
-        names = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in feed.columns]))
-        return rows.select(
-            F.lit(feed.name).alias("feed"),
-            F.to_date(LANDED_AT).alias("landing_date"),
-            F.explode(F.array_append(names, F.lit(None).cast("string"))).alias("column_name"),
-        )
-
-    nulls = feeds.map(null_columns).union()
-    return nulls.groupBy(*nulls.columns).agg(F.count("*").alias("rows"))
+    """The nulls per feed, landing day and column that has any. Write it in complete mode."""
 
+    def per_day(rows: DataFrame, feed: Feed) -> DataFrame:
+        dated = rows.withColumn("landing_date", F.to_date(LANDED_AT))
+        return null_counts(dated, feed, by=["landing_date"])
 
-def daily_null_report(counts: DataFrame) -> DataFrame:
-    """Stored ``daily_null_counts`` with each day's ``row_count`` beside its ``null_count``."""
-    day = Window.partitionBy("feed", "landing_date")
-    report = counts.withColumn("row_count", F.max("rows").over(day))
-    return having(report, "column_name").withColumnRenamed("rows", "null_count")
+    return feeds.map(per_day).union()
 
 
 def first_deliveries(conversions: DataFrame) -> DataFrame:
@@ -62,16 +52,29 @@ def first_deliveries(conversions: DataFrame) -> DataFrame:
 
 
 def unserved_bids(
-    run: StreamRun, bids: DataFrame, impressions: DataFrame, wait: timedelta = timedelta(minutes=10)
+    run: StreamRun,
+    bids: DataFrame,
+    impressions: DataFrame,
+    grid: RequestGrid = RequestGrid({}),
+    wait: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Bids that no impression of their request follows within ``wait``, once that time is over.
 
-    The join key holds a time slot besides the request id. That spreads an id that is used over
-    and over, and compares a bid only with impressions near it in time.
+    Bids aren't paired with impressions, which is quadratic for an id that is used over and over.
+    The period in which a bid can be served covers the middle of one window of twice its length,
+    so the bid is served exactly if one of the two impressions nearest that middle serves it.
+
+    Args:
+        grid: Fitted to the bids alone: the ids whose bids are spread over several tasks.
     """
     rule = MatchRule(lookback=wait)
-    slot = 5 * (wait + rule.grace)
     bid_at, shown_at = F.col(BIDS.time_column), F.col(EVENT_TIME)
+    middle = F.col("period.start") + F.lit(rule.span)
+
+    def in_periods(rows: DataFrame, time: str, feed: Feed) -> DataFrame:
+        period = F.window(time, interval(2 * rule.span), interval(rule.span))
+        timely = run.watermarked(rows, time, feed.lateness)
+        return timely.select("*", period.alias("period")).withColumn(time, without_watermark(time))
 
     offers = having(bids, REQUEST_ID).select(
         REQUEST_ID,
@@ -80,22 +83,22 @@ def unserved_bids(
         F.col(EVENT_TIME).alias(BIDS.time_column),
         finite("bid_price").alias("bid_price"),
     )
-    slots = F.array(*[window_start(shown_at + F.lit(end), slot) for end in (-wait, rule.grace)])
-    shown = having(impressions, REQUEST_ID).select(
-        F.col(REQUEST_ID).alias("shown_request"),
-        EVENT_TIME,
-        F.explode(F.array_distinct(slots)).alias("served_slot"),
+    waiting = in_periods(grid.spread(offers, 0, BIDS.time_column), BIDS.time_column, BIDS)
+    waiting = waiting.filter(rule.holds(middle, bid_at) & (middle > bid_at - F.lit(rule.grace)))
+
+    shown = having(impressions, REQUEST_ID).select(REQUEST_ID, EVENT_TIME)
+    nearest = (
+        in_periods(shown, EVENT_TIME, IMPRESSIONS)
+        .groupBy(REQUEST_ID, "period")
+        .agg(
+            F.max(F.when(shown_at < middle, shown_at)).alias("shown_before"),
+            F.min(F.when(shown_at >= middle, shown_at)).alias("shown_after"),
+        )
     )
-    serves = [
-        F.col(REQUEST_ID) == F.col("shown_request"),
-        F.col("slot") == F.col("served_slot"),
-        rule.holds(shown_at, bid_at),
-    ]
-    slotted = offers.withColumn("slot", window_start(bid_at, slot))
+    served = rule.holds(F.col("shown_before"), bid_at) | rule.holds(F.col("shown_after"), bid_at)
     return (
-        run.watermarked(slotted, BIDS.time_column, BIDS.lateness)
-        .join(run.watermarked(shown, EVENT_TIME, IMPRESSIONS.lateness), serves, "left")
-        .filter(F.isnull("shown_request"))
+        waiting.join(grid.copy_to_all_cells(nearest), [REQUEST_ID, "period", *grid.cells], "left")
+        .filter(~served.eqNullSafe(True))
         .select(*offers.columns)
     )
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.feeds import Feeds
-from adweave.operators import results
+from adweave.feeds import Feed, Feeds
+from adweave.functions.times import without_watermark
+from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_feeds, clean_impressions, mean_price
-from adweave.operators.matching import SHOWN_AT, MatchRule, hot_requests, join_feeds
-from adweave.operators.request_grid import HotRequest
+from adweave.operators.matching import SHOWN_AT, MatchRule, join_on_grid
+from adweave.operators.request_grid import RequestGrid
 from adweave.session import in_parallel
-from adweave.sinks.results import highest_spend_first
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import MicroBatch, StreamRun
@@ -41,6 +41,14 @@ def pinned_rule(run: StreamRun, lookback: timedelta | None) -> MatchRule:
     return MatchRule(lookback=kept)
 
 
+def pinned_grid(run: StreamRun, sides: Sequence[DataFrame]) -> RequestGrid:
+    """The request ids that are hot in ``sides`` at the first start.
+
+    Restarts keep them, since they decide under which keys the join's state is stored.
+    """
+    return RequestGrid(run.pinned("hot_requests", lambda: RequestGrid.fit(sides).axis_lengths))
+
+
 def join_streams(
     run: StreamRun, arriving: Feeds, at_start: Feeds, lookback: timedelta | None = None
 ) -> DataFrame:
@@ -50,14 +58,14 @@ def join_streams(
         at_start: The rows already waiting, as batch frames. At the first start they fix the fill
             price and which request ids are spread over several tasks.
     """
+
+    def watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
+        return run.watermarked(rows, feed.time_column, feed.lateness)
+
     rule = pinned_rule(run, lookback)
-    fill_price = pinned_fill_price(run, at_start.bids)
-    hot = run.pinned("hot_requests", lambda: hot_requests(clean_feeds(at_start, fill_price), rule))
-    cleaned = clean_feeds(arriving, fill_price)
-    timed = cleaned.map(lambda rows, feed: run.watermarked(rows, feed.time_column, feed.lateness))
-    joined = join_feeds(timed, rule, [HotRequest(*request) for request in hot])
-    # A copy has no watermark, which leaves bid time as the one event time that Spark allows.
-    return joined.withColumn(SHOWN_AT, F.timestamp_micros(F.unix_micros(SHOWN_AT)))
+    cleaned = clean_feeds(arriving, pinned_fill_price(run, at_start.bids))
+    joined = join_on_grid(cleaned, rule, pinned_grid(run, at_start), watermarked)
+    return joined.withColumn(SHOWN_AT, without_watermark(SHOWN_AT))
 
 
 def with_untimed_impressions(joined: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -68,8 +76,8 @@ def with_untimed_impressions(joined: DataFrame, impressions: DataFrame) -> DataF
 
 def start_spend(run: StreamRun, bids: DataFrame, baseline: DataFrame, table: Table) -> None:
     """Replace ``avg_spent`` at each update. No bid is too late to change its window."""
-    spend = results.avg_spent(clean_bids(bids, pinned_fill_price(run, baseline)))
-    run.keep_current("avg_spent", spend, table, highest_spend_first())
+    spend = metrics.avg_spent(clean_bids(bids, pinned_fill_price(run, baseline)))
+    run.keep_current("avg_spent", spend, table)
 
 
 def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str, Table]) -> None:
@@ -77,18 +85,20 @@ def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str,
 
     They share one query, and so one copy of the join's state.
     """
-    reports = [report for report in results.WINDOW_REPORTS if report.name in tables]
+    reports = [report for report in metrics.WINDOW_REPORTS if report.name in tables]
 
     def append_to_each(batch: MicroBatch) -> None:
-        def append(report: results.WindowReport) -> None:
+        def append(report: metrics.WindowReport) -> None:
             tables[report.name].append(report.from_measures(measures), batch.write_id)
 
         with scratch_folder(run.spark) as scratch:
             measures = materialize(batch.rows, scratch)
-            in_parallel(run.spark, append, reports)
+            # Most batches close no window. The first is written anyway, to create the tables.
+            if batch.number == 0 or not measures.isEmpty():
+                in_parallel(run.spark, append, reports)
 
     if len(reports) > 1:
-        run.start("window_reports", results.window_measures(joined, reports), append_to_each)
+        run.start("window_reports", metrics.window_measures(joined, reports), append_to_each)
     elif reports:
         (report,) = reports
         run.append_to(report.name, report(joined), tables[report.name])
@@ -103,7 +113,7 @@ def start_joined_results(
 ) -> None:
     """Append to those of the five tables below the join that are in ``tables``."""
     joined = join_streams(run, arriving, at_start, lookback)
+    start_window_reports(run, joined, tables)
     if "user_profile" in tables:
-        profiles = results.user_profile(with_untimed_impressions(joined, arriving.impressions))
+        profiles = metrics.user_profile(with_untimed_impressions(joined, arriving.impressions))
         run.append_to("user_profile", profiles, tables["user_profile"])
-    start_window_reports(run, joined, tables)

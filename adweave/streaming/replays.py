@@ -10,21 +10,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import BIDS, CONVERSIONS, FEEDS, IMPRESSIONS, LANDED_AT, REQUEST_ID
 from adweave.functions.numbers import finite
+from adweave.models.prices import fit_prices, with_predicted_price
+from adweave.models.training import stored_model
 from adweave.operators.cleaning import clean_bids
 from adweave.sinks.folders import Location
-from adweave.sinks.results import RESULT_TABLES
+from adweave.sinks.result_tables import result_table
 from adweave.sinks.scratch import new_folder
 from adweave.sinks.tables import Table, output_table
 from adweave.sources.tables import read_archive, read_feed, read_feeds, stored_bytes
-from adweave.streaming import lateness, monitors, results
+from adweave.streaming import lateness, monitors, outputs
 from adweave.streaming.ingest import start_ingest
 from adweave.streaming.runs import StreamOptions, StreamRun
 
+_FILLED_PRICE_COLUMNS = (REQUEST_ID, "user_id", BIDS.time_column, "bid_price", "was_missing")
+
 
 @contextmanager
 def replay(table: Table, data_dir: str, *inputs: str) -> Iterator[StreamRun]:
@@ -43,10 +47,10 @@ def stream_avg_spent_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the banded mean price per user and window current from the bid stream."""
-    table = output_table(spark, out_dir, "avg_spent", RESULT_TABLES["avg_spent"])
+    table = result_table(spark, out_dir, "avg_spent")
     with replay(table, data_dir, BIDS.table) as run:
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
-        results.start_spend(run, bids, read_feed(spark, data_dir, BIDS), table)
+        outputs.start_spend(run, bids, read_feed(spark, data_dir, BIDS), table)
     return table.read()
 
 
@@ -89,14 +93,14 @@ def stream_attribution_bounded_query(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    lookback: timedelta = results.DEFAULT_LOOKBACK,
+    lookback: timedelta = outputs.DEFAULT_LOOKBACK,
 ) -> DataFrame:
     """Join the three streams with a limited look-back, forgetting rows that can no longer match."""
     table = output_table(spark, out_dir, "attributed_impressions")
     with replay(table, data_dir) as run:
         arriving = read_feeds(spark, data_dir, streaming=True)
-        joined = results.join_streams(run, arriving, read_feeds(spark, data_dir), lookback)
-        attributed = results.with_untimed_impressions(joined, arriving.impressions).select(
+        joined = outputs.join_streams(run, arriving, read_feeds(spark, data_dir), lookback)
+        attributed = outputs.with_untimed_impressions(joined, arriving.impressions).select(
             REQUEST_ID,
             "user_id",
             "ad_campaign_id",
@@ -117,7 +121,7 @@ def stream_null_report_query(
     with replay(table, data_dir) as run:
         counts = monitors.daily_null_counts(read_feeds(spark, data_dir, streaming=True))
         run.keep_current("null_counts", counts, table)
-    return monitors.daily_null_report(table.read())
+    return table.read()
 
 
 def stream_impute_bid_price_query(
@@ -128,11 +132,26 @@ def stream_impute_bid_price_query(
     stored = read_feed(spark, data_dir, BIDS)
     first_day = stored.agg(F.to_date(F.min(LANDED_AT))).scalar()
     with replay(table, data_dir, BIDS.table) as run:
-        price = results.pinned_fill_price(run, stored.filter(F.to_date(LANDED_AT) == first_day))
+        price = outputs.pinned_fill_price(run, stored.filter(F.to_date(LANDED_AT) == first_day))
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
-        marked = bids.withColumn("was_missing", finite("bid_price").isNull())
-        run.append_to("clean_bids", clean_bids(marked, price), table)
-    return table.read().select(REQUEST_ID, "user_id", BIDS.time_column, "bid_price", "was_missing")
+        run.append_to("clean_bids", _fill_and_mark(bids, price), table)
+    return table.read().select(*_FILLED_PRICE_COLUMNS)
+
+
+def stream_predict_bid_price_query(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill missing prices on the bid stream with the price model's estimate for each bid.
+
+    The model is learned from the bids waiting at the first start, and restarts keep it.
+    """
+    table = output_table(spark, out_dir, "model_priced_bids")
+    stored = read_feed(spark, data_dir, BIDS)
+    model = stored_model(spark, f"{table.location}_model", lambda: fit_prices(stored))
+    with replay(table, data_dir, BIDS.table) as run:
+        bids = with_predicted_price(read_feed(spark, data_dir, BIDS, streaming=True), model)
+        run.append_to("price_bids", _fill_and_mark(bids, F.col("predicted_price")), table)
+    return table.read().select(*_FILLED_PRICE_COLUMNS)
 
 
 def stream_ingest_files_query(
@@ -167,7 +186,8 @@ def stream_unserved_bids_query(
     with replay(table, data_dir, BIDS.table, IMPRESSIONS.table) as run:
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
         impressions = read_feed(spark, data_dir, IMPRESSIONS, streaming=True)
-        run.append_to("unserved_bids", monitors.unserved_bids(run, bids, impressions), table)
+        grid = outputs.pinned_grid(run, [read_feed(spark, data_dir, BIDS)])
+        run.append_to("unserved_bids", monitors.unserved_bids(run, bids, impressions, grid), table)
     return table.read()
 
 
@@ -208,12 +228,16 @@ def stream_late_bids_query(
     with StreamRun(spark, f"{counts.location}_checkpoints", StreamOptions(timedelta(0))) as run:
         lateness.start_late_bid_watch(run, arriving, counts, set_aside)
         run.catch_up()
-        for day in (name for name in waiting.names() if name.startswith("landing_date=")):
+        for day in waiting.names("landing_date=*"):
             (inbox / day).publish(waiting / day)
             run.catch_up()
     return lateness.bid_windows(counts)
 
 
+def _fill_and_mark(bids: DataFrame, price: Column) -> DataFrame:
+    return clean_bids(bids.withColumn("was_missing", finite("bid_price").isNull()), price)
+
+
 def _split_by_landing_day(rows: DataFrame, folder: Location) -> Location:
     """Store ``rows`` in one sub-folder per landing day. No rows make one empty delivery."""
     if not folder.exists():
@@ -229,8 +253,8 @@ def _split_by_landing_day(rows: DataFrame, folder: Location) -> Location:
 
 
 def _joined_result(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    table = output_table(spark, out_dir, name, RESULT_TABLES[name])
+    table = result_table(spark, out_dir, name)
     with replay(table, data_dir) as run:
         arriving = read_feeds(spark, data_dir, streaming=True)
-        results.start_joined_results(run, arriving, read_feeds(spark, data_dir), {name: table})
+        outputs.start_joined_results(run, arriving, read_feeds(spark, data_dir), {name: table})
     return table.read()

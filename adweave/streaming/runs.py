@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adweave.functions.times import interval
-from adweave.session import configure, is_local, scoped_settings
+from adweave.session import configure, scoped_settings
 from adweave.sinks.folders import Location
 from adweave.sinks.tables import Table
+from adweave.streaming.settings import stream_settings
 
 # Seconds since the epoch of the mark that ends a stream: later than any four-digit year.
 _END_OF_TIME = 300_000_000_000
@@ -24,17 +25,6 @@ _END_OF_TIME = 300_000_000_000
 # Spark also drops a row that is exactly at the watermark; here such a row is still in time.
 _WATERMARK_STEP = timedelta(milliseconds=1)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 32 << 20
-_HEAP_BYTES_PER_INPUT_BYTE = 200
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# These optimizer rules cut a source out of any batch in which it has nothing new. That can change
-# the columns that a join keeps, which then no longer fit its saved state.
-_EXCLUDED_RULES = (
-    "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
-    "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
-)
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -81,7 +71,7 @@ class StreamRun:
         self._folder = Location(spark, checkpoint_dir)
         self._id = self.pinned("id", lambda: uuid4().hex[:12])
         if options.final:
-            self.pinned("marks/end", lambda: _END_OF_TIME)
+            self._send_end_mark()
 
     def __enter__(self) -> StreamRun:
         return self
@@ -105,11 +95,10 @@ class StreamRun:
         for ever. A final run therefore sends one mark dated after everything. The mark has no
         nulls, or filters that Spark moves below the watermark would drop it too early.
         """
-        values = {field.name: F.lit(0).cast(field.dataType) for field in rows.schema}
-        values[time] = F.timestamp_seconds(F.col("value").cast("bigint"))
-        marks = self._marks.select(*[value.alias(name) for name, value in values.items()])
+        values = {name: f"CAST(0 AS {kind})" for name, kind in rows.dtypes}
+        values[time] = "timestamp_seconds(CAST(value AS BIGINT))"
         return (
-            rows.unionByName(marks)
+            rows.union(self._marks.selectExpr(*values.values()))
             .withWatermark(time, interval(lateness + _WATERMARK_STEP))
             .filter(F.col(time) < F.timestamp_seconds(F.lit(_END_OF_TIME)))
         )
@@ -138,7 +127,7 @@ class StreamRun:
             .foreachBatch(on_batch)
         )
         # A query keeps the settings that it started with.
-        with scoped_settings(self.spark, self._settings()):
+        with scoped_settings(self.spark, stream_settings(self._folder, self.options.total_bytes)):
             self.queries[name] = writer.start()
 
     def append_to(self, name: str, rows: DataFrame, table: Table, mode: str = "append") -> None:
@@ -146,31 +135,23 @@ class StreamRun:
 
         def append(batch: MicroBatch) -> None:
             if table.holds(batch.write_id):
-                _consume(batch)
-            table.append(batch.rows, batch.write_id)
+                _save_state_only(batch)
+            else:
+                table.append(batch.rows, batch.write_id)
 
         self.start(name, rows, append, mode)
 
     def keep_current(
-        self,
-        name: str,
-        aggregated: DataFrame,
-        table: Table,
-        order_by: Sequence[Column] = (),
-        versions_kept: int = 10,
+        self, name: str, aggregated: DataFrame, table: Table, versions_kept: int = 10
     ) -> None:
         """Start a query that replaces ``table`` by the whole of ``aggregated`` at each update."""
 
         def replace(batch: MicroBatch) -> None:
             if table.holds(batch.write_id):
-                _consume(batch)
-            # Sorting reads its input twice, and the state mustn't be updated twice.
-            rows = batch.rows.persist() if order_by else batch.rows
-            try:
-                table.replace(rows, batch.write_id, order_by)
-            finally:
-                rows.unpersist()
-            table.drop_old_versions(keep=versions_kept)
+                _save_state_only(batch)
+            else:
+                table.replace(batch.rows, batch.write_id)
+                table.drop_old_versions(keep=versions_kept)
 
         self.start(name, aggregated, replace, "complete")
 
@@ -179,6 +160,13 @@ class StreamRun:
         for query in self.queries.values():
             query.processAllAvailable()
 
+    def finish(self) -> None:
+        """End running queries for good: catch up, close every open window and match, and stop."""
+        self.catch_up()
+        self._send_end_mark()
+        self.catch_up()
+        self.stop()
+
     def wait(self) -> None:
         """Wait until all queries end. If one fails, stop the others and raise its error."""
         try:
@@ -208,41 +196,10 @@ class StreamRun:
     def _marks(self) -> DataFrame:
         return self.spark.readStream.text(str((self._folder / "pinned/marks").make_folder()))
 
-    def _settings(self) -> dict[str, str]:
-        excluded = self.spark.conf.get("spark.sql.optimizer.excludedRules", "")
-        settings = {
-            "spark.sql.optimizer.excludedRules": ",".join([*_EXCLUDED_RULES, excluded]),
-            # Merge a hot user's events into sessions before the shuffle, not after it.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self._state_partitions()),
-        }
-        if not self._state_fits_heap():
-            provider = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-            settings["spark.sql.streaming.stateStore.providerClass"] = provider
-        if self._folder.uri.startswith("file:"):
-            # On a local disk the default manager starts a process for each rename, and Hadoop
-            # keeps checksums already.
-            manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-            settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
-        return settings
-
-    def _state_partitions(self) -> int:
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.options.total_bytes is None:
-            return configured
-        needed = self.options.total_bytes // _INPUT_BYTES_PER_STATE_PARTITION
-        return min(configured, max(needed, self.spark.sparkContext.defaultParallelism))
-
-    def _state_fits_heap(self) -> bool:
-        if self.options.total_bytes is None or not is_local(self.spark):
-            return False
-        heap = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        return self.options.total_bytes * _HEAP_BYTES_PER_INPUT_BYTE < heap
-
-
-def _consume(batch: MicroBatch) -> None:
+    def _send_end_mark(self) -> None:
+        self.pinned("marks/end", lambda: _END_OF_TIME)
+
+
+def _save_state_only(batch: MicroBatch) -> None:
     """Compute a batch that was written before a failure, so that its state is saved."""
     batch.rows.write.format("noop").mode("append").save()

@@ -57,8 +57,8 @@ def write_archives(folder, impressions=(), conversions=(), bids=(), first_id=0):
     columns = {"file_id": "bigint", "file_name": "string", "landed_at": "timestamp"}
     for feed, contents in zip(FEEDS, (impressions, conversions, bids)):
         files = [
-            {"file_id": number, "file_name": "../same", "landed_at": at(60 * number), "content": text}
-            for number, text in enumerate(contents, first_id)
+            {"file_id": n, "file_name": "../same", "landed_at": at(hours=n), "content": text}
+            for n, text in enumerate(contents, first_id)
         ]
         _add_file(folder, feed.archive, {**columns, "content": "string"}, files)
     return str(folder)

@@ -16,9 +16,11 @@ WITH_HOT_KEY_PLANS = [
     "stream_user_profile",
     "stream_funnel",
     "stream_attribution_bounded",
+    "stream_unserved_bids",
     "streaming_job_restart",
     "join_fanout_audit",
     "cross_feed_mismatch",
+    "lookback_loss",
     "frequency_cap_breaches",
     "user_location_history",
     "last_touch_attribution",
