@@ -42,8 +42,9 @@ def user_segments(behaviour: DataFrame, segments: int = 6) -> DataFrame:
     """
     users = materialize(behaviour)
     measures = [F.log1p("bids"), F.log1p("conversions"), F.col("high_share"), F.col("night_share")]
-    size, *spreads = users.agg(F.count("*"), *map(F.stddev_pop, measures)).first()
-    if not size:
+    spreads = users.agg(*map(F.stddev_pop, measures)).first()
+    if not any(spreads):
+        # KMeans fails unless it has two different points.
         return users.withColumn("segment", F.lit(0))
 
     scaled = [measure / (spread or 1.0) for measure, spread in zip(measures, spreads)]
