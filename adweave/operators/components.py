@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweave.operators.skew import lookup
 from adweave.sinks.scratch import materialize, scratch_folder
 
-# Once no more than this many edges are left, one task contracts them all the way.
+# Once no more than this many edges are left, one task merges them all the way.
 FINISH_AT_EDGES = 200_000
 
 

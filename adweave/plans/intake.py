@@ -15,7 +15,7 @@ from adweave.operators import validation
 from adweave.sinks.scratch import materialize
 from adweave.sinks.tables import output_table
 from adweave.sources import parsers
-from adweave.sources.tables import read_archive, read_archives, read_feeds
+from adweave.sources.tables import read_archive, read_archive_pieces, read_archives, read_feeds
 
 
 def read_impression_files_query(
@@ -79,7 +79,7 @@ def file_type_check_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count the delivered values that a plain read would change or lose unseen."""
-    checked = materialize(read_archives(spark, data_dir).map(file_type_check).union())
+    checked = materialize(_pieces(spark, data_dir).map(file_type_check).union())
     _report(checked.withColumn("rule", F.lit("type_mismatches")), out_dir)
     return checked
 
@@ -96,7 +96,7 @@ def feed_validation_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """All that the main job's validation finds in the files: columns, types and nulls."""
-    parsed = read_archives(spark, data_dir).map(parsers.parse_files)
+    parsed = _pieces(spark, data_dir).map(parsers.parse_files)
     findings = materialize(parsed.map(validation.findings_in).union().drop("row_count"))
     _report(findings, out_dir)
     return findings
@@ -106,7 +106,11 @@ def _read_files(spark: SparkSession, data_dir: str, out_dir: str | None, feed: F
     files = read_archive(spark, data_dir, feed)
     rejected = parsers.rejected_files(files, feed).withColumn("feed", F.lit(feed.name))
     output_table(spark, out_dir, "rejected_files").append(rejected.hint("rebalance"))
-    return parsers.read_records(files.select("file_id", "content"), feed)
+    return parsers.read_records(read_archive_pieces(spark, data_dir, feed), feed)
+
+
+def _pieces(spark: SparkSession, data_dir: str) -> Feeds:
+    return Feeds.of(lambda feed: read_archive_pieces(spark, data_dir, feed))
 
 
 def _report(findings: DataFrame, out_dir: str | None) -> None:

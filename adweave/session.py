@@ -61,7 +61,7 @@ def _local_defaults(spark: SparkSession) -> dict[str, str]:
         # Listing folders with a task each only pays off on a cluster.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # A small result can fill many partition folders, which one task would write in turn.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave.feeds import LANDED_AT, Feed, Feeds
 from adweave.session import configure
 from adweave.sinks.folders import Location
+from adweave.sources.parsers import cut_long_files
 
 _ARCHIVE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
 
@@ -40,16 +41,28 @@ def read_archive(
 ) -> DataFrame:
     """A feed's delivered files, one row each, with the whole text in ``content``."""
     files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA, streaming)
-    cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(spark, data_dir, [feed.archive]) < cores * _ARCHIVE_BYTES_PER_CORE:
-        return files.repartition(cores, "file_id")
-    return files
+    return _on_all_cores(files, data_dir, feed, "file_id")
+
+
+def read_archive_pieces(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """``file_id`` and ``content`` for parsing records, with long CSV files in several rows."""
+    files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA, streaming=False)
+    pieces = cut_long_files(files.select("file_id", "content"), feed)
+    return _on_all_cores(pieces, data_dir, feed, "file_id", "piece").drop("piece")
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds.of(lambda feed: read_archive(spark, data_dir, feed))
 
 
+def _on_all_cores(files: DataFrame, data_dir: str, feed: Feed, *keys: str) -> DataFrame:
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if stored_bytes(spark, data_dir, [feed.archive]) < cores * _ARCHIVE_BYTES_PER_CORE:
+        return files.repartition(cores, *keys)
+    return files
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool) -> DataFrame:
     configure(spark)
     if streaming:

@@ -13,7 +13,7 @@ from adweave.plans import intake
 from adweave.session import scoped_settings
 from adweave.sinks.tables import Table
 from adweave.sources.files import parse_folder, read_folder, restore_files
-from adweave.sources.parsers import parse_files, records_of
+from adweave.sources.parsers import cut_long_files, parse_files, read_records, records_of
 from adweave.sources.tables import read_archive
 from tests.build import as_file, at, bid, conversion, impression, write_archives
 from tests.compare import assert_rows, rows
@@ -72,6 +72,15 @@ def test_a_large_csv_file_is_split_and_still_judged_by_its_header(spark, tmp_pat
         assert_rows(records.select("bid_req_id"), [(f"r{n}",) for n in range(2_000)])
 
 
+@pytest.mark.parametrize("piece_bytes", [10, 1_000])
+def test_cutting_archived_files_keeps_their_records(spark, awkward_dir, piece_bytes):
+    files = read_archive(spark, awkward_dir, BIDS)
+    pieces = cut_long_files(files, BIDS, piece_bytes).drop("piece")
+
+    assert pieces.count() > 5 * files.count()
+    assert_rows(read_records(pieces, BIDS), rows(read_records(files, BIDS)))
+
+
 @pytest.mark.parametrize(("feed", "build"), [(IMPRESSIONS, impression), (BIDS, bid)])
 def test_packed_and_nested_files_are_read_but_unfinished_ones_are_not(spark, tmp_path, feed, build):
     (tmp_path / "day").mkdir()
