@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import logging
+import logging.config
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -17,8 +17,11 @@ from adweave.streaming.runs import StreamOptions
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("adweave").setLevel(logging.INFO)
+    if options.log_config:
+        logging.config.fileConfig(options.log_config, disable_existing_loggers=False)
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("adweave").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -29,6 +32,9 @@ def _parser() -> argparse.ArgumentParser:
         epilog="@FILE reads further arguments from FILE, one per line.",
         fromfile_prefix_chars="@",
     )
+    parser.add_argument(
+        "--log-config", metavar="FILE", help="Python logging settings, such as mail for findings"
+    )
     commands = parser.add_subparsers(required=True)
 
     job = commands.add_parser("job", help="build the six result tables from the raw feed folders")
@@ -54,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.add_argument("--run-id", help="batch: repeating a run under its id writes nothing twice")
     job.add_argument("--checkpoints", help="streaming: progress (default: OUTPUT/checkpoints)")
+    job.add_argument("--max-files", type=int, metavar="N", help="streaming: per feed and batch")
     ending = job.add_mutually_exclusive_group()
     ending.add_argument(
         "--every", type=float, default=60, metavar="SECONDS", help="streaming: look this often"
@@ -101,7 +108,7 @@ def _run_job(options: argparse.Namespace) -> None:
         options.mode,
         lookback=options.lookback_hours,
         run_id=options.run_id,
-        options=StreamOptions(trigger, options.final),
+        options=StreamOptions(trigger, options.final, options.max_files),
     )
 
 

@@ -1,4 +1,4 @@
-"""Prices, ratios, bands and sketches."""
+"""Prices, ratios and bands."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +34,3 @@ def spend_band(
 def age_decade(age: str) -> Column:
     """The age rounded down to tens; null unless it is a plausible one."""
     return F.when(F.col(age).between(1, 119), F.col(age) - F.col(age) % 10)
-
-
-def user_sketch(user: str) -> Column:
-    """An aggregate: a mergeable sketch of the distinct non-null ids.
-
-    Ids are hashed first, since the sketch would pass over empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.isnotnull(user), F.xxhash64(user)))

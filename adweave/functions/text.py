@@ -1,4 +1,4 @@
-"""Places and interest tags."""
+"""Places, interest tags and ids."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def interest_tags(interests: Column | str) -> Column:
     """The distinct, trimmed, lower-case tags of a comma-separated list; none for null."""
     tags = F.transform(F.split(F.lower(F.coalesce(interests, F.lit(""))), ","), lambda t: F.trim(t))
     return F.array_distinct(F.array_remove(tags, ""))
+
+
+def sketch_key(identifier: str) -> Column:
+    """What stands for an id in a distinct-count sketch, which would pass over empty text."""
+    return F.when(F.isnotnull(identifier), F.xxhash64(identifier))

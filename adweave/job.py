@@ -127,29 +127,34 @@ def running_streams(
 ) -> Iterator[StreamRun]:
     """Start the streaming job for the length of a ``with`` block.
 
-    Files that are already waiting are landed first, since the fill price is taken from them.
+    At the first start, the files that are already waiting are landed before anything else, since
+    the fill price is taken from them. The same goes for a run that stops by itself.
     """
     tables = paths.result_tables(spark)
     checkpoints = paths.checkpoints or f"{paths.output}/checkpoints"
     landing = Landing(spark, paths.output)
+    endless = options.trigger is not None
 
     def start_landing(run: StreamRun) -> None:
         for feed in FEEDS:
             landing.start(run, feed, paths.folder_of(feed), paths.validation_table(spark))
 
-    once = replace(options, trigger=None, final=False)
-    with scoped_settings(spark, _SMALL_FILES), StreamRun(spark, checkpoints, once) as backlog:
-        start_landing(backlog)
-        backlog.wait()
-        landing.create_missing(backlog)
-
-    with scoped_settings(spark, _SMALL_FILES), StreamRun(spark, checkpoints, options) as run:
-        if options.trigger is not None:
-            start_landing(run)
-        waiting = landing.records()
+    def start_results(run: StreamRun) -> None:
         # No row follows a final run, so a premature one can do no harm there.
         set_aside = ["is_late"] if options.final else ["is_late", "is_premature"]
-        timely = landing.records(streaming=True, without=set_aside)
+        timely, waiting = landing.records(streaming=True, without=set_aside), landing.records()
         start_joined_results(run, timely, waiting, tables, lookback)
         start_spend(run, landing.records(streaming=True).bids, waiting.bids, tables["avg_spent"])
-        yield run
+
+    with scoped_settings(spark, _SMALL_FILES):
+        if not (endless and landing.exists()):
+            with StreamRun(spark, checkpoints, replace(options, trigger=None, final=False)) as run:
+                start_landing(run)
+                run.wait()
+                landing.create_missing(run)
+
+        with StreamRun(spark, checkpoints, options) as run:
+            if endless:
+                start_landing(run)
+            start_results(run)
+            yield run

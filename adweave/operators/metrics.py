@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.feeds import BIDS, IMPRESSIONS
-from adweave.functions.numbers import rate, spend_band, user_sketch
+from adweave.functions.numbers import rate, spend_band
+from adweave.functions.text import sketch_key
 from adweave.functions.times import WINDOW, interval, window_bounds
 
 PROFILE_COLUMNS = ("user_id", "geo_location", "user_age", "user_gender", "user_interests")
@@ -121,7 +122,9 @@ def _distinct_users(streaming: bool) -> Column:
     A batch counts exactly: groups are so many that a task sees few rows of each, and shuffling
     user ids costs no more than shuffling sketches would.
     """
-    return F.hll_sketch_estimate(user_sketch("user")) if streaming else F.count_distinct("user")
+    if streaming:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user")))
+    return F.count_distinct("user")
 
 
 def _funnel_columns() -> dict[str, Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adweave.feeds import BIDS, EVENT_TIME, IMPRESSIONS, REQUEST_ID
-from adweave.functions.numbers import finite, user_sketch
+from adweave.functions.numbers import finite
+from adweave.functions.text import sketch_key
 from adweave.operators.cleaning import having
 from adweave.sources.tables import read_feed
 
@@ -17,19 +18,22 @@ _BID_KEYS = ("user_id", REQUEST_ID, "ad_campaign_id", "application")
 def approx_rolling_reach(impressions: DataFrame) -> DataFrame:
     """Each campaign's distinct users per day, over seven days and to date, to about 2%.
 
-    The longer spans merge the daily sketches, so the impressions are read once.
+    The longer spans merge the daily sketches, so the impressions are read once. They are theta
+    sketches, whose estimate depends only on the set of users: Spark's HyperLogLog sketches give
+    other figures when the same users come in another order.
     """
+    users = F.theta_sketch_agg(sketch_key("user_id"))
     by_day = Window.partitionBy("ad_campaign_id").orderBy(F.unix_date("event_date"))
     spans = {
         "reach_1d": F.col("users"),
-        "reach_7d": F.hll_union_agg("users").over(by_day.rangeBetween(-6, 0)),
-        "reach_to_date": F.hll_union_agg("users").over(by_day),
+        "reach_7d": F.theta_union_agg("users").over(by_day.rangeBetween(-6, 0)),
+        "reach_to_date": F.theta_union_agg("users").over(by_day),
     }
     return (
         having(impressions, "user_id", "ad_campaign_id", EVENT_TIME)
         .groupBy("ad_campaign_id", F.to_date(EVENT_TIME).alias("event_date"))
-        .agg(F.count("*").alias("impressions"), user_sketch("user_id").alias("users"))
-        .withColumns({name: F.hll_sketch_estimate(sketch) for name, sketch in spans.items()})
+        .agg(F.count("*").alias("impressions"), users.alias("users"))
+        .withColumns({name: F.theta_sketch_estimate(sketch) for name, sketch in spans.items()})
         .drop("users")
     )
 

@@ -15,15 +15,17 @@ from adweave.sinks.scratch import materialize
 from adweave.sources.parsers import parse_csv_lines, parse_files
 
 
-def read_folder(spark: SparkSession, folder: str, feed: Feed, streaming: bool = False) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, feed: Feed, streaming: bool = False, **options
+) -> DataFrame:
     """The raw text in a feed's ``folder``, for ``parse_folder``.
 
     CSV is read by the line, so that a large file is split over many tasks. A JSON array can only
-    be judged whole.
+    be judged whole. Any ``options`` go to Spark's reader.
     """
     if feed.file_format == "json":
-        return read_whole_files(spark, folder, streaming).select("file_id", "content")
-    return _read_text(spark, folder, streaming, lineSep="\n").select(
+        return read_whole_files(spark, folder, streaming, **options).select("file_id", "content")
+    return _read_text(spark, folder, streaming, lineSep="\n", **options).select(
         _file_id(),
         F.col("_metadata.file_block_start").alias("block"),
         F.rtrim("value", F.lit("\r")).alias("line"),
@@ -56,9 +58,11 @@ def parse_folder(text: DataFrame, feed: Feed, scratch: str) -> DataFrame:
     return checked.unionByName(records, allowMissingColumns=True)
 
 
-def read_whole_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_whole_files(
+    spark: SparkSession, folder: str, streaming: bool = False, **options
+) -> DataFrame:
     """One row per file, with the columns of a file archive."""
-    return _read_text(spark, folder, streaming, wholetext=True).select(
+    return _read_text(spark, folder, streaming, wholetext=True, **options).select(
         _file_id(),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias(LANDED_AT),
@@ -94,7 +98,7 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
 def _read_text(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
     configure(spark)
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, recursiveFileLookup=True, **options)
+    return reader.load(folder, "text", recursiveFileLookup=True, **options)
 
 
 def _file_id() -> Column:

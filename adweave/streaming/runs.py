@@ -35,12 +35,15 @@ class StreamOptions:
             then stop with windows and matches left open for the next start.
         final: No more data will come. Process what is waiting, then close every open window
             and match. Rows that arrive after that are late.
+        max_files: Take at most this many raw files of a feed per batch, oldest first. Rows are
+            late if they are too far behind an earlier batch, even within a backlog.
         total_bytes: The compressed size of all that the streams will ever read, if it is known.
             State is then sized to fit, instead of by ``spark.sql.shuffle.partitions``.
     """
 
     trigger: timedelta | None = None
     final: bool = False
+    max_files: int | None = None
     total_bytes: int | None = None
 
     def __post_init__(self) -> None:

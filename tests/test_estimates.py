@@ -39,10 +39,13 @@ def test_rolling_reach_beyond_what_a_sketch_counts_exactly(spark):
         F.lit("c1").alias("ad_campaign_id"),
         F.timestamp_seconds(day * 86_400).alias("event_timestamp"),
     )
-    last_day = max(rows(sketches.approx_rolling_reach(impressions)))
-    for reach, exact in zip(last_day[3:], (20_000, 80_000, 110_000)):
+    estimated = rows(sketches.approx_rolling_reach(impressions).drop("impressions"))
+    for reach, exact in zip(max(estimated)[2:], (20_000, 80_000, 110_000)):
         assert_close(reach, exact)
 
+    repeated = impressions.union(impressions).repartition(3)
+    assert_rows(sketches.approx_rolling_reach(repeated).drop("impressions"), estimated)
+
 
 def test_price_quantiles(spark, any_dir):
     exact = """

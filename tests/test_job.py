@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adweave.cli import main
+from adweave.feeds import IMPRESSIONS
 from adweave.job import JobPaths, run_job, running_streams
 from adweave.sinks.tables import Table
 from adweave.streaming.landing import Landing
-from adweave.streaming.runs import StreamOptions
+from adweave.streaming.runs import StreamOptions, StreamRun
 from tests.build import at, bid, conversion, deliver, impression
 from tests.compare import assert_rows, rows
 
@@ -143,6 +144,17 @@ def test_streams_resume_after_a_stop_and_a_failure(spark, tmp_path, paths, funne
     assert writes(tmp_path) == before
 
 
+def test_a_backlog_can_be_landed_a_few_files_at_a_time(spark, tmp_path, paths):
+    deliver(tmp_path, impressions=[impression()])
+    deliver(tmp_path, impressions=[impression()])
+    with StreamRun(spark, f"{tmp_path}/state", StreamOptions(max_files=1)) as run:
+        landing = Landing(spark, paths.output)
+        landing.start(run, IMPRESSIONS, paths.impressions, paths.validation_table(spark))
+        run.wait()
+        landing.create_missing(run)
+    assert_rows(landing.arrivals().select("batch", "records"), [(0, 1), (1, 1)])
+
+
 def test_a_live_job_sets_late_and_premature_rows_aside(spark, tmp_path, paths):
     def served(**times):
         shown = [impression(name, time, user_id=name) for name, time in times.items()]
