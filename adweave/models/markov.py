@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from adweave.feeds import ANONYMOUS_USER, CONVERSIONS, EVENT_TIME, IMPRESSIONS
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matrices import fundamental_matrix
-from adweave.operators.ordered import minute_if, numbered, running
-from adweave.operators.skew import is_hot
+from adweave.operators.ordered import numbered, running
+from adweave.operators.skew import HotKeys
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
@@ -32,18 +32,19 @@ def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     events = visits.unionByName(typed(conversions).select(*moment), allowMissingColumns=True)
     events = having(events, EVENT_TIME).filter(F.col("user_id") != ANONYMOUS_USER)
 
-    timeline = events.groupBy(*events.columns).count().withColumn("converts", F.isnull("website"))
+    hot = HotKeys.find(events, ["user_id"])
+    counted = events.withColumns({"converts": F.isnull("website"), "copies": F.lit(1)})
+    timeline = hot.merge_copies(counted, "copies")
     order = [EVENT_TIME, "converts", "website"]
     so_far = {"previous": (F.max, F.struct(*order)), "ended": (F.max, F.col("converts"))}
-    piece = minute_if(is_hot(events, ["user_id"]), EVENT_TIME)
 
     def step(source: str, steps: Column) -> Column:
         target = F.col("website").alias("target")
         return F.struct(F.col(source).alias("source"), target, steps.alias("steps"))
 
-    arrival, repeats = step("previous.website", F.lit(1)), step("website", F.col("count") - 1)
+    arrival, repeats = step("previous.website", F.lit(1)), step("website", F.col("copies") - 1)
     return (
-        running(timeline, ["user_id"], order, piece, so_far, include_current=False)
+        running(timeline, hot.keys, order, hot.minutes(EVENT_TIME), so_far, include_current=False)
         .filter(~F.col("ended").eqNullSafe(True))
         .select(F.inline(F.array(arrival, repeats)))
         .filter((F.col("steps") > 0) & F.coalesce("source", "target").isNotNull())

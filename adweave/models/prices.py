@@ -18,6 +18,7 @@ from adweave.functions.numbers import finite
 from adweave.functions.text import place_parts
 from adweave.models.training import TRAINING_ENDS, fit_on_traits, stored_model, traits
 from adweave.operators.cleaning import having
+from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sources.tables import read_feed
 
 _SHRINKAGE = 2.0
@@ -35,7 +36,9 @@ def fit_prices(bids: DataFrame) -> PipelineModel | None:
     """Least squares on the mean of each group of like bids, which gives the same fit as on all."""
     priced = having(_with_traits(bids).withColumn("label", F.log(usable_price())), "label")
     alike = priced.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
-    return fit_on_traits(alike, LinearRegression(maxIter=20, tol=1e-5), _SHRINKAGE)
+    learner = LinearRegression(maxIter=20, tol=1e-5)
+    with scratch_folder(bids.sparkSession) as scratch:
+        return fit_on_traits(materialize(alike, scratch), learner, _SHRINKAGE)
 
 
 def with_predicted_price(bids: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -30,7 +30,8 @@ def impression_examples(feeds: Feeds) -> DataFrame:
     """
     bid_facts = per_request(
         feeds.bids,
-        F.max("device_type").alias("device_type"),
+        # The greatest of a text would need a sort, where that of a number needs none.
+        F.max(F.hash("device_type")).alias("device_type"),
         F.max(age_decade("user_age")).alias("age_decade"),
         F.round(F.log2(F.max(usable_price()))).alias("price_level"),
     )
@@ -54,8 +55,9 @@ def impression_examples(feeds: Feeds) -> DataFrame:
 
 
 def fit_propensity(examples: DataFrame) -> PipelineModel | None:
-    alike = examples.groupBy("traits", F.col("converted").cast("double").alias("label")).count()
-    return fit_on_traits(alike, LogisticRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
+    """Learn from stored ``impression_examples``."""
+    labelled = examples.withColumns({"label": F.col("converted").cast("double"), "count": F.lit(1)})
+    return fit_on_traits(labelled, LogisticRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
 
 
 def with_probability(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

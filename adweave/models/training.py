@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.sinks.folders import Location
-from adweave.sinks.scratch import materialize, new_folder, scratch_folder
+from adweave.sinks.scratch import new_folder
 
 # The model queries learn from events before this day, and predict for those from then on.
 TRAINING_ENDS = date(2025, 1, 2)
@@ -33,18 +33,17 @@ def fit_on_traits(
     """Fit one weight per trait; None if there are no examples.
 
     Args:
-        examples: ``traits``, ``label``, and the ``count`` of rows that each stands for.
+        examples: ``traits``, ``label``, and the ``count`` of rows that each stands for. They are
+            read several times.
         shrinkage: The strength of the pull of each weight toward 0. It doesn't grow with the
             data, so it holds back rare traits and leaves common ones free.
     """
-    with scratch_folder(examples.sparkSession) as scratch:
-        stored = materialize(examples, scratch)
-        size = stored.agg(F.sum("count")).first()[0]
-        if not size:
-            return None
-        learner.setWeightCol("count").setRegParam(shrinkage / size).setStandardization(False)
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
-        return Pipeline(stages=[hashing, learner]).fit(stored)
+    size = examples.agg(F.sum("count")).first()[0]
+    if not size:
+        return None
+    learner.setWeightCol("count").setRegParam(shrinkage / size).setStandardization(False)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return Pipeline(stages=[hashing, learner]).fit(examples)
 
 
 def stored_model(

@@ -3,28 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.functions.times import TICK, window_start
+from adweave.functions.times import TICK
+from adweave.operators.skew import HotKeys
 from adweave.sinks.scratch import materialize
 
 # F.sum, F.min or F.max: an aggregate that can also combine its own partial results.
 Aggregate = Callable[[str], Column]
 
 
-def minute_if(hot: Column, time: str) -> Column:
-    """A ``piece`` for ``running`` that cuts hot keys by the minute and leaves the others whole."""
-    return F.when(hot, window_start(time, timedelta(minutes=1)))
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    piece: Column,
+    piece: Column | None,
     totals: Mapping[str, tuple[Aggregate, Column]],
     include_current: bool = True,
 ) -> DataFrame:
@@ -35,7 +30,7 @@ def running(
 
     Args:
         piece: The row's piece, which must not decrease along ``order_by``. Null for keys that
-            need no cutting; these cost one shuffle, like a plain window.
+            need no cutting, and None if no key does; see ``HotKeys.minutes``.
         totals: New column name to its aggregate and the value to aggregate.
         include_current: Whether a row counts toward its own totals.
     """
@@ -46,8 +41,12 @@ def running(
         return frame.withColumns({name: agg(name).over(window) for name, agg in aggregates.items()})
 
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}
-    values = {name: value for name, (_, value) in totals.items()}
-    cut = rows.withColumns({**values, "piece": piece, "is_data": F.lit(True)})
+    valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    last = Window.currentRow if include_current else -1
+    if piece is None:
+        return accumulate(valued, keys, order_by, last)
+
+    cut = valued.withColumns({"piece": piece, "is_data": F.lit(True)})
     per_piece = (
         cut.filter(F.isnotnull("piece"))
         .groupBy(*keys, "piece")
@@ -55,40 +54,39 @@ def running(
     )
     carried = accumulate(per_piece, keys, ["piece"], last=-1).withColumn("is_data", F.lit(False))
     led = cut.unionByName(carried, allowMissingColumns=True)
-    done = accumulate(led, [*keys, "piece"], ["is_data", *order_by], 0 if include_current else -1)
+    done = accumulate(led, [*keys, "piece"], ["is_data", *order_by], last)
     return done.filter("is_data").drop("piece", "is_data")
 
 
-def covering_weight(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], hot: Column
-) -> DataFrame:
+def covering_weight(points: DataFrame, spans: DataFrame, hot: HotKeys) -> DataFrame:
     """For each point in time, the total weight of the same key's spans that contain it.
 
     A span adds its weight where it starts and takes it back where it ends, so a running sum gives
     the answer without pairing points with spans.
 
     Args:
-        points: ``keys``, ``time`` and any further columns.
-        spans: ``keys``, ``first`` and ``last`` (both included), and ``weight``, which must be
+        points: The keys, ``time`` and any further columns.
+        spans: The keys, ``first`` and ``last`` (both included), and ``weight``, which must be
             an integer or a decimal so that it cancels exactly.
-        hot: Which keys to spread; see ``skew.is_hot``.
+        hot: The key columns, and which of their values to spread.
 
     Returns:
-        The distinct points, with their number of ``copies`` and the ``weight``, 0 if uncovered.
+        The points with the ``weight``, 0 if uncovered. Each row stands for ``copies`` of them.
     """
     edges = F.array(
         F.struct(F.col("first").alias("time"), F.col("weight").alias("change")),
         F.struct((F.col("last") + F.lit(TICK)).alias("time"), (-F.col("weight")).alias("change")),
     )
-    changes = spans.select(*keys, F.inline(edges), F.lit(False).alias("is_point"))
-    timeline = (
-        points.withColumn("is_point", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy(*points.columns, "is_point")
-        .agg(F.count("*").alias("copies"), F.sum("change").alias("change"))
+    changes = spans.select(*hot.keys, F.inline(edges), F.lit(False).alias("is_point"))
+    marked = points.withColumns({"is_point": F.lit(True), "copies": F.lit(1), "change": F.lit(0)})
+    events = marked.unionByName(changes, allowMissingColumns=True)
+    summed = running(
+        hot.merge_copies(events, "copies", "change"),
+        hot.keys,
+        ["time", "is_point"],
+        hot.minutes("time"),
+        {"weight": (F.sum, F.col("change"))},
     )
-    totals = {"weight": (F.sum, F.coalesce("change", F.lit(0)))}
-    summed = running(timeline, keys, ["time", "is_point"], minute_if(hot, "time"), totals)
     return summed.filter("is_point").select(*points.columns, "copies", "weight")
 
 

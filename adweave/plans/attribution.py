@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from adweave.feeds import CONVERSIONS, EVENT_TIME, IMPRESSIONS
 from adweave.operators.cleaning import having, typed
-from adweave.operators.ordered import covering_weight, minute_if, running
-from adweave.operators.skew import is_hot, lookup
+from adweave.operators.ordered import covering_weight, running
+from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
@@ -31,16 +31,19 @@ def last_touch_attribution(
     ad = F.struct(F.isnull("ad_campaign_id"), "ad_campaign_id", F.isnull("website"), "website")
     ads = impressions.select(*moment, ad.alias("ad"))
     events = having(ads.unionByName(conversions.select(*moment), allowMissingColumns=True), *moment)
-    timeline = events.groupBy(*moment).agg(
-        F.min("ad").alias("ad"), F.bool_or(F.isnull("ad")).alias("converts")
-    )
-    touch = F.when(F.isnotnull("ad"), F.struct(F.col(EVENT_TIME).alias("impression_ts"), "ad"))
-    piece = minute_if(is_hot(events, ["user_id"]), EVENT_TIME)
+    hot = HotKeys.find(events, ["user_id"])
+    counted = events.withColumns({"converts": F.isnull("ad"), "copies": F.lit(1)})
+    timeline = hot.merge_copies(counted, "copies")
+
+    latest_first = -F.unix_micros(EVENT_TIME)
+    touch = F.struct(latest_first, "ad", F.col(EVENT_TIME).alias("impression_ts"))
+    best = {"touch": (F.min, F.when(~F.col("converts"), touch))}
     last_touches = (
-        running(timeline, ["user_id"], [EVENT_TIME], piece, {"touch": (F.max, touch)})
+        running(timeline, hot.keys, [EVENT_TIME, "converts"], hot.minutes(EVENT_TIME), best)
         .filter("converts")
         .select(*moment, "touch.impression_ts", "touch.ad.ad_campaign_id", "touch.ad.website")
         .filter(F.col("impression_ts") >= F.col(EVENT_TIME) - F.lit(lookback))
+        .distinct()
     )
     return lookup(conversions, last_touches, moment).select(
         "user_id",
@@ -71,10 +74,10 @@ def linear_attribution(
         having(rows, *keys, EVENT_TIME).withColumnRenamed(EVENT_TIME, "time")
         for rows in (impressions, typed(conversions))
     )
-    hot = is_hot(shown.select(*keys).union(converted.select(*keys)), keys)
+    hot = HotKeys.find(shown.select(*keys).union(converted.select(*keys)), keys)
 
     reach = shown.withColumns({"first": time, "last": time + F.lit(lookback), "weight": F.lit(1)})
-    touches = covering_weight(converted.select(*keys, "time"), reach, keys, hot)
+    touches = covering_weight(converted.select(*keys, "time"), reach, hot)
     shares = materialize(
         touches.filter(F.col("weight") > 0).select(
             *keys,
@@ -84,7 +87,7 @@ def linear_attribution(
         )
     )
     return (
-        covering_weight(shown.select(*keys, "time", "website"), shares, keys, hot)
+        covering_weight(shown.select(*keys, "time", "website"), shares, hot)
         .filter(F.col("weight") > 0)
         .groupBy("ad_campaign_id", "website")
         .agg(

@@ -21,9 +21,9 @@ from adweave.operators.cleaning import clean_bids, having, typed
 from adweave.operators.components import connected_components
 from adweave.operators.matching import per_request
 from adweave.operators.metrics import avg_spent
-from adweave.operators.ordered import covering_weight, minute_if, running
+from adweave.operators.ordered import covering_weight, running
 from adweave.operators.overlap import shared_weight
-from adweave.operators.skew import is_hot, lookup
+from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_feed, read_feeds, read_some
 
@@ -100,8 +100,7 @@ def frequency_cap_breaches(
     judged = covering_weight(
         shown.select(*_USER_AND_CAMPAIGN, time.alias("time")),
         counts_toward_cap,
-        _USER_AND_CAMPAIGN,
-        is_hot(shown, _USER_AND_CAMPAIGN),
+        HotKeys.find(shown, _USER_AND_CAMPAIGN),
     )
     over_cap = F.col("weight") >= cap
     return judged.groupBy("ad_campaign_id", F.to_date("time").alias("event_date")).agg(
@@ -214,7 +213,7 @@ def user_location_history(bids: DataFrame) -> DataFrame:
     each stay with what it knows of its beginning.
     """
     located = having(bids, "user_id", EVENT_TIME, "user_location")
-    piece = minute_if(is_hot(located, ["user_id"]), EVENT_TIME)
+    piece = HotKeys.find(located, ["user_id"]).minutes(EVENT_TIME)
     order = [EVENT_TIME, "is_end"]
     sightings = located.groupBy("user_id", EVENT_TIME).agg(
         F.max("user_location").alias("user_location"), F.lit(False).alias("is_end")

@@ -24,8 +24,8 @@ from adweave.feeds import (
 from adweave.functions.times import TICK
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matching import DEFAULT_RULE, per_request
-from adweave.operators.ordered import minute_if, running
-from adweave.operators.skew import is_hot, lookup
+from adweave.operators.ordered import running
+from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_feeds, read_some
 
@@ -50,20 +50,19 @@ def join_fanout_audit(feeds: Feeds) -> DataFrame:
     def moments(rows: DataFrame, feed: Feed) -> DataFrame:
         lead = timedelta(0) if feed is IMPRESSIONS else DEFAULT_RULE.grace
         moment = (F.col(EVENT_TIME) - F.lit(lead)).alias("moment")
-        return having(rows, REQUEST_ID).select(REQUEST_ID, moment, F.lit(feed.name).alias("feed"))
+        one_row = [F.lit(int(other is feed)).alias(name) for other, name in counts.items()]
+        return having(rows, REQUEST_ID).select(REQUEST_ID, moment, *one_row)
 
     events = feeds._replace(conversions=typed(feeds.conversions)).map(moments).union()
-    timeline = events.groupBy(REQUEST_ID, "moment").agg(
-        *[F.count_if(F.col("feed") == feed.name).alias(name) for feed, name in counts.items()]
-    )
+    hot = HotKeys.find(events, [REQUEST_ID])
+    timeline = hot.merge_copies(events, *counts.values())
     matches = {
         feed.name: (F.sum, F.when(F.isnotnull("moment"), F.col(counts[feed])))
         for feed in (CONVERSIONS, BIDS)
     }
-    piece = minute_if(is_hot(events, [REQUEST_ID]), "moment")
     fanout = F.greatest("conversions", F.lit(1)) * F.greatest("bids", F.lit(1))
     return (
-        running(timeline, [REQUEST_ID], ["moment"], piece, matches)
+        running(timeline, hot.keys, ["moment", "impression_rows"], hot.minutes("moment"), matches)
         .withColumn("joined_rows", F.col("impression_rows") * fanout)
         .groupBy(REQUEST_ID)
         .agg(*[F.sum(name).alias(name) for name in [*counts.values(), "joined_rows"]])
@@ -203,11 +202,15 @@ def lookback_loss(
     shown = impressions.select(REQUEST_ID, time.alias("moment"))
     offered = bids.select(REQUEST_ID, (time - F.lit(DEFAULT_RULE.grace)).alias("moment"), time)
     events = having(shown.unionByName(offered, allowMissingColumns=True), REQUEST_ID, "moment")
-    timeline = events.groupBy(REQUEST_ID, moment).agg(
-        F.count_if(time.isNull()).alias("impressions"), F.max(time).alias(EVENT_TIME)
+    hot = HotKeys.find(events, [REQUEST_ID])
+    counted = events.withColumn("impressions", time.isNull().cast("int"))
+    swept = running(
+        hot.merge_copies(counted, "impressions"),
+        hot.keys,
+        ["moment", "impressions"],
+        hot.minutes("moment"),
+        {"newest_bid": (F.max, time)},
     )
-    piece = minute_if(is_hot(events, [REQUEST_ID]), "moment")
-    swept = running(timeline, [REQUEST_ID], ["moment"], piece, {"newest_bid": (F.max, time)})
 
     def loss(hours: int) -> Column:
         too_old = F.col("newest_bid") < moment - F.lit(hours * _HOUR)

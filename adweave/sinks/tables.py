@@ -8,6 +8,7 @@ system must rename folders atomically.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from pyspark.sql.types import StringType, StructType
 from adweave.sinks.folders import Location
 from adweave.sinks.scratch import new_folder
 
+log = logging.getLogger("adweave.tables")
+
 UPDATED_TS = "updated_ts"
 
 _APPEND, _REPLACE, _PARTITIONS = "append", "replace", "partitions"
@@ -149,6 +152,7 @@ class Table:
         if write_id is None:
             write_id = uuid4().hex
         elif self.holds(write_id):
+            log.info("%s already holds %s", self.location, write_id)
             return write_id
 
         stored = self._arrange(rows, order_by).withColumn(UPDATED_TS, F.current_timestamp())
@@ -163,6 +167,7 @@ class Table:
         except Exception:
             draft.remove()
             raise
+        log.info("wrote %s", target)
         if kind == _REPLACE:
             self._own_versions.append(target)
         return write_id

@@ -5,6 +5,8 @@ files of zero bytes and names that start with ``_`` or ``.``, so a sender can up
 name and then rename.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,13 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(uri)
+        # Two attempts at one task mustn't cut each other's files short.
+        upload = f"{root}/_{uuid4().hex}"
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                with file_system.open_output_stream(f"{root}/{file_id}.{suffix}") as file:
+                with file_system.open_output_stream(upload) as file:
                     file.write(content.as_buffer())
+                file_system.move(upload, f"{root}/{file_id}.{suffix}")
             yield batch.select(["file_id"])
 
     written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")

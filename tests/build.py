@@ -11,10 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from adweave.feeds import FEEDS
+from adweave.operators.skew import HOT_ROWS_SETTING
 
 START = datetime(2024, 12, 29, 12)
 TICK = timedelta(microseconds=1)
 
+# Makes small inputs take the paths of large ones: hot keys are spread, and no join is small.
+AS_IF_LARGE = {HOT_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

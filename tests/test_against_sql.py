@@ -1,8 +1,16 @@
-"""Every query that SQL can state gives the same columns, types and rows as DuckDB."""
+"""Every query that SQL can state gives the same columns, types and rows as DuckDB.
+
+It does so on sample traffic, on awkward rows, on those rows with hot keys spread, and on empty
+tables. There, the other queries must find nothing.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from adweave.catalog import QUERIES
+from adweave.session import scoped_settings
+from tests.build import AS_IF_LARGE
 from tests.compare import assert_matches_sql, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
@@ -27,29 +35,35 @@ WITH_HOT_KEY_PLANS = [
     "linear_attribution",
 ]
 
-
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_traffic(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+CASES = [
+    *[("sample", name) for name in WITH_SQL],
+    *[("awkward", name) for name in WITH_SQL],
+    *[("hot", name) for name in WITH_HOT_KEY_PLANS],
+    *[("empty", name) for name in QUERIES],
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Checks the selected cases side by side, since a small query leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "hot": awkward_dir, "empty": empty_dir}
 
+    def check(tables, name):
+        session = spark.newSession()
+        with scoped_settings(session, AS_IF_LARGE if tables == "hot" else {}):
+            result = QUERIES[name](session, folders[tables])
+            if sql_of(name):
+                assert_matches_sql(result, folders[tables], sql_of(name))
+            else:
+                assert not [row for row in result.collect() if any(row[1:])]
+        assert not session.streams.active
 
-@pytest.mark.parametrize("name", WITH_HOT_KEY_PLANS)
-def test_with_hot_keys_spread(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(check, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if sql_of(name):
-        check(spark, name, empty_dir)
-    else:
-        assert not [row for row in QUERIES[name](spark, empty_dir).collect() if any(row[1:])]
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(request, outcomes, tables, name):
+    outcomes[request.node].result()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.feeds import ANONYMOUS_USER
-from adweave.models.markov import markov_attribution_query
+from adweave.models.markov import journey_steps, markov_attribution_query
 from adweave.models.prices import bid_price_model_query, with_predicted_price
 from adweave.models.propensity import conversion_propensity_query
 from adweave.models.recommendations import campaign_recommendations_query
@@ -16,9 +16,10 @@ from adweave.models.segments import user_segments_query
 from adweave.models.training import TRAINING_ENDS, stored_model
 from adweave.plans.reports_sql import CONVERTED_IMPRESSIONS
 from adweave.plans.results_sql import TYPED_CONVERSIONS
+from adweave.session import scoped_settings
 from adweave.sources.tables import read_feeds
 from adweave.streaming.replays import stream_predict_bid_price_query
-from tests.build import at, bid, impression, write_feeds
+from tests.build import AS_IF_LARGE, at, bid, impression, write_feeds
 from tests.compare import assert_rows, duck, rows
 
 EARLIER = f"event_timestamp < '{TRAINING_ENDS}'"
@@ -159,6 +160,15 @@ def test_removal_effects_equal_those_of_removing_each_website(spark, any_dir):
     assert_rows(markov_attribution_query(spark, any_dir), expected)
 
 
+def test_journeys_are_the_same_with_hot_users_spread(spark, awkward_dir):
+    impressions, conversions, _ = read_feeds(spark, awkward_dir)
+    # With few conversions, journeys run on over many minutes.
+    conversions = conversions.filter(F.col("event_timestamp") >= TRAINING_ENDS)
+    plain = rows(journey_steps(impressions, conversions))
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert_rows(journey_steps(impressions, conversions), plain)
+
+
 def campaigns_per_user(data_dir, table, condition):
     pairs = f"""
         SELECT user_id, list(ad_campaign_id) FROM {table}

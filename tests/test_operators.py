@@ -12,7 +12,7 @@ from adweave.operators.components import connected_components
 from adweave.operators.matrices import fundamental_matrix
 from adweave.operators.ordered import numbered, running
 from adweave.operators.overlap import shared_weight
-from adweave.operators.skew import is_hot, lookup
+from adweave.operators.skew import HotKeys, lookup
 from adweave.session import scoped_settings
 from tests.compare import assert_rows, rows
 
@@ -22,9 +22,11 @@ def a_third_on_one_key(spark, size=150_000):
     return spark.range(size, numPartitions=8).select("id", key.alias("key"))
 
 
-def test_only_the_hot_key_is_found_hot(spark):
-    skewed = a_third_on_one_key(spark)
-    assert_rows(skewed.filter(is_hot(skewed, ["key"])).select("key").distinct(), [(-1,)])
+def test_only_the_copies_of_the_hot_key_are_merged(spark):
+    once = a_third_on_one_key(spark).select("key", F.lit(1).alias("copies"))
+    twice = once.union(once)
+    merged = HotKeys.find(twice, ["key"]).merge_copies(twice, "copies")
+    assert_rows(merged.groupBy("copies").count(), [(1, 200_000), (100_000, 1)])
 
 
 def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark):

@@ -77,7 +77,8 @@ def test_cutting_archived_files_keeps_their_records(spark, awkward_dir, piece_by
     files = read_archive(spark, awkward_dir, BIDS)
     pieces = cut_long_files(files, BIDS, piece_bytes).drop("piece")
 
-    assert pieces.count() > 5 * files.count()
+    # A piece has its header on top, and ends with a whole line.
+    assert pieces.agg(F.max(F.octet_length("content"))).first()[0] < piece_bytes + 400
     assert_rows(read_records(pieces, BIDS), rows(read_records(files, BIDS)))
 
 
