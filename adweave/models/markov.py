@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adweave.feeds import ANONYMOUS_USER, CONVERSIONS, EVENT_TIME, IMPRESSIONS
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matrices import fundamental_matrix
-from adweave.operators.ordered import numbered, running
+from adweave.operators.ordered import numbered, running_in_time
 from adweave.operators.skew import HotKeys
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
@@ -33,8 +33,7 @@ def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     events = having(events, EVENT_TIME).filter(F.col("user_id") != ANONYMOUS_USER)
 
     hot = HotKeys.find(events, ["user_id"])
-    counted = events.withColumns({"converts": F.isnull("website"), "copies": F.lit(1)})
-    timeline = hot.merge_copies(counted, "copies")
+    timeline = events.withColumn("converts", F.isnull("website"))
     order = [EVENT_TIME, "converts", "website"]
     so_far = {"previous": (F.max, F.struct(*order)), "ended": (F.max, F.col("converts"))}
 
@@ -44,7 +43,7 @@ def journey_steps(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     arrival, repeats = step("previous.website", F.lit(1)), step("website", F.col("copies") - 1)
     return (
-        running(timeline, hot.keys, order, hot.minutes(EVENT_TIME), so_far, include_current=False)
+        running_in_time(timeline, hot, order, so_far, include_current=False)
         .filter(~F.col("ended").eqNullSafe(True))
         .select(F.inline(F.array(arrival, repeats)))
         .filter((F.col("steps") > 0) & F.coalesce("source", "target").isNotNull())

@@ -57,7 +57,7 @@ def impression_examples(feeds: Feeds) -> DataFrame:
 def fit_propensity(examples: DataFrame) -> PipelineModel | None:
     """Learn from stored ``impression_examples``."""
     labelled = examples.withColumns({"label": F.col("converted").cast("double"), "count": F.lit(1)})
-    return fit_on_traits(labelled, LogisticRegression(maxIter=50, tol=1e-5), _SHRINKAGE)
+    return fit_on_traits(labelled, LogisticRegression(maxIter=25, tol=1e-5), _SHRINKAGE)
 
 
 def with_probability(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

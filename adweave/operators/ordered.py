@@ -3,54 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.functions.times import TICK
+from adweave.functions.times import TICK, window_start
 from adweave.operators.skew import HotKeys
 from adweave.sinks.scratch import materialize
 
-# F.sum, F.min or F.max: an aggregate that can also combine its own partial results.
-Aggregate = Callable[[str], Column]
+# New column names, each with an aggregate and the value to aggregate. The aggregate must be able
+# to combine its own partial results, as F.sum, F.min and F.max are.
+Totals = Mapping[str, tuple[Callable[[str], Column], Column]]
+
+_PIECE_OF_HOT_KEY = timedelta(minutes=1)
 
 
 def running(
     rows: DataFrame,
+    piece: Column | None,
     keys: Sequence[str],
     order_by: Sequence[str],
-    piece: Column | None,
-    totals: Mapping[str, tuple[Aggregate, Column]],
+    totals: Totals,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running ``totals`` per key, as a window from the key's first row would.
 
-    A key's rows are cut into pieces that are sorted apart from each other. Each piece is led by
-    one extra row that carries the totals of all earlier pieces.
-
     Args:
-        piece: The row's piece, which must not decrease along ``order_by``. Null for keys that
-            need no cutting, and None if no key does; see ``HotKeys.minutes``.
-        totals: New column name to its aggregate and the value to aggregate.
+        piece: Cuts a key's rows into pieces that are sorted apart from each other, each led by
+            one extra row that carries the totals of all earlier pieces. It must not decrease
+            along ``order_by``, and ``rows`` is read twice. With None, this is a plain window.
         include_current: Whether a row counts toward its own totals.
     """
 
     def accumulate(frame: DataFrame, partition: Sequence[str], order: Sequence[str], last: int):
         window = Window.partitionBy(*partition).orderBy(*order)
         window = window.rowsBetween(Window.unboundedPreceding, last)
-        return frame.withColumns({name: agg(name).over(window) for name, agg in aggregates.items()})
+        return frame.withColumns({name: total.over(window) for name, total in aggregates.items()})
 
-    aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}
+    aggregates = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     last = Window.currentRow if include_current else -1
     if piece is None:
         return accumulate(valued, keys, order_by, last)
 
     cut = valued.withColumns({"piece": piece, "is_data": F.lit(True)})
-    per_piece = (
-        cut.filter(F.isnotnull("piece"))
-        .groupBy(*keys, "piece")
-        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+    per_piece = cut.groupBy(*keys, "piece").agg(
+        *[total.alias(name) for name, total in aggregates.items()]
     )
     carried = accumulate(per_piece, keys, ["piece"], last=-1).withColumn("is_data", F.lit(False))
     led = cut.unionByName(carried, allowMissingColumns=True)
@@ -58,6 +57,40 @@ def running(
     return done.filter("is_data").drop("piece", "is_data")
 
 
+def sweep_timelines(
+    events: DataFrame,
+    hot: HotKeys,
+    time: str,
+    sweep: Callable[[DataFrame, Column | None], DataFrame],
+) -> DataFrame:
+    """Call ``sweep(rows, piece)``, which passes ``piece`` to ``running``, on all keys' events.
+
+    Ordinary keys stay whole and cost one shuffle. Hot keys are cut by the minute. As that can't
+    part copies of one event, these are merged first: each row stands for ``copies`` events.
+    """
+    if not hot.hashes:
+        return sweep(events.withColumn("copies", F.lit(1)), None)
+    ordinary, heavy = hot.split(events)
+    merged = materialize(heavy.groupBy(events.columns).agg(F.count("*").alias("copies")))
+    whole = sweep(ordinary.withColumn("copies", F.lit(1)), None)
+    return whole.unionByName(sweep(merged, window_start(time, _PIECE_OF_HOT_KEY)))
+
+
+def running_in_time(
+    events: DataFrame,
+    hot: HotKeys,
+    order_by: Sequence[str],
+    totals: Totals,
+    include_current: bool = True,
+) -> DataFrame:
+    """A sweep that is one call of ``running``. The first of ``order_by`` is the time."""
+
+    def sweep(rows: DataFrame, piece: Column | None) -> DataFrame:
+        return running(rows, piece, hot.keys, order_by, totals, include_current)
+
+    return sweep_timelines(events, hot, order_by[0], sweep)
+
+
 def covering_weight(points: DataFrame, spans: DataFrame, hot: HotKeys) -> DataFrame:
     """For each point in time, the total weight of the same key's spans that contain it.
 
@@ -67,7 +100,7 @@ def covering_weight(points: DataFrame, spans: DataFrame, hot: HotKeys) -> DataFr
     Args:
         points: The keys, ``time`` and any further columns.
         spans: The keys, ``first`` and ``last`` (both included), and ``weight``, which must be
-            an integer or a decimal so that it cancels exactly.
+            a whole number so that it cancels exactly.
         hot: The key columns, and which of their values to spread.
 
     Returns:
@@ -78,15 +111,10 @@ def covering_weight(points: DataFrame, spans: DataFrame, hot: HotKeys) -> DataFr
         F.struct((F.col("last") + F.lit(TICK)).alias("time"), (-F.col("weight")).alias("change")),
     )
     changes = spans.select(*hot.keys, F.inline(edges), F.lit(False).alias("is_point"))
-    marked = points.withColumns({"is_point": F.lit(True), "copies": F.lit(1), "change": F.lit(0)})
+    marked = points.withColumns({"is_point": F.lit(True), "change": F.lit(0)})
     events = marked.unionByName(changes, allowMissingColumns=True)
-    summed = running(
-        hot.merge_copies(events, "copies", "change"),
-        hot.keys,
-        ["time", "is_point"],
-        hot.minutes("time"),
-        {"weight": (F.sum, F.col("change"))},
-    )
+    totals = {"weight": (F.sum, F.col("change") * F.col("copies"))}
+    summed = running_in_time(events, hot, ["time", "is_point"], totals)
     return summed.filter("is_point").select(*points.columns, "copies", "weight")
 
 

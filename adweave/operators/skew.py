@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.functions.times import window_start
-
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_ROWS_SETTING = "spark.adweave.hotKeyRows"
 _DEFAULT_HOT_ROWS = 20_000
@@ -36,8 +33,7 @@ def probe_fraction(spark: SparkSession) -> float:
 class HotKeys:
     """The values of ``keys`` that have too many rows for one task, by their ``hashes``.
 
-    They decide only how work is spread over tasks, never what a query returns. Where there are
-    none, the plan is the plain one.
+    They decide only how work is spread over tasks, never what a query returns.
     """
 
     keys: Sequence[str]
@@ -53,25 +49,10 @@ class HotKeys:
         heaviest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
         return cls(keys, [row.hash for row in heaviest])
 
-    def minutes(self, time: str) -> Column | None:
-        """A ``piece`` for ``ordered.running`` that cuts hot keys by the minute."""
-        if not self.hashes:
-            return None
-        return F.when(self._is_hot(), window_start(time, timedelta(minutes=1)))
-
-    def merge_copies(self, rows: DataFrame, *amounts: str) -> DataFrame:
-        """Merge the rows of hot keys that differ only in ``amounts``, which are added up.
-
-        Cutting by time can't part copies of one row. Other keys' rows pass without a shuffle.
-        """
-        if not self.hashes:
-            return rows
-        copies = rows.filter(self._is_hot()).groupBy(rows.drop(*amounts).columns)
-        merged = copies.agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        return rows.filter(~self._is_hot()).unionByName(merged)
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
+        return rows.filter(~is_hot), rows.filter(is_hot)
 
 
 def salt(*columns: Column | str) -> Column:

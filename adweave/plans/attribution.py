@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from adweave.feeds import CONVERSIONS, EVENT_TIME, IMPRESSIONS
 from adweave.operators.cleaning import having, typed
-from adweave.operators.ordered import covering_weight, running
+from adweave.operators.ordered import covering_weight, running_in_time
 from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
 LOOKBACK = timedelta(days=7)
 
+# Shares are whole numbers of parts, of which one conversion has this many.
+_PARTS = 1e24
+
 
 def last_touch_attribution(
     conversions: DataFrame, impressions: DataFrame, lookback: timedelta = LOOKBACK
@@ -31,15 +34,13 @@ def last_touch_attribution(
     ad = F.struct(F.isnull("ad_campaign_id"), "ad_campaign_id", F.isnull("website"), "website")
     ads = impressions.select(*moment, ad.alias("ad"))
     events = having(ads.unionByName(conversions.select(*moment), allowMissingColumns=True), *moment)
-    hot = HotKeys.find(events, ["user_id"])
-    counted = events.withColumns({"converts": F.isnull("ad"), "copies": F.lit(1)})
-    timeline = hot.merge_copies(counted, "copies")
+    events = events.withColumn("converts", F.isnull("ad"))
 
     latest_first = -F.unix_micros(EVENT_TIME)
     touch = F.struct(latest_first, "ad", F.col(EVENT_TIME).alias("impression_ts"))
     best = {"touch": (F.min, F.when(~F.col("converts"), touch))}
     last_touches = (
-        running(timeline, hot.keys, [EVENT_TIME, "converts"], hot.minutes(EVENT_TIME), best)
+        running_in_time(events, HotKeys.find(events, ["user_id"]), [EVENT_TIME, "converts"], best)
         .filter("converts")
         .select(*moment, "touch.impression_ts", "touch.ad.ad_campaign_id", "touch.ad.website")
         .filter(F.col("impression_ts") >= F.col(EVENT_TIME) - F.lit(lookback))
@@ -83,7 +84,7 @@ def linear_attribution(
             *keys,
             (time - F.lit(lookback)).alias("first"),
             time.alias("last"),
-            (F.col("copies") / F.col("weight")).cast("decimal(38, 24)").alias("weight"),
+            (F.col("copies") / F.col("weight") * _PARTS).cast("decimal(38, 0)").alias("weight"),
         )
     )
     return (
@@ -92,7 +93,7 @@ def linear_attribution(
         .groupBy("ad_campaign_id", "website")
         .agg(
             F.sum("copies").alias("credited_impressions"),
-            F.sum(F.col("copies") * F.col("weight").cast("double")).alias("credit"),
+            F.sum(F.col("copies") * (F.col("weight") / _PARTS)).alias("credit"),
         )
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adweave.feeds import (
@@ -21,13 +21,14 @@ from adweave.operators.cleaning import clean_bids, having, typed
 from adweave.operators.components import connected_components
 from adweave.operators.matching import per_request
 from adweave.operators.metrics import avg_spent
-from adweave.operators.ordered import covering_weight, running
+from adweave.operators.ordered import Totals, covering_weight, running, sweep_timelines
 from adweave.operators.overlap import shared_weight
 from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_feed, read_feeds, read_some
 
 _USER_AND_CAMPAIGN = ("user_id", "ad_campaign_id")
+_SIGHTING = ("user_id", EVENT_TIME, "user_location")
 
 # The conversion types that make up the funnel, in order, and the column that counts each.
 FUNNEL_STAGES = {"register": "registrations", "install": "installs", "purchase": "buyers"}
@@ -207,43 +208,41 @@ def identity_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_location_history(bids: DataFrame) -> DataFrame:
-    """Each user's unbroken stays in one location, as numbered periods of validity.
+    """Each user's unbroken stays in one location, as numbered periods of validity."""
+    located = having(bids.select(*_SIGHTING), *_SIGHTING)
+    return sweep_timelines(located, HotKeys.find(located, ["user_id"]), EVENT_TIME, _stays)
+
+
+def _stays(located: DataFrame, piece: Column | None) -> DataFrame:
+    """Find where stays begin and end, then close each with what is known of its beginning."""
+
+    def before_each(rows: DataFrame, totals: Totals) -> DataFrame:
+        order = [EVENT_TIME, "is_end"]
+        return running(rows, piece, ["user_id"], order, totals, include_current=False)
 
-    One pass along time finds where stays begin and end. A second, over just those rows, closes
-    each stay with what it knows of its beginning.
-    """
-    located = having(bids, "user_id", EVENT_TIME, "user_location")
-    piece = HotKeys.find(located, ["user_id"]).minutes(EVENT_TIME)
-    order = [EVENT_TIME, "is_end"]
     sightings = located.groupBy("user_id", EVENT_TIME).agg(
         F.max("user_location").alias("user_location"), F.lit(False).alias("is_end")
     )
     ends = located.groupBy("user_id").agg(
         F.max(EVENT_TIME).alias(EVENT_TIME), F.lit(True).alias("is_end")
     )
-    timeline = sightings.unionByName(ends, allowMissingColumns=True)
-
-    before_sighting = {
-        "previous": (F.max, F.struct(EVENT_TIME, "user_location")),
-        "sightings": (F.sum, F.lit(1)),
-    }
-    moves = (
-        running(timeline, ["user_id"], order, piece, before_sighting, include_current=False)
-        .filter(~F.col("user_location").eqNullSafe(F.col("previous.user_location")))
-        .fillna({"sightings": 0})
+    timeline = before_each(
+        sightings.unionByName(ends, allowMissingColumns=True),
+        {"previous": (F.max, F.struct(EVENT_TIME, "user_location")), "seen": (F.sum, F.lit(1))},
+    )
+    moved = ~F.col("user_location").eqNullSafe(F.col("previous.user_location"))
+    beginning = F.struct(EVENT_TIME, "user_location", "seen")
+    moves = before_each(
+        timeline.filter(moved).fillna({"seen": 0}),
+        {"stay": (F.max, beginning), "version": (F.sum, F.lit(1))},
     )
-    before_move = {
-        "stay": (F.max, F.struct(EVENT_TIME, "user_location", "sightings")),
-        "version": (F.sum, F.lit(1)),
-    }
-    stays = running(moves, ["user_id"], order, piece, before_move, include_current=False)
-    return having(stays, "stay").select(
+    return having(moves, "stay").select(
         "user_id",
         "version",
         "stay.user_location",
         F.col("stay")[EVENT_TIME].alias("valid_from"),
         F.when(~F.col("is_end"), F.col(EVENT_TIME)).alias("valid_to"),
-        (F.col("sightings") - F.col("stay.sightings")).alias("observations"),
+        (F.col("seen") - F.col("stay.seen")).alias("observations"),
     )
 
 

@@ -24,7 +24,7 @@ from adweave.feeds import (
 from adweave.functions.times import TICK
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matching import DEFAULT_RULE, per_request
-from adweave.operators.ordered import running
+from adweave.operators.ordered import running, running_in_time
 from adweave.operators.skew import HotKeys, lookup
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_feeds, read_some
@@ -49,23 +49,29 @@ def join_fanout_audit(feeds: Feeds) -> DataFrame:
 
     def moments(rows: DataFrame, feed: Feed) -> DataFrame:
         lead = timedelta(0) if feed is IMPRESSIONS else DEFAULT_RULE.grace
-        moment = (F.col(EVENT_TIME) - F.lit(lead)).alias("moment")
-        one_row = [F.lit(int(other is feed)).alias(name) for other, name in counts.items()]
-        return having(rows, REQUEST_ID).select(REQUEST_ID, moment, *one_row)
+        return having(rows, REQUEST_ID).select(
+            REQUEST_ID,
+            (F.col(EVENT_TIME) - F.lit(lead)).alias("moment"),
+            F.lit(feed is IMPRESSIONS).alias("is_shown"),
+            F.lit(feed.name).alias("feed"),
+        )
+
+    def rows_of(feed: Feed) -> Column:
+        return F.when(F.col("feed") == feed.name, F.col("copies")).otherwise(0)
 
     events = feeds._replace(conversions=typed(feeds.conversions)).map(moments).union()
-    hot = HotKeys.find(events, [REQUEST_ID])
-    timeline = hot.merge_copies(events, *counts.values())
     matches = {
-        feed.name: (F.sum, F.when(F.isnotnull("moment"), F.col(counts[feed])))
+        feed.name: (F.sum, F.when(F.isnotnull("moment"), rows_of(feed)))
         for feed in (CONVERSIONS, BIDS)
     }
     fanout = F.greatest("conversions", F.lit(1)) * F.greatest("bids", F.lit(1))
     return (
-        running(timeline, hot.keys, ["moment", "impression_rows"], hot.minutes("moment"), matches)
-        .withColumn("joined_rows", F.col("impression_rows") * fanout)
+        running_in_time(events, HotKeys.find(events, [REQUEST_ID]), ["moment", "is_shown"], matches)
         .groupBy(REQUEST_ID)
-        .agg(*[F.sum(name).alias(name) for name in [*counts.values(), "joined_rows"]])
+        .agg(
+            *[F.sum(rows_of(feed)).alias(name) for feed, name in counts.items()],
+            F.sum(rows_of(IMPRESSIONS) * fanout).alias("joined_rows"),
+        )
         .groupBy(*counts.values())
         .agg(F.count("*").alias("requests"), F.sum("joined_rows").alias("joined_rows"))
     )
@@ -169,7 +175,7 @@ def conversion_lag_profile(conversions: DataFrame, impressions: DataFrame) -> Da
     )
     totals = lags.groupBy(*group).agg(F.sum(copies).alias("conversions"))
     seconds = lag / _MICROS_PER_SECOND
-    ranked = running(lags, group, ["lag"], F.floor(seconds), {"up_to_here": (F.sum, copies)})
+    ranked = running(lags, F.floor(seconds), group, ["lag"], {"up_to_here": (F.sum, copies)})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to_here") * 100 >= F.col("conversions") * percent, seconds))
@@ -202,13 +208,10 @@ def lookback_loss(
     shown = impressions.select(REQUEST_ID, time.alias("moment"))
     offered = bids.select(REQUEST_ID, (time - F.lit(DEFAULT_RULE.grace)).alias("moment"), time)
     events = having(shown.unionByName(offered, allowMissingColumns=True), REQUEST_ID, "moment")
-    hot = HotKeys.find(events, [REQUEST_ID])
-    counted = events.withColumn("impressions", time.isNull().cast("int"))
-    swept = running(
-        hot.merge_copies(counted, "impressions"),
-        hot.keys,
-        ["moment", "impressions"],
-        hot.minutes("moment"),
+    swept = running_in_time(
+        events.withColumn("is_shown", time.isNull()),
+        HotKeys.find(events, [REQUEST_ID]),
+        ["moment", "is_shown"],
         {"newest_bid": (F.max, time)},
     )
 
@@ -216,12 +219,12 @@ def lookback_loss(
         too_old = F.col("newest_bid") < moment - F.lit(hours * _HOUR)
         return F.struct(
             F.lit(hours).alias("lookback_hours"),
-            F.zeroifnull(F.sum("impressions")).alias("matched_impressions"),
-            F.zeroifnull(F.sum(F.when(too_old, F.col("impressions")))).alias("lost_impressions"),
+            F.zeroifnull(F.sum("copies")).alias("matched_impressions"),
+            F.zeroifnull(F.sum(F.when(too_old, F.col("copies")))).alias("lost_impressions"),
         )
 
     return (
-        having(swept, "newest_bid")
+        having(swept.filter("is_shown"), "newest_bid")
         .agg(F.array(*map(loss, lookback_hours)).alias("losses"))
         .select(F.inline("losses"))
         .withColumn("lost_share", F.try_divide("lost_impressions", "matched_impressions"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adweave.operators.components import connected_components
 from adweave.operators.matrices import fundamental_matrix
-from adweave.operators.ordered import numbered, running
+from adweave.operators.ordered import numbered, running, sweep_timelines
 from adweave.operators.overlap import shared_weight
 from adweave.operators.skew import HotKeys, lookup
 from adweave.session import scoped_settings
@@ -22,11 +22,19 @@ def a_third_on_one_key(spark, size=150_000):
     return spark.range(size, numPartitions=8).select("id", key.alias("key"))
 
 
-def test_only_the_copies_of_the_hot_key_are_merged(spark):
-    once = a_third_on_one_key(spark).select("key", F.lit(1).alias("copies"))
-    twice = once.union(once)
-    merged = HotKeys.find(twice, ["key"]).merge_copies(twice, "copies")
-    assert_rows(merged.groupBy("copies").count(), [(1, 200_000), (100_000, 1)])
+@pytest.mark.parametrize("distinct_times", [1, 150_000])
+def test_a_hot_key_is_swept_in_small_pieces(spark, distinct_times):
+    time = F.timestamp_seconds(F.col("id") % distinct_times).alias("time")
+    events = a_third_on_one_key(spark).select("key", time)
+
+    def piece_sizes(timeline, piece):
+        pieces = timeline.groupBy("key", F.lit(piece).cast("timestamp").alias("piece"))
+        return pieces.agg(F.count("*").alias("rows"), F.sum("copies").alias("events"))
+
+    sizes = sweep_timelines(events, HotKeys.find(events, ["key"]), "time", piece_sizes)
+    largest, total = sizes.agg(F.max("rows"), F.sum("events")).first()
+    assert largest <= 20
+    assert total == 150_000
 
 
 def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark):
@@ -54,9 +62,9 @@ def test_running_totals_carry_over_from_piece_to_piece(spark, include_current):
 
     summed = running(
         spark.createDataFrame(data, "key string, step int, value int"),
+        piece,
         ["key"],
         ["step"],
-        piece,
         {"total": (F.sum, F.col("value"))},
         include_current,
     )
