@@ -13,7 +13,8 @@ from adweave.feeds import FEEDS, Feed, Feeds
 from adweave.operators import metrics, validation
 from adweave.operators.cleaning import clean_feeds
 from adweave.operators.matching import MatchRule, join_feeds
-from adweave.session import in_parallel, scoped_settings
+from adweave.session import in_parallel, make_room_for, scoped_settings
+from adweave.sinks.folders import Location
 from adweave.sinks.result_tables import highest_spend_first, result_tables
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
@@ -94,6 +95,7 @@ def run_job(
 def _run_batch(spark: SparkSession, paths: JobPaths, rule: MatchRule, run_id: str | None) -> None:
     """Files are parsed once and feeds joined once; the tables are built from stored copies."""
     tables = paths.result_tables(spark)
+    make_room_for(spark, sum(Location(spark, paths.folder_of(feed)).size() for feed in FEEDS))
     with scratch_folder(spark) as scratch, scoped_settings(spark, _SMALL_FILES):
 
         def parse(feed: Feed) -> DataFrame:

@@ -27,6 +27,7 @@ from adweave.feeds import REQUEST_ID
 from adweave.functions.times import window_start
 from adweave.operators.cleaning import having
 from adweave.operators.skew import MAX_HOT_KEYS, hot_rows, probe_fraction, salt
+from adweave.session import shuffle_partitions
 
 # Fewer probed rows than this are taken for chance.
 _MIN_PROBED_ROWS = 4
@@ -45,7 +46,7 @@ class RequestGrid:
         This runs a small job on the id column. It decides only how work is spread over tasks.
         """
         spark = sides[0].sparkSession
-        max_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        max_cells = 4 * shuffle_partitions(spark)
         return cls(
             {
                 request: _axis_lengths(sizes, hot_rows(spark), max_cells)

@@ -34,6 +34,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+_MAX_PARTITIONS = 100_000
+
 
 def session_builder(app_name: str = "adweave") -> SparkSession.Builder:
     """A builder with the settings that can only be made before a session starts."""
@@ -65,6 +69,23 @@ def _local_defaults(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def partitions_for(input_bytes: int) -> int:
+    """How many partitions keep a shuffle of this much stored input from spilling."""
+    return min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a batch shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def make_room_for(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with more partitions if the input needs them. Small ones are merged again."""
+    if partitions_for(input_bytes) > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, partitions_for(input_bytes))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block."""

@@ -102,7 +102,8 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
 
 def _read_text(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
     configure(spark)
-    reader = spark.readStream if streaming else spark.read
+    # By default a stream passes over a file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
     return reader.load(folder, "text", recursiveFileLookup=True, **options)
 
 

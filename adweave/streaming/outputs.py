@@ -54,16 +54,18 @@ def join_streams(
 ) -> DataFrame:
     """Clean and join the timed rows of the ``arriving`` streams, under their lateness limits.
 
+    Missing prices stay missing, since no table below the join has a price.
+
     Args:
-        at_start: The rows already waiting, as batch frames. At the first start they fix the fill
-            price and which request ids are spread over several tasks.
+        at_start: The rows already waiting, as batch frames. At the first start they fix which
+            request ids are spread over several tasks.
     """
 
     def watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
         return run.watermarked(rows, feed.time_column, feed.lateness)
 
     rule = pinned_rule(run, lookback)
-    cleaned = clean_feeds(arriving, pinned_fill_price(run, at_start.bids))
+    cleaned = clean_feeds(arriving, fill_price=F.lit(None))
     joined = join_on_grid(cleaned, rule, pinned_grid(run, at_start), watermarked)
     return joined.withColumn(SHOWN_AT, without_watermark(SHOWN_AT))
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from adweave.session import is_local
+from adweave.session import is_local, partitions_for
 from adweave.sinks.folders import Location
 
-_INPUT_BYTES_PER_STATE_PARTITION = 32 << 20
 _MIN_INPUT_BYTES_PER_STATE_PARTITION = 512 << 10
 _HEAP_BYTES_PER_INPUT_BYTE = 200
 
@@ -59,9 +58,9 @@ def _state_partitions(spark: SparkSession, total_bytes: int | None) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if total_bytes is None:
         return configured
-    needed = total_bytes // _INPUT_BYTES_PER_STATE_PARTITION
+    cores = spark.sparkContext.defaultParallelism
     worthwhile = 1 + total_bytes // _MIN_INPUT_BYTES_PER_STATE_PARTITION
-    return min(configured, worthwhile, max(needed, spark.sparkContext.defaultParallelism))
+    return max(partitions_for(total_bytes), min(configured, cores, worthwhile))
 
 
 def _state_fits_heap(spark: SparkSession, total_bytes: int | None) -> bool:

@@ -1,5 +1,6 @@
 """Streams over several deliveries. Each delivery is a stop and a restart from the checkpoint."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -173,9 +174,10 @@ def test_a_file_is_loaded_once_across_crashes_and_resends(spark, tmp_path, crash
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def ingest(**files):
+    def ingest(dated, **files):
         for name, text in files.items():
             (inbox / name).write_text(text)
+            os.utime(inbox / name, (dated.timestamp(),) * 2)
         with StreamRun(spark, f"{tmp_path}/state") as run:
             arriving = read_whole_files(spark, str(inbox), streaming=True)
             start_ingest(run, arriving, BIDS, records, ledger)
@@ -184,8 +186,9 @@ def test_a_file_is_loaded_once_across_crashes_and_resends(spark, tmp_path, crash
     original = as_file(BIDS, [bid("r1"), bid("r2")])
     crash_after_next_append()
     with pytest.raises(StreamingQueryException, match="power cut"):
-        ingest(a=original)
-    ingest(b=original, c=as_file(BIDS, [bid("r3")]), d="no,header")
+        ingest(at(), a=original)
+    # A copied file can keep an old date.
+    ingest(at(days=-30), b=original, c=as_file(BIDS, [bid("r3")]), d="no,header")
 
     assert_rows(records.read().select("bid_req_id"), zip(["r1", "r2", "r3"]))
     assert_rows(
