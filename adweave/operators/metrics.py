@@ -76,6 +76,10 @@ def window_measures(
     One row per ``report``, window and that report's keys, with the measures ``conversions``
     (joined rows that have one), ``users`` (distinct users) and ``steps`` (campaign and type of
     each conversion, in order of impression time). Rows without a bid are in no window.
+
+    Args:
+        joined: From ``join_feeds``. Unless a report lists conversions, it may also be from
+            ``count_matches`` with the same ``width``.
     """
 
     def for_reports(wanted: Callable[[WindowReport], bool]) -> Column:
@@ -87,30 +91,27 @@ def window_measures(
     names = [report.name for report in reports]
     keys = sorted({key for report in reports for key in report.keys})
     converted = F.isnotnull("conversion_type")
-    listed = for_reports(lambda report: report.lists_conversions)
-    step = F.struct(
-        F.unix_micros(IMPRESSIONS.time_column).alias("time"), "ad_campaign_id", "conversion_type"
-    )
-    rows = (
-        joined.withColumn("report", F.explode(F.lit(names)) if len(names) > 1 else F.lit(names[0]))
-        .filter(converted | ~listed)
-        .select(
-            "report",
-            BIDS.time_column,
-            *map(group_key, keys),
-            converted.alias("converted"),
-            F.when(for_reports(lambda report: report.counts_users), F.col("user_id")).alias("user"),
-            F.when(listed, step).alias("step"),
-        )
-    )
+    matches = F.col("matches") if "matches" in joined.columns else F.lit(1)
+    each_report = F.explode(F.lit(names)) if len(names) > 1 else F.lit(names[0])
+    rows = joined.withColumn("report", each_report)
 
-    measures = {"conversions": F.count_if("converted")}
+    inputs = [F.when(converted, matches).otherwise(0).alias("conversions")]
+    measures = {"conversions": F.sum("conversions")}
     if any(report.counts_users for report in reports):
-        measures["users"] = _distinct_users(rows.isStreaming)
+        counted = for_reports(lambda report: report.counts_users)
+        inputs.append(F.when(counted, F.col("user_id")).alias("user"))
+        measures["users"] = _distinct_users(joined.isStreaming)
     if any(report.lists_conversions for report in reports):
+        listed = for_reports(lambda report: report.lists_conversions)
+        shown_at = F.unix_micros(IMPRESSIONS.time_column).alias("time")
+        step = F.struct(shown_at, "ad_campaign_id", "conversion_type")
+        rows = rows.filter(converted | ~listed)
+        inputs.append(F.when(listed, step).alias("step"))
         measures["steps"] = F.sort_array(F.collect_list("step"))
+
     return (
-        rows.groupBy(F.window(BIDS.time_column, interval(width)), "report", *keys)
+        rows.select("report", BIDS.time_column, *map(group_key, keys), *inputs)
+        .groupBy(F.window(BIDS.time_column, interval(width)), "report", *keys)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*window_bounds(), "report", *keys, *measures)
     )

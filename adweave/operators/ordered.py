@@ -16,7 +16,7 @@ from adweave.sinks.scratch import materialize
 # to combine its own partial results, as F.sum, F.min and F.max are.
 Totals = Mapping[str, tuple[Callable[[str], Column], Column]]
 
-_PIECE_OF_HOT_KEY = timedelta(minutes=1)
+PIECE_OF_HOT_KEY = timedelta(minutes=1)
 
 
 def running(
@@ -73,7 +73,7 @@ def sweep_timelines(
     ordinary, heavy = hot.split(events)
     merged = materialize(heavy.groupBy(events.columns).agg(F.count("*").alias("copies")))
     whole = sweep(ordinary.withColumn("copies", F.lit(1)), None)
-    return whole.unionByName(sweep(merged, window_start(time, _PIECE_OF_HOT_KEY)))
+    return whole.unionByName(sweep(merged, window_start(time, PIECE_OF_HOT_KEY)))
 
 
 def running_in_time(

@@ -41,18 +41,13 @@ class RequestGrid:
 
     @classmethod
     def fit(cls, sides: Sequence[DataFrame]) -> RequestGrid:
-        """Find the ids that would give one task too many rows, and size a grid for each.
+        """Find the ids that would give one task too many rows, and size a grid for each."""
+        return cls.for_sizes(sides[0].sparkSession, hot_request_sizes(sides))
 
-        This runs a small job on the id column. It decides only how work is spread over tasks.
-        """
-        spark = sides[0].sparkSession
-        max_cells = 4 * shuffle_partitions(spark)
-        return cls(
-            {
-                request: _axis_lengths(sizes, hot_rows(spark), max_cells)
-                for request, sizes in _estimate_hot_sizes(sides).items()
-            }
-        )
+    @classmethod
+    def for_sizes(cls, spark: SparkSession, sizes: Mapping[str, list[float]]) -> RequestGrid:
+        limits = hot_rows(spark), 4 * shuffle_partitions(spark)
+        return cls({request: _axis_lengths(rows, *limits) for request, rows in sizes.items()})
 
     @property
     def cells(self) -> list[str]:
@@ -108,12 +103,11 @@ class RequestGrid:
         return rows.drop("axis_lengths")
 
 
-def _length_of(axis: int) -> Column:
-    return F.coalesce(F.get("axis_lengths", axis), F.lit(1))
-
+def hot_request_sizes(sides: Sequence[DataFrame]) -> dict[str, list[float]]:
+    """Estimated rows per side (1 if few), for the ids whose sides multiply to a hot number.
 
-def _estimate_hot_sizes(sides: Sequence[DataFrame]) -> dict[str, list[float]]:
-    """Estimated rows per side, for the ids whose sides multiply to a hot number of rows."""
+    This runs a small job on the id column. It decides only how work is spread over tasks.
+    """
     spark = sides[0].sparkSession
     fraction = probe_fraction(spark)
     ids = [rows.select(REQUEST_ID, F.lit(axis).alias("axis")) for axis, rows in enumerate(sides)]
@@ -130,6 +124,10 @@ def _estimate_hot_sizes(sides: Sequence[DataFrame]) -> dict[str, list[float]]:
     return {row[REQUEST_ID]: row.sizes for row in heaviest}
 
 
+def _length_of(axis: int) -> Column:
+    return F.coalesce(F.get("axis_lengths", axis), F.lit(1))
+
+
 def _axis_lengths(sizes: list[float], rows_per_cell: int, max_cells: int) -> list[int]:
     """Halve the side with the most rows per position until the cells are small enough."""
     lengths = [1] * len(sizes)

@@ -17,6 +17,7 @@ from adweave.functions.text import place_parts
 from adweave.functions.times import calendar_parts, est_text
 from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_conversions, clean_feeds, clean_impressions
+from adweave.operators.match_counts import count_matches
 from adweave.operators.matching import SHOWN_AT, attach_conversions, join_feeds
 from adweave.operators.ordered import numbered
 from adweave.sinks.result_tables import highest_spend_first, result_table
@@ -152,7 +153,8 @@ def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def _window_report(
     spark: SparkSession, data_dir: str, out_dir: str | None, report: metrics.WindowReport
 ) -> DataFrame:
-    return _appended(report(_joined(spark, data_dir)), out_dir, report.name)
+    join = join_feeds if report.lists_conversions else count_matches
+    return _appended(report(join(clean_feeds(read_feeds(spark, data_dir)))), out_dir, report.name)
 
 
 def _appended(

@@ -17,7 +17,8 @@ from adweave.functions.numbers import finite
 from adweave.functions.times import before, window_start
 from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_feeds, having
-from adweave.operators.matching import DEFAULT_RULE, join_feeds
+from adweave.operators.match_counts import count_matches
+from adweave.operators.matching import DEFAULT_RULE
 from adweave.operators.skew import lookup
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table, output_table
@@ -63,7 +64,7 @@ def daily_runs_latest_query(
 
 def campaign_windows(feeds: Feeds) -> DataFrame:
     """``campaign_ctr`` of raw ``feeds``, with the ``window_date`` that its table is split by."""
-    return metrics.campaign_ctr(join_feeds(clean_feeds(feeds))).select(
+    return metrics.campaign_ctr(count_matches(clean_feeds(feeds))).select(
         "window_start",
         "ad_campaign_id",
         F.col("impressions").alias("unique_users"),

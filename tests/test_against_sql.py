@@ -19,7 +19,9 @@ WITH_HOT_KEY_PLANS = [
     "attribution_join",
     "enriched_impressions",
     "funnel",
+    "campaign_ctr",
     "website_conversion_rate",
+    "user_performance",
     "incremental_campaign_windows",
     "stream_user_profile",
     "stream_funnel",

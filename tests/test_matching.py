@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.feeds import BIDS
+from adweave.operators import metrics
 from adweave.operators.cleaning import clean_feeds
+from adweave.operators.match_counts import count_matches
 from adweave.operators.matching import MatchRule, join_feeds, join_on_grid
 from adweave.operators.request_grid import RequestGrid
 from adweave.sinks.tables import Table
@@ -130,3 +132,17 @@ def test_an_id_with_a_third_of_the_bids_is_split_evenly_and_not_copied(spark, sp
     sizes = [cell["count"] for cell in flood.groupBy(*grid.cells).count().collect()]
     assert max(sizes) < 20_000
     assert sum(sizes) < 100_100
+
+
+def test_billions_of_matches_are_counted_without_building_them(spark, tmp_path):
+    seconds = range(3_000)
+    feeds = [[row(time=at(seconds=n)) for n in seconds] for row in (impression, conversion, bid)]
+    counted = count_matches(clean_feeds(read_feeds(spark, write_feeds(tmp_path, *feeds))))
+
+    # The impression of second n matches the rows of seconds 0 to n + 120 in both other feeds.
+    matched = [min(n + 121, len(seconds)) for n in seconds]
+    expected = [
+        (at(seconds=start), sum(n * len(range(start, min(n, start + 600))) for n in matched))
+        for start in seconds[::600]
+    ]
+    assert_rows(metrics.campaign_ctr(counted).select("window_start", "conversions"), expected)
