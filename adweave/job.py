@@ -136,6 +136,8 @@ def running_streams(
     checkpoints = paths.checkpoints or f"{paths.output}/checkpoints"
     landing = Landing(spark, paths.output)
     endless = options.trigger is not None
+    if landing.exists() and not Location(spark, checkpoints).exists():
+        raise ValueError(f"without {checkpoints}, all that is in {paths.output} would come twice")
 
     def start_landing(run: StreamRun) -> None:
         for feed in FEEDS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -19,12 +20,17 @@ from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import MicroBatch, StreamRun
 
+log = logging.getLogger("adweave.streams")
+
 DEFAULT_LOOKBACK = timedelta(days=1)
 
 
 def pinned_fill_price(run: StreamRun, baseline: DataFrame) -> Column:
     """The mean price of the ``baseline`` bids at the first start. Restarts keep it."""
-    return F.lit(run.pinned("fill_price", lambda: mean_price(baseline).first()[0])).cast("double")
+    price = run.pinned("fill_price", lambda: mean_price(baseline).first()[0])
+    if price is None:
+        log.warning("no priced bid was waiting at the first start, so prices won't be filled")
+    return F.lit(price).cast("double")
 
 
 def pinned_rule(run: StreamRun, lookback: timedelta | None) -> MatchRule:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -19,6 +20,8 @@ from adweave.sinks.folders import Location
 from adweave.sinks.tables import Table
 from adweave.streaming.settings import stream_settings
 
+log = logging.getLogger("adweave.streams")
+
 # Seconds since the epoch of the mark that ends a stream: later than any four-digit year.
 _END_OF_TIME = 300_000_000_000
 
@@ -178,6 +181,9 @@ class StreamRun:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
+        for name, dropped in self.dropped_rows().items():
+            if dropped:
+                log.warning("%s dropped %d rows that came too late", name, dropped)
 
     def stop(self) -> None:
         for query in self.queries.values():

@@ -1,5 +1,6 @@
 """The main job from end to end, on feed folders."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -141,6 +142,8 @@ def test_streams_resume_after_a_stop_and_a_failure(spark, tmp_path, paths, funne
 
     before = writes(tmp_path)
     stream(final=True)
+    with pytest.raises(ValueError, match="would come twice"):
+        run_job(spark, replace(paths, checkpoints=f"{tmp_path}/lost"), "streaming")
     assert writes(tmp_path) == before
 
 
@@ -160,7 +163,8 @@ def test_a_live_job_sets_late_and_premature_rows_aside(spark, tmp_path, paths):
         shown = [impression(name, time, user_id=name) for name, time in times.items()]
         return shown, [], [bid(name, time, user_id=name) for name, time in times.items()]
 
-    deliver(tmp_path, *served(first=at(60), premature=datetime(2999, 1, 1)))
+    wrong_clocks = {"unset": datetime(1970, 1, 1), "premature": datetime(2999, 1, 1)}
+    deliver(tmp_path, *served(first=at(60), **wrong_clocks))
     live = StreamOptions(trigger=timedelta(milliseconds=500), total_bytes=0)
     with running_streams(spark, paths, options=live) as run:
         deliver(tmp_path, *served(just_in_time=at(50), late=at(49)))
@@ -170,8 +174,8 @@ def test_a_live_job_sets_late_and_premature_rows_aside(spark, tmp_path, paths):
     tables = paths.result_tables(spark)
     timely = ["first", "just_in_time"]
     assert_rows(tables["user_performance"].read().select("user_id"), zip(timely))
-    assert_rows(tables["avg_spent"].read().select("user_id"), zip([*timely, "late", "premature"]))
+    assert_rows(tables["avg_spent"].read().select("user_id"), zip([*timely, "late", *wrong_clocks]))
     assert_rows(
         Landing(spark, paths.output).arrivals(),
-        [(feed, *n) for feed in ("impressions", "bids") for n in [(0, 2, 0, 1), (1, 2, 1, 0)]],
+        [(feed, *n) for feed in ("impressions", "bids") for n in [(0, 3, 1, 1), (1, 2, 1, 0)]],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_feeds
 from adweave.operators.matching import join_feeds
-from adweave.session import scoped_settings
+from adweave.session import make_room_for, scoped_settings, shuffle_partitions
 from adweave.sinks.tables import Table
 from adweave.sources.tables import read_feeds
 
@@ -48,6 +48,13 @@ def test_the_fill_price_needs_one_column_and_no_join(spark, sample_dir, plan_of)
     assert "Join" not in plan
 
 
+def test_a_large_input_gets_more_shuffle_partitions_and_a_small_one_no_fewer(spark):
+    session = spark.newSession()
+    make_room_for(session, 1 << 40)
+    make_room_for(session, 1 << 10)
+    assert shuffle_partitions(session) == 16_384
+
+
 def test_a_filter_on_the_partition_column_prunes_folders(spark, tmp_path, plan_of):
     table = Table(spark, str(tmp_path), partition_by="website")
     table.append(spark.range(3).withColumn("website", F.concat(F.lit("site"), "id")))

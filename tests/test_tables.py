@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ def test_any_text_survives_as_a_partition_value(spark, tmp_path, frame):
     assert_rows(Table(spark, str(tmp_path)).read(), pairs)
 
 
+def test_an_ordered_append_is_in_order_across_the_files_of_a_partition(spark, tmp_path):
+    numbers = spark.range(50_000).select("id", (F.col("id") % 2).cast("string").alias("key"))
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.append(numbers.repartition(3), order_by=[F.desc("id")])
+
+    files = sorted(tmp_path.glob("*/key=0/*.parquet"))
+    assert len(files) > 1
+    assert pq.read_table(files)["id"].to_pylist() == list(reversed(range(0, 50_000, 2)))
+
+
 def test_an_empty_write_keeps_the_schema(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path), partition_by="value")
     table.append(frame())
