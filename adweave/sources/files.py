@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from adweave.feeds import LANDED_AT, Feed
 from adweave.session import configure
@@ -100,10 +101,14 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
     target.publish(draft)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that doesn't pass over files dated a week before the newest one."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _read_text(spark: SparkSession, folder: str, streaming: bool, **options) -> DataFrame:
     configure(spark)
-    # By default a stream passes over a file that is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     return reader.load(folder, "text", recursiveFileLookup=True, **options)
 
 

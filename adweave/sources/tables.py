@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave.feeds import LANDED_AT, Feed, Feeds
 from adweave.session import configure, make_room_for
 from adweave.sinks.folders import Location
+from adweave.sources.files import file_stream
 from adweave.sources.parsers import cut_long_files
 
 _ARCHIVE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
@@ -67,6 +68,6 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str, streaming:
     configure(spark)
     if streaming:
         # A stream takes a plain path for a folder. As a pattern, it may be a single file too.
-        return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+        return file_stream(spark).schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
     make_room_for(spark, stored_bytes(spark, data_dir, [name]))
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
