@@ -1,5 +1,6 @@
 """The named queries: every ``*_query(spark, data_dir)`` function of the modules below."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def parameters(name: str) -> dict[str, object]:
+    """What the query ``name`` takes besides the session and the data folder, with the defaults."""
+    _, _, *further = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
+
+
 def purpose(name: str) -> str:
     """What the query ``name`` is for, in one line."""
     return QUERIES[name].__doc__.splitlines()[0]

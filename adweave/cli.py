@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 import logging.config
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
-from adweave.catalog import QUERIES, purpose
+from adweave.catalog import QUERIES, parameters, purpose
 from adweave.job import MODES, JobPaths, run_job
 from adweave.session import configure, session_builder
 from adweave.sinks.result_tables import RESULT_TABLES
@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.add_argument(
         "--lookback-hours",
-        type=lambda text: timedelta(hours=float(text)),
+        type=_hours,
         metavar="HOURS",
         help="oldest bid or conversion that matches (default: no limit, but 24 in open streams)",
     )
@@ -75,6 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the feed tables")
     query.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="a further parameter of the query: a folder, a date, a count, or a span in hours",
+    )
 
     export = commands.add_parser("export", help="copy a table's current rows to plain Parquet")
     export.set_defaults(command=_export_table)
@@ -85,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in RESULT_TABLES or not path:
@@ -113,13 +124,25 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](session_builder().getOrCreate(), options.data)
+    defaults = parameters(options.name)
+    given = dict(setting.partition("=")[::2] for setting in options.set)
+    if set(given) - set(defaults):
+        raise SystemExit(f"{options.name} takes only these parameters: {list(defaults)}")
+    values = {name: _value_like(defaults[name], text) for name, text in given.items()}
+    result = QUERIES[options.name](session_builder().getOrCreate(), options.data, **values)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _value_like(default: object, text: str) -> object:
+    """``text`` as a value of the same type as ``default``."""
+    if isinstance(default, tuple):
+        return tuple(_value_like(default[0], item) for item in text.split(","))
+    return {date: date.fromisoformat, timedelta: _hours, int: int}.get(type(default), str)(text)
+
+
 def _export_table(options: argparse.Namespace) -> None:
     rows = Table(configure(session_builder().getOrCreate()), options.table).read(stamped=True)
     rows.write.parquet(options.output)

@@ -24,6 +24,7 @@ from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table, output_table
 from adweave.sources.tables import read_feed, read_feeds
 
+# Where the second delivery begins, unless a query is told otherwise.
 SPLIT_DAY = date(2024, 12, 30)
 
 _PROFILE_FIELDS = ("user_age", "user_gender", "user_interests", "user_location")

@@ -161,10 +161,10 @@ class StreamRun:
 
         self.start(name, aggregated, replace, "complete")
 
-    def catch_up(self) -> None:
-        """Wait until the queries, in starting order, have processed all that has arrived."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+    def catch_up(self, *names: str) -> None:
+        """Wait until the named queries, or all in starting order, have processed what has come."""
+        for name in names or self.queries:
+            self.queries[name].processAllAvailable()
 
     def finish(self) -> None:
         """End running queries for good: catch up, close every open window and match, and stop."""

@@ -23,6 +23,15 @@ def test_a_query_is_written_to_parquet(spark, tmp_path):
     assert_rows(written.select("bid_price", "browser"), [(0.3, "NA")] * 2)
 
 
+def test_a_query_takes_further_parameters(tmp_path):
+    query = ["query", "daily_runs_latest", "--data", write_feeds(tmp_path, bids=[bid()])]
+    main([*query, "--set", f"out_dir={tmp_path}/out", "--set", "run_days=2025-02-01"])
+    assert len(list(tmp_path.glob("out/avg_spent_history/write=*"))) == 2
+
+    with pytest.raises(SystemExit, match="run_days"):
+        main([*query, "--set", "days=2025-02-01"])
+
+
 def test_export_copies_only_the_current_rows(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table")
     table.replace(spark.range(5))
