@@ -103,6 +103,8 @@ def _eliminate(tiles: DataFrame, pivot: int, per_side: int, side: int) -> DataFr
     return (
         tiles.withColumn("to_row", needed_by("tile_row"))
         .withColumn("to_column", needed_by("tile_column"))
+        # Sparse tiles compress so well that adaptive execution would give one task too many.
+        .repartition(per_side**2, "to_row", "to_column")
         .groupBy("to_row", "to_column")
         .applyInPandas(update, _TILE_SCHEMA)
     )

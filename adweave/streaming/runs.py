@@ -203,7 +203,10 @@ class StreamRun:
 
     @cached_property
     def _marks(self) -> DataFrame:
-        return self.spark.readStream.text(str((self._folder / "pinned/marks").make_folder()))
+        folder = (self._folder / "pinned/marks").make_folder()
+        if folder.names("end*") and not self.options.final:
+            raise ValueError(f"the streams in {self._folder} have ended; new rows would be late")
+        return self.spark.readStream.text(str(folder))
 
     def _send_end_mark(self) -> None:
         self.pinned("marks/end", lambda: _END_OF_TIME)

@@ -128,6 +128,13 @@ def test_a_checkpoint_refuses_another_lookback(spark, tmp_path):
         outputs.pinned_rule(run, timedelta(hours=1))
 
 
+def test_streams_that_have_ended_cannot_be_opened_again(spark, tmp_path):
+    stream = Deliveries(spark, tmp_path, lambda run, f: monitors.campaign_pacing(run, f.bids))
+    stream.send(bids=[bid()], final=True)
+    with pytest.raises(ValueError, match="have ended"):
+        stream.send(bids=[bid(time=at(days=1))])
+
+
 def test_a_late_bid_still_changes_its_spend_window(replay):
     query = replays.stream_avg_spent_query
     replay(query, bids=[bid(bid_price=0.2), bid(time=at(days=9), bid_price=0.4)])
