@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging.config
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="PARAMETER=VALUE",
-        help="a further parameter of the query: a folder, a date, a count, or a span in hours",
+        help="a further parameter of the query: folder, date, count, hours, or true or false",
     )
 
     export = commands.add_parser("export", help="copy a table's current rows to plain Parquet")
@@ -140,7 +141,8 @@ def _value_like(default: object, text: str) -> object:
     """``text`` as a value of the same type as ``default``."""
     if isinstance(default, tuple):
         return tuple(_value_like(default[0], item) for item in text.split(","))
-    return {date: date.fromisoformat, timedelta: _hours, int: int}.get(type(default), str)(text)
+    readers = {date: date.fromisoformat, timedelta: _hours, int: int, bool: json.loads}
+    return readers.get(type(default), str)(text)
 
 
 def _export_table(options: argparse.Namespace) -> None:

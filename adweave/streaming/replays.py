@@ -1,7 +1,9 @@
 """Queries that replay the stored feeds through a stream and return the table that it leaves.
 
 Tables and checkpoints go to ``out_dir``, or to a new folder below ``spark.checkpoint.dir``.
-Called again with the same ``out_dir``, a replay resumes where it stopped.
+Called again with the same ``out_dir``, a replay resumes where it stopped and takes the files that
+were added to the feeds since. Those that wait for windows or matches close them for good at the
+end of the input. To run one regularly, pass ``final=False``, which leaves them open.
 """
 
 from __future__ import annotations
@@ -31,13 +33,13 @@ _FILLED_PRICE_COLUMNS = (REQUEST_ID, "user_id", BIDS.time_column, "bid_price", "
 
 
 @contextmanager
-def replay(table: Table, data_dir: str, *inputs: str) -> Iterator[StreamRun]:
-    """A final run over the tables ``inputs`` (the three feeds by default).
+def replay(table: Table, data_dir: str, *inputs: str, final: bool = True) -> Iterator[StreamRun]:
+    """A run over the tables ``inputs`` (the three feeds by default).
 
     It is checkpointed beside ``table``. Leaving the block waits for its streams to end.
     """
     size = stored_bytes(table.spark, data_dir, inputs or [feed.table for feed in FEEDS])
-    options = StreamOptions(final=True, total_bytes=size)
+    options = StreamOptions(final=final, total_bytes=size if final else None)
     with StreamRun(table.spark, f"{table.location}_checkpoints", options) as run:
         yield run
         run.wait()
@@ -55,49 +57,50 @@ def stream_avg_spent_query(
 
 
 def stream_user_profile_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Join the three streams and append the viewer's profile for every impression."""
-    return _joined_result(spark, data_dir, out_dir, "user_profile")
+    return _joined_result(spark, data_dir, out_dir, final, "user_profile")
 
 
 def stream_funnel_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append each converting user's campaigns and conversion types as windows close."""
-    return _joined_result(spark, data_dir, out_dir, "funnel")
+    return _joined_result(spark, data_dir, out_dir, final, "funnel")
 
 
 def stream_campaign_ctr_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append each campaign's users, conversions and their ratio as windows close."""
-    return _joined_result(spark, data_dir, out_dir, "campaign_ctr")
+    return _joined_result(spark, data_dir, out_dir, final, "campaign_ctr")
 
 
 def stream_website_conversion_rate_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append conversions per user for each website and conversion type as windows close."""
-    return _joined_result(spark, data_dir, out_dir, "website_conversion_rate")
+    return _joined_result(spark, data_dir, out_dir, final, "website_conversion_rate")
 
 
 def stream_user_performance_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append each user's conversions as windows close."""
-    return _joined_result(spark, data_dir, out_dir, "user_performance")
+    return _joined_result(spark, data_dir, out_dir, final, "user_performance")
 
 
 def stream_attribution_bounded_query(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    final: bool = True,
     lookback: timedelta = outputs.DEFAULT_LOOKBACK,
 ) -> DataFrame:
     """Join the three streams with a limited look-back, forgetting rows that can no longer match."""
     table = output_table(spark, out_dir, "attributed_impressions")
-    with replay(table, data_dir) as run:
+    with replay(table, data_dir, final=final) as run:
         arriving = read_feeds(spark, data_dir, streaming=True)
         joined = outputs.join_streams(run, arriving, read_feeds(spark, data_dir), lookback)
         attributed = outputs.with_untimed_impressions(joined, arriving.impressions).select(
@@ -179,11 +182,11 @@ def stream_dedup_conversions_query(
 
 
 def stream_unserved_bids_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append bids that no impression follows within 10 minutes: lost auctions and failed ads."""
     table = output_table(spark, out_dir, "unserved_bids")
-    with replay(table, data_dir, BIDS.table, IMPRESSIONS.table) as run:
+    with replay(table, data_dir, BIDS.table, IMPRESSIONS.table, final=final) as run:
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
         impressions = read_feed(spark, data_dir, IMPRESSIONS, streaming=True)
         grid = outputs.pinned_grid(run, [read_feed(spark, data_dir, BIDS)])
@@ -192,22 +195,22 @@ def stream_unserved_bids_query(
 
 
 def stream_sliding_campaign_bids_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append each campaign's bidding over the last hour, every 10 minutes, for pacing."""
     table = output_table(spark, out_dir, "campaign_pacing")
-    with replay(table, data_dir, BIDS.table) as run:
+    with replay(table, data_dir, BIDS.table, final=final) as run:
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
         run.append_to("pacing", monitors.campaign_pacing(run, bids), table)
     return table.read()
 
 
 def stream_user_sessions_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
 ) -> DataFrame:
     """Append each user's browsing sessions, which end after 30 quiet minutes."""
     table = output_table(spark, out_dir, "user_sessions")
-    with replay(table, data_dir, IMPRESSIONS.table) as run:
+    with replay(table, data_dir, IMPRESSIONS.table, final=final) as run:
         impressions = read_feed(spark, data_dir, IMPRESSIONS, streaming=True)
         run.append_to("sessions", monitors.user_sessions(run, impressions), table)
     return table.read()
@@ -216,7 +219,10 @@ def stream_user_sessions_query(
 def stream_late_bids_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the bids one landing day at a time; count accepted and late bids per window."""
+    """Deliver the bids one landing day at a time; count accepted and late bids per window.
+
+    The days are cut at the first call, so a later one finishes those days but sees no new files.
+    """
     out_dir = out_dir or new_folder(spark)
     counts = output_table(spark, out_dir, "bid_window_counts")
     set_aside = output_table(spark, out_dir, "set_aside_bids")
@@ -252,9 +258,11 @@ def _split_by_landing_day(rows: DataFrame, folder: Location) -> Location:
     return folder
 
 
-def _joined_result(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+def _joined_result(
+    spark: SparkSession, data_dir: str, out_dir: str | None, final: bool, name: str
+) -> DataFrame:
     table = result_table(spark, out_dir, name)
-    with replay(table, data_dir) as run:
+    with replay(table, data_dir, final=final) as run:
         arriving = read_feeds(spark, data_dir, streaming=True)
         outputs.start_joined_results(run, arriving, read_feeds(spark, data_dir), {name: table})
     return table.read()

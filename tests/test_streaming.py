@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -135,6 +136,15 @@ def test_streams_that_have_ended_cannot_be_opened_again(spark, tmp_path):
         stream.send(bids=[bid(time=at(days=1))])
 
 
+def test_a_replay_that_is_left_open_matches_rows_of_the_next_call(replay):
+    query = replays.stream_funnel_query
+    assert replay(partial(query, final=False), bids=[bid()], impressions=[impression()]).isEmpty()
+
+    funnel = replay(query, conversions=[conversion(time=at(2))])
+
+    assert_rows(funnel, [(at(0), at(10), "u1", ["c1"], ["install"])])
+
+
 def test_a_late_bid_still_changes_its_spend_window(replay):
     query = replays.stream_avg_spent_query
     replay(query, bids=[bid(bid_price=0.2), bid(time=at(days=9), bid_price=0.4)])
