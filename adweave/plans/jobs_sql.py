@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in ``jobs``."""
 
-from adweave.feeds import FEEDS
-from adweave.plans.intake_sql import records
+from adweave.feeds import FEEDS, Feed
+from adweave.plans.intake_sql import for_each_feed, records
 from adweave.plans.results_sql import joined, spend, windowed
 
 
@@ -25,6 +25,28 @@ def control_totals(spend_rows: str, joined_rows: str) -> str:
         UNION ALL {window_table("user_performance", "user_id")})"""
 
 
+def _landed_in_waves(feed: Feed) -> str:
+    """Two common table expressions: all of the feed's records, and the timely ones."""
+    landings = for_each_feed(lambda each: f"SELECT epoch_us(landed_at) AS time FROM {each.archive}")
+    return f"""
+        landed_{feed.name} AS MATERIALIZED (
+            SELECT *, event_timestamp + to_seconds({feed.lateness.total_seconds()})
+                < max(event_timestamp) OVER (
+                    ORDER BY wave RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_late
+            FROM ({records(feed)}) JOIN (
+                SELECT file_id, 3 * (epoch_us(landed_at) - start) // span AS wave
+                FROM {feed.archive},
+                    (SELECT min(time) AS start, max(time) - min(time) + 1 AS span FROM ({landings}))
+            ) USING (file_id)),
+        {feed.table} AS (SELECT * FROM landed_{feed.name} WHERE is_late IS NOT TRUE)"""
+
+
+def _landed_totals(feed: Feed) -> str:
+    return f"""
+        SELECT 'landed_{feed.name}', count(*), count(*) FILTER (is_late) FROM landed_{feed.name}
+        HAVING EXISTS (SELECT 1 FROM {feed.archive} WHERE content <> '')"""
+
+
 _FEEDS_FROM_FILES = ", ".join(f"{feed.table} AS MATERIALIZED ({records(feed)})" for feed in FEEDS)
 
 _FIRST_BIDS = """(
@@ -34,6 +56,14 @@ BATCH_JOB = f"WITH {_FEEDS_FROM_FILES} SELECT * FROM {control_totals(spend(), jo
 
 STREAMING_JOB = BATCH_JOB
 
+_LIVE_SPEND = spend("landed_bids", baseline="(SELECT * FROM landed_bids WHERE wave = 0)")
+
+STREAMING_JOB_LIVE = f"""
+    WITH {", ".join(map(_landed_in_waves, FEEDS))}
+    SELECT * FROM {control_totals(_LIVE_SPEND, joined(lookback="1 DAY"))}
+    UNION ALL {" UNION ALL ".join(map(_landed_totals, FEEDS))}
+"""
+
 STREAMING_JOB_RESTART = f"""
     SELECT * FROM {control_totals(spend(baseline=_FIRST_BIDS), joined(lookback="1 DAY"))}
 """
