@@ -26,18 +26,20 @@ def control_totals(spend_rows: str, joined_rows: str) -> str:
 
 
 def _landed_in_waves(feed: Feed) -> str:
-    """Two common table expressions: all of the feed's records, and the timely ones."""
+    """Common table expressions for all of the feed's records, and for the timely ones."""
     landings = for_each_feed(lambda each: f"SELECT epoch_us(landed_at) AS time FROM {each.archive}")
     return f"""
-        landed_{feed.name} AS MATERIALIZED (
-            SELECT *, event_timestamp + to_seconds({feed.lateness.total_seconds()})
-                < max(event_timestamp) OVER (
-                    ORDER BY wave RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_late
-            FROM ({records(feed)}) JOIN (
+        waves_of_{feed.name} AS MATERIALIZED (
+            SELECT * FROM ({records(feed)}) JOIN (
                 SELECT file_id, 3 * (epoch_us(landed_at) - start) // span AS wave
                 FROM {feed.archive},
                     (SELECT min(time) AS start, max(time) - min(time) + 1 AS span FROM ({landings}))
             ) USING (file_id)),
+        landed_{feed.name} AS MATERIALIZED (
+            SELECT *, event_timestamp + to_seconds({feed.lateness.total_seconds()}) < (
+                SELECT max(earlier.event_timestamp) FROM waves_of_{feed.name} earlier
+                WHERE earlier.wave < arrived.wave) AS is_late
+            FROM waves_of_{feed.name} arrived),
         {feed.table} AS (SELECT * FROM landed_{feed.name} WHERE is_late IS NOT TRUE)"""
 
 
