@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from adweave.operators.skew import lookup
 from adweave.sinks.scratch import materialize, scratch_folder
 
-# Once no more than this many edges are left, one task merges them all the way.
-FINISH_AT_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of the undirected ``edges`` (columns ``a`` and ``b``) by component.
 
     In each pass every vertex merges into the neighbour with the least hash, itself included.
@@ -31,10 +28,10 @@ def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) ->
             passes.append(materialize(_merges(edges, seed), scratch))
             renamed = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
             edges = materialize(_simplified(renamed), scratch)
-            if edges.count() <= finish_at:
+            if edges.isEmpty():
                 break
 
-        labels = _final_merges(edges)
+        labels = passes.pop()
         for merges in reversed(passes):
             labels = _renamed(merges, "component", labels)
         return materialize(labels)
@@ -55,29 +52,6 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min("end")["name"].alias("component"))
 
 
-def _final_merges(few_edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        import pandas as pd
-
-        parents = {}
-
-        def root(vertex):
-            while parents.setdefault(vertex, vertex) != vertex:
-                parents[vertex] = parents[parents[vertex]]
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pd.DataFrame({"vertex": list(parents), "component": list(map(root, parents))})
-
-    return few_edges.coalesce(1).mapInPandas(
-        union_find, few_edges.toDF("vertex", "component").schema
-    )
-
-
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` by those that they merged into."""
     merged = lookup(rows, merges.toDF(column, "merged_into"), [column])

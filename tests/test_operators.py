@@ -79,13 +79,12 @@ def test_numbering_runs_on_across_tasks(spark):
         assert_rows(ranked, [(1_000 - number, number) for number in range(1_000)])
 
 
-@pytest.mark.parametrize("finish_at", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, finish_at):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(60), 60)
     star = range(100, 120)
     edges = [*pairwise(chain), *[(110, leaf) for leaf in star], (200, 201), (201, 200), (300, 300)]
 
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), finish_at)
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
 
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("vertex")))
     assert_rows(members.drop("component"), zip([sorted(chain), list(star), [200, 201]]))
