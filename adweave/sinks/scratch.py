@@ -9,9 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.session import is_local
+from adweave.session import is_local, scoped_settings
 from adweave.sinks.folders import Location
 
+_SCOPE_SETTING = "spark.adweave.workingCopies"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,7 +28,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/adweave-{uuid4().hex}"
+    parent = spark.conf.get(_SCOPE_SETTING, None) or _shared_root(spark)
+    return f"{parent.rstrip('/')}/adweave-{uuid4().hex}"
 
 
 @contextmanager
@@ -39,6 +42,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove all the working folders that ``spark`` makes within a ``with`` block when it ends.
+
+    A query's result is read from such folders, so write or collect it inside the block.
+    """
+    with scratch_folder(spark) as folder, scoped_settings(spark, {_SCOPE_SETTING: folder}):
+        yield
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and continue from there.
 
