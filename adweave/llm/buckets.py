@@ -39,15 +39,24 @@ def tiled(members: DataFrame, scratch: str, tile_rows: int = TILE_ROWS) -> DataF
     Returns:
         The rows, those of crowded buckets several times, with ``tile`` and ``role``.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = store(sizes.filter(F.col("parts") > 1), scratch)
-    parts, own, other = F.coalesce("parts", F.lit(1)), F.col("own"), F.col("other")
+    sizes = members.groupBy("bucket").agg(
+        F.count_if(~F.col("is_visitor")).alias("hosts"), F.count_if("is_visitor").alias("visitors")
+    )
+    crowded = store(sizes.filter(F.col("hosts") + F.col("visitors") > tile_rows), scratch)
+
+    # The visitors' parts are numbered after the hosts'. A bucket that isn't crowded is one part.
+    host_parts = F.greatest(F.ceil(F.col("hosts") / tile_rows), F.lit(1))
+    visitor_parts = F.zeroifnull(F.ceil(F.col("visitors") / tile_rows))
+    draw, is_visitor = F.xxhash64("vertex"), F.col("is_visitor")
+    part = F.when(is_visitor & (visitor_parts > 0), host_parts + F.pmod(draw, visitor_parts))
+    parts_to_meet = host_parts + F.when(is_visitor, 0).otherwise(visitor_parts)
     spread = members.join(crowded, "bucket", "left").select(
         *members.columns,
-        F.pmod(F.xxhash64("vertex"), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+        part.otherwise(F.pmod(draw, host_parts)).alias("own"),
+        F.explode(F.sequence(F.lit(0), parts_to_meet - 1)).alias("other"),
     )
-    is_second = F.col("is_visitor") | (other < own)
+    own, other = F.col("own"), F.col("other")
+    is_second = is_visitor | (other < own)
     tile = F.when(is_second, F.shiftleft(other, 32) + own).otherwise(F.shiftleft(own, 32) + other)
     role = F.when(is_second, _SECOND).when(other == own, _EITHER).otherwise(_FIRST)
     return spread.withColumns({"tile": tile, "role": role}).drop("own", "other", "is_visitor")
