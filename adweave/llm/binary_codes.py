@@ -15,7 +15,7 @@ HEAD_TABLES = 8
 
 _BITS_PER_ROTATION = 64
 _ITERATIONS = 30
-_MAX_TABLES = 256
+_MAX_ROTATIONS = 128
 _TRIAL_PAIRS = 4_000
 
 # Centring balances the bits. Centring on a point close to the vectors would tear copies apart.
@@ -67,13 +67,14 @@ def fit_coder(units: np.ndarray, width: int, min_cosine: float, recall: float) -
     """Learn a code from a sample of unit vectors that is long enough to reach ``recall``.
 
     Rotations from different starts are added until that share of trial pairs, which lie right at
-    ``min_cosine``, meet in a table. If that takes too many tables, substrings get shorter.
+    ``min_cosine``, meet in a table. If that takes too many, substrings get shorter.
     """
     random = np.random.default_rng(0)
     mean = units.mean(axis=0)
     centre = mean * _MAX_CENTRE_LENGTH / max(np.linalg.norm(mean), _MAX_CENTRE_LENGTH)
     centred = units - centre
     components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS_PER_ROTATION:]
+    projected = centred @ components
     originals, partners = _trial_pairs(units, min_cosine, random)
 
     coder = Coder(centre, np.empty((units.shape[1], 0)), width)
@@ -81,9 +82,10 @@ def fit_coder(units: np.ndarray, width: int, min_cosine: float, recall: float) -
         differences = coder.substrings(originals) ^ coder.substrings(partners)
         if (differences == 0).any(axis=1).mean() >= recall:
             break
-        if coder.tables < _MAX_TABLES:
-            planes = components @ learn_rotation(centred @ components, random)
-            coder = replace(coder, planes=np.hstack([coder.planes, planes]))
+        learned = coder.planes.shape[1] // components.shape[1]
+        if learned < _MAX_ROTATIONS:
+            more = [components @ learn_rotation(projected, random) for _ in range(1 + learned // 4)]
+            coder = replace(coder, planes=np.hstack([coder.planes, *more]))
         elif coder.width > 1:
             coder = replace(coder, width=coder.width - 1)
         else:
