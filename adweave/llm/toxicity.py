@@ -46,7 +46,10 @@ _PRIOR_EXAMPLES = 2
 
 _MAX_CANDIDATES = 16_384
 _MIN_TOXIC_EXAMPLES = 3
-_MIN_LOG_LIKELIHOOD_GAIN = 8.0
+
+# Gains in log-likelihood that chance rarely gives to any of tens of thousands of words.
+_MIN_GAIN_TO_EXPLAIN = 10.0
+_MIN_GAIN_IF_REDUNDANT = 12.0
 
 _PLAIN_SIGNS = {"[“”„«»]": '"', "’": "'", "[。！？…]": ".", r"[^\pL\pN\pM\x00-\x7f]": " "}
 
@@ -200,33 +203,39 @@ def _holders(examples: DataFrame, entries: Sequence[str]) -> np.ndarray:
 
 def _explaining(
     holders: np.ndarray, in_clean: np.ndarray, merit: np.ndarray, is_seed: np.ndarray, n_clean: int
-) -> Iterator[int]:
+) -> set[int]:
     """The entries that explain the toxic examples: the seeds, then the best one at a time.
 
-    An entry is taken only if it is significant among the examples that are still unexplained. That
-    keeps out harmless words that merely share a text, and its near copies, with an insult.
+    An entry is taken if it is significant among the examples that are still unexplained, or in the
+    end if it is so when all examples with one explanation count as one. That keeps out harmless
+    words that merely share a text, and its near copies, with an insult.
     """
 
     def counts(rows: np.ndarray) -> np.ndarray:
         return sum((np.unpackbits(row, count=len(merit)) for row in rows), np.zeros(len(merit)))
 
-    seeds = list(np.flatnonzero(is_seed))
-    unexplained = counts(holders)
+    def gain(in_toxic: np.ndarray, n_toxic: int) -> np.ndarray:
+        rate = n_toxic / (n_toxic + n_clean)
+        own = np.clip(in_toxic / np.maximum(in_toxic + in_clean, 1), rate, 1 - 1e-9)
+        return in_toxic * np.log(own / rate) + in_clean * np.log((1 - own) / (1 - rate))
+
+    chosen, seeds, n_toxic = set(), list(np.flatnonzero(is_seed)), len(holders)
+    unexplained, explanations = counts(holders), np.zeros(len(merit))
     while seeds or len(holders):
         if seeds:
             best = seeds.pop()
         else:
-            rate = len(holders) / (len(holders) + n_clean)
-            own = np.clip(unexplained / np.maximum(unexplained + in_clean, 1), rate, 1 - 1e-9)
-            gain = unexplained * np.log(own / rate) + in_clean * np.log((1 - own) / (1 - rate))
-            open_merit = merit * (gain >= _MIN_LOG_LIKELIHOOD_GAIN)
+            open_merit = merit * (gain(unexplained, len(holders)) >= _MIN_GAIN_TO_EXPLAIN)
             if not open_merit.any():
-                return
+                break
             best = open_merit.argmax()
-        yield best
+        chosen.add(best)
         has_it = holders[:, best // 8] & (128 >> best % 8) > 0
-        unexplained -= counts(holders[has_it])
-        holders = holders[~has_it]
+        explained, holders = counts(holders[has_it]), holders[~has_it]
+        unexplained -= explained
+        explanations += explained > 0
+    is_widespread = gain(explanations + unexplained, n_toxic) >= _MIN_GAIN_IF_REDUNDANT
+    return chosen.union(np.flatnonzero(merit * is_widespread))
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
