@@ -41,6 +41,7 @@ _KINDS = [*RULES, RANDOM]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 _KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_MIN_DIFFERENT_CHARACTERS = 6
 
 # Symbol 0 stands for the start of a string and for any character that keys don't have.
 _SYMBOLS = len(_KEY_CHARACTERS) + 1
@@ -65,8 +66,8 @@ class SecretModel:
 
     log_ratios: np.ndarray
     min_length: int = 16
-    min_bits: float = 20.0
-    min_bits_per_character: float = 0.8
+    min_bits: float = 12.0
+    min_bits_per_character: float = 0.5
 
     def evidence(self, values: pa.Array) -> np.ndarray:
         """The log-likelihood ratio of each string, in bits."""
@@ -91,12 +92,16 @@ class SecretModel:
         found: dict[int, list[tuple[int, int]]] = {}
         for (row, match), evidence in zip(runs, bits):
             needed = max(self.min_bits, self.min_bits_per_character * len(match[1]))
-            # Digits alone are random in amounts, dates and phone numbers too.
-            if evidence >= needed and re.search("[A-Za-z]", match[1]):
+            if evidence >= needed and _could_be_key(match[1]):
                 found.setdefault(row, []).append(match.span())
         return found
 
 
+def _could_be_key(run: str) -> bool:
+    """Digits alone are random in amounts and phone numbers too, and ``xxxx`` is a placeholder."""
+    return re.search("[A-Za-z]", run) is not None and len(set(run)) >= _MIN_DIFFERENT_CHARACTERS
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Arrow's automaton skims all texts; only those with a match are searched for positions."""
     compiled = re.compile(pattern, re.ASCII)
