@@ -5,16 +5,16 @@ visits to one website from another), the chance of converting by way of website
 
     P(reach w) * P(convert from w)  =  (visits to w per journey) / N[w, w] * (N b)[w],
 
-where b holds the chances of converting straight from each website. One matrix thus gives all
-removal effects, where removing the websites in turn would solve a chain for each.
+where b holds the chances of converting straight from each website. So all removal effects need
+only two numbers of N per website, which are found by iterating on the sparse chain.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import ANONYMOUS_USER, CONVERSIONS, EVENT_TIME, IMPRESSIONS
+from adweave.operators.chains import expected_visits
 from adweave.operators.cleaning import having, typed
-from adweave.operators.matrices import fundamental_matrix
 from adweave.operators.ordered import numbered, running_in_time
 from adweave.operators.skew import HotKeys
 from adweave.sinks.scratch import materialize
@@ -70,8 +70,8 @@ def markov_attribution(steps: DataFrame) -> DataFrame:
         .join(websites.drop("visits").toDF("column", "target"), "target", "left")
         .withColumns({"column": F.zeroifnull("column"), "chance": F.col("steps") / F.col("visits")})
     )
-    journeys_won = F.col("visits") / F.col("diagonal") * F.greatest("first_column", F.lit(0.0))
-    effects = websites.join(fundamental_matrix(chances, website_count + 1), "state").select(
+    journeys_won = F.col("visits") / F.col("itself") * F.col("state_0")
+    effects = websites.join(expected_visits(chances, website_count + 1), "state").select(
         "website",
         "visits",
         (journeys_won / F.lit(converted).cast("double")).alias("removal_effect"),

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adweave.operators.chains import expected_visits
 from adweave.operators.components import connected_components
-from adweave.operators.matrices import fundamental_matrix
 from adweave.operators.ordered import numbered, running, sweep_timelines
 from adweave.operators.overlap import shared_weight
 from adweave.operators.skew import HotKeys, lookup
@@ -108,15 +108,25 @@ def test_shared_weight_is_the_sum_over_common_users(spark, tile_items):
     assert_rows(shared_weight(frame, tile_items), [(*pair, n) for pair, n in expected.items() if n])
 
 
-@pytest.mark.parametrize("max_side", [4, 100])
-def test_tiled_elimination_inverts_the_matrix(spark, max_side):
+@pytest.mark.parametrize(("states", "density"), [(11, 0.7), (300, 0.01)])
+def test_expected_visits_are_those_of_the_inverted_matrix(spark, states, density):
     dice = np.random.default_rng(0)
-    chances = dice.dirichlet(np.ones(12), 11)[:, :11] * (dice.random((11, 11)) < 0.7)
-    chances[:4, 4:8] = 0
+    steps = dice.random((states, states)) * (dice.random((states, states)) < density)
+    chances = steps / (steps.sum(axis=1, keepdims=True) + 0.1)
     entries = [(*map(int, cell), float(chances[tuple(cell)])) for cell in np.argwhere(chances)]
     frame = spark.createDataFrame(entries, "row bigint, column bigint, chance double")
 
-    solved = sorted(rows(fundamental_matrix(frame, 11, max_side)))
+    solved = sorted(rows(expected_visits(frame, states)))
 
-    inverse = np.linalg.inv(np.eye(11) - chances)
-    assert np.allclose(solved, np.column_stack([range(11), inverse.diagonal(), inverse[:, 0]]))
+    inverse = np.linalg.inv(np.eye(states) - chances)
+    assert np.allclose(solved, np.column_stack([range(states), inverse.diagonal(), inverse[:, 0]]))
+
+
+def test_a_chain_with_20_000_rare_states_stays_sparse(spark):
+    # Half of all walks go from state 0 to a rare state, and all of those come back.
+    rare = spark.range(1, 20_001)
+    there = rare.select(F.lit(0).alias("row"), F.col("id").alias("column"), F.lit(0.5 / 20_000))
+    chances = there.union(rare.select("id", F.lit(0), F.lit(1.0))).toDF("row", "column", "chance")
+
+    expected = [(0, 2.0, 2.0), *[(state, 1 + 1 / 20_000, 2.0) for state in range(1, 20_001)]]
+    assert_rows(expected_visits(chances, 20_001), expected)
