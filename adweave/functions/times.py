@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = timedelta(minutes=10)
@@ -10,6 +10,10 @@ WINDOW = timedelta(minutes=10)
 # The smallest step between two Spark timestamps.
 TICK = timedelta(microseconds=1)
 
+# Spark's watermarks start at 1970 and drop any earlier row, so watermarked times run this far
+# ahead. It is almost 20,000 years, and a whole number of any usual window.
+_STREAM_CLOCK_LEAD = timedelta(days=7_207_200)
+
 # Eastern Standard Time, which is used all year.
 EST_OFFSET = timedelta(hours=-5)
 
@@ -30,6 +34,17 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def to_stream_clock(time: Column | str) -> Column:
+    """``time`` on the clock that watermarked columns run on."""
+    return F.timestamp_micros(F.unix_micros(time) + _STREAM_CLOCK_LEAD // TICK)
+
+
+def with_real_times(rows: DataFrame, *times: str) -> DataFrame:
+    """Take the columns ``times`` back from the stream clock. They are then no event times."""
+    lead = _STREAM_CLOCK_LEAD // TICK
+    return rows.withColumns({time: F.timestamp_micros(F.unix_micros(time) - lead) for time in times})
+
+
 def without_watermark(time: str) -> Column:
     """A copy of a stream's ``time`` that isn't an event time, of which Spark allows only one."""
     return F.timestamp_micros(F.unix_micros(time))

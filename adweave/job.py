@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adweave.feeds import FEEDS, Feed, Feeds
 from adweave.operators import metrics, validation
@@ -18,10 +19,11 @@ from adweave.sinks.folders import Location
 from adweave.sinks.result_tables import highest_spend_first, result_tables
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
-from adweave.sources.files import parse_folder, read_folder
+from adweave.sources.files import listed_files, parse_folder, read_folder, with_empty_files
 from adweave.sources.parsers import records_of
 from adweave.streaming.landing import Landing
-from adweave.streaming.outputs import start_joined_results, start_spend
+from adweave.streaming.live import LiveResults
+from adweave.streaming.outputs import pinned_rule, start_joined_results, start_spend
 from adweave.streaming.runs import StreamOptions, StreamRun
 
 MODES = ("batch", "streaming")
@@ -55,6 +57,10 @@ class JobPaths:
         """Paths for feed folders that lie side by side in ``feeds_dir``, named for their feeds."""
         return cls(*[f"{feeds_dir}/{feed.name}" for feed in FEEDS], output)
 
+    @property
+    def checkpoint_dir(self) -> str:
+        return self.checkpoints or f"{self.output}/checkpoints"
+
     def folder_of(self, feed: Feed) -> str:
         return getattr(self, feed.name)
 
@@ -78,7 +84,7 @@ def run_job(
     Args:
         mode: ``batch`` or ``streaming``.
         lookback: How long before an impression a matching bid or conversion may be dated. By
-            default there is no limit, except in streams that stay open, which use one day.
+            default there is no limit. One spares a job that stays open reading older rows.
         run_id: Batch only. Repeating a run under its id writes just the tables that lack it.
         options: Streaming only.
     """
@@ -95,24 +101,27 @@ def run_job(
 def _run_batch(spark: SparkSession, paths: JobPaths, rule: MatchRule, run_id: str | None) -> None:
     """Files are parsed once and feeds joined once; the tables are built from stored copies."""
     tables = paths.result_tables(spark)
+    listed: dict[Feed, DataFrame] = {}
     make_room_for(spark, sum(Location(spark, paths.folder_of(feed)).size() for feed in FEEDS))
     with scratch_folder(spark) as scratch, scoped_settings(spark, _SMALL_FILES):
 
         def parse(feed: Feed) -> DataFrame:
             text = read_folder(spark, paths.folder_of(feed), feed)
+            listed[feed] = listed_files(text)
             return materialize(parse_folder(text, feed, scratch), scratch)
 
+        def findings(rows: DataFrame, feed: Feed) -> DataFrame:
+            return validation.findings_in(with_empty_files(rows, listed[feed], feed), feed)
+
         def validate() -> None:
-            findings = parsed.map(validation.findings_in).union()
-            validation.report(findings, paths.validation_table(spark), run_id)
+            validation.report(parsed.map(findings).union(), paths.validation_table(spark), run_id)
 
         def write_spend() -> None:
             tables["avg_spent"].append(metrics.avg_spent(feeds.bids), run_id, highest_spend_first())
 
         def write_joined_results() -> None:
-            joined = materialize(join_feeds(feeds, rule).select(*metrics.JOINED_COLUMNS), scratch)
-            built = {report.name: report(joined) for report in metrics.WINDOW_REPORTS}
-            built["user_profile"] = metrics.user_profile(joined)
+            joined = join_feeds(feeds, rule, scratch).select(*metrics.JOINED_COLUMNS)
+            built = metrics.joined_results(materialize(joined, scratch))
             in_parallel(spark, lambda name: tables[name].append(built[name], run_id), built)
 
         parsed = Feeds(*in_parallel(spark, parse, FEEDS))
@@ -131,9 +140,12 @@ def running_streams(
 
     At the first start, the files that are already waiting are landed before anything else, since
     the fill price is taken from them. The same goes for a run that stops by itself.
+
+    A job whose first run is final joins the streams and appends each window once. Any other keeps
+    its tables current by revising what each batch touches; see ``LiveResults``.
     """
     tables = paths.result_tables(spark)
-    checkpoints = paths.checkpoints or f"{paths.output}/checkpoints"
+    checkpoints = paths.checkpoint_dir
     landing = Landing(spark, paths.output)
     endless = options.trigger is not None
     if landing.exists() and not Location(spark, checkpoints).exists():
@@ -144,11 +156,13 @@ def running_streams(
             landing.start(run, feed, paths.folder_of(feed), paths.validation_table(spark))
 
     def start_results(run: StreamRun) -> None:
-        # No row follows a final run, so a premature one can do no harm there.
-        set_aside = ["is_late"] if options.final else ["is_late", "is_premature"]
-        timely, waiting = landing.records(streaming=True, without=set_aside), landing.records()
-        start_joined_results(run, timely, waiting, tables, lookback)
-        start_spend(run, landing.records(streaming=True).bids, waiting.bids, tables["avg_spent"])
+        if run.pinned("stays_open", lambda: not options.final):
+            LiveResults(spark, paths.output, tables, pinned_rule(run, lookback)).start(run)
+        else:
+            timely = landing.records(streaming=True, wanted=lambda _: ~F.col("is_late"))
+            start_joined_results(run, timely, landing.records(), tables, lookback)
+        bids = landing.records(streaming=True).bids
+        start_spend(run, bids, lambda: landing.records().bids, tables["avg_spent"])
 
     with scoped_settings(spark, _SMALL_FILES):
         if not (endless and landing.exists()):
@@ -162,3 +176,16 @@ def running_streams(
                 start_landing(run)
             start_results(run)
             yield run
+
+
+def repair_late_rows(spark: SparkSession, paths: JobPaths) -> dict[str, Table]:
+    """Fold the rows that the live job set aside as late into its tables, and return these.
+
+    Stop the job first, as a table takes one writer at a time. It can go on afterwards.
+    """
+    run = StreamRun(spark, paths.checkpoint_dir)
+    if not (run.is_pinned("stays_open") and run.pinned("stays_open", bool)):
+        raise ValueError(f"{paths.checkpoint_dir} isn't the checkpoint of a job that stays open")
+    tables = paths.result_tables(spark)
+    LiveResults(spark, paths.output, tables, pinned_rule(run, None)).repair()
+    return tables

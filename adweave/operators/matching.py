@@ -52,13 +52,16 @@ def attach_conversions(
     return join_on_grid(sides, rule, RequestGrid.fit(sides))
 
 
-def join_feeds(feeds: Feeds, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+def join_feeds(
+    feeds: Feeds, rule: MatchRule = DEFAULT_RULE, scratch: str | None = None
+) -> DataFrame:
     """Left-join cleaned impressions to their conversions, then to their bids.
 
     Every match counts: two conversions and three bids give six rows, and no match gives one.
-    Where feeds share a column, the impression's value is kept. Each feed is shuffled once.
+    Where feeds share a column, the impression's value is kept. Each feed is shuffled once. Hot
+    request ids, if there are any, are stored in ``scratch``.
     """
-    return join_on_grid(feeds, rule, RequestGrid.fit(feeds))
+    return join_on_grid(feeds, rule, RequestGrid.fit(feeds, scratch))
 
 
 def join_on_grid(

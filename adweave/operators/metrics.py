@@ -9,10 +9,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.feeds import BIDS, IMPRESSIONS
-from adweave.functions.numbers import rate, spend_band
+from adweave.feeds import BIDS, EVENT_TIME, IMPRESSIONS
+from adweave.functions.numbers import finite, rate, spend_band
 from adweave.functions.text import sketch_key
-from adweave.functions.times import WINDOW, interval, window_bounds
+from adweave.functions.times import WINDOW, interval, window_bounds, window_start
 
 PROFILE_COLUMNS = ("user_id", "geo_location", "user_age", "user_gender", "user_interests")
 
@@ -37,6 +37,22 @@ def avg_spent(bids: DataFrame, width: timedelta = WINDOW) -> DataFrame:
     )
 
 
+def price_totals(bids: DataFrame, width: timedelta = WINDOW) -> DataFrame:
+    """What ``avg_spent`` needs of raw ``bids``, whatever their missing prices are filled with."""
+    price = finite("bid_price")
+    return bids.groupBy(F.window(EVENT_TIME, interval(width)), "user_id").agg(
+        F.sum(price).alias("total"), F.count(price).alias("priced"), F.count("*").alias("bids")
+    )
+
+
+def avg_spent_of_totals(totals: DataFrame, fill_price: Column) -> DataFrame:
+    """``avg_spent`` from ``price_totals``. A null ``fill_price`` leaves missing prices out."""
+    filled = F.zeroifnull("total") + (F.col("bids") - F.col("priced")) * fill_price
+    mean = F.coalesce(filled / F.col("bids"), F.try_divide("total", "priced"))
+    means = totals.select(*window_bounds(), "user_id", mean.alias("avg_spent"))
+    return means.withColumn("avg_spent_threshold", spend_band("avg_spent"))
+
+
 def user_profile(joined: DataFrame) -> DataFrame:
     """The viewer's place, age, gender and interests, once per joined row."""
     return joined.select(*PROFILE_COLUMNS)
@@ -109,14 +125,30 @@ def window_measures(
         inputs.append(F.when(listed, step).alias("step"))
         measures["steps"] = F.sort_array(F.collect_list("step"))
 
+    rows = rows.select("report", BIDS.time_column, *map(group_key, keys), *inputs)
+    if "steps" in measures and not joined.isStreaming:
+        rows, measures["steps"] = _with_equal_steps_merged(rows, width)
     return (
-        rows.select("report", BIDS.time_column, *map(group_key, keys), *inputs)
-        .groupBy(F.window(BIDS.time_column, interval(width)), "report", *keys)
+        rows.groupBy(F.window(BIDS.time_column, interval(width)), "report", *keys)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*window_bounds(), "report", *keys, *measures)
     )
 
 
+def _with_equal_steps_merged(rows: DataFrame, width: timedelta) -> tuple[DataFrame, Column]:
+    """Fewer rows, and their ``steps`` measure, which sorts each step once and then repeats it."""
+    merged = (
+        rows.withColumn(BIDS.time_column, window_start(BIDS.time_column, width))
+        .groupBy(rows.drop("conversions").columns)
+        .agg(F.sum("conversions").alias("conversions"))
+    )
+    counted = F.collect_list(F.when(F.isnotnull("step"), F.struct("step", "conversions")))
+    repeated = F.transform(
+        F.sort_array(counted), lambda each: F.array_repeat(each.step, each.conversions.cast("int"))
+    )
+    return merged, F.flatten(repeated)
+
+
 def _distinct_users(streaming: bool) -> Column:
     """A stream keeps a sketch of bounded size per group, good to about 2%.
 
@@ -161,3 +193,9 @@ user_performance = WindowReport(
 )
 
 WINDOW_REPORTS = (funnel, campaign_ctr, website_conversion_rate, user_performance)
+
+
+def joined_results(joined: DataFrame) -> dict[str, DataFrame]:
+    """The five results below the join, by name."""
+    windowed = {report.name: report(joined) for report in WINDOW_REPORTS}
+    return {"user_profile": user_profile(joined), **windowed}

@@ -68,7 +68,7 @@ def sweep_timelines(
     Ordinary keys stay whole and cost one shuffle. Hot keys are cut by the minute. As that can't
     part copies of one event, these are merged first: each row stands for ``copies`` events.
     """
-    if not hot.hashes:
+    if hot.hashes is None:
         return sweep(events.withColumn("copies", F.lit(1)), None)
     ordinary, heavy = hot.split(events)
     merged = materialize(heavy.groupBy(events.columns).agg(F.count("*").alias("copies")))

@@ -14,7 +14,7 @@ The copy at position 0 stays unmatched exactly if no witness matches it.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -26,34 +26,44 @@ from pyspark.sql import functions as F
 from adweave.feeds import REQUEST_ID
 from adweave.functions.times import window_start
 from adweave.operators.cleaning import having
-from adweave.operators.skew import MAX_HOT_KEYS, hot_rows, probe_fraction, salt
+from adweave.operators.skew import hot_rows, joinable, salt
 from adweave.session import shuffle_partitions
-
-# Fewer probed rows than this are taken for chance.
-_MIN_PROBED_ROWS = 4
+from adweave.sinks.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RequestGrid:
-    """The hot request ids, each with the length of every side's axis. Axis 0 is the left side."""
+    """The hot request ids, if there are any. Axis 0 is the left side.
+
+    Attributes:
+        hot: The stored rows of ``hot_requests``, however many.
+        longest: Each axis's greatest length.
+    """
 
-    axis_lengths: Mapping[str, Sequence[int]]
+    hot: DataFrame | None = None
+    longest: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, sides: Sequence[DataFrame]) -> RequestGrid:
+    def fit(cls, sides: Sequence[DataFrame], scratch: str | None = None) -> RequestGrid:
         """Find the ids that would give one task too many rows, and size a grid for each."""
-        return cls.for_sizes(sides[0].sparkSession, hot_request_sizes(sides))
+        if not _oversized_requests(sides).count():
+            return cls()
+        return cls.of(materialize(hot_requests(sides), scratch))
 
     @classmethod
-    def for_sizes(cls, spark: SparkSession, sizes: Mapping[str, list[float]]) -> RequestGrid:
-        limits = hot_rows(spark), 4 * shuffle_partitions(spark)
-        return cls({request: _axis_lengths(rows, *limits) for request, rows in sizes.items()})
+    def of(cls, hot: DataFrame) -> RequestGrid:
+        """The grid of stored ids, each with its ``axis_lengths``."""
+        lengths = hot.select(F.posexplode("axis_lengths").alias("axis", "length"))
+        axes = sorted(lengths.groupBy("axis").agg(F.max("length"), F.count("*")).collect())
+        if not axes:
+            return cls()
+        _, longest, (count, *_) = zip(*axes)
+        return cls(joinable(hot, count), longest)
 
     @property
     def cells(self) -> list[str]:
         """The columns that ``spread`` adds to the join key: one per axis, none if no id is hot."""
-        axes = max(map(len, self.axis_lengths.values()), default=0)
-        return [f"cell_{axis}" for axis in range(axes)]
+        return [f"cell_{axis}" for axis in range(len(self.longest))]
 
     def spread(
         self, rows: DataFrame, axis: int, time: str, span: timedelta | None = None
@@ -87,13 +97,10 @@ class RequestGrid:
         return joined.filter(genuine).drop("is_witness")
 
     def _has_witnesses(self, axis: int) -> bool:
-        return axis > 0 and any(lengths[axis] > 1 for lengths in self.axis_lengths.values())
+        return axis > 0 and bool(self.longest) and self.longest[axis] > 1
 
     def _with_axis_lengths(self, rows: DataFrame) -> DataFrame:
-        lengths = pa.array(self.axis_lengths.values(), pa.list_(pa.int32()))
-        grids = pa.table({REQUEST_ID: list(self.axis_lengths), "axis_lengths": lengths})
-        # At most MAX_HOT_KEYS rows.
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(grids)), REQUEST_ID, "left")
+        return rows.join(self.hot.select(REQUEST_ID, "axis_lengths"), REQUEST_ID, "left")
 
     def _copied(self, rows: DataFrame) -> DataFrame:
         """Copy ``rows`` along each axis on which they have no position yet."""
@@ -103,39 +110,40 @@ class RequestGrid:
         return rows.drop("axis_lengths")
 
 
-def hot_request_sizes(sides: Sequence[DataFrame]) -> dict[str, list[float]]:
-    """Estimated rows per side (1 if few), for the ids whose sides multiply to a hot number.
+def hot_requests(sides: Sequence[DataFrame]) -> DataFrame:
+    """The ids whose sides multiply to a hot number of rows: their ``sizes`` and ``axis_lengths``.
 
-    This runs a small job on the id column. It decides only how work is spread over tasks.
+    The side with the most rows per position is halved until the cells are small enough.
     """
     spark = sides[0].sparkSession
-    fraction = probe_fraction(spark)
+
+    def halve_fullest(lengths: Column, _: Column) -> Column:
+        loads = F.zip_with("sizes", lengths, lambda size, length: size / length)
+        fullest = F.array_position(loads, F.array_max(loads)) - 1
+        return F.transform(lengths, lambda n, axis: F.when(axis == fullest, 2 * n).otherwise(n))
+
+    cells = F.least(2 * F.col("joined_rows") / hot_rows(spark), F.lit(4 * shuffle_partitions(spark)))
+    halvings = F.sequence(F.lit(1), F.ceil(F.log2(cells)))
+    lengths = F.aggregate(halvings, F.lit([1] * len(sides)), halve_fullest)
+    return _oversized_requests(sides).select(REQUEST_ID, "sizes", lengths.alias("axis_lengths"))
+
+
+def _oversized_requests(sides: Sequence[DataFrame]) -> DataFrame:
+    """Ids are counted exactly: a sample would miss those with few rows in each of several sides."""
     ids = [rows.select(REQUEST_ID, F.lit(axis).alias("axis")) for axis, rows in enumerate(sides)]
-    counts = [F.count_if(F.col("axis") == axis) for axis in range(len(sides))]
-    sizes = [F.when(count >= _MIN_PROBED_ROWS, count / fraction).otherwise(1.0) for count in counts]
-    hot = (
+    sizes = [F.greatest(F.count_if(F.col("axis") == axis), F.lit(1.0)) for axis in range(len(sides))]
+    return (
         having(reduce(DataFrame.union, ids), REQUEST_ID)
-        .sample(fraction, seed=0)
         .groupBy(REQUEST_ID)
         .agg(F.array(*sizes).alias("sizes"), math.prod(sizes).alias("joined_rows"))
-        .filter(F.col("joined_rows") > hot_rows(spark))
+        .filter(F.col("joined_rows") > hot_rows(sides[0].sparkSession))
     )
-    heaviest = hot.orderBy(F.desc("joined_rows")).limit(MAX_HOT_KEYS).collect()
-    return {row[REQUEST_ID]: row.sizes for row in heaviest}
 
 
 def _length_of(axis: int) -> Column:
     return F.coalesce(F.get("axis_lengths", axis), F.lit(1))
 
 
-def _axis_lengths(sizes: list[float], rows_per_cell: int, max_cells: int) -> list[int]:
-    """Halve the side with the most rows per position until the cells are small enough."""
-    lengths = [1] * len(sizes)
-    while math.prod(lengths) < min(2 * math.prod(sizes) / rows_per_cell, max_cells):
-        lengths[max(range(len(sizes)), key=lambda axis: sizes[axis] / lengths[axis])] *= 2
-    return lengths
-
-
 def _witnesses(rows: DataFrame, time: str, span: timedelta | None) -> DataFrame:
     """Each id's first and last ``time`` in every slot of length ``span``.
 

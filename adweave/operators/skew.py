@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.sinks.scratch import materialize
+
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_ROWS_SETTING = "spark.adweave.hotKeyRows"
 _DEFAULT_HOT_ROWS = 20_000
 
-# Only this many keys are spread, heaviest first. Any other key holds about a thousandth of the
-# rows at most, and is processed in full the ordinary way.
-MAX_HOT_KEYS = 1_000
+# A list of hot keys up to this length is broadcast. A longer one is joined like any table.
+_MAX_BROADCAST_KEYS = 500_000
 
 # How many rows of a barely hot key the probe is expected to see.
 _PROBED_ROWS_PER_HOT_KEY = 200
@@ -24,35 +25,35 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
-def probe_fraction(spark: SparkSession) -> float:
-    """The share of rows to count when looking for hot keys."""
-    return min(1.0, _PROBED_ROWS_PER_HOT_KEY / hot_rows(spark))
+def joinable(keys: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of ``keys``, marked for broadcast if they are few enough."""
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that have too many rows for one task, by their ``hashes``.
+    """The values of ``keys`` that have too many rows for one task, by their ``hashes``, if any.
 
     They decide only how work is spread over tasks, never what a query returns.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    hashes: DataFrame | None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Runs a small job on the key columns of ``rows``."""
-        spark = rows.sparkSession
-        fraction = probe_fraction(spark)
-        counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        hot = counts.filter(F.col("count") > hot_rows(spark) * fraction)
-        heaviest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(keys, [row.hash for row in heaviest])
+        """Runs a small job on a sample of the key columns of ``rows``."""
+        limit = hot_rows(rows.sparkSession)
+        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
+        counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hot_hash")).count()
+        hot = counts.filter(F.col("count") > limit * fraction).select("hot_hash")
+        count = hot.count()
+        return cls(keys, joinable(materialize(hot), count) if count else None)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot ones."""
-        is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
-        return rows.filter(~is_hot), rows.filter(is_hot)
+        is_hot = F.xxhash64(*self.keys) == F.col("hot_hash")
+        return rows.join(self.hashes, is_hot, "anti"), rows.join(self.hashes, is_hot, "semi")
 
 
 def salt(*columns: Column | str) -> Column:

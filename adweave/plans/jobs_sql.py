@@ -25,21 +25,17 @@ def control_totals(spend_rows: str, joined_rows: str) -> str:
         UNION ALL {window_table("user_performance", "user_id")})"""
 
 
-def _landed_in_waves(feed: Feed) -> str:
+def _landed_by_day(feed: Feed) -> str:
     """Common table expressions for all of the feed's records, and for the timely ones."""
-    landings = for_each_feed(lambda each: f"SELECT epoch_us(landed_at) AS time FROM {each.archive}")
     return f"""
-        waves_of_{feed.name} AS MATERIALIZED (
-            SELECT * FROM ({records(feed)}) JOIN (
-                SELECT file_id, 3 * (epoch_us(landed_at) - start) // span AS wave
-                FROM {feed.archive},
-                    (SELECT min(time) AS start, max(time) - min(time) + 1 AS span FROM ({landings}))
-            ) USING (file_id)),
+        days_of_{feed.name} AS MATERIALIZED (
+            SELECT * FROM ({records(feed)})
+            JOIN (SELECT file_id, landed_at::DATE AS day FROM {feed.archive}) USING (file_id)),
         landed_{feed.name} AS MATERIALIZED (
             SELECT *, event_timestamp + to_seconds({feed.lateness.total_seconds()}) < (
-                SELECT max(earlier.event_timestamp) FROM waves_of_{feed.name} earlier
-                WHERE earlier.wave < arrived.wave) AS is_late
-            FROM waves_of_{feed.name} arrived),
+                SELECT max(earlier.event_timestamp) FROM days_of_{feed.name} earlier
+                WHERE earlier.day < arrived.day) AS is_late
+            FROM days_of_{feed.name} arrived),
         {feed.table} AS (SELECT * FROM landed_{feed.name} WHERE is_late IS NOT TRUE)"""
 
 
@@ -58,14 +54,27 @@ BATCH_JOB = f"WITH {_FEEDS_FROM_FILES} SELECT * FROM {control_totals(spend(), jo
 
 STREAMING_JOB = BATCH_JOB
 
-_LIVE_SPEND = spend("landed_bids", baseline="(SELECT * FROM landed_bids WHERE wave = 0)")
+_LANDINGS = for_each_feed(lambda feed: f"SELECT landed_at FROM {feed.archive}")
+
+_FIRST_DAYS_BIDS = f"""(
+    SELECT * FROM landed_bids WHERE day = (SELECT min(landed_at)::DATE FROM ({_LANDINGS})))"""
+
+_LIVE_TOTALS = control_totals(spend("landed_bids", baseline=_FIRST_DAYS_BIDS), joined())
 
 STREAMING_JOB_LIVE = f"""
-    WITH {", ".join(map(_landed_in_waves, FEEDS))}
-    SELECT * FROM {control_totals(_LIVE_SPEND, joined(lookback="1 DAY"))}
+    WITH {", ".join(map(_landed_by_day, FEEDS))}
+    SELECT * FROM {_LIVE_TOTALS}
     UNION ALL {" UNION ALL ".join(map(_landed_totals, FEEDS))}
 """
 
+_WITH_LATE_ROWS = ", ".join(f"{feed.table} AS (SELECT * FROM landed_{feed.name})" for feed in FEEDS)
+
+LATE_ROW_REPAIR = f"""
+    WITH {", ".join(map(_landed_by_day, FEEDS))}
+    SELECT * FROM {_LIVE_TOTALS} earlier(table_name, rows_before, total_before)
+    JOIN (WITH {_WITH_LATE_ROWS} SELECT * FROM {_LIVE_TOTALS}) USING (table_name)
+"""
+
 STREAMING_JOB_RESTART = f"""
     SELECT * FROM {control_totals(spend(baseline=_FIRST_BIDS), joined(lookback="1 DAY"))}
 """

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.feeds import Feeds
+from adweave.operators import metrics
+from adweave.operators.matching import join_feeds
+from adweave.sinks.scratch import materialize
 from adweave.sinks.tables import Table, output_table
 
 # Each table and how it is laid out.
@@ -44,22 +48,35 @@ def highest_spend_first() -> list[Column]:
     return [F.desc("avg_spent"), F.asc("window_start"), F.asc("user_id")]
 
 
-def control_totals(tables: Mapping[str, Table]) -> DataFrame:
-    """Each stored table's ``row_count`` and ``control_total``, for reconciling runs.
+def build_results(cleaned: Feeds) -> dict[str, DataFrame]:
+    """The rows of the six tables by name. They read a working copy of the joined rows."""
+    joined = materialize(join_feeds(cleaned).select(*metrics.JOINED_COLUMNS))
+    return {"avg_spent": metrics.avg_spent(cleaned.bids), **metrics.joined_results(joined)}
 
-    The total counts 'high' rows in ``avg_spent``, known ages in ``user_profile``, and conversions
-    in the four windowed tables, which must therefore agree.
+
+def control_total(name: str) -> Column:
+    """The aggregate that reconciles the result table ``name`` between runs.
+
+    It counts 'high' rows in ``avg_spent``, known ages in ``user_profile``, and conversions in the
+    four windowed tables, which must therefore agree.
     """
     special = {
         "avg_spent": F.count_if(F.col("avg_spent_threshold") == "high"),
         "user_profile": F.count("user_age"),
         "funnel": F.sum(F.array_size("conversion_type_list")),
     }
+    return F.zeroifnull(special.get(name, F.sum("conversions")))
+
+
+def control_totals(
+    tables: Mapping[str, Table], total_of: Callable[[str], Column] = control_total
+) -> DataFrame:
+    """Each stored table's ``row_count`` and ``control_total``."""
     summaries = [
         table.read().agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(special.get(name, F.sum("conversions"))).alias("control_total"),
+            total_of(name).alias("control_total"),
         )
         for name, table in tables.items()
     ]

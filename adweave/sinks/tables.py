@@ -25,13 +25,21 @@ log = logging.getLogger("adweave.tables")
 
 UPDATED_TS = "updated_ts"
 
-_APPEND, _REPLACE, _PARTITIONS = "append", "replace", "partitions"
+# The column by which ``Table.revise`` replaces rows. Reading leaves it out.
+REVISION_KEY = "revision_key"
+
+_APPEND, _REPLACE, _PARTITIONS, _REVISE = "append", "replace", "partitions", "revise"
+_REVISED_KEYS = "_revised/keys"
 _WRITE_ID = re.compile(r"[\w.-]+", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
 
 # A row whose partition value can't be a folder name goes to the null partition. The value is
 # kept in a column that is named for the partition column, with this in front.
 _UNNAMED = "unnamed__"
+_MAX_NAME_BYTES = 255
+
+# The characters that take three bytes in the name of a partition's folder.
+_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 class _Write(NamedTuple):
@@ -75,15 +83,35 @@ class Table:
     def holds(self, write_id: str) -> bool:
         return bool(self._writes(write_id))
 
+    def write_ids(self, current_only: bool = False) -> list[str]:
+        """Those of all writes, or of the ones since the table was last replaced, oldest first."""
+        writes = self._writes()
+        return [write.write_id for write in (_current(writes) if current_only else writes)]
+
+    def superseded(self) -> list[str]:
+        """The folders of old versions, which no new reader needs and their owner may remove."""
+        writes = self._writes()
+        return [f"{self.location}/{write.folder}" for write in writes[: -len(_current(writes))]]
+
     def append(
         self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
     ) -> str:
         """Add ``rows``, sorted by ``order_by`` within each partition if it is given."""
         return self._write(rows, _APPEND, write_id, order_by)
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> str:
+    def replace(
+        self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
+    ) -> str:
         """Make ``rows`` the whole table. Readers of the old version can finish."""
-        return self._write(rows, _REPLACE, write_id)
+        return self._write(rows, _REPLACE, write_id, order_by)
+
+    def revise(self, rows: DataFrame, keys: DataFrame, write_id: str | None = None) -> str:
+        """Put ``rows`` in place of all whose ``revision_key`` is in ``keys``, rewriting no other."""
+        return self._write(rows, _REVISE, write_id, revised_keys=keys)
+
+    def fold(self) -> None:
+        """Write the current rows as one new version, so that reading needn't merge revisions."""
+        self._write(self._rows_of(self._writes()), _REPLACE, None, stamp=F.col(UPDATED_TS))
 
     def replace_partitions(self, rows: DataFrame, write_id: str | None = None) -> str:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
@@ -98,13 +126,7 @@ class Table:
 
     def read(self, write_id: str | None = None, stamped: bool = False) -> DataFrame:
         """The current rows, or those of one write. ``stamped`` includes ``updated_ts``."""
-        writes = self._writes(write_id)
-        schema = self._schema(writes[-1] if writes else None)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.location))
-        rows = reader.parquet(*self._visible_folders(writes)).select(*schema.names)
-        for name in schema.names:
-            if name.startswith(_UNNAMED):
-                rows = _restore_unnamed_values(rows, name.removeprefix(_UNNAMED))
+        rows = self._rows_of(self._writes(write_id)).drop(REVISION_KEY)
         return rows if stamped else rows.drop(UPDATED_TS)
 
     def read_stream(self) -> DataFrame:
@@ -114,6 +136,23 @@ class Table:
         reader = self.spark.readStream.schema(self._schema(self._last_write()))
         return reader.option("recursiveFileLookup", True).parquet(str(self.location))
 
+    def _rows_of(self, writes: list[_Write]) -> DataFrame:
+        writes = _current(writes)
+        schema = self._schema(writes[-1] if writes else None)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.location))
+        rows = reader.parquet(*self._visible_folders(writes))
+        if revisions := [write for write in writes[1:] if write.kind == _REVISE]:
+            folders = [f"{self.location}/{write.folder}/{_REVISED_KEYS}" for write in revisions]
+            key_schema = StructType([schema[REVISION_KEY]]).add("revised_by", "long")
+            revised = self.spark.read.schema(key_schema).parquet(*folders, recursiveFileLookup=True)
+            is_later = F.col("revised_by") > F.substring_index("write", "-", 1).cast("bigint")
+            rows = rows.join(revised, (rows[REVISION_KEY] == revised[REVISION_KEY]) & is_later, "anti")
+        rows = rows.select(*schema.names)
+        for name in schema.names:
+            if name.startswith(_UNNAMED):
+                rows = _restore_unnamed_values(rows, name.removeprefix(_UNNAMED))
+        return rows
+
     def _writes(self, write_id: str | None = None) -> list[_Write]:
         """All writes, oldest first, or the one with ``write_id``."""
         if write_id is not None and not _WRITE_ID.fullmatch(write_id):
@@ -142,12 +181,16 @@ class Table:
                     replaced |= partitions
             else:
                 visible.append(folder)
-            if write.kind == _REPLACE:
-                break
         return visible
 
     def _write(
-        self, rows: DataFrame, kind: str, write_id: str | None, order_by: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        write_id: str | None,
+        order_by: Sequence[Column] = (),
+        revised_keys: DataFrame | None = None,
+        stamp: Column | None = None,
     ) -> str:
         if write_id is None:
             write_id = uuid4().hex
@@ -155,12 +198,17 @@ class Table:
             log.info("%s already holds %s", self.location, write_id)
             return write_id
 
-        stored = self._arrange(rows, order_by).withColumn(UPDATED_TS, F.current_timestamp())
+        stamp = F.current_timestamp() if stamp is None else stamp
+        stored = self._arrange(rows, order_by).withColumn(UPDATED_TS, stamp)
         last = self._last_write()
-        target = self.location / _Write(last.number + 1 if last else 0, kind, write_id).folder
+        write = _Write(last.number + 1 if last else 0, kind, write_id)
+        target = self.location / write.folder
         draft = target.draft()
         try:
             stored.write.parquet(str(draft), partitionBy=self.partition_by)
+            if revised_keys is not None:
+                revised_by = F.lit(write.number).cast("bigint").alias("revised_by")
+                revised_keys.select(REVISION_KEY, revised_by).write.parquet(f"{draft}/{_REVISED_KEYS}")
             # Empty writes have no data file, and folder names don't tell a partition's type.
             (draft / _SCHEMA_FILE).write_json(stored.schema.jsonValue())
             target.publish(draft)
@@ -175,7 +223,7 @@ class Table:
     def _arrange(self, rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
         key = self.partition_by
         if key and isinstance(rows.schema[key].dataType, StringType):
-            rows = _set_unnamed_values_aside(rows, key)
+            rows = set_unnamed_values_aside(rows, key)
         if order_by:
             return rows.orderBy(key, *order_by) if key else rows.orderBy(*order_by)
         # Unlike repartitioning, this lets a large partition span many tasks.
@@ -187,11 +235,19 @@ def output_table(spark: SparkSession, out_dir: str | None, name: str, **layout)
     return Table(spark, f"{out_dir or new_folder(spark)}/{name}", **layout)
 
 
-def _set_unnamed_values_aside(rows: DataFrame, key: str) -> DataFrame:
+def _current(writes: list[_Write]) -> list[_Write]:
+    """The writes from the last one that replaced the whole table on."""
+    replacing = [at for at, write in enumerate(writes) if write.kind == _REPLACE]
+    return writes[max(replacing, default=0) :]
+
+
+def set_unnamed_values_aside(rows: DataFrame, key: str) -> DataFrame:
     """Spark reads an empty partition value back as null, and fails to write a very long one."""
     value = F.col(key)
+    name_bytes = len(f"{key}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
     nameable = (
-        F.octet_length(value).between(1, 72)
+        (value != "")
+        & (name_bytes <= _MAX_NAME_BYTES)
         & ~value.contains("\0")
         & (value != "__HIVE_DEFAULT_PARTITION__")
     )

@@ -7,6 +7,7 @@ name and then rename.
 
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +18,9 @@ from adweave.sinks.folders import Location
 from adweave.sinks.scratch import materialize
 from adweave.sources.parsers import parse_csv_lines, parse_files
 
+# The endings of the compressed files that Spark unpacks.
+_PACKED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def read_folder(
     spark: SparkSession, folder: str, feed: Feed, streaming: bool = False, **options
@@ -32,6 +36,10 @@ def read_folder(
         _file_id(),
         F.col("_metadata.file_block_start").alias("block"),
         F.rtrim("value", F.lit("\r")).alias("line"),
+        (F.octet_length("value") + 1).alias("line_bytes"),
+        F.when(~F.col("_metadata.file_name").rlike(_PACKED), F.col("_metadata.file_size")).alias(
+            "file_bytes"
+        ),
     )
 
 
@@ -47,8 +55,12 @@ def parse_folder(text: DataFrame, feed: Feed, scratch: str) -> DataFrame:
     is_header = F.col("line") == feed.header
     # Order within a block is the order in which its lines are read.
     placed = text.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    # The line reader drops a byte-order mark unseen. It shows as three bytes that no line has, or
+    # two if the last line has no end.
+    has_mark = F.max("file_bytes") - F.sum("line_bytes") >= 2
+    first_line = F.concat(F.when(has_mark, "\ufeff").otherwise(""), F.min_by("line", "place"))
     heads = placed.groupBy("file_id").agg(
-        F.min_by("line", "place").alias("line"), F.count_if(is_header).cast("int").alias("headers")
+        first_line.alias("line"), F.count_if(is_header).cast("int").alias("headers")
     )
     heads = materialize(heads, scratch)
     body = text.filter(~is_header).join(heads.filter(~is_header), "file_id", "left_anti")
@@ -73,11 +85,37 @@ def read_whole_files(
     )
 
 
+def listed_files(read: DataFrame) -> DataFrame:
+    """The ``path`` of every file that the batch frame ``read`` takes, empty ones included."""
+    paths = pa.array(read.inputFiles(), pa.string())
+    return read.sparkSession.createDataFrame(pa.table({"path": paths}))
+
+
+def empty_files(listed: DataFrame, read: DataFrame) -> DataFrame:
+    """The ``listed`` files that gave no row to ``read``, with id, name and empty ``content``."""
+    name = F.substring_index("path", "/", -1)
+    files = listed.withColumns({"file_id": _file_id("path"), "file_name": name, "content": F.lit("")})
+    return files.join(read.select("file_id"), "file_id", "left_anti").drop("path")
+
+
+def with_empty_files(parsed: DataFrame, listed: DataFrame, feed: Feed) -> DataFrame:
+    """Add the checks of the empty ones of the ``listed`` files to the stored ``parsed`` rows."""
+    unseen = empty_files(listed, parsed.filter(F.isnotnull("status"))).select("file_id")
+    checked = unseen.withColumns({"status": F.lit("unreadable"), "is_record": F.lit(False)})
+    return parsed.unionByName(checked, allowMissingColumns=True)
+
+
+def as_archived(restored: DataFrame) -> DataFrame:
+    """Give files that ``restore_files`` wrote the ``file_id`` and landing time of their archive."""
+    landed, file_id = [F.split("file_name", r"\.")[part].cast("bigint") for part in (0, 1)]
+    return restored.withColumns({"file_id": file_id, LANDED_AT: F.timestamp_micros(landed)})
+
+
 def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
     """Write archived ``files`` out as they were delivered, into the new folder ``folder``.
 
     The folder appears in one step, so a stream that watches its parent gets all files at once.
-    Files are named by ``file_id``, since senders' names need be neither unique nor safe.
+    Files are named by landing time and id, as senders' names need be neither unique nor safe.
     """
     target = Location(files.sparkSession, folder)
     draft = target.draft().make_folder()
@@ -90,13 +128,14 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
         # Two attempts at one task mustn't cut each other's files short.
         upload = f"{root}/_{uuid4().hex}"
         for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"]):
+            for name, content in zip(batch["name"], batch["content"]):
                 with file_system.open_output_stream(upload) as file:
                     file.write(content.as_buffer())
-                file_system.move(upload, f"{root}/{file_id}.{suffix}")
-            yield batch.select(["file_id"])
+                file_system.move(upload, f"{root}/{name}.{suffix}")
+            yield batch.select(["name"])
 
-    written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
+    name = F.concat_ws(".", F.unix_micros(LANDED_AT), "file_id")
+    written = files.select(name.alias("name"), "content").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()
     target.publish(draft)
 
@@ -112,5 +151,6 @@ def _read_text(spark: SparkSession, folder: str, streaming: bool, **options) ->
     return reader.load(folder, "text", recursiveFileLookup=True, **options)
 
 
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("file_id")
+def _file_id(path: str = "_metadata.file_path") -> Column:
+    """Spark writes the same address with one slash after the scheme or with three."""
+    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")

@@ -5,15 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.feeds import LANDED_AT, Feed, Feeds
-from adweave.session import configure, make_room_for
+from adweave.session import configure, make_room_for, partitions_for
 from adweave.sinks.folders import Location
 from adweave.sources.files import file_stream
 from adweave.sources.parsers import cut_long_files
 
 _ARCHIVE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content string"
-
-# An archive with less than this per core is scanned by too few tasks to be parsed in them.
-_ARCHIVE_BYTES_PER_CORE = 8 << 20
+_TEXT_BYTES_PER_STORED_BYTE = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,34 +35,32 @@ def read_feeds(spark: SparkSession, data_dir: str, streaming: bool = False) -> F
     return Feeds.of(lambda feed: read_feed(spark, data_dir, feed, streaming))
 
 
-def read_archive(
-    spark: SparkSession, data_dir: str, feed: Feed, streaming: bool = False
-) -> DataFrame:
+def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's delivered files, one row each, with the whole text in ``content``."""
-    files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA, streaming)
-    return _on_all_cores(files, data_dir, feed, "file_id")
+    return _spread(_read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA), data_dir, feed, "file_id")
 
 
 def read_archive_pieces(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """``file_id`` and ``content`` for parsing records, with long CSV files in several rows."""
-    files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA, streaming=False)
+    files = _read(spark, data_dir, feed.archive, _ARCHIVE_SCHEMA)
     pieces = cut_long_files(files.select("file_id", "content"), feed)
-    return _on_all_cores(pieces, data_dir, feed, "file_id", "piece").drop("piece")
+    return _spread(pieces, data_dir, feed, "file_id", "piece").drop("piece")
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds.of(lambda feed: read_archive(spark, data_dir, feed))
 
 
-def _on_all_cores(files: DataFrame, data_dir: str, feed: Feed, *keys: str) -> DataFrame:
+def _spread(files: DataFrame, data_dir: str, feed: Feed, *keys: str) -> DataFrame:
+    """Parsing costs far more than a shuffle, and a scan's tasks get very unequal shares of it."""
     spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(spark, data_dir, [feed.archive]) < cores * _ARCHIVE_BYTES_PER_CORE:
-        return files.repartition(cores, *keys)
-    return files
+    needed = partitions_for(_TEXT_BYTES_PER_STORED_BYTE * stored_bytes(spark, data_dir, [feed.archive]))
+    return files.repartition(max(spark.sparkContext.defaultParallelism, needed), *keys)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool) -> DataFrame:
+def _read(
+    spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool = False
+) -> DataFrame:
     configure(spark)
     if streaming:
         # A stream takes a plain path for a folder. As a pattern, it may be a single file too.

@@ -1,5 +1,7 @@
 """Loading delivered files into typed tables exactly once, with a ledger of every file."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,43 +9,61 @@ from adweave.feeds import LANDED_AT, Feed
 from adweave.operators.skew import lookup
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
-from adweave.sources.parsers import inspect_files, read_records
+from adweave.sources.files import empty_files, read_whole_files
+from adweave.sources.parsers import cut_long_files, inspect_files, read_records
 from adweave.streaming.runs import MicroBatch, StreamRun
 
+_LEDGER_SCHEMA = f"""feed string, file_id bigint, file_name string, {LANDED_AT} timestamp,
+    digest string, status string, reason string, records bigint"""
+
 
 def start_ingest(
-    run: StreamRun, files: DataFrame, feed: Feed, records: Table, ledger: Table
+    run: StreamRun,
+    folder: str,
+    feed: Feed,
+    records: Table,
+    ledger: Table,
+    identify: Callable[[DataFrame], DataFrame] = lambda files: files,
 ) -> None:
-    """Append the records of new ``files`` to ``records``, and each file's fate to ``ledger``.
+    """Append the records of new files in ``folder`` to ``records``, and their fate to ``ledger``.
 
     A file is 'rejected' if it doesn't have the feed's form, 'resent' if an earlier file had the
     same content, and otherwise 'loaded'. The ledger is written first and then decides what is
     loaded, so a batch that is repeated after a failure loads the same files.
 
     Args:
-        files: A stream from ``read_whole_files`` or ``read_archive``.
+        identify: May replace the files' ``file_id`` and ``landed_at``, which are a hash of the
+            path and the time of the last change.
     """
+    name = f"ingest_{feed.name}"
+
+    def inspect(files: DataFrame) -> DataFrame:
+        return inspect_files(files.withColumn("digest", F.sha2("content", 256)), feed)
 
     def load(batch: MicroBatch) -> None:
         if not ledger.holds(batch.write_id):
-            hashed = batch.rows.withColumn("digest", F.sha2("content", 256))
+            taken = run.files_taken(name, batch.number).withColumnRenamed("modified", LANDED_AT)
             with scratch_folder(run.spark) as scratch:
-                inspected = materialize(inspect_files(hashed, feed), scratch)
-                ledger.append(_ledger_entries(inspected, feed, ledger), batch.write_id)
+                read = materialize(inspect(batch.rows), scratch)
+                files = identify(read.unionByName(inspect(empty_files(taken, read))))
+                ledger.append(_ledger_entries(files, feed, ledger), batch.write_id)
         skipped = ledger.read(batch.write_id).filter(F.col("status") != "loaded")
-        loaded = batch.rows.join(skipped, "file_id", "left_anti")
-        records.append(read_records(loaded.drop("file_name"), feed), batch.write_id)
+        loaded = identify(batch.rows).join(skipped, "file_id", "left_anti")
+        pieces = cut_long_files(loaded.drop("file_name"), feed).repartition("file_id", "piece")
+        records.append(read_records(pieces.drop("piece"), feed), batch.write_id)
 
-    run.start(f"ingest_{feed.name}", files, load)
+    if not ledger.exists():
+        ledger.append(run.spark.createDataFrame([], _LEDGER_SCHEMA).limit(0))
+    run.start(name, read_whole_files(run.spark, folder, streaming=True), load)
 
 
 def _ledger_entries(inspected: DataFrame, feed: Feed, ledger: Table) -> DataFrame:
     arrival = F.struct(F.lit(True).alias("is_new"), LANDED_AT, "file_id")
-    copies = inspected.select("digest", arrival.alias("arrival"))
-    if ledger.exists():
-        known = ledger.read().filter((F.col("feed") == feed.name) & (F.col("status") == "loaded"))
-        earlier = known.join(inspected, "digest", "left_semi")
-        copies = copies.union(earlier.select("digest", arrival.withField("is_new", F.lit(False))))
+    known = ledger.read().filter((F.col("feed") == feed.name) & (F.col("status") == "loaded"))
+    earlier = known.join(inspected, "digest", "left_semi")
+    copies = inspected.select("digest", arrival.alias("arrival")).union(
+        earlier.select("digest", arrival.withField("is_new", F.lit(False)))
+    )
     first_copies = copies.groupBy("digest").agg(F.min("arrival").alias("first_arrival"))
 
     accepted, is_first = F.col("accepted"), F.col("first_arrival") == arrival

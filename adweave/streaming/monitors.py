@@ -16,7 +16,13 @@ from adweave.feeds import (
     Feeds,
 )
 from adweave.functions.numbers import finite
-from adweave.functions.times import WINDOW, interval, window_bounds, without_watermark
+from adweave.functions.times import (
+    WINDOW,
+    interval,
+    window_bounds,
+    with_real_times,
+    without_watermark,
+)
 from adweave.operators.cleaning import having, typed
 from adweave.operators.matching import MatchRule
 from adweave.operators.request_grid import RequestGrid
@@ -55,7 +61,7 @@ def unserved_bids(
     run: StreamRun,
     bids: DataFrame,
     impressions: DataFrame,
-    grid: RequestGrid = RequestGrid({}),
+    grid: RequestGrid = RequestGrid(),
     wait: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Bids that no impression of their request follows within ``wait``, once that time is over.
@@ -100,6 +106,7 @@ def unserved_bids(
         waiting.join(grid.copy_to_all_cells(nearest), [REQUEST_ID, "period", *grid.cells], "left")
         .filter(~served.eqNullSafe(True))
         .select(*offers.columns)
+        .transform(with_real_times, BIDS.time_column)
     )
 
 
@@ -119,6 +126,7 @@ def campaign_pacing(
         .groupBy(F.window(EVENT_TIME, interval(span), interval(step)), "ad_campaign_id")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*window_bounds(), "ad_campaign_id", *measures)
+        .transform(with_real_times, "window_start", "window_end")
     )
 
 
@@ -141,4 +149,5 @@ def user_sessions(
             F.array_size(F.collect_set("ad_campaign_id")).cast("bigint").alias("campaigns"),
         )
         .drop("session_window")
+        .transform(with_real_times, "session_start", "session_end")
     )

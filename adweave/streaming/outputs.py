@@ -3,44 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.feeds import Feed, Feeds
-from adweave.functions.times import without_watermark
+from adweave.functions.times import with_real_times
 from adweave.operators import metrics
-from adweave.operators.cleaning import clean_bids, clean_feeds, clean_impressions, mean_price
+from adweave.operators.cleaning import clean_feeds, clean_impressions, mean_price
 from adweave.operators.matching import SHOWN_AT, MatchRule, join_on_grid
-from adweave.operators.request_grid import RequestGrid
+from adweave.operators.request_grid import RequestGrid, hot_requests
 from adweave.session import in_parallel
+from adweave.sinks.result_tables import highest_spend_first
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import MicroBatch, StreamRun
 
 log = logging.getLogger("adweave.streams")
 
-DEFAULT_LOOKBACK = timedelta(days=1)
 
-
-def pinned_fill_price(run: StreamRun, baseline: DataFrame) -> Column:
-    """The mean price of the ``baseline`` bids at the first start. Restarts keep it."""
-    price = run.pinned("fill_price", lambda: mean_price(baseline).first()[0])
-    if price is None:
-        log.warning("no priced bid was waiting at the first start, so prices won't be filled")
-    return F.lit(price).cast("double")
+def pinned_fill_price(run: StreamRun, baseline: Callable[[], DataFrame]) -> Column:
+    """The mean price of the ``baseline`` bids, as it was when they first had one. Else null."""
+    price = None
+    if not run.is_pinned("fill_price") and (price := mean_price(baseline()).first()[0]) is None:
+        log.warning("no priced bid has come yet, so prices can't be filled")
+        return F.lit(None).cast("double")
+    return F.lit(run.pinned("fill_price", lambda: price))
 
 
 def pinned_rule(run: StreamRun, lookback: timedelta | None) -> MatchRule:
-    """The match rule of the first start. Restarts keep it.
-
-    A stream that stays open always has a look-back. Without one it could forget no bid, and no
-    window of bid time could close, since any later impression might still add to it.
-    """
-    first = DEFAULT_LOOKBACK if lookback is None and not run.options.final else lookback
-    seconds = run.pinned("lookback", lambda: None if first is None else first.total_seconds())
+    """The match rule of the first start. Restarts keep it."""
+    seconds = run.pinned("lookback", lambda: None if lookback is None else lookback.total_seconds())
     kept = None if seconds is None else timedelta(seconds=seconds)
     if lookback not in (None, kept):
         raise ValueError(f"this checkpoint was started with a look-back of {kept}")
@@ -52,7 +47,7 @@ def pinned_grid(run: StreamRun, sides: Sequence[DataFrame]) -> RequestGrid:
 
     Restarts keep them, since they decide under which keys the join's state is stored.
     """
-    return RequestGrid(run.pinned("hot_requests", lambda: RequestGrid.fit(sides).axis_lengths))
+    return RequestGrid.of(run.pinned_rows("hot_requests", lambda: hot_requests(sides)))
 
 
 def join_streams(
@@ -60,7 +55,8 @@ def join_streams(
 ) -> DataFrame:
     """Clean and join the timed rows of the ``arriving`` streams, under their lateness limits.
 
-    Missing prices stay missing, since no table below the join has a price.
+    Missing prices stay missing, since no table below the join has a price. The bid's time is left
+    on the stream clock. Without a ``lookback``, no bid or conversion is ever forgotten.
 
     Args:
         at_start: The rows already waiting, as batch frames. At the first start they fix which
@@ -73,7 +69,7 @@ def join_streams(
     rule = pinned_rule(run, lookback)
     cleaned = clean_feeds(arriving, fill_price=F.lit(None))
     joined = join_on_grid(cleaned, rule, pinned_grid(run, at_start), watermarked)
-    return joined.withColumn(SHOWN_AT, without_watermark(SHOWN_AT))
+    return with_real_times(joined, SHOWN_AT)
 
 
 def with_untimed_impressions(joined: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -82,10 +78,19 @@ def with_untimed_impressions(joined: DataFrame, impressions: DataFrame) -> DataF
     return joined.unionByName(untimed, allowMissingColumns=True)
 
 
-def start_spend(run: StreamRun, bids: DataFrame, baseline: DataFrame, table: Table) -> None:
-    """Replace ``avg_spent`` at each update. No bid is too late to change its window."""
-    spend = metrics.avg_spent(clean_bids(bids, pinned_fill_price(run, baseline)))
-    run.keep_current("avg_spent", spend, table)
+def start_spend(
+    run: StreamRun, bids: DataFrame, baseline: Callable[[], DataFrame], table: Table
+) -> None:
+    """Replace ``avg_spent`` at each update. No bid is too late to change its window.
+
+    Prices are filled as the table is written, so a job can start before any priced bid has come.
+    """
+
+    def filled(totals: DataFrame) -> DataFrame:
+        return metrics.avg_spent_of_totals(totals, pinned_fill_price(run, baseline))
+
+    pinned_fill_price(run, baseline)
+    run.keep_current("avg_spent", metrics.price_totals(bids), table, filled, highest_spend_first())
 
 
 def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str, Table]) -> None:
@@ -105,11 +110,13 @@ def start_window_reports(run: StreamRun, joined: DataFrame, tables: Mapping[str,
             if batch.number == 0 or not measures.isEmpty():
                 in_parallel(run.spark, append, reports)
 
+    if not reports:
+        return
+    closed = with_real_times(metrics.window_measures(joined, reports), "window_start", "window_end")
     if len(reports) > 1:
-        run.start("window_reports", metrics.window_measures(joined, reports), append_to_each)
-    elif reports:
-        (report,) = reports
-        run.append_to(report.name, report(joined), tables[report.name])
+        run.start("window_reports", closed, append_to_each)
+    else:
+        run.append_to(reports[0].name, reports[0].from_measures(closed), tables[reports[0].name])
 
 
 def start_joined_results(
@@ -119,7 +126,17 @@ def start_joined_results(
     tables: Mapping[str, Table],
     lookback: timedelta | None = None,
 ) -> None:
-    """Append to those of the five tables below the join that are in ``tables``."""
+    """Append to those of the five tables below the join that are in ``tables``.
+
+    A window is appended once, so streams that stay open need a ``lookback`` to close any: without
+    one, any later impression might still add to it.
+    """
+    has_lookback = lookback is not None or (
+        run.is_pinned("lookback") and pinned_rule(run, None).lookback is not None
+    )
+    has_windows = any(report.name in tables for report in metrics.WINDOW_REPORTS)
+    if has_windows and not (run.options.final or has_lookback):
+        raise ValueError("streams that stay open need a look-back to close their windows")
     joined = join_streams(run, arriving, at_start, lookback)
     start_window_reports(run, joined, tables)
     if "user_profile" in tables:

@@ -3,7 +3,8 @@
 Tables and checkpoints go to ``out_dir``, or to a new folder below ``spark.checkpoint.dir``.
 Called again with the same ``out_dir``, a replay resumes where it stopped and takes the files that
 were added to the feeds since. Those that wait for windows or matches close them for good at the
-end of the input. To run one regularly, pass ``final=False``, which leaves them open.
+end of the input. To run one regularly, pass ``final=False``, which leaves them open; the
+windowed results of the join then need a ``lookback`` too.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.feeds import BIDS, CONVERSIONS, FEEDS, IMPRESSIONS, LANDED_AT, REQUEST_ID
+from adweave.feeds import BIDS, CONVERSIONS, FEEDS, IMPRESSIONS, LANDED_AT, REQUEST_ID, Feed
 from adweave.functions.numbers import finite
+from adweave.functions.times import with_real_times
 from adweave.models.prices import fit_prices, with_predicted_price
 from adweave.models.training import stored_model
 from adweave.operators.cleaning import clean_bids
@@ -24,6 +26,8 @@ from adweave.sinks.folders import Location
 from adweave.sinks.result_tables import result_table
 from adweave.sinks.scratch import new_folder
 from adweave.sinks.tables import Table, output_table
+from adweave.sources.deliveries import in_landing_order, pending_deliveries
+from adweave.sources.files import as_archived, listed_files, read_whole_files, restore_files
 from adweave.sources.tables import read_archive, read_feed, read_feeds, stored_bytes
 from adweave.streaming import lateness, monitors, outputs
 from adweave.streaming.ingest import start_ingest
@@ -52,43 +56,63 @@ def stream_avg_spent_query(
     table = result_table(spark, out_dir, "avg_spent")
     with replay(table, data_dir, BIDS.table) as run:
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
-        outputs.start_spend(run, bids, read_feed(spark, data_dir, BIDS), table)
+        outputs.start_spend(run, bids, lambda: read_feed(spark, data_dir, BIDS), table)
     return table.read()
 
 
 def stream_user_profile_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Join the three streams and append the viewer's profile for every impression."""
-    return _joined_result(spark, data_dir, out_dir, final, "user_profile")
+    return _joined_result(spark, data_dir, out_dir, final, lookback, "user_profile")
 
 
 def stream_funnel_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Append each converting user's campaigns and conversion types as windows close."""
-    return _joined_result(spark, data_dir, out_dir, final, "funnel")
+    return _joined_result(spark, data_dir, out_dir, final, lookback, "funnel")
 
 
 def stream_campaign_ctr_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Append each campaign's users, conversions and their ratio as windows close."""
-    return _joined_result(spark, data_dir, out_dir, final, "campaign_ctr")
+    return _joined_result(spark, data_dir, out_dir, final, lookback, "campaign_ctr")
 
 
 def stream_website_conversion_rate_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Append conversions per user for each website and conversion type as windows close."""
-    return _joined_result(spark, data_dir, out_dir, final, "website_conversion_rate")
+    return _joined_result(spark, data_dir, out_dir, final, lookback, "website_conversion_rate")
 
 
 def stream_user_performance_query(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Append each user's conversions as windows close."""
-    return _joined_result(spark, data_dir, out_dir, final, "user_performance")
+    return _joined_result(spark, data_dir, out_dir, final, lookback, "user_performance")
 
 
 def stream_attribution_bounded_query(
@@ -96,7 +120,7 @@ def stream_attribution_bounded_query(
     data_dir: str,
     out_dir: str | None = None,
     final: bool = True,
-    lookback: timedelta = outputs.DEFAULT_LOOKBACK,
+    lookback: timedelta = timedelta(days=1),
 ) -> DataFrame:
     """Join the three streams with a limited look-back, forgetting rows that can no longer match."""
     table = output_table(spark, out_dir, "attributed_impressions")
@@ -112,7 +136,7 @@ def stream_attribution_bounded_query(
             "device_type",
             BIDS.time_column,
         )
-        run.append_to("attribution", attributed, table)
+        run.append_to("attribution", with_real_times(attributed, BIDS.time_column), table)
     return table.read()
 
 
@@ -133,9 +157,9 @@ def stream_impute_bid_price_query(
     """Fill missing prices on the bid stream with the mean price of the first landing day."""
     table = output_table(spark, out_dir, "cleaned_bids")
     stored = read_feed(spark, data_dir, BIDS)
-    first_day = stored.agg(F.to_date(F.min(LANDED_AT))).scalar()
+    on_first_day = F.to_date(LANDED_AT) == stored.agg(F.to_date(F.min(LANDED_AT))).scalar()
     with replay(table, data_dir, BIDS.table) as run:
-        price = outputs.pinned_fill_price(run, stored.filter(F.to_date(LANDED_AT) == first_day))
+        price = outputs.pinned_fill_price(run, lambda: stored.filter(on_first_day))
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
         run.append_to("clean_bids", _fill_and_mark(bids, price), table)
     return table.read().select(*_FILLED_PRICE_COLUMNS)
@@ -160,13 +184,18 @@ def stream_predict_bid_price_query(
 def stream_ingest_files_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered files into one typed table per feed, and return the ledger of files."""
+    """Load delivered files into one typed table per feed, and return the ledger of files.
+
+    The archived files are first restored to the feed folders that the streams watch.
+    """
     out_dir = out_dir or new_folder(spark)
     ledger = output_table(spark, out_dir, "file_ledger")
     with replay(ledger, data_dir, *[feed.archive for feed in FEEDS]) as run:
         for feed in FEEDS:
-            files = read_archive(spark, data_dir, feed, streaming=True)
-            start_ingest(run, files, feed, output_table(spark, out_dir, feed.name), ledger)
+            inbox = Location(spark, f"{out_dir}/inbox/{feed.name}").make_folder()
+            _restore_new_files(read_archive(spark, data_dir, feed), feed, inbox)
+            records = output_table(spark, out_dir, feed.name)
+            start_ingest(run, str(inbox), feed, records, ledger, as_archived)
     return ledger.read().select("feed", "file_id", "status", "records")
 
 
@@ -219,24 +248,24 @@ def stream_user_sessions_query(
 def stream_late_bids_query(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the bids one landing day at a time; count accepted and late bids per window.
-
-    The days are cut at the first call, so a later one finishes those days but sees no new files.
-    """
+    """Deliver the bids one landing day at a time; count accepted and late bids per window."""
     out_dir = out_dir or new_folder(spark)
     counts = output_table(spark, out_dir, "bid_window_counts")
     set_aside = output_table(spark, out_dir, "set_aside_bids")
     bids = read_feed(spark, data_dir, BIDS)
-    waiting = _split_by_landing_day(bids, Location(spark, f"{out_dir}/waiting_days"))
+    waiting = Location(spark, f"{out_dir}/waiting_days")
+    for delivery in pending_deliveries(bids, waiting.names()):
+        _split_by_landing_day(bids.filter(delivery.own), waiting / delivery.id)
     inbox = Location(spark, f"{out_dir}/delivered_days").make_folder()
     arriving = spark.readStream.schema(bids.schema).parquet(str(inbox), recursiveFileLookup=True)
 
     with StreamRun(spark, f"{counts.location}_checkpoints", StreamOptions(timedelta(0))) as run:
         lateness.start_late_bid_watch(run, arriving, counts, set_aside)
         run.catch_up()
-        for day in waiting.names("landing_date=*"):
-            (inbox / day).publish(waiting / day)
-            run.catch_up()
+        for delivery_id in in_landing_order(waiting.names()):
+            for day in (waiting / delivery_id).names("landing_date=*"):
+                (inbox / f"{day}.{delivery_id}").publish(waiting / delivery_id / day)
+                run.catch_up()
     return lateness.bid_windows(counts)
 
 
@@ -244,25 +273,34 @@ def _fill_and_mark(bids: DataFrame, price: Column) -> DataFrame:
     return clean_bids(bids.withColumn("was_missing", finite("bid_price").isNull()), price)
 
 
-def _split_by_landing_day(rows: DataFrame, folder: Location) -> Location:
+def _split_by_landing_day(rows: DataFrame, folder: Location) -> None:
     """Store ``rows`` in one sub-folder per landing day. No rows make one empty delivery."""
-    if not folder.exists():
-        draft = folder.draft()
-        if rows.isEmpty():
-            rows.write.parquet(f"{draft}/landing_date=none")
-        else:
-            dated = rows.withColumn("landing_date", F.to_date(LANDED_AT))
-            writer = dated.hint("rebalance", "landing_date").write
-            writer.parquet(str(draft), partitionBy="landing_date")
-        folder.publish(draft)
-    return folder
+    draft = folder.draft()
+    if rows.isEmpty():
+        rows.write.parquet(f"{draft}/landing_date=none")
+    else:
+        dated = rows.withColumn("landing_date", F.to_date(LANDED_AT))
+        dated.hint("rebalance", "landing_date").write.parquet(str(draft), partitionBy="landing_date")
+    folder.publish(draft)
+
+
+def _restore_new_files(archive: DataFrame, feed: Feed, inbox: Location) -> None:
+    listed = listed_files(read_whole_files(inbox.spark, str(inbox)))
+    restored = as_archived(listed.select(F.substring_index("path", "/", -1).alias("file_name")))
+    new = archive.join(restored, "file_id", "left_anti")
+    restore_files(new, feed, f"{inbox}/delivery-{len(inbox.names())}")
 
 
 def _joined_result(
-    spark: SparkSession, data_dir: str, out_dir: str | None, final: bool, name: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    final: bool,
+    lookback: timedelta | None,
+    name: str,
 ) -> DataFrame:
     table = result_table(spark, out_dir, name)
     with replay(table, data_dir, final=final) as run:
-        arriving = read_feeds(spark, data_dir, streaming=True)
-        outputs.start_joined_results(run, arriving, read_feeds(spark, data_dir), {name: table})
+        arriving, waiting = read_feeds(spark, data_dir, streaming=True), read_feeds(spark, data_dir)
+        outputs.start_joined_results(run, arriving, waiting, {name: table}, lookback)
     return table.read()

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adweave.functions.times import interval
+from adweave.functions.times import interval, to_stream_clock
 from adweave.session import configure, scoped_settings
 from adweave.sinks.folders import Location
+from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.settings import stream_settings
 
@@ -38,8 +39,8 @@ class StreamOptions:
             then stop with windows and matches left open for the next start.
         final: No more data will come. Process what is waiting, then close every open window
             and match. Rows that arrive after that are late.
-        max_files: Take at most this many raw files of a feed per batch, oldest first. Rows are
-            late if they are too far behind an earlier batch, even within a backlog.
+        max_files: Take at most this many raw files of a feed per batch, oldest first. Files that
+            were waiting together never make each other's rows late.
         total_bytes: The compressed size of all that the streams will ever read, if it is known.
             State is then sized to fit, instead of by ``spark.sql.shuffle.partitions``.
     """
@@ -77,7 +78,7 @@ class StreamRun:
         self._folder = Location(spark, checkpoint_dir)
         self._id = self.pinned("id", lambda: uuid4().hex[:12])
         if options.final:
-            self._send_end_mark()
+            self.pinned("marks/end", lambda: _END_OF_TIME)
 
     def __enter__(self) -> StreamRun:
         return self
@@ -85,6 +86,9 @@ class StreamRun:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    def is_pinned(self, name: str) -> bool:
+        return (self._folder / f"pinned/{name}.json").exists()
+
     def pinned(self, name: str, compute: Callable[[], Any]) -> Any:
         """A JSON value that is computed once and then kept with the checkpoint."""
         file = self._folder / f"pinned/{name}.json"
@@ -94,9 +98,18 @@ class StreamRun:
             file.publish(draft)
         return file.read_json()
 
+    def pinned_rows(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that are computed once and then kept with the checkpoint."""
+        table = Table(self.spark, str(self._folder / f"pinned/{name}"))
+        if not table.exists():
+            table.append(compute())
+        return table.read()
+
     def watermarked(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         """The ``rows`` that have a ``time``, allowed to be up to ``lateness`` behind.
 
+        ``time`` is then on the stream clock. Pass what derives from it to ``with_real_times``.
+
         A watermark moves only when later rows arrive, so a stream's last windows would stay open
         for ever. A final run therefore sends one mark dated after everything. The mark has no
         nulls, or filters that Spark moves below the watermark would drop it too early.
@@ -105,8 +118,9 @@ class StreamRun:
         values[time] = "timestamp_seconds(CAST(value AS BIGINT))"
         return (
             rows.union(self._marks.selectExpr(*values.values()))
+            .withColumn(time, to_stream_clock(time))
             .withWatermark(time, interval(lateness + _WATERMARK_STEP))
-            .filter(F.col(time) < F.timestamp_seconds(F.lit(_END_OF_TIME)))
+            .filter(F.col(time) < to_stream_clock(F.timestamp_seconds(F.lit(_END_OF_TIME))))
         )
 
     def start(
@@ -148,31 +162,43 @@ class StreamRun:
         self.start(name, rows, append, mode)
 
     def keep_current(
-        self, name: str, aggregated: DataFrame, table: Table, versions_kept: int = 10
+        self,
+        name: str,
+        aggregated: DataFrame,
+        table: Table,
+        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order_by: Sequence[Column] = (),
+        versions_kept: int = 10,
     ) -> None:
-        """Start a query that replaces ``table`` by the whole of ``aggregated`` at each update."""
+        """Start a query that replaces ``table`` by ``present(aggregated)`` at each update."""
 
         def replace(batch: MicroBatch) -> None:
             if table.holds(batch.write_id):
                 _save_state_only(batch)
-            else:
-                table.replace(batch.rows, batch.write_id)
-                table.drop_old_versions(keep=versions_kept)
+                return
+            with scratch_folder(self.spark) as scratch:
+                # Sorting reads its input twice, and state is to be saved once.
+                rows = materialize(batch.rows, scratch) if order_by else batch.rows
+                table.replace(present(rows), batch.write_id, order_by)
+            table.drop_old_versions(keep=versions_kept)
 
         self.start(name, aggregated, replace, "complete")
 
+    def files_taken(self, name: str, batch: int) -> DataFrame:
+        """``path`` and ``modified`` of the files in a batch of a stateless query on one folder.
+
+        Files of zero bytes give no row, so only the query's log of its source shows them.
+        """
+        log_file = str(self._folder / f"{name}/sources/0") + f"/{{{batch},{batch}.compact}}"
+        entries = self.spark.read.json(log_file, "path string, timestamp long, batchId long")
+        own = entries.filter(F.col("batchId") == batch)
+        return own.select("path", F.timestamp_millis("timestamp").alias("modified"))
+
     def catch_up(self, *names: str) -> None:
         """Wait until the named queries, or all in starting order, have processed what has come."""
         for name in names or self.queries:
             self.queries[name].processAllAvailable()
 
-    def finish(self) -> None:
-        """End running queries for good: catch up, close every open window and match, and stop."""
-        self.catch_up()
-        self._send_end_mark()
-        self.catch_up()
-        self.stop()
-
     def wait(self) -> None:
         """Wait until all queries end. If one fails, stop the others and raise its error."""
         try:
@@ -208,9 +234,6 @@ class StreamRun:
             raise ValueError(f"the streams in {self._folder} have ended; new rows would be late")
         return self.spark.readStream.text(str(folder))
 
-    def _send_end_mark(self) -> None:
-        self.pinned("marks/end", lambda: _END_OF_TIME)
-
 
 def _save_state_only(batch: MicroBatch) -> None:
     """Compute a batch that was written before a failure, so that its state is saved."""

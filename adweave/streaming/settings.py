@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from adweave.session import is_local, partitions_for
+from adweave.session import partitions_for
 from adweave.sinks.folders import Location
 
 _MIN_INPUT_BYTES_PER_STATE_PARTITION = 512 << 10
-_HEAP_BYTES_PER_INPUT_BYTE = 200
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -37,13 +36,16 @@ _LOCAL_CHECKPOINTS = {
 
 
 def stream_settings(checkpoints: Location, total_bytes: int | None) -> dict[str, str]:
-    """Settings for queries that will read ``total_bytes`` in all; None if they have no end."""
+    """Settings for queries that will read ``total_bytes`` in all; None if they have no end.
+
+    State is kept in RocksDB at every size, unless the session names another provider.
+    """
     spark = checkpoints.spark
     excluded = spark.conf.get("spark.sql.optimizer.excludedRules", "")
     unless_set = {
         # Merge a hot user's events into sessions before the shuffle, not after it.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        **({} if _state_fits_heap(spark, total_bytes) else _STATE_ON_DISK),
+        **_STATE_ON_DISK,
         **(_LOCAL_CHECKPOINTS if checkpoints.uri.startswith("file:") else {}),
     }
     return {
@@ -61,10 +63,3 @@ def _state_partitions(spark: SparkSession, total_bytes: int | None) -> int:
     cores = spark.sparkContext.defaultParallelism
     worthwhile = 1 + total_bytes // _MIN_INPUT_BYTES_PER_STATE_PARTITION
     return max(partitions_for(total_bytes), min(configured, cores, worthwhile))
-
-
-def _state_fits_heap(spark: SparkSession, total_bytes: int | None) -> bool:
-    if total_bytes is None or not is_local(spark):
-        return False
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return total_bytes * _HEAP_BYTES_PER_INPUT_BYTE < heap

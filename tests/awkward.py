@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from adweave.feeds import BIDS, CONVERSIONS, IMPRESSIONS
-from tests.build import TICK, as_file
+from tests.build import TICK, as_file, at, bid, conversion, impression
 
 _DAYS = [datetime(2024, 12, day) for day in (26, 29, 30)] + [datetime(2025, 1, d) for d in (2, 4)]
 _MINUTES = [0, 0, 0, 2, 5, 10, 12, 30, 60, 24 * 60]
@@ -57,6 +57,18 @@ def feed_rows(seed=0):
     return feed(400) + [robot] * 30, feed(200), feed(400)
 
 
+def rows_of_unset_clocks():
+    """Impressions, conversions and bids dated 1970 and earlier, and one ordinary request."""
+    times = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59), datetime(1, 2, 1), at()]
+    feeds = [
+        [build(f"r{n}", time, landed_at=at()) for n, time in enumerate(times)]
+        for build in (impression, conversion, bid)
+    ]
+    feeds[0].append(impression("r0", at(days=2)))
+    feeds[2].append(bid("unserved", times[1], landed_at=at()))
+    return feeds
+
+
 def file_contents():
     """Impression, conversion and bid files."""
     impressions, conversions, bids = feed_rows(seed=1)
@@ -92,6 +104,8 @@ def _csv_files(feed, rows):
         f"{header},extra,extra,Extra\n1",
         f"{header},{names[0]}\n1",
         f"{header} \n1",
+        f"\ufeff{header}\n1",
+        f"\ufeff{header}\r\n1\r\n",
         ",".join(names[1:]) + "\n1",
         ",".join(reversed(names)) + "\r\n1",
     ]

@@ -2,9 +2,10 @@ import os
 
 import pytest
 
+from adweave.feeds import FEEDS
 from adweave.session import configure, session_builder
 from tests import awkward
-from tests.build import write_archives, write_feeds
+from tests.build import as_file, write_archives, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -28,15 +29,22 @@ def no_stream_is_left_running(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Two weeks of generated traffic."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(data_root):
     """Enough generated traffic to judge recommendations by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +54,13 @@ def awkward_dir(tmp_path_factory):
     return write_archives(folder, *awkward.file_contents())
 
 
+@pytest.fixture(scope="session")
+def unset_clocks_dir(tmp_path_factory):
+    folder, feeds = tmp_path_factory.mktemp("unset"), awkward.rows_of_unset_clocks()
+    write_feeds(folder, *feeds)
+    return write_archives(folder, *[[as_file(feed, rows)] for feed, rows in zip(FEEDS, feeds)])
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adweave.plans import results_sql, sketches
 from adweave.streaming import replays
+from tests.build import bid, impression, write_feeds
 from tests.compare import assert_rows, duck, rows
 
 
@@ -83,3 +84,9 @@ def test_heavy_keys(spark, any_dir):
 )
 def test_streams_count_the_users_of_small_groups_exactly(spark, any_dir, query, exact):
     assert_rows(query(spark, any_dir), duck(any_dir, exact).fetchall())
+
+
+def test_streams_estimate_the_users_of_a_large_group_closely(spark, tmp_path):
+    shown = [impression(f"r{n % 100}", user_id=f"u{n % 15_000}") for n in range(30_000)]
+    folder = write_feeds(tmp_path, shown, bids=[bid(f"r{n}") for n in range(100)])
+    assert_close(replays.stream_campaign_ctr_query(spark, folder).first().impressions, 15_000)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from adweave.cli import main
 from adweave.feeds import IMPRESSIONS
-from adweave.job import JobPaths, run_job, running_streams
+from adweave.job import JobPaths, repair_late_rows, run_job, running_streams
 from adweave.sinks.tables import Table
 from adweave.streaming.landing import Landing
 from adweave.streaming.runs import StreamOptions, StreamRun
@@ -68,15 +68,19 @@ def paths(tmp_path):
 @pytest.fixture
 def funnel_fails_once(monkeypatch):
     """The first write of rows to the funnel table fails."""
-    append, failed = Table.append, []
+    failed = []
 
-    def unreliable(table, frame, *arguments):
-        if str(table.location).endswith("funnel") and not failed and not frame.isEmpty():
-            failed.append(True)
-            raise OSError("disk full")
-        return append(table, frame, *arguments)
+    def unreliable(write):
+        def attempt(table, frame, *arguments):
+            if str(table.location).endswith("funnel") and not failed and not frame.isEmpty():
+                failed.append(True)
+                raise OSError("disk full")
+            return write(table, frame, *arguments)
 
-    monkeypatch.setattr(Table, "append", unreliable)
+        return attempt
+
+    for name in ("append", "revise"):
+        monkeypatch.setattr(Table, name, unreliable(getattr(Table, name)))
 
 
 def assert_expected(tables):
@@ -85,6 +89,15 @@ def assert_expected(tables):
         assert_rows(table.read(), EXPECTED[name])
 
 
+def stream(spark, paths, lookback=None, **options):
+    return run_job(spark, paths, "streaming", lookback, None, StreamOptions(total_bytes=0, **options))
+
+
+def served(**times):
+    shown = [impression(name, time, user_id=name) for name, time in times.items()]
+    return shown, [], [bid(name, time, user_id=name) for name, time in times.items()]
+
+
 def writes(tmp_path):
     return sorted(tmp_path.glob("out/*/write=*"))
 
@@ -127,55 +140,98 @@ def test_a_failed_batch_run_is_completed_under_its_id(spark, tmp_path, paths, fu
     assert funnel.read(stamped=True).select("updated_ts").distinct().count() == 2
 
 
-def test_streams_resume_after_a_stop_and_a_failure(spark, tmp_path, paths, funnel_fails_once):
-    def stream(final):
-        return run_job(spark, paths, "streaming", options=StreamOptions(final=final, total_bytes=0))
-
+def test_a_final_run_resumes_after_a_failure(spark, tmp_path, paths, funnel_fails_once):
     deliver(tmp_path, *FIRST)
-    assert stream(final=False)["campaign_ctr"].read().isEmpty()
-
     deliver(tmp_path, *SECOND)
     with pytest.raises(StreamingQueryException, match="disk full"):
-        stream(final=True)
+        stream(spark, paths, final=True)
     assert not spark.streams.active
-    assert_expected(stream(final=True))
+    assert_expected(stream(spark, paths, final=True))
 
     before = writes(tmp_path)
-    stream(final=True)
+    stream(spark, paths, final=True)
     with pytest.raises(ValueError, match="would come twice"):
         run_job(spark, replace(paths, checkpoints=f"{tmp_path}/lost"), "streaming")
     assert writes(tmp_path) == before
 
 
-def test_a_backlog_can_be_landed_a_few_files_at_a_time(spark, tmp_path, paths):
-    deliver(tmp_path, impressions=[impression()])
-    deliver(tmp_path, impressions=[impression()])
-    with StreamRun(spark, f"{tmp_path}/state", StreamOptions(max_files=1)) as run:
-        landing = Landing(spark, paths.output)
-        landing.start(run, IMPRESSIONS, paths.impressions, paths.validation_table(spark))
-        run.wait()
-        landing.create_missing(run)
-    assert_rows(landing.arrivals().select("batch", "records"), [(0, 1), (1, 1)])
+def test_an_open_job_is_current_after_an_empty_start_a_failure_and_a_stop(
+    spark, tmp_path, paths, funnel_fails_once
+):
+    deliver(tmp_path)
+    assert all(table.read().isEmpty() for table in stream(spark, paths).values())
+
+    deliver(tmp_path, *FIRST)
+    (tmp_path / "conversions/empty.csv").touch()
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        stream(spark, paths)
+    assert_rows(stream(spark, paths)["campaign_ctr"].read(), EXPECTED["campaign_ctr"][:1])
+
+    deliver(tmp_path, *SECOND)
+    assert_expected(stream(spark, paths, final=True))
+    findings = paths.validation_table(spark).read().filter("feed = 'conversions'").collect()
+    assert sum("unreadable_files in *: 1" in row.findings for row in findings) == 1
 
 
-def test_a_live_job_sets_late_and_premature_rows_aside(spark, tmp_path, paths):
-    def served(**times):
-        shown = [impression(name, time, user_id=name) for name, time in times.items()]
-        return shown, [], [bid(name, time, user_id=name) for name, time in times.items()]
+def test_an_open_job_keeps_to_a_lookback_that_it_is_given(spark, tmp_path, paths):
+    deliver(tmp_path, *served(early=at(0), close=at(9)))
+    stream(spark, paths, timedelta(hours=1))
+    deliver(tmp_path, [impression(name, at(69), user_id=f"{name} again") for name in ("early", "close")])
+
+    tables = stream(spark, paths)
+
+    matched = ["early", "close", "close again"]
+    assert_rows(tables["user_performance"].read().select("user_id"), zip(matched))
+    ages = tables["user_profile"].read().select("user_id", "user_age")
+    assert_rows(ages, [("early again", None), *[(user, 30) for user in matched]])
+
+
+def test_a_backlog_that_is_landed_file_by_file_has_no_late_rows(spark, tmp_path, paths):
+    def land(*minutes):
+        for minute in minutes:
+            deliver(tmp_path, impressions=[impression(time=at(minute))])
+        with StreamRun(spark, f"{tmp_path}/state", StreamOptions(max_files=1)) as run:
+            landing.start(run, IMPRESSIONS, paths.impressions, paths.validation_table(spark))
+            run.wait()
+            landing.create_missing(run)
+
+    landing = Landing(spark, paths.output)
+    land(60, 0, 30)
+    land(0)
+    arrivals = landing.arrivals().select("batch", "records", "late_records")
+    assert_rows(arrivals, [(0, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 1)])
+
+
+def test_a_live_job_sets_late_rows_aside_until_they_are_repaired(spark, tmp_path, paths):
+    tables = paths.result_tables(spark)
+
+    def assert_users(name, users):
+        assert_rows(tables[name].read().select("user_id"), zip(users))
 
     wrong_clocks = {"unset": datetime(1970, 1, 1), "premature": datetime(2999, 1, 1)}
+    timely = ["first", "just_in_time", *wrong_clocks]
     deliver(tmp_path, *served(first=at(60), **wrong_clocks))
+    deliver(tmp_path, [impression("late", at(55), user_id="waiting")])
     live = StreamOptions(trigger=timedelta(milliseconds=500), total_bytes=0)
     with running_streams(spark, paths, options=live) as run:
         deliver(tmp_path, *served(just_in_time=at(50), late=at(49)))
-        run.finish()
-        assert not any(run.dropped_rows().values())
+        run.catch_up()
+        assert_users("user_performance", timely)
 
-    tables = paths.result_tables(spark)
-    timely = ["first", "just_in_time"]
-    assert_rows(tables["user_performance"].read().select("user_id"), zip(timely))
-    assert_rows(tables["avg_spent"].read().select("user_id"), zip([*timely, "late", *wrong_clocks]))
+    assert_users("avg_spent", [*timely, "late"])
     assert_rows(
-        Landing(spark, paths.output).arrivals(),
-        [(feed, *n) for feed in ("impressions", "bids") for n in [(0, 3, 1, 1), (1, 2, 1, 0)]],
+        Landing(spark, paths.output).arrivals().filter("feed = 'bids'").drop("feed"),
+        [(0, 3, 0, 1), (1, 2, 1, 0)],
     )
+
+    repair_late_rows(spark, paths)
+    repaired = writes(tmp_path)
+    main(["repair", f"--output={paths.output}"])
+    assert writes(tmp_path) == repaired
+
+    deliver(tmp_path, [impression("late", at(days=3), user_id="much later")])
+    stream(spark, paths)
+    everyone = [*timely, "late", "waiting", "much later"]
+    assert_users("user_performance", everyone)
+    ages = tables["user_profile"].read().select("user_id", "user_age")
+    assert_rows(ages, [(user, 30) for user in everyone])

@@ -12,6 +12,7 @@ from adweave.operators.cleaning import clean_feeds
 from adweave.operators.match_counts import count_matches
 from adweave.operators.matching import MatchRule, join_feeds, join_on_grid
 from adweave.operators.request_grid import RequestGrid
+from adweave.sinks.scratch import materialize
 from adweave.sinks.tables import Table
 from adweave.sources.tables import read_feeds
 from adweave.streaming.runs import StreamOptions, StreamRun
@@ -19,10 +20,16 @@ from tests.build import TICK, at, bid, conversion, impression, write_feeds
 from tests.compare import assert_rows
 
 ONE_HOUR = MatchRule(lookback=timedelta(hours=1))
-GRID = RequestGrid({"hot": [2, 4, 2], "flood": [1, 1, 8]})
 NAMES = ("ad_creative_id", "conversion_type", "application")
 
 
+@pytest.fixture(scope="module")
+def grid(spark):
+    hot = [("hot", [2, 4, 2]), ("flood", [1, 1, 8])]
+    schema = "bid_req_id string, axis_lengths array<int>"
+    return RequestGrid.of(materialize(spark.createDataFrame(hot, schema)))
+
+
 def joined(spark, folder, rule=MatchRule()):
     return join_feeds(clean_feeds(read_feeds(spark, folder)), rule)
 
@@ -94,13 +101,13 @@ def test_impressions_without_an_id_or_a_time_stay_unmatched(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rule", [MatchRule(), ONE_HOUR])
-def test_spreading_changes_no_row(spark, tmp_path, rule):
+def test_spreading_changes_no_row(spark, tmp_path, grid, rule):
     feeds = scattered_feeds()
     cleaned = clean_feeds(read_feeds(spark, write_feeds(tmp_path, *feeds)))
-    assert_rows(join_on_grid(cleaned, rule, GRID).select(*NAMES), brute_force(*feeds, rule))
+    assert_rows(join_on_grid(cleaned, rule, grid).select(*NAMES), brute_force(*feeds, rule))
 
 
-def test_spread_streams_match_across_a_restart(spark, tmp_path):
+def test_spread_streams_match_across_a_restart(spark, tmp_path, grid):
     table = Table(spark, f"{tmp_path}/joined")
     first, second = scattered_feeds(hours=6), scattered_feeds(first_hour=6, hours=6)
     for delivery in (first, second):
@@ -109,7 +116,7 @@ def test_spread_streams_match_across_a_restart(spark, tmp_path):
             rows = join_on_grid(
                 clean_feeds(arriving, F.lit(0.5)),
                 ONE_HOUR,
-                GRID,
+                grid,
                 lambda side, feed: run.watermarked(side, feed.time_column, feed.lateness),
             )
             run.append_to("join", rows.select(*NAMES), table)
@@ -126,7 +133,7 @@ def test_an_id_with_a_third_of_the_bids_is_split_evenly_and_not_copied(spark, sp
         F.timestamp_seconds(number).alias(BIDS.time_column),
     )
     grid = RequestGrid.fit([bids.limit(10), bids])
-    assert list(grid.axis_lengths) == ["flood"]
+    assert_rows(grid.hot.select("bid_req_id"), [("flood",)])
 
     flood = grid.spread(bids, 1, BIDS.time_column, span).filter(F.col("bid_req_id") == "flood")
     sizes = [cell["count"] for cell in flood.groupBy(*grid.cells).count().collect()]
@@ -134,6 +141,12 @@ def test_an_id_with_a_third_of_the_bids_is_split_evenly_and_not_copied(spark, sp
     assert sum(sizes) < 100_100
 
 
+def test_every_id_that_multiplies_is_spread_however_many_there_are(spark):
+    side = spark.range(1_100 * 200).select((F.col("id") % 1_100).cast("string").alias("bid_req_id"))
+    grid = RequestGrid.fit([side] * 3)
+    assert_rows(grid.hot.groupBy("axis_lengths").count(), [([4, 4, 2], 1_100)])
+
+
 def test_billions_of_matches_are_counted_without_building_them(spark, tmp_path):
     seconds = range(3_000)
     feeds = [[row(time=at(seconds=n)) for n in seconds] for row in (impression, conversion, bid)]

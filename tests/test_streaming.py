@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from adweave.feeds import BIDS
 from adweave.session import scoped_settings
 from adweave.sinks.tables import Table
-from adweave.sources.files import read_whole_files
 from adweave.sources.tables import read_feeds
 from adweave.streaming import lateness, monitors, outputs, replays
 from adweave.streaming.ingest import start_ingest
@@ -102,7 +101,7 @@ def test_a_bid_is_unserved_only_once_its_wait_is_over(spark, tmp_path):
 
 def test_an_open_join_forgets_what_can_no_longer_match(spark, tmp_path):
     def joined(run, feeds):
-        rows = outputs.join_streams(run, feeds, read_feeds(spark, str(tmp_path)))
+        rows = outputs.join_streams(run, feeds, read_feeds(spark, str(tmp_path)), timedelta(1))
         return rows.select("bid_req_id")
 
     days = [(f"day {day}", at(days=day)) for day in range(10)]
@@ -124,6 +123,7 @@ def test_an_open_join_forgets_what_can_no_longer_match(spark, tmp_path):
 
 def test_a_checkpoint_refuses_another_lookback(spark, tmp_path):
     run = StreamRun(spark, str(tmp_path))
+    outputs.pinned_rule(run, timedelta(days=1))
     assert outputs.pinned_rule(run, None).lookback == timedelta(days=1)
     with pytest.raises(ValueError, match="look-back"):
         outputs.pinned_rule(run, timedelta(hours=1))
@@ -138,13 +138,21 @@ def test_streams_that_have_ended_cannot_be_opened_again(spark, tmp_path):
 
 def test_a_replay_that_is_left_open_matches_rows_of_the_next_call(replay):
     query = replays.stream_funnel_query
-    assert replay(partial(query, final=False), bids=[bid()], impressions=[impression()]).isEmpty()
+    with pytest.raises(ValueError, match="need a look-back"):
+        replay(partial(query, final=False), bids=[bid()], impressions=[impression()])
+    assert replay(partial(query, final=False, lookback=timedelta(days=1))).isEmpty()
 
     funnel = replay(query, conversions=[conversion(time=at(2))])
 
     assert_rows(funnel, [(at(0), at(10), "u1", ["c1"], ["install"])])
 
 
+def test_an_open_join_without_a_lookback_finds_a_bid_of_any_age(replay):
+    query = replays.stream_user_profile_query
+    replay(partial(query, final=False), bids=[bid(), bid("other", at(days=8))])
+    assert_rows(replay(query, impressions=[impression(time=at(days=9))]).select("user_age"), [(30,)])
+
+
 def test_a_late_bid_still_changes_its_spend_window(replay):
     query = replays.stream_avg_spent_query
     replay(query, bids=[bid(bid_price=0.2), bid(time=at(days=9), bid_price=0.4)])
@@ -196,8 +204,7 @@ def test_a_file_is_loaded_once_across_crashes_and_resends(spark, tmp_path, crash
             (inbox / name).write_text(text)
             os.utime(inbox / name, (dated.timestamp(),) * 2)
         with StreamRun(spark, f"{tmp_path}/state") as run:
-            arriving = read_whole_files(spark, str(inbox), streaming=True)
-            start_ingest(run, arriving, BIDS, records, ledger)
+            start_ingest(run, str(inbox), BIDS, records, ledger)
             run.wait()
 
     original = as_file(BIDS, [bid("r1"), bid("r2")])
@@ -219,8 +226,9 @@ def test_late_and_untimed_bids_are_set_aside_and_counted(spark, tmp_path, replay
     bids = [bid(), *[bid(name, time, landed_at=at(days=1)) for name, time in second_day.items()]]
     replay(replays.stream_late_bids_query, bids=bids)
     replay(replays.stream_late_bids_query)
+    replay(replays.stream_late_bids_query, bids=[bid("added", at(1), landed_at=at(1, days=1))])
 
     set_aside = Table(spark, f"{tmp_path}/out/set_aside_bids").read()
     assert_rows(set_aside.select("bid_req_id"), [("late",), ("untimed",)])
     counts = Table(spark, f"{tmp_path}/out/bid_window_counts")
-    assert_rows(lateness.late_bids_per_batch(counts), [(0, 0), (1, 1)])
+    assert_rows(lateness.late_bids_per_batch(counts), [(0, 0), (1, 1), (2, 0)])

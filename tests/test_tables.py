@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adweave.sinks.folders import Location
+from adweave.sinks.publishing import Publisher
 from adweave.sinks.scratch import materialize, new_folder, scratch_folder
-from adweave.sinks.tables import Table
-from tests.compare import assert_rows
+from adweave.sinks.tables import REVISION_KEY, Table
+from tests.compare import assert_rows, rows
 
 
 @pytest.fixture
@@ -76,8 +77,36 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path, frame):
     assert_rows(table.read(), [("a", 1), ("d", 2), ("f", 2), ("e", None)])
 
 
+def test_a_revision_replaces_the_earlier_rows_of_its_keys_in_any_partition(spark, tmp_path, frame):
+    def keyed(*pairs):
+        return frame(*pairs).withColumn(REVISION_KEY, F.col("key"))
+
+    table = Table(spark, str(tmp_path), partition_by="value")
+    table.revise(keyed(("kept", 1), ("changed", 1), ("gone", 2)), keyed())
+    table.revise(keyed(("changed", 2), ("changed", 3)), keyed(("changed", 0), ("gone", 0)))
+    assert_rows(table.read(), [("kept", 1), ("changed", 2), ("changed", 3)])
+
+    stamped = rows(table.read(stamped=True))
+    table.fold()
+    assert_rows(table.read(stamped=True), stamped)
+    table.revise(keyed(), keyed(("changed", 0)))
+    assert_rows(table.read(), [("kept", 1)])
+    assert len(table.superseded()) == 2
+
+
+def test_publishing_replaces_its_own_table_and_no_other_folder(spark, tmp_path, frame):
+    publisher, place = Publisher("orc"), f"{tmp_path}/table"
+    publisher.publish(frame(("old", 1)), place, "key")
+    schema = publisher.publish(frame(("007", 2)), place, "key")
+    with pytest.raises(PySparkException, match="already exists"):
+        Publisher("orc").publish(frame(), place, "key")
+
+    assert_rows(spark.read.load(place, "orc", schema).select("key", "value"), [("007", 2)])
+
+
 def test_any_text_survives_as_a_partition_value(spark, tmp_path, frame):
     keys = [None, "", " ", "007", "a/b=c%20*", "é", "x" * 500, "__HIVE_DEFAULT_PARTITION__"]
+    keys += ["/" * 83, "/" * 84]
     pairs = [(key, number) for number, key in enumerate(keys)]
     Table(spark, str(tmp_path), partition_by="key").append(frame(*pairs))
 
