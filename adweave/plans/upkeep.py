@@ -1,7 +1,8 @@
 """Keeping stored tables up to date as deliveries arrive.
 
 Every update takes the delivery's id and does nothing if the table already has it, so a scheduler
-can retry freely. The queries cut the stored feeds into deliveries by landing day.
+can retry freely. The queries cut the stored feeds into deliveries by landing time. Called again
+on the same ``out_dir``, they take the rows that have landed since.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from adweave.operators.matching import DEFAULT_RULE
 from adweave.operators.skew import lookup
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table, output_table
+from adweave.sources.deliveries import pending_deliveries
 from adweave.sources.tables import read_feed, read_feeds
 
 # Where the second delivery begins, unless a query is told otherwise.
@@ -30,9 +32,10 @@ SPLIT_DAY = date(2024, 12, 30)
 _PROFILE_FIELDS = ("user_age", "user_gender", "user_interests", "user_location")
 
 
-def append_spend_run(history: Table, bids: DataFrame, run: int) -> None:
-    """Append ``avg_spent`` over all of ``bids`` to ``history`` as run number ``run``."""
-    history.append(metrics.avg_spent(clean_bids(bids)).withColumn("run", F.lit(run)), f"run-{run}")
+def append_spend_run(history: Table, bids: DataFrame, run_id: str) -> None:
+    """Append ``avg_spent`` over all of ``bids`` to ``history``, noting how many bids it has seen."""
+    seen = bids.agg(F.count("*")).scalar()
+    history.append(metrics.avg_spent(clean_bids(bids)).withColumn("bids_seen", seen), run_id)
 
 
 def latest_spend(history: Table) -> DataFrame:
@@ -42,8 +45,8 @@ def latest_spend(history: Table) -> DataFrame:
         .groupBy("window_start", "user_id")
         .agg(
             F.count("*").cast("int").alias("versions"),
-            F.min_by("avg_spent", "run").alias("first_avg_spent"),
-            F.max_by("avg_spent", "run").alias("avg_spent"),
+            F.min_by("avg_spent", "bids_seen").alias("first_avg_spent"),
+            F.max_by("avg_spent", "bids_seen").alias("avg_spent"),
         )
     )
 
@@ -57,9 +60,9 @@ def daily_runs_latest_query(
     """Run the spend job on each of ``run_days`` and once at the end; read the current values."""
     history = output_table(spark, out_dir, "avg_spent_history")
     bids = read_feed(spark, data_dir, BIDS)
-    inputs = [*(bids.filter(before(LANDED_AT, day)) for day in run_days), bids]
-    for run, landed in enumerate(inputs, start=1):
-        append_spend_run(history, landed, run)
+    for day in run_days:
+        append_spend_run(history, bids.filter(before(LANDED_AT, day)), f"before-{day}")
+    append_spend_run(history, bids, f"all-{bids.count()}")
     return latest_spend(history)
 
 
@@ -117,19 +120,22 @@ def incremental_campaign_windows_query(
     """Build the campaign window table, then refresh just the windows that later rows touch."""
     table = output_table(spark, out_dir, "campaign_windows", partition_by="window_date")
     feeds = read_feeds(spark, data_dir)
-    early = before(LANDED_AT, refresh_from)
-    first = feeds.map(lambda rows, _: rows.filter(early))
-    second = feeds.map(lambda rows, _: rows.filter(~early))
-    refresh_campaign_windows(table, first, first, f"before-{refresh_from}")
-    refresh_campaign_windows(table, feeds, second, f"from-{refresh_from}")
+
+    def landed(wanted: Column) -> Feeds:
+        return feeds.map(lambda rows, _: rows.filter(wanted))
+
+    landings = feeds.map(lambda rows, _: rows.select(LANDED_AT)).union()
+    for delivery in pending_deliveries(landings, table.write_ids(), [refresh_from]):
+        refresh_campaign_windows(table, landed(delivery.so_far), landed(delivery.own), delivery.id)
     return table.read().drop("window_date")
 
 
-def merge_profiles(profiles: Table, bids: DataFrame, delivery_id: str) -> None:
+def merge_profiles(profiles: Table, bids: DataFrame, delivery_id: str, fold_at: int = 16) -> None:
     """Insert the new users of ``bids`` into ``profiles`` and update the known ones.
 
-    Each field is stored with the time of its value. Merging is then one aggregation over old and
-    new rows, in which a late row can't overwrite a newer value.
+    Each field is stored with the time of its value. Merging is then one aggregation, in which a
+    late row can't overwrite a newer value. A delivery adds a row for each of its own users, and
+    only every ``fold_at``-th rewrites the table with one row per user.
     """
 
     def dated(field: str) -> Column:
@@ -143,20 +149,25 @@ def merge_profiles(profiles: Table, bids: DataFrame, delivery_id: str) -> None:
         F.col(EVENT_TIME).alias("last_seen"),
         F.lit(1).alias("bids"),
     )
-    if profiles.exists():
-        rows = rows.unionByName(profiles.read())
-    merged = rows.groupBy("user_id").agg(
+    if len(profiles.write_ids(current_only=True)) < fold_at:
+        profiles.append(_per_user(rows), delivery_id)
+    else:
+        profiles.replace(_per_user(rows.unionByName(profiles.read())), delivery_id)
+
+
+def _per_user(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("user_id").agg(
         *[F.max(field).alias(field) for field in _PROFILE_FIELDS],
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("bids").alias("bids"),
     )
-    profiles.replace(merged, delivery_id)
 
 
 def current_profiles(profiles: Table) -> DataFrame:
-    """The stored profiles with plain values."""
-    return profiles.read().withColumns({field: F.col(field)["value"] for field in _PROFILE_FIELDS})
+    """One profile per user, with plain values."""
+    values = {field: F.col(field)["value"] for field in _PROFILE_FIELDS}
+    return _per_user(profiles.read()).withColumns(values)
 
 
 def user_profile_upsert_query(
@@ -164,8 +175,9 @@ def user_profile_upsert_query(
 ) -> DataFrame:
     """Keep one current profile per user by merging two deliveries of bids into a table."""
     profiles = output_table(spark, out_dir, "current_profiles")
-    for delivery_id, bids in _two_deliveries(read_feed(spark, data_dir, BIDS), split).items():
-        merge_profiles(profiles, bids, delivery_id)
+    bids = read_feed(spark, data_dir, BIDS)
+    for delivery in pending_deliveries(bids, profiles.write_ids(), [split]):
+        merge_profiles(profiles, bids.filter(delivery.own), delivery.id)
     return current_profiles(profiles)
 
 
@@ -196,8 +208,9 @@ def bid_archive_partitions_query(
 ) -> DataFrame:
     """Archive two deliveries of bids by event day, and give each partition's statistics."""
     archive = output_table(spark, out_dir, "bid_archive", partition_by="event_date", gather=False)
-    for delivery_id, bids in _two_deliveries(read_feed(spark, data_dir, BIDS), split).items():
-        archive_bids(archive, bids, delivery_id)
+    bids = read_feed(spark, data_dir, BIDS)
+    for delivery in pending_deliveries(bids, archive.write_ids(), [split]):
+        archive_bids(archive, bids.filter(delivery.own), delivery.id)
     return partition_statistics(archive)
 
 
@@ -234,8 +247,3 @@ def dedup_bid_requests_query(
     return table.read().select(
         REQUEST_ID, "user_id", "ad_campaign_id", "bid_price", EVENT_TIME, LANDED_AT, "copies"
     )
-
-
-def _two_deliveries(rows: DataFrame, split: date) -> dict[str, DataFrame]:
-    early = before(LANDED_AT, split)
-    return {f"before-{split}": rows.filter(early), f"from-{split}": rows.filter(~early)}

@@ -8,16 +8,32 @@ from adweave.sources.tables import read_feeds
 from tests.build import at, bid, conversion, impression, write_feeds
 from tests.compare import assert_rows, rows
 
+QUERIES = [
+    upkeep.daily_runs_latest_query,
+    upkeep.incremental_campaign_windows_query,
+    upkeep.user_profile_upsert_query,
+    upkeep.bid_archive_partitions_query,
+]
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        upkeep.daily_runs_latest_query,
-        upkeep.incremental_campaign_windows_query,
-        upkeep.user_profile_upsert_query,
-        upkeep.bid_archive_partitions_query,
-    ],
-)
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_a_later_call_takes_the_new_rows_once_wherever_it_cuts(spark, tmp_path, query):
+    def served(request, time):
+        return [impression(request, time)], [], [bid(request, time)]
+
+    def result(out_dir, day):
+        cut = (day,) if query is upkeep.daily_runs_latest_query else day
+        return query(spark, str(tmp_path), out_dir, cut).drop("versions")
+
+    write_feeds(tmp_path, *served("first", at()))
+    write_feeds(tmp_path, *served("second", at(days=2)))
+    result(f"{tmp_path}/out", at(days=1).date())
+    write_feeds(tmp_path, *served("third", at(1, days=2)))
+
+    assert_rows(result(f"{tmp_path}/out", at(days=2).date()), rows(result(None, at().date())))
+
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_repeating_the_deliveries_changes_nothing(spark, awkward_dir, tmp_path, query):
     first = rows(query(spark, awkward_dir, str(tmp_path)))
     files = sorted(tmp_path.rglob("*"))
@@ -44,11 +60,13 @@ def test_a_late_conversion_rewrites_only_the_day_of_its_bid(spark, tmp_path):
     assert_rows(table.read("second").select("window_date").distinct(), [(at().date(),)])
 
 
-def test_a_late_bid_fills_gaps_in_a_profile_but_overwrites_nothing(spark, tmp_path):
+@pytest.mark.parametrize("fold_at", [1, 2])
+def test_a_late_bid_fills_gaps_in_a_profile_but_overwrites_nothing(spark, tmp_path, fold_at):
     profiles = Table(spark, f"{tmp_path}/profiles")
     deliveries = {"newer": bid(time=at(5), user_age=31), "older": bid(user_age=30, user_gender="x")}
     for name, row in deliveries.items():
         feeds = read_feeds(spark, write_feeds(tmp_path / name, bids=[row]))
-        upkeep.merge_profiles(profiles, feeds.bids, name)
+        upkeep.merge_profiles(profiles, feeds.bids, name, fold_at)
 
     assert_rows(upkeep.current_profiles(profiles), [("u1", 31, "x", None, None, at(0), at(5), 2)])
+    assert profiles.read().count() == fold_at
