@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.feeds import BIDS, CONVERSIONS, IMPRESSIONS, Feed, Feeds
+from adweave.feeds import BIDS, CONVERSIONS, EVENT_TIME, FEEDS, IMPRESSIONS, REQUEST_ID, Feed, Feeds
 from adweave.operators import validation
-from adweave.sinks.scratch import materialize
-from adweave.sinks.tables import output_table
+from adweave.session import in_parallel
+from adweave.sinks.scratch import materialize, new_folder, scratch_folder
+from adweave.sinks.tables import Table, output_table
 from adweave.sources import parsers
+from adweave.sources.recovery import recovered_records
 from adweave.sources.tables import read_archive, read_archive_pieces, read_archives, read_feeds
 
 
@@ -102,6 +104,45 @@ def feed_validation_query(
     return findings
 
 
+def recover_files(files: DataFrame, feed: Feed, records: Table, ledger: Table) -> None:
+    """Append what the rejected ones of ``files`` still hold to ``records``, and list them.
+
+    Files that a table has already are passed over, so this can be repeated and resumed.
+    """
+
+    def missing_from(table: Table, rows: DataFrame) -> DataFrame:
+        return rows.join(table.read(), "file_id", "left_anti") if table.exists() else rows
+
+    with scratch_folder(files.sparkSession) as scratch:
+        unlisted = missing_from(ledger, files).withColumn("text", F.col("content"))
+        rejected = materialize(parsers.rejected_files(unlisted, feed), scratch)
+        if ledger.exists() and rejected.isEmpty():
+            return
+        unread = missing_from(records, rejected).withColumnRenamed("text", "content")
+        records.append(recovered_records(unread, feed))
+        counts = records.read().groupBy("file_id").agg(F.count("*").alias("records"))
+        ledger.append(rejected.drop("text").join(counts, "file_id", "left").fillna({"records": 0}))
+
+
+def rejected_file_recovery_query(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Win back the records of CSV files with other columns and of JSON files that were cut off."""
+    out_dir = out_dir or new_folder(spark)
+
+    def recover(feed: Feed) -> DataFrame:
+        records = output_table(spark, out_dir, f"recovered_{feed.name}")
+        ledger = output_table(spark, out_dir, f"rejected_{feed.archive}")
+        recover_files(read_archive(spark, data_dir, feed), feed, records, ledger)
+        nulls = sum(F.isnull(column).cast("int") for column in feed.columns)
+        shared = ["file_id", REQUEST_ID, "user_id", "ad_campaign_id", EVENT_TIME]
+        return records.read().select(
+            F.lit(feed.name).alias("feed"), *shared, nulls.alias("null_columns")
+        )
+
+    return Feeds(*in_parallel(spark, recover, FEEDS)).union()
+
+
 def _read_files(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     files = read_archive(spark, data_dir, feed)
     rejected = parsers.rejected_files(files, feed).withColumn("feed", F.lit(feed.name))

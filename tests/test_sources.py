@@ -11,10 +11,17 @@ from adweave.functions.parsing import parse_as
 from adweave.operators.validation import findings_in
 from adweave.plans import intake
 from adweave.session import scoped_settings
+from adweave.sinks.scratch import materialize
 from adweave.sinks.tables import Table
-from adweave.sources.files import parse_folder, read_folder, restore_files
+from adweave.sources.files import (
+    listed_files,
+    parse_folder,
+    read_folder,
+    restore_files,
+    with_empty_files,
+)
 from adweave.sources.parsers import cut_long_files, parse_files, read_records, records_of
-from adweave.sources.tables import read_archive
+from adweave.sources.tables import read_archive, read_archive_pieces
 from tests.build import as_file, at, bid, conversion, impression, write_archives
 from tests.compare import assert_rows, rows
 
@@ -52,8 +59,10 @@ def test_only_text_of_the_agreed_form_is_read(spark, kind):
 def test_a_folder_gives_what_its_archive_gives(spark, awkward_dir, tmp_path, feed):
     files = read_archive(spark, awkward_dir, feed)
     restore_files(files, feed, f"{tmp_path}/a feed")
-    from_folder = parse_folder(read_folder(spark, f"{tmp_path}/a feed", feed), feed, str(tmp_path))
-    from_archive = parse_files(files.filter(F.col("content") != ""), feed)
+    text = read_folder(spark, f"{tmp_path}/a feed", feed)
+    parsed = materialize(parse_folder(text, feed, str(tmp_path)), str(tmp_path))
+    from_folder = with_empty_files(parsed, listed_files(text), feed)
+    from_archive = parse_files(files, feed)
 
     assert_rows(records_of(from_folder, feed), rows(records_of(from_archive, feed)))
     expected = rows(findings_in(from_archive, feed).drop("row_count"))
@@ -90,6 +99,52 @@ def test_packed_and_nested_files_are_read_but_unfinished_ones_are_not(spark, tmp
     assert_rows(folder_records(spark, tmp_path, feed).select("bid_req_id"), [("packed",)])
 
 
+def test_the_pieces_of_a_long_file_reach_several_tasks(spark, tmp_path):
+    folder = write_archives(tmp_path, bids=[as_file(BIDS, [bid(user_interests="x" * 999)] * 3_000)])
+    tasks = read_archive_pieces(spark, folder, BIDS).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
+
+
+def test_a_json_number_in_a_text_column_keeps_its_text(spark, tmp_path):
+    values = ["1.10", "1e3", "20240101.0", "1e999", "-0", "0." + "1" * 40, '{"a":[1.50,"2.0"]}']
+    records = [f'{{"website": "\\":7", "user_id" : {value}}}' for value in values]
+    files = [f"[{','.join(records)}]", '[{"user_id": 01}]', "[{1: 2}]"]
+
+    found = intake.read_impression_files_query(spark, write_archives(tmp_path, files))
+
+    assert_rows(found.select("website", "user_id"), [('":7', value) for value in values])
+
+
+def test_rejected_files_give_up_their_records_once(spark, tmp_path):
+    cut_off = ' [{"user_id": "a", "ad_campaign_id": 1.50},\n{"timestamp": "2024-12-31 12:00:00"}, {"u'
+    impressions = [cut_off, '[{"user_id": "b"}, 7, {}]', '[{}, {"a": NaN}]', "{}", "", "[{}]"]
+    conversions = [
+        'bid_req_id,extra,user_id,user_id\r\nr1,x,"c,""d""",other\r\n  \r\n"open,,e\n,\n',
+        "unknown,columns\n1,2",
+        as_file(CONVERSIONS, [conversion()]),
+    ]
+    folder = write_archives(tmp_path, impressions, conversions, ["bid_price,user_age\n0.5,old"])
+    intake.rejected_file_recovery_query(spark, folder, f"{folder}/out")
+    files = sorted(tmp_path.rglob("*"))
+
+    assert_rows(
+        intake.rejected_file_recovery_query(spark, folder, f"{folder}/out"),
+        [
+            ("impressions", 0, None, "a", "1.50", None, 6),
+            ("impressions", 0, None, None, None, NOON, 7),
+            ("impressions", 1, None, "b", None, None, 7),
+            ("impressions", 2, None, None, None, None, 8),
+            ("conversions", 0, "r1", 'c,"d"', None, None, 3),
+            ("conversions", 0, '"open', "e", None, None, 3),
+            ("conversions", 0, None, None, None, None, 5),
+            ("bids", 0, None, None, None, None, 11),
+        ],
+    )
+    assert sorted(tmp_path.rglob("*")) == files
+    listed = Table(spark, f"{folder}/out/rejected_impression_files").read()
+    assert_rows(listed.select("file_id", "records"), enumerate([2, 1, 1, 0, 0]))
+
+
 def test_rejected_files_are_listed_with_the_reason(spark, tmp_path):
     good = as_file(CONVERSIONS, [conversion()])
     swapped = good.replace("user_id,ad_campaign_id", "ad_campaign_id,user_id")
