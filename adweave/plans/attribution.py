@@ -1,15 +1,16 @@
 """Crediting conversions to a user's earlier impressions, beyond the match by request id.
 
-Both models sweep each user's timeline. Pairing conversions with impressions instead would be
+All models sweep each user's timeline. Pairing conversions with impressions instead would be
 quadratic for the anonymous id, which stands for a large share of all traffic.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.feeds import CONVERSIONS, EVENT_TIME, IMPRESSIONS
+from adweave.functions.times import TICK, window_start
 from adweave.operators.cleaning import having, typed
 from adweave.operators.ordered import covering_weight, running_in_time
 from adweave.operators.skew import HotKeys, lookup
@@ -18,9 +19,15 @@ from adweave.sources.tables import read_some
 
 LOOKBACK = timedelta(days=7)
 
+_TOUCH_KEYS = ("user_id", "ad_campaign_id")
+
 # Shares are whole numbers of parts, of which one conversion has this many.
 _PARTS = 1e24
 
+# Decayed weights span a factor of up to 2 to the power of twice this, which they lose in digits.
+_MAX_HALF_LIVES = 14
+_DECAYED_PARTS = 1e20
+
 
 def last_touch_attribution(
     conversions: DataFrame, impressions: DataFrame, lookback: timedelta = LOOKBACK
@@ -69,13 +76,8 @@ def linear_attribution(
     Touches are the user's impressions of the campaign within ``lookback``. One sweep counts each
     conversion's touches, and a second totals the shares that each impression gets.
     """
-    keys = ["user_id", "ad_campaign_id"]
-    time = F.col("time")
-    shown, converted = (
-        having(rows, *keys, EVENT_TIME).withColumnRenamed(EVENT_TIME, "time")
-        for rows in (impressions, typed(conversions))
-    )
-    hot = HotKeys.find(shown.select(*keys).union(converted.select(*keys)), keys)
+    keys, time = _TOUCH_KEYS, F.col("time")
+    shown, converted, hot = _timelines(conversions, impressions)
 
     reach = shown.withColumns({"first": time, "last": time + F.lit(lookback), "weight": F.lit(1)})
     touches = covering_weight(converted.select(*keys, "time"), reach, hot)
@@ -101,3 +103,66 @@ def linear_attribution(
 def linear_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each conversion equally among the past week's impressions that led to it."""
     return linear_attribution(*read_some(spark, data_dir, CONVERSIONS, IMPRESSIONS))
+
+
+def time_decay_attribution(
+    conversions: DataFrame,
+    impressions: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    half_life: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """As ``linear_attribution``, but a touch's weight halves with every ``half_life`` of its age.
+
+    The weight is a factor of the touch's time by one of the conversion's, so the same two sweeps
+    can sum it. Times count from the start of an era of one look-back, which keeps factors small.
+    """
+    if lookback > _MAX_HALF_LIVES * half_life:
+        raise ValueError(f"the look-back may span at most {_MAX_HALF_LIVES} half-lives")
+    shown, converted, hot = _timelines(conversions, impressions)
+    time, era, reach = F.col("time"), F.col("era"), F.lit(lookback)
+
+    def decayed(points: DataFrame, sources: DataFrame, direction: int) -> DataFrame:
+        """Give ``points`` the decayed ``amount`` of earlier (1) or of later (-1) ``sources``."""
+
+        def factor(since: Column) -> Column:
+            age = F.unix_micros(time) - F.unix_micros(since)
+            return F.pow(2, direction * age / (half_life // TICK))
+
+        first = time if direction > 0 else time - reach
+        eras = F.array(*[window_start(end, lookback) for end in (first, first + reach)])
+        spans = sources.withColumn("era", F.explode(eras)).select(
+            *_TOUCH_KEYS,
+            F.greatest(first, era).alias("first"),
+            F.least(first + reach, era + reach - F.lit(TICK)).alias("last"),
+            (F.col("amount") * factor(era) * _DECAYED_PARTS).cast("decimal(38, 0)").alias("weight"),
+        )
+        amount = F.col("weight") / _DECAYED_PARTS / factor(window_start(time, lookback))
+        return covering_weight(points, spans, hot).filter("weight > 0").withColumn("amount", amount)
+
+    totals = decayed(converted.select(*_TOUCH_KEYS, time), shown.withColumn("amount", F.lit(1)), 1)
+    shares = materialize(totals.withColumn("amount", F.col("copies") / F.col("amount")))
+    return (
+        decayed(shown.select(*_TOUCH_KEYS, time, "website"), shares, -1)
+        .groupBy("ad_campaign_id", "website")
+        .agg(
+            F.sum("copies").alias("credited_impressions"),
+            F.sum(F.col("copies") * F.col("amount")).alias("credit"),
+        )
+    )
+
+
+def time_decay_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share each conversion among the past week's impressions, with weights that halve daily."""
+    return time_decay_attribution(*read_some(spark, data_dir, CONVERSIONS, IMPRESSIONS))
+
+
+def _timelines(
+    conversions: DataFrame, impressions: DataFrame
+) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The impressions and conversions that have a user, a campaign and a ``time``."""
+    shown, converted = (
+        having(rows, *_TOUCH_KEYS, EVENT_TIME).withColumnRenamed(EVENT_TIME, "time")
+        for rows in (impressions, typed(conversions))
+    )
+    keys = shown.select(*_TOUCH_KEYS).union(converted.select(*_TOUCH_KEYS))
+    return shown, converted, HotKeys.find(keys, _TOUCH_KEYS)

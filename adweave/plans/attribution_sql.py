@@ -29,3 +29,15 @@ LINEAR_ATTRIBUTION = f"""
         JOIN impressions i ON i.ad_campaign_id = c.ad_campaign_id AND {_IN_PAST_WEEK})
     GROUP BY ALL
 """
+
+TIME_DECAY_ATTRIBUTION = f"""
+    WITH {_NUMBERED}
+    SELECT ad_campaign_id, website, count(DISTINCT id) AS credited_impressions, sum(part) AS credit
+    FROM (
+        SELECT i.*,
+               0.5 ^ ((epoch_us(c.event_timestamp) - epoch_us(i.event_timestamp)) / 864e8) AS decay,
+               decay / sum(decay) OVER (PARTITION BY c.id) AS part
+        FROM conversions c
+        JOIN impressions i ON i.ad_campaign_id = c.ad_campaign_id AND {_IN_PAST_WEEK})
+    GROUP BY ALL
+"""

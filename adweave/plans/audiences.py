@@ -51,6 +51,53 @@ def activity(impressions: DataFrame, conversions: DataFrame, *keys: str) -> Data
     )
 
 
+def campaign_lift(feeds: Feeds) -> DataFrame:
+    """Per campaign, how much more often the users that it reached convert than its other users.
+
+    Its users are those it bid on. One converts at their first conversion from its first bid on,
+    and is exposed if shown it by then. ``z_score`` is the two-proportion test of the difference.
+    """
+    keys = list(_USER_AND_CAMPAIGN)
+    impressions, conversions, bids = feeds.map(
+        lambda rows, _: having(rows, *keys, EVENT_TIME).filter(F.col("user_id") != ANONYMOUS_USER)
+    )
+    contacts = bids.select(*keys, F.col(EVENT_TIME).alias("bid_at")).unionByName(
+        impressions.select(*keys, F.col(EVENT_TIME).alias("shown_at")), allowMissingColumns=True
+    )
+    firsts = contacts.groupBy(keys).agg(*[F.min(at).alias(at) for at in ("bid_at", "shown_at")])
+    counted = F.when(F.col(EVENT_TIME) >= F.col("bid_at"), F.col(EVENT_TIME))
+    members = (
+        lookup(typed(conversions).select(*keys, EVENT_TIME), firsts, keys, "inner")
+        .unionByName(firsts, allowMissingColumns=True)
+        .filter(F.isnotnull("bid_at"))
+        .groupBy(*keys, "shown_at")
+        .agg(F.min(counted).alias("converted_at"))
+    )
+
+    converts = F.isnotnull("converted_at")
+    exposed = (F.col("shown_at") <= F.coalesce("converted_at", "shown_at")).eqNullSafe(True)
+    counts = {
+        "exposed_users": exposed,
+        "exposed_converters": exposed & converts,
+        "control_users": ~exposed,
+        "control_converters": ~exposed & converts,
+    }
+    shown, shown_won, unshown, unshown_won = map(F.col, counts)
+    lift = F.try_divide(shown_won, shown) - F.try_divide(unshown_won, unshown)
+    rate = (shown_won + unshown_won) / (shown + unshown)
+    variance = rate * (1 - rate) * (F.try_divide(F.lit(1), shown) + F.try_divide(F.lit(1), unshown))
+    return (
+        members.groupBy("ad_campaign_id")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .withColumns({"lift": lift, "z_score": F.try_divide(lift, F.sqrt(variance))})
+    )
+
+
+def campaign_lift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a campaign's viewers convert more than the users it bid on but didn't reach."""
+    return campaign_lift(read_feeds(spark, data_dir))
+
+
 def reach_frequency(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per campaign and number of times shown: users, users shown at least as often, converters."""
     this_or_higher = Window.partitionBy("ad_campaign_id").orderBy(F.desc("frequency"))

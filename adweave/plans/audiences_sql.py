@@ -1,11 +1,43 @@
 """DuckDB statements of the queries in ``audiences``."""
 
+from adweave.feeds import ANONYMOUS_USER
 from adweave.plans.intake_sql import for_each_feed
 from adweave.plans.results_sql import TYPED_CONVERSIONS, spend
 
 _KNOWN_VIEWS = """(
     SELECT * FROM ad_impressions WHERE user_id IS NOT NULL AND ad_campaign_id IS NOT NULL)"""
 
+_SAME_MEMBER = "user_id = m.user_id AND ad_campaign_id = m.ad_campaign_id"
+
+CAMPAIGN_LIFT = f"""
+    WITH members AS (
+        SELECT user_id, ad_campaign_id, min(event_timestamp) AS bid_at FROM bid_requests
+        WHERE user_id <> '{ANONYMOUS_USER}' AND ad_campaign_id IS NOT NULL
+        GROUP BY ALL HAVING bid_at IS NOT NULL),
+    outcomes AS (
+        SELECT *, (SELECT min(event_timestamp) FROM {TYPED_CONVERSIONS}
+                   WHERE {_SAME_MEMBER} AND event_timestamp >= m.bid_at) AS converted_at
+        FROM members m),
+    exposures AS (
+        SELECT *, EXISTS (
+            SELECT 1 FROM ad_impressions
+            WHERE {_SAME_MEMBER} AND event_timestamp <= coalesce(m.converted_at, 'infinity')
+        ) AS exposed
+        FROM outcomes m),
+    counts AS (
+        SELECT ad_campaign_id, count(*) FILTER (exposed) AS exposed_users,
+               count(converted_at) FILTER (exposed) AS exposed_converters,
+               count(*) FILTER (NOT exposed) AS control_users,
+               count(converted_at) FILTER (NOT exposed) AS control_converters,
+               count(converted_at) / count(*) AS p
+        FROM exposures GROUP BY ALL)
+    SELECT * EXCLUDE (p),
+           exposed_converters / nullif(exposed_users, 0)
+               - control_converters / nullif(control_users, 0) AS lift,
+           lift / sqrt(nullif(p * (1 - p), 0) * (1 / exposed_users + 1 / control_users)) AS z_score
+    FROM counts
+"""
+
 REACH_FREQUENCY = f"""
     SELECT ad_campaign_id, frequency, count(*) AS unique_users,
            (sum(count(*)) OVER (PARTITION BY ad_campaign_id ORDER BY frequency DESC))::BIGINT

@@ -1,7 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB.
 
 It does so on sample traffic, on awkward rows, on those rows with hot keys spread, and on empty
-tables. There, the other queries must find nothing.
+tables. There, the other queries must find nothing. Streams do so on times of 1970 and before too.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -35,20 +35,34 @@ WITH_HOT_KEY_PLANS = [
     "user_location_history",
     "last_touch_attribution",
     "linear_attribution",
+    "time_decay_attribution",
+]
+
+WITH_WATERMARKS = [
+    "streaming_job",
+    "streaming_job_restart",
+    "backfill_then_stream",
+    "stream_funnel",
+    "stream_attribution_bounded",
+    "stream_unserved_bids",
+    "stream_sliding_campaign_bids",
+    "stream_user_sessions",
 ]
 
 CASES = [
     *[("sample", name) for name in WITH_SQL],
     *[("awkward", name) for name in WITH_SQL],
     *[("hot", name) for name in WITH_HOT_KEY_PLANS],
+    *[("unset", name) for name in WITH_WATERMARKS],
     *[("empty", name) for name in QUERIES],
 ]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+def outcomes(request, spark, sample_dir, awkward_dir, unset_clocks_dir, empty_dir):
     """Checks the selected cases side by side, since a small query leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "hot": awkward_dir, "empty": empty_dir}
+    folders["unset"] = unset_clocks_dir
 
     def check(tables, name):
         session = spark.newSession()
