@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.feeds import ANONYMOUS_USER
+from adweave.models.inventory import inventory_forecast_query
 from adweave.models.markov import journey_steps, markov_attribution_query
 from adweave.models.prices import bid_price_model_query, with_predicted_price
 from adweave.models.propensity import conversion_propensity_query
@@ -106,6 +107,28 @@ def test_the_stream_fills_prices_as_a_batch_would(spark, awkward_dir, tmp_path):
     assert_rows(streamed, expected)
 
 
+def test_the_inventory_forecast_beats_a_flat_mean(spark, large_sample_dir):
+    flat = f"""
+        SELECT website, count(*) * 3600 / epoch('{TRAINING_ENDS}' - min(min(event_timestamp)) OVER ())
+        FROM ad_impressions WHERE {EARLIER} AND website IS NOT NULL GROUP BY website"""
+    means = dict(duck(large_sample_dir, flat).fetchall())
+    hours = inventory_forecast_query(spark, large_sample_dir).toPandas()
+
+    def error(forecast):
+        return (forecast - hours.impressions).abs().mean()
+
+    assert len(hours) == 96 * len(means) and (hours.forecast >= 0).all()
+    assert error(hours.forecast) <= 0.9 * error(hours.website.map(means))
+    assert hours.forecast.sum() == pytest.approx(hours.impressions.sum(), rel=0.3)
+
+
+def test_the_inventory_forecast_ignores_what_it_is_to_predict(spark, tmp_path):
+    later = [impression(time=at(days=4), website=website) for website in ("", "", "new")]
+    hours = inventory_forecast_query(spark, write_feeds(tmp_path, [impression(website=""), *later]))
+    noons = [("", at(days=day), 2 * (day == 4), 1.0) for day in range(4, 8)]
+    assert_rows(hours.filter("forecast > 0 OR impressions > 0"), noons)
+
+
 def test_segments_are_tight_and_all_in_use(spark, sample_dir):
     users = user_segments_query(spark, sample_dir).toPandas()
     counts, shares = users[["bids", "conversions"]], users[["high_share", "night_share"]]
