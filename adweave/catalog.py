@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from adweave.models import markov, prices, propensity, recommendations, segments
+from adweave.models import inventory, markov, prices, propensity, recommendations, segments
 from adweave.plans import (
     attribution,
     audiences,
@@ -15,6 +15,7 @@ from adweave.plans import (
     reports,
     results,
     sketches,
+    stewardship,
     upkeep,
 )
 from adweave.streaming import replays
@@ -30,11 +31,13 @@ _MODULES = (
     audiences,
     attribution,
     sketches,
+    stewardship,
     markov,
     propensity,
     prices,
     segments,
     recommendations,
+    inventory,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
