@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from adweave.catalog import QUERIES, parameters, purpose
-from adweave.job import MODES, JobPaths, run_job
+from adweave.job import MODES, JobPaths, repair_late_rows, run_job
 from adweave.session import configure, session_builder
+from adweave.sinks.publishing import Publisher
 from adweave.sinks.result_tables import RESULT_TABLES
+from adweave.sinks.scratch import working_copies
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import StreamOptions
 
@@ -44,23 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--impressions", required=True, help="folder of JSON files")
     job.add_argument("--conversions", required=True, help="folder of CSV files")
     job.add_argument("--bids", required=True, help="folder of CSV files")
-    job.add_argument("--output", required=True, help="folder for the tables")
-    job.add_argument(
-        "--table",
-        action="append",
-        default=[],
-        type=_table_path,
-        metavar="NAME=PATH",
-        help="write one result table elsewhere",
-    )
+    _add_places(job)
     job.add_argument(
         "--lookback-hours",
         type=_hours,
         metavar="HOURS",
-        help="oldest bid or conversion that matches (default: no limit, but 24 in open streams)",
+        help="oldest bid or conversion that matches (default: no limit)",
     )
     job.add_argument("--run-id", help="batch: repeating a run under its id writes nothing twice")
-    job.add_argument("--checkpoints", help="streaming: progress (default: OUTPUT/checkpoints)")
     job.add_argument("--max-files", type=int, metavar="N", help="streaming: per feed and batch")
     ending = job.add_mutually_exclusive_group()
     ending.add_argument(
@@ -68,9 +61,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     ending.add_argument("--once", action="store_true", help="streaming: catch up, then stop")
     ending.add_argument(
-        "--final", action="store_true", help="streaming: catch up, then close all windows for good"
+        "--final", action="store_true", help="streaming: catch up; no more will come"
     )
 
+    repair = commands.add_parser("repair", help="fold the late rows of a stopped live job in")
+    repair.set_defaults(command=_repair)
+    _add_places(repair)
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
@@ -84,15 +81,34 @@ def _parser() -> argparse.ArgumentParser:
         help="a further parameter of the query: folder, date, count, hours, or true or false",
     )
 
-    export = commands.add_parser("export", help="copy a table's current rows to plain Parquet")
+    export = commands.add_parser("export", help="copy a table's current rows for other readers")
     export.set_defaults(command=_export_table)
     export.add_argument("table", help="folder of the table")
     export.add_argument("--output", required=True, help="new folder for the copy")
+    export.add_argument("--format", default="parquet", help="any that Spark can write")
+    export.add_argument("--partition-by", metavar="COLUMN")
+
+    superseded = commands.add_parser("superseded", help="list a table's old versions, to expire")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("table", help="folder of the table")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
     return parser
 
 
+def _add_places(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="folder for the tables")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_path,
+        metavar="NAME=PATH",
+        help="one result table that lies elsewhere",
+    )
+    command.add_argument("--checkpoints", help="streaming: progress (default: OUTPUT/checkpoints)")
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
@@ -124,17 +140,24 @@ def _run_job(options: argparse.Namespace) -> None:
     )
 
 
+def _repair(options: argparse.Namespace) -> None:
+    paths = JobPaths("", "", "", options.output, options.checkpoints, dict(options.table))
+    repair_late_rows(session_builder().getOrCreate(), paths)
+
+
 def _run_query(options: argparse.Namespace) -> None:
     defaults = parameters(options.name)
     given = dict(setting.partition("=")[::2] for setting in options.set)
     if set(given) - set(defaults):
         raise SystemExit(f"{options.name} takes only these parameters: {list(defaults)}")
     values = {name: _value_like(defaults[name], text) for name, text in given.items()}
-    result = QUERIES[options.name](session_builder().getOrCreate(), options.data, **values)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = session_builder().getOrCreate()
+    with working_copies(spark):
+        result = QUERIES[options.name](spark, options.data, **values)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
 
 
 def _value_like(default: object, text: str) -> object:
@@ -147,7 +170,12 @@ def _value_like(default: object, text: str) -> object:
 
 def _export_table(options: argparse.Namespace) -> None:
     rows = Table(configure(session_builder().getOrCreate()), options.table).read(stamped=True)
-    rows.write.parquet(options.output)
+    Publisher(options.format).publish(rows, options.output, options.partition_by)
+
+
+def _list_superseded(options: argparse.Namespace) -> None:
+    for folder in Table(session_builder().getOrCreate(), options.table).superseded():
+        print(folder)
 
 
 def _list_queries(_: argparse.Namespace) -> None:

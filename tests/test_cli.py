@@ -4,6 +4,8 @@ import pytest
 
 from adweave.catalog import QUERIES
 from adweave.cli import main
+from adweave.sinks.folders import Location
+from adweave.sinks.scratch import new_folder
 from adweave.sinks.tables import Table
 from tests.build import bid, write_feeds
 from tests.compare import assert_rows
@@ -23,6 +25,13 @@ def test_a_query_is_written_to_parquet(spark, tmp_path):
     assert_rows(written.select("bid_price", "browser"), [(0.3, "NA")] * 2)
 
 
+def test_a_query_leaves_no_working_copy(spark, tmp_path):
+    data, shared = write_feeds(tmp_path, bids=[bid()]), Location(spark, f"{new_folder(spark)}/..")
+    before = shared.names()
+    main(["query", "avg_spent_ranking", "--data", data, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1 and shared.names() == before
+
+
 def test_a_query_takes_further_parameters(tmp_path):
     query = ["query", "daily_runs_latest", "--data", write_feeds(tmp_path, bids=[bid()])]
     main([*query, "--set", f"out_dir={tmp_path}/out", "--set", "run_days=2025-02-01"])
