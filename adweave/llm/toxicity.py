@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.llm.abuse_grammar import (
@@ -28,10 +28,12 @@ from adweave.llm.abuse_grammar import (
     WORD,
     clause_grammar,
 )
-from adweave.llm.arrays import bytes_of, owners_of, run_offsets
+from adweave.llm.arrays import owners_of, run_offsets
 from adweave.llm.corpus import held_out, highest_within, labelled_sample, read_table, store
+from adweave.llm.fingerprints import sketch
 from adweave.llm.texts import GAP, LETTER, MARK, Tokens, map_texts, text_blocks
 from adweave.llm.transducers import Transducer
+from adweave.operators.skew import lookup
 from adweave.sinks.scratch import scratch_folder
 
 THRESHOLD = 0.3
@@ -42,14 +44,19 @@ _STEM_LENGTHS = range(4, 8)
 
 # Without labels, one insult that is aimed at nobody stays below the threshold and two don't.
 _SEED_CHANCE = 0.22
-_PRIOR_EXAMPLES = 2
 
-_MAX_CANDIDATES = 16_384
-_MIN_TOXIC_EXAMPLES = 3
+_MAX_LEARNED = 50_000
 
-# Gains in log-likelihood that chance rarely gives to any of tens of thousands of words.
-_MIN_GAIN_TO_EXPLAIN = 10.0
-_MIN_GAIN_IF_REDUNDANT = 12.0
+# Of the texts with an insult, at least the first share are toxic. Below the second, it is also an
+# everyday word, and weighs no more than a seed.
+_MIN_TOXIC_SHARE = 0.6
+_SURE_SHARE = 0.87
+
+# A gain in log-likelihood that chance rarely gives to any of a hundred thousand words.
+_MIN_GAIN = 11.0
+
+# An example is a near copy if earlier ones have most of this many of its shingles.
+_HASHES_PER_EXAMPLE = 16
 
 _PLAIN_SIGNS = {"[“”„«»]": '"', "’": "'", "[。！？…]": ".", r"[^\pL\pN\pM\x00-\x7f]": " "}
 
@@ -63,21 +70,21 @@ def _byte_kind(byte: int) -> int:
 _BYTE_KINDS = np.array([_byte_kind(byte) for byte in range(256)], np.uint8)
 
 
-def _tokenise(texts: pa.Array) -> tuple[Tokens, list[pa.Array]]:
-    """The tokens, and the entries that each distinct one could have: itself, then its stems."""
+def _tokenise(texts: pa.Array) -> tuple[Tokens, pa.Array]:
+    """The tokens, and the distinct ones as the lexicon spells them."""
     for pattern, plain in _PLAIN_SIGNS.items():
         texts = pc.replace_substring_regex(texts, pattern, plain)
     tokens = Tokens.split(texts, _BYTE_KINDS)
-    words = pc.ascii_trim(pc.utf8_lower(tokens.distinct.cast(pa.string())), "'")
-    entries, lengths = [words], pc.utf8_length(words)
-    for length in reversed(_STEM_LENGTHS):
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), ANY_ENDING, "")
-        entries.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    return tokens, entries
+    return tokens, pc.ascii_trim(pc.utf8_lower(tokens.distinct.cast(pa.string())), "'")
 
 
-def _positions(entries: pa.Array, listed: Sequence[str]) -> np.ndarray:
-    return pc.index_in(entries, pa.array(listed, pa.string())).fill_null(-1).to_numpy()
+def _entries_of(words: pa.Array, entries: pa.Array) -> np.ndarray:
+    """Where each word, or else its longest stem, stands in ``entries``; -1 if nowhere."""
+    stems = [
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), ANY_ENDING, "")
+        for length in reversed(_STEM_LENGTHS)
+    ]
+    return pc.coalesce(*[pc.index_in(form, entries) for form in (words, *stems)], -1).to_numpy()
 
 
 def _evidence(chance: float) -> float:
@@ -102,11 +109,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> list[pa.Array]:
         """The columns that ``score_toxicity`` describes."""
-        tokens, entries = _tokenise(texts)
-        found = np.full(len(tokens.distinct), -1)
-        for of_length in entries:
-            found = np.where(found < 0, _positions(of_length, list(self.lexicon)), found)
-        kinds, weights = [np.array(column)[found] for column in zip(*self.lexicon.values(), (WORD, 1))]
+        tokens, words = _tokenise(texts)
+        found = _entries_of(words, pa.array(self.lexicon.keys(), pa.string()))
+        kinds, weights = [np.take(each, found) for each in zip(*self.lexicon.values(), (WORD, 1))]
 
         # A text's end is a clause's end. Clauses without an insult or violent verb can't match.
         symbols = np.insert(kinds[tokens.codes], tokens.offsets[1:], STOP)
@@ -143,99 +148,87 @@ def score_toxicity(
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn insults from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``).
 
-    Null labels are ignored and copies of a text count once. Unless there are both toxic and clean
-    examples, the result is the seed model.
+    An insult is a word that is mostly in toxic texts, and too often for chance. So is a stem
+    of words that are each too rare to tell. Null labels are ignored, and near copies of a text
+    count once. Unless there are both toxic and clean examples, the result is the seed model.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("is_toxic")).dropna()
     model = ToxicityModel()
+    seeds = [word for word, (kind, _) in model.lexicon.items() if kind == INSULT]
     with scratch_folder(docs.sparkSession) as scratch:
-        examples = store(labelled_sample(docs, known, max_examples), scratch)
-        n_clean = examples.filter(~F.col("is_toxic")).count()
-        candidates = _candidate_entries(examples, scratch)
-        if not (n_clean and candidates):
+        examples = _without_near_copies(labelled_sample(docs, known, max_examples), scratch)
+        toxic_share = examples.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0]
+        if toxic_share in (None, 0, 1):
             return model
-        entries, in_clean = candidates["entry"].to_pylist(), candidates["clean"].to_numpy()
-        holders = _holders(examples.filter("is_toxic"), entries)
-
-    in_toxic = candidates["toxic"].to_numpy()
-    chances = (in_toxic + _SEED_CHANCE * _PRIOR_EXAMPLES) / (in_toxic + in_clean + _PRIOR_EXAMPLES)
-    kinds = np.array([model.lexicon.get(entry, (WORD,))[0] for entry in entries])
-    chosen = _explaining(holders, in_clean, chances * (kinds == WORD), kinds == INSULT, n_clean)
-    learned = {entries[at]: (INSULT, _evidence(chances[at])) for at in chosen}
-    return replace(model, lexicon={**model.lexicon, **learned})
-
-
-def _candidate_entries(examples: DataFrame, scratch: str) -> pa.Table:
-    """Words and stems that are mostly in toxic texts, with their numbers of texts of each kind."""
+        words = store(_texts_per_word(examples), scratch)
+        is_telling = _is_telling(toxic_share)
+        is_insult = is_telling | F.col("entry").isin(seeds)
+        found = words.filter(is_insult).union(_stems(words.filter(~is_insult)).filter(is_telling))
+        entries = highest_within(store(found, scratch), F.col("toxic") + 1, _MAX_LEARNED).collect()
+
+    lexicon = dict(model.lexicon)
+    for entry, toxic, clean in _without_needless_stems(entries):
+        if entry in seeds or entry not in lexicon:
+            share = toxic / (toxic + clean + 1)
+            lexicon[entry] = INSULT, _evidence(share if share >= _SURE_SHARE else _SEED_CHANCE)
+    return replace(model, lexicon=lexicon)
+
+
+def _without_near_copies(examples: DataFrame, scratch: str) -> DataFrame:
+    """Else every rare word of a much copied toxic text would pass for an insult."""
+    marks = {"key": F.xxhash64("text", "is_toxic"), "sketch": sketch("text", _HASHES_PER_EXAMPLE)}
+    keyed = store(examples.withColumns(marks), scratch)
+    hashes = keyed.select("key", "is_toxic", F.explode("sketch").alias("hash"))
+    firsts = hashes.groupBy("is_toxic", "hash").agg(F.min("key").alias("first"))
+    seen_before = F.avg((F.col("key") != F.col("first")).cast("int")).alias("share")
+    copies = lookup(hashes, firsts, ["is_toxic", "hash"]).groupBy("key").agg(seen_before)
+    # At most one row for each of a bounded number of examples.
+    return keyed.join(F.broadcast(store(copies.filter("share > 0.5"), scratch)), "key", "left_anti")
+
+
+def _texts_per_word(examples: DataFrame) -> DataFrame:
+    """Each word as an ``entry``, with the numbers of ``toxic`` and ``clean`` texts that have it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            tokens, entries = _tokenise(block["text"])
-            is_toxic, text_of = block["is_toxic"].to_numpy(False), owners_of(tokens.offsets)
-            for of_length in entries:
-                encoded = of_length.dictionary_encode("encode")
-                size = len(encoded.dictionary)
-                pairs = np.sort(text_of * size + encoded.indices.to_numpy()[tokens.codes])
-                text, entry = np.divmod(pairs[run_offsets(pairs)[:-1]], size)
-                counts = [np.bincount(entry[is_toxic[text] == kind], None, size) for kind in (1, 0)]
-                yield pa.record_batch([encoded.dictionary, *counts], ["entry", "toxic", "clean"])
-
-    partial = examples.mapInArrow(count, "entry string, toxic long, clean long").dropna()
-    totals = partial.groupBy("entry").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
-    toxic, clean = F.col("toxic"), F.col("clean")
-    likely = store(totals.filter((toxic >= _MIN_TOXIC_EXAMPLES) & (toxic > 2 * clean)), scratch)
-    return highest_within(likely, toxic / (clean + 1), _MAX_CANDIDATES).toArrow().sort_by("entry")
-
+            tokens, words = _tokenise(block["text"])
+            encoded, is_toxic = words.dictionary_encode(), block["is_toxic"].to_numpy(False)
+            size = len(encoded.dictionary)
+            pairs = np.sort(owners_of(tokens.offsets) * size + encoded.indices.take(tokens.codes))
+            text, word = np.divmod(pairs[run_offsets(pairs)[:-1]], size)
+            counts = [np.bincount(word[is_toxic[text] == kind], None, size) for kind in (True, False)]
+            yield pa.record_batch([encoded.dictionary, *counts], ["entry", "toxic", "clean"])
 
-def _holders(examples: DataFrame, entries: Sequence[str]) -> np.ndarray:
-    """One row per example, with one bit per entry that tells whether its text has it."""
+    texts = examples.select("text", "is_toxic")
+    return _summed(texts.mapInArrow(count, "entry string, toxic long, clean long"))
 
-    def bits(texts: pa.Array) -> list[pa.Array]:
-        tokens, own_entries = _tokenise(texts)
-        holds = np.zeros((len(texts), len(entries) + 1), bool)
-        for of_length in own_entries:
-            holds[owners_of(tokens.offsets), _positions(of_length, entries)[tokens.codes]] = True
-        return [pa.array(map(bytes, np.packbits(holds[:, :-1], axis=1)), pa.binary())]
 
-    rows = map_texts(examples, bits, "bits binary", keep=(), block_bytes=1 << 20).toArrow()
-    return bytes_of(rows["bits"].combine_chunks())[0].reshape(len(rows), -1)
+def _stems(words: DataFrame) -> DataFrame:
+    cut = words.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
+    stem = F.concat(F.left("entry", "length"), F.lit(ANY_ENDING))
+    return _summed(cut.filter(F.length("entry") >= F.col("length")).withColumn("entry", stem))
 
 
-def _explaining(
-    holders: np.ndarray, in_clean: np.ndarray, merit: np.ndarray, is_seed: np.ndarray, n_clean: int
-) -> set[int]:
-    """The entries that explain the toxic examples: the seeds, then the best one at a time.
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entry").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
 
-    An entry is taken if it is significant among the examples that are still unexplained, or in the
-    end if it is so when all examples with one explanation count as one. That keeps out harmless
-    words that merely share a text, and its near copies, with an insult.
-    """
 
-    def counts(rows: np.ndarray) -> np.ndarray:
-        return sum((np.unpackbits(row, count=len(merit)) for row in rows), np.zeros(len(merit)))
-
-    def gain(in_toxic: np.ndarray, n_toxic: int) -> np.ndarray:
-        rate = n_toxic / (n_toxic + n_clean)
-        own = np.clip(in_toxic / np.maximum(in_toxic + in_clean, 1), rate, 1 - 1e-9)
-        return in_toxic * np.log(own / rate) + in_clean * np.log((1 - own) / (1 - rate))
-
-    chosen, seeds, n_toxic = set(), list(np.flatnonzero(is_seed)), len(holders)
-    unexplained, explanations = counts(holders), np.zeros(len(merit))
-    while seeds or len(holders):
-        if seeds:
-            best = seeds.pop()
-        else:
-            open_merit = merit * (gain(unexplained, len(holders)) >= _MIN_GAIN_TO_EXPLAIN)
-            if not open_merit.any():
-                break
-            best = open_merit.argmax()
-        chosen.add(best)
-        has_it = holders[:, best // 8] & (128 >> best % 8) > 0
-        explained, holders = counts(holders[has_it]), holders[~has_it]
-        unexplained -= explained
-        explanations += explained > 0
-    is_widespread = gain(explanations + unexplained, n_toxic) >= _MIN_GAIN_IF_REDUNDANT
-    return chosen.union(np.flatnonzero(merit * is_widespread))
+def _is_telling(toxic_share: float) -> Column:
+    toxic, clean = F.col("toxic"), F.col("clean")
+    own = toxic / (toxic + clean)
+    in_clean = F.zeroifnull(clean * F.log((1 - own) / (1 - toxic_share)))
+    gain = toxic * F.log(own / toxic_share) + in_clean
+    return (own >= max(_MIN_TOXIC_SHARE, toxic_share)) & (gain >= _MIN_GAIN)
+
+
+def _without_needless_stems(entries: Sequence[Row]) -> list[Row]:
+    """A stem that covers little more than a longer one would only risk false alarms."""
+    covered: dict[str, int] = {}
+    for entry, toxic, _ in entries:
+        for length in range(len(entry) - 1) if entry.endswith(ANY_ENDING) else ():
+            shorter = entry[:length] + ANY_ENDING
+            covered[shorter] = max(toxic, covered.get(shorter, 0))
+    return [row for row in entries if 2 * row.toxic >= 3 * covered.get(row.entry, 0)]
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:

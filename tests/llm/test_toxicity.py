@@ -72,13 +72,14 @@ def test_the_composition_does_what_its_stages_do_in_turn():
 def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     clean = [prose(n) for n in range(200)]
     toxic = [f"{prose(n)} {['zorblax', 'grumpf'][n % 2]}" for n in range(200, 230)]
-    copies = [f"zorblax lantern meadow quartz {n}" for n in range(40)]
+    toxic += [f"{prose(n)} blergh{n}" for n in range(300, 1_000, 50)]
+    copies = [f"zorblax lantern meadow quartz {prose(230)} {n}" for n in range(26)]
     docs = documents(spark, [*clean, *toxic, *copies, *ODD_TEXTS])
 
     model = fit_toxicity(docs, labels(spark, [0] * 200 + [1] * 70 + [1, 0, None]))
 
-    found = scores(["a Zorblax", "grumpf!", "lantern meadow quartz", prose(999), "no grumpf"], model)
-    assert (found >= THRESHOLD).tolist() == [True, True, False, False, False]
+    assert scores(["a Zorblax", "grumpf!", "blerghs"], model).min() >= THRESHOLD
+    assert scores(["lantern meadow quartz", prose(999), "no grumpf", "bleriot"], model).max() < THRESHOLD
 
 
 @pytest.mark.parametrize("values", [[], [0] * 4, [1] * 4, [None] * 4])
