@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from adweave.llm.arrays import bytes_of, offsets_of, portions
+from adweave.llm.arrays import binary_array, bytes_of, offsets_of, portions
 from adweave.llm.texts import Tokens
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 120
 _BYTES_PER_CALL = 4_096
 
 
@@ -41,7 +40,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(self._tokenizer)
-        self._ids_of: dict[bytes, bytes] = {}
+        self._remembered: dict[bytes, bytes] = {}
         self._remembered_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,33 +49,35 @@ class TokenEncoder:
             each = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of(list(map(len, each)))
         words = _unmergeable_pieces(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        self._remember(distinct)
-        known = pa.array(map(self._ids_of.get, distinct), pa.large_binary(), size=len(distinct))
-        data, word_offsets = bytes_of(known.take(words.codes))
+        data, word_offsets = bytes_of(self._ids_of_words(words.distinct).take(words.codes))
         return data.view(ID_TYPE), word_offsets[words.offsets] // ID_TYPE.itemsize
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    def _remember(self, words: Sequence[bytes]) -> None:
-        too_many = len(self._ids_of) > _MAX_REMEMBERED_WORDS
-        if too_many or self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._ids_of, self._remembered_bytes = {}, 0
-        joinable = []
-        for word in [word for word in words if word not in self._ids_of]:
-            self._remembered_bytes += len(word)
-            if word[:1] == b" " and word[1:].decode()[:1].strip():
-                joinable.append(word)
-            else:
-                self._ids_of[word] = self._ids(word.decode()).tobytes()
+    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
+        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        words, (data, offsets) = distinct.to_numpy(zero_copy_only=False), bytes_of(distinct)
+        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
+        is_new, sizes = ~ids.astype(bool), np.diff(offsets)
+
         # A call costs more than a word, so words that can't merge with the one before share one.
-        sizes = np.array([len(word) for word in joinable], np.int64)
-        for some in portions(sizes, _BYTES_PER_CALL):
-            ids = self._ids(b"".join(joinable[some]).decode())
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[some]))
-            data, borders = ids.tobytes(), (cuts * ID_TYPE.itemsize).tolist()
-            self._ids_of.update(zip(joinable[some], [data[a:b] for a, b in pairwise(borders)]))
+        is_joinable = _word_starts(data)[offsets[:-1]] & (sizes > 1)
+        joinable = np.flatnonzero(is_new & is_joinable)
+        for some in portions(sizes[joinable], _BYTES_PER_CALL):
+            ids[joinable[some]] = self._ids_of_each(words[joinable[some]], sizes[joinable[some]])
+        for at in np.flatnonzero(is_new & ~is_joinable):
+            ids[at] = self._ids(words[at].decode()).tobytes()
+
+        self._remembered.update(zip(words[is_new], ids[is_new]))
+        self._remembered_bytes += (_BYTES_PER_ENTRY + 3 * sizes[is_new]).sum()
+        return pa.array(ids, pa.large_binary())
+
+    def _ids_of_each(self, words: Sequence[bytes], sizes: np.ndarray) -> np.ndarray:
+        ids = self._ids(b"".join(words).decode())
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
+        return binary_array(ids, cuts * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
 
 
 def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -99,14 +100,20 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and one past the end, whether it is a space that a word follows."""
+    # No white space begins with these bytes in UTF-8, though some does with C2 and E1 to E3.
+    is_word = (data > 32) & (data < 128) | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data[:-1] == ord(" ")) & is_word[1:]
+    return is_start
+
+
 def _unmergeable_pieces(texts: pa.Array) -> Tokens:
     """Cut before a space that a word follows, and between a letter and a sign or line end."""
     data, text_offsets = bytes_of(texts)
     is_ascii, is_letter = data < 128, (data | 32) - np.uint8(ord("a")) < 26
-    # No white space begins with these bytes in UTF-8, though some does with C2 and E1 to E3.
-    is_word = is_ascii & (data > 32) | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[:-2] = (data[:-1] == ord(" ")) & is_word[1:]
+    is_start = _word_starts(data)
     is_start[1:-1] |= is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
     is_start[text_offsets] = True
     starts = np.flatnonzero(is_start[:-1])
