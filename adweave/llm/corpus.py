@@ -12,6 +12,7 @@ from adweave.sources.tables import stored_bytes, table_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 _HELD_OUT_FOLD = 2
+_BATCH_BYTES = 7 << 19
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Each level of ``highest_within`` spans about 4% of its ranking value.
@@ -20,15 +21,27 @@ _LEVELS_PER_DOUBLING = 16
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name``: ``documents``, ``labels`` or ``embeddings``."""
-    make_room_for(configure(spark), stored_bytes(spark, data_dir, [name]))
+    make_room_for(with_small_batches(configure(spark)), stored_bytes(spark, data_dir, [name]))
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """Have rows go to Python about a block at a time, as each batch is held in several copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return spark
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as all operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def texts_of(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``whole_text`` as ``text``, and the given ``columns``, for Python code to read."""
+    with_small_batches(docs.sparkSession)
+    return docs.select(whole_text().alias("text"), *columns)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` folds that models don't learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD)
@@ -64,5 +77,4 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The distinct texts of at most ``max_rows`` of the ``labels`` rows, with their labels."""
     chosen = bounded_sample(labels, "doc_id", max_rows)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
+    return texts_of(docs, "doc_id").join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()

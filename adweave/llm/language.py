@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.llm.arrays import grouped, offsets_of, owners_of, scrambled
-from adweave.llm.corpus import held_out, read_table, whole_text
+from adweave.llm.corpus import held_out, read_table, texts_of
 from adweave.llm.texts import map_texts, text_blocks
 
 UNDETERMINED = "und"
@@ -144,7 +144,7 @@ def fit_prototypes(docs: DataFrame, encoder: Encoder = Encoder()) -> Prototypes:
         if totals:
             yield pa.record_batch({"lang": list(totals), "sums": list(totals.values())})
 
-    known = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    known = texts_of(docs, F.col("lang").cast("string")).filter(F.isnotnull("lang"))
     languages = sorted(
         row.lang for row in known.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adweave.llm.corpus import read_table, whole_text
+from adweave.llm.corpus import read_table, texts_of
 from adweave.llm.texts import text_blocks
 from adweave.llm.token_ids import ID_TYPE, TokenEncoder, read_tokenizer
 
@@ -165,7 +165,7 @@ def pack_documents(
             yield _as_rows(closed, sequence_ids, layout)
         yield _as_rows(list(windows.finish()), sequence_ids, layout)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts_of(docs, F.col("doc_id").cast("long"))
     return texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
