@@ -69,10 +69,13 @@ def positions_in(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """64 random-looking bits for each integer: the output function of SplitMix64."""
-    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
+    bits = values.astype(np.uint64)
+    bits += np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+        bits ^= bits >> shift
+        bits *= np.uint64(factor)
+    bits ^= bits >> 31
+    return bits
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +97,18 @@ def pack(*columns: np.ndarray) -> bytes:
 
     A shuffle row costs over ten bytes, so rows that stand for thousands of items keep per-token
     data smaller than its text. Numbers are cut into 7-bit digits, and digits of the same place
-    are compressed together.
+    are compressed together. Only arrays of 64 bits may hold negative numbers.
     """
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(np.array([len(columns), *map(len, columns)], "<i8").tobytes())]
-    for column in columns:
-        rest = np.asarray(column, np.int64).view(np.uint64)
+    parts = [np.array([len(columns), *map(len, columns)], "<i8").view(np.uint8)]
+    for column in map(np.asarray, columns):
+        rest = column.view(f"u{column.itemsize}")
         while len(rest):
             goes_on = rest > 127
-            digits = rest.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
-            parts += [stream.compress(digits), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-            rest = rest[np.flatnonzero(goes_on)] >> 7
-    return b"".join([*parts, stream.flush()])
+            parts.append(rest.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(128))
+            rest = rest.compress(goes_on) >> 7
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
+    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from adweave.llm.arrays import offsets_of, owners_of, run_offsets, scrambled
 from adweave.llm.corpus import whole_text
-from adweave.llm.texts import Tokens, block_slices
+from adweave.llm.texts import block_slices, word_hashes
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 
 _HASH_RANGE = float(1 << 63)
+_ODD_FACTOR = 0x2545F4914F6CDD1D
 
 
 def sketch(column: str, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -45,16 +46,16 @@ def sketch(column: str, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WO
 
 
 def _sketches(texts: pa.Array, size: int, shingle_words: int) -> pa.Array:
-    tokens = Tokens.words(texts)
-    words = tokens.distinct_hashes().view(np.uint64)[tokens.codes]
-    words_left = tokens.offsets[1:][owners_of(tokens.offsets)] - np.arange(len(words))
-    hashes = np.zeros(len(words), np.uint64)
-    for place in range(shingle_words):
-        hashes = scrambled(hashes + np.roll(words, -place) * (words_left > place))
-    hashes = (hashes >> 1).view(np.int64)
+    words, offsets = word_hashes(texts)
+    words_left = offsets[1:][owners_of(offsets)] - np.arange(len(words))
+    hashes = words.copy()
+    for place in range(1, shingle_words):
+        hashes *= _ODD_FACTOR
+        hashes[:-place] += words[place:] * (words_left[:-place] > place)
+    hashes = (scrambled(hashes) >> 1).view(np.int64)
 
     sketches = []
-    for first, end in pairwise(tokens.offsets.tolist()):
+    for first, end in pairwise(offsets.tolist()):
         shingles = min(end - first, max(1, end - first - shingle_words + 1))
         in_order = np.sort(hashes[first : first + shingles])
         sketches.append(in_order[run_offsets(in_order)[:-1][:size]])

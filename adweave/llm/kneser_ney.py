@@ -28,7 +28,7 @@ from adweave.llm.arrays import (
     summed_by_key,
     unpack,
 )
-from adweave.llm.corpus import store, whole_text
+from adweave.llm.corpus import store, texts_of
 from adweave.llm.shards import MESSAGES, Message, Parts, by_shard, messages
 from adweave.llm.texts import text_blocks
 from adweave.llm.vocabulary import ID_BITS, START, Sharding, Vocabulary
@@ -111,7 +111,7 @@ def count_trigrams(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding)
             for targets, content in by_extent(*_merged_counts(blobs)):
                 yield from ((target, kind, content) for target in targets)
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, MESSAGES)
+    partial = texts_of(docs).mapInArrow(count, MESSAGES)
     return by_shard(by_shard(partial, merge_trigrams), merge_bigrams)
 
 

@@ -16,13 +16,13 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.llm.arrays import offsets_of, owners_of
+from adweave.llm.arrays import owners_of
 from adweave.llm.corpus import held_out, read_table, store
 from adweave.llm.kneser_ney import CountModel, ShardModel
 from adweave.llm.shards import Message, Parts, answers, by_shard, document_sums, questions
-from adweave.llm.texts import Tokens, map_texts
+from adweave.llm.texts import map_texts, word_hashes
 from adweave.llm.trie import Trie, build_trie
-from adweave.llm.vocabulary import END, MAX_LISTED_WORDS, RARE, Sharding, Vocabulary, count_words
+from adweave.llm.vocabulary import END, MAX_LISTED_WORDS, Sharding, Vocabulary, count_words
 from adweave.session import shuffle_partitions
 from adweave.sinks.folders import Location
 from adweave.sinks.scratch import new_folder, scratch_folder
@@ -119,7 +119,7 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
 
     lanes = -(-2 * tasks // model.sharding.n_shards)
     asked = questions(docs, model.vocabulary, model.sharding)
-    parts = document_sums(by_shard(asked, answer, F.spark_partition_id() % lanes))
+    parts = document_sums(by_shard(asked, answer, lanes))
 
     listed = store(_listed_word_scores(docs, model.vocabulary))
     for scores in (listed.drop("unlisted"), _unlisted_word_scores(listed, model.word_counts)):
@@ -139,22 +139,17 @@ def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     log_total = np.log10(training_tokens(vocabulary) + vocabulary.n_words + (n_texts > 0) + 1)
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        tokens = Tokens.words(texts)
-        hashes, text_of = tokens.distinct_hashes(), owners_of(tokens.offsets)
-        entries = vocabulary.entries(hashes)
-        counts, n_tokens = vocabulary.counts[entries], np.diff(tokens.offsets) + 1
-        shares = np.maximum(counts, 1) / (vocabulary.id_counts[RARE] + 1)
-
-        def total(of_word: np.ndarray) -> np.ndarray:
-            return np.bincount(text_of, of_word[tokens.codes], len(texts)).astype(np.float64)
-
-        unlisted = hashes[tokens.codes[(entries < 0)[tokens.codes]]]
+        hashes, offsets = word_hashes(texts)
+        entries, text_of = vocabulary.entries(hashes), owners_of(offsets)
+        unlisted, n_tokens = np.flatnonzero(entries < 0), np.diff(offsets) + 1
+        unlisted_offsets = np.searchsorted(unlisted, offsets)
+        of_words = np.bincount(text_of, np.log10(vocabulary.counts.take(entries) + 1), len(texts))
         return [
             pa.array(n_tokens),
-            pa.array(total(counts > 0).astype(np.int64) + (n_texts > 0)),
-            pa.array(total(np.log10(counts + 1)) + np.log10(n_texts + 1) - n_tokens * log_total),
-            pa.array(total(np.log10(shares) * (vocabulary.ids[entries] == RARE))),
-            pa.ListArray.from_arrays(offsets_of(total(entries < 0)), unlisted),
+            pa.array(n_tokens - np.diff(unlisted_offsets) - (n_texts == 0)),
+            pa.array(of_words + np.log10(n_texts + 1) - n_tokens * log_total),
+            pa.array(np.bincount(text_of, vocabulary.log_shares.take(entries), len(texts)), "double"),
+            pa.ListArray.from_arrays(unlisted_offsets, hashes[unlisted]),
         ]
 
     return map_texts(docs, score, _WORD_SCORES)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.arrays import grouped, pack, run_offsets, run_sums, summed_by_key, unpack
-from adweave.llm.corpus import whole_text
+from adweave.llm.corpus import texts_of
 from adweave.llm.texts import text_blocks
 from adweave.llm.vocabulary import Sharding, Vocabulary
 from adweave.session import shuffle_partitions
@@ -43,14 +43,12 @@ def messages(rows: Sequence[Message]) -> pa.RecordBatch:
 
 
 def by_shard(
-    rows: DataFrame,
-    function: Callable[[int, Parts], Iterable[Message]],
-    lane: Column | None = None,
+    rows: DataFrame, function: Callable[[int, Parts], Iterable[Message]], lanes: int = 1
 ) -> DataFrame:
     """Call ``function`` with each shard and the contents of its messages, kind by kind.
 
-    Contents are streamed, so a shard may have any number. With a ``lane``, each of a shard's lanes
-    gets its own call.
+    Contents are streamed, so a shard may have any number. They are split over ``lanes`` calls, by
+    their ``lane`` column or else by the task that they come from.
     """
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,14 +57,16 @@ def by_shard(
             for row in function(shard, ((kind, map(itemgetter(2), same)) for kind, same in kinds)):
                 yield messages([row])
 
-    rows = rows.select("shard", "kind", "content", (F.lit(0) if lane is None else lane).alias("lane"))
-    return _dealt(rows, "shard", "lane").mapInArrow(apply, MESSAGES)
+    if "lane" not in rows.columns:
+        rows = rows.withColumn("lane", F.spark_partition_id() % lanes)
+    dealt = _dealt(rows.select("shard", "kind", "content", "lane"), F.col("shard") * lanes + F.col("lane"))
+    return dealt.sortWithinPartitions("shard", "lane", "kind").mapInArrow(apply, MESSAGES)
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    # A fixed number of tasks, since compressed rows hold far more work than their size suggests.
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return dealt.sortWithinPartitions(*keys, "kind")
+def _dealt(rows: DataFrame, group: Column) -> DataFrame:
+    """Deal numbered groups out in turn. They are too few and too heavy to be placed by hash."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, (group % tasks).cast("int"))
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -88,7 +88,7 @@ def questions(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> Da
             yield messages(rows)
 
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
-    return docs.select(doc_id.alias("doc_id"), whole_text().alias("text")).mapInArrow(ask, MESSAGES)
+    return texts_of(docs, doc_id.alias("doc_id")).mapInArrow(ask, MESSAGES)
 
 
 def answers(
@@ -136,4 +136,4 @@ def document_sums(answered: DataFrame) -> DataFrame:
         ids = pa.array(doc_ids, mask=doc_ids == _NULL_ID)
         return pa.record_batch({"doc_id": ids, "score": sums * -_LOG_UNIT})
 
-    return _dealt(answered, "shard").mapInArrow(collect, "doc_id long, score double")
+    return _dealt(answered, F.col("shard")).mapInArrow(collect, "doc_id long, score double")

@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from adweave.llm.arrays import binary_array, bytes_of, portions
-from adweave.llm.corpus import whole_text
+from adweave.llm.arrays import binary_array, bytes_of, portions, scrambled
+from adweave.llm.corpus import texts_of
 
 BLOCK_BYTES = 4 << 20
 
@@ -23,7 +23,10 @@ _ROW_BYTES = 256
 # What a byte is to ``Tokens.split``: dropped, part of a word, or a token by itself.
 GAP, LETTER, MARK = range(3)
 
-_WHITE_SPACE_ONLY = np.array([GAP if bytes([b]).isspace() else LETTER for b in range(256)], "u1")
+# Words are hashed together, eight bytes at a time. The few that are longer than this go one by one.
+_LONG_WORD_BYTES = 32
+
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -63,8 +66,38 @@ def map_texts(
             yield pa.record_batch([*carried, *function(texts)], names)
 
     carried = [docs[name].alias(f"kept_{number}") for number, name in enumerate(kept.names)]
-    rows = docs.select(whole_text().alias("text"), *carried)
-    return rows.mapInArrow(apply, StructType(kept.fields + added.fields))
+    return texts_of(docs, *carried).mapInArrow(apply, StructType(kept.fields + added.fields))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A signed 64-bit hash of every word in ``texts``, and the offsets of each text's words.
+
+    Words lie between ASCII white space and have A-Z in lower case.
+    """
+    data, text_offsets = bytes_of(pc.ascii_lower(texts))
+    is_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    goes_on = _within_runs(is_word, text_offsets)
+    starts = np.flatnonzero(is_word & ~goes_on[:-1])
+    lengths = np.flatnonzero(is_word & ~goes_on[1:]) + 1 - starts
+
+    padded = np.append(data, np.zeros(8, np.uint8))
+    from_byte = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    hashes, words = scrambled(lengths), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        chunks = from_byte[starts[words] + done] & _FIRST_BYTES.take(lengths[words] - done, mode="clip")
+        hashes[words] = scrambled(hashes[words] ^ chunks)
+        words = np.flatnonzero(lengths > done + 8)
+    for word in words:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes.view(np.int64), np.searchsorted(starts, text_offsets)
+
+
+def _within_runs(is_member: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """For each border between bytes, whether it has members of one text on both sides."""
+    within = np.zeros(len(is_member) + 1, bool)
+    within[1:-1] = is_member[1:] & is_member[:-1]
+    within[text_offsets] = False
+    return within
 
 
 @dataclass(frozen=True)
@@ -81,21 +114,13 @@ class Tokens:
     codes: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def words(cls, texts: pa.Array) -> Tokens:
-        """What lies between ASCII white space, with A-Z in lower case."""
-        return cls.split(pc.ascii_lower(texts), _WHITE_SPACE_ONLY)
-
     @classmethod
     def split(cls, texts: pa.Array, byte_kinds: np.ndarray) -> Tokens:
         """Split by ``byte_kinds``, which has ``GAP``, ``LETTER`` or ``MARK`` for each byte."""
         data, text_offsets = bytes_of(texts)
         kinds = byte_kinds.take(data)
-        is_kept, is_letter = kinds != GAP, kinds == LETTER
-        goes_on = np.zeros(len(data) + 1, bool)
-        goes_on[1:-1] = is_letter[1:] & is_letter[:-1]
-        goes_on[text_offsets] = False
-        is_start = is_kept & ~goes_on[:-1]
+        is_kept = kinds != GAP
+        is_start = is_kept & ~_within_runs(kinds == LETTER, text_offsets)[:-1]
         offsets = np.searchsorted(np.flatnonzero(is_start), text_offsets)
         return cls.cut(data[is_kept], np.flatnonzero(is_start[is_kept]), offsets)
 
@@ -104,8 +129,3 @@ class Tokens:
         """The tokens that begin at ``starts`` in ``data`` and cover all of it."""
         encoded = binary_array(data, np.append(starts, len(data))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
-
-    def distinct_hashes(self) -> np.ndarray:
-        """A signed 64-bit hash of each of the ``distinct`` tokens."""
-        hashes = map(xxhash.xxh3_64_intdigest, self.distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashes, np.uint64, len(self.distinct)).view(np.int64)

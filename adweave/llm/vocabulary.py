@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.llm.arrays import offsets_of, owners_of, positions_in, scrambled, summed_by_key
-from adweave.llm.corpus import highest_within, whole_text
-from adweave.llm.texts import Tokens, text_blocks
+from adweave.llm.arrays import offsets_of, owners_of, summed_by_key
+from adweave.llm.corpus import highest_within, texts_of
+from adweave.llm.texts import text_blocks, word_hashes
 
 # The ids before the first word's. RARE is the class of all words without an id of their own.
 START, END, RARE = range(3)
@@ -32,17 +33,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = counts = np.zeros(0, np.int64)
         for block in text_blocks(batches):
-            tokens = Tokens.words(block["text"])
-            hashes, counts = summed_by_key(
-                np.append(hashes, tokens.distinct_hashes()),
-                np.append(counts, np.bincount(tokens.codes)),
-            )
+            new, new_counts = np.unique(word_hashes(block["text"])[0], return_counts=True)
+            hashes, counts = summed_by_key(np.append(hashes, new), np.append(counts, new_counts))
             if len(hashes) > _COUNTS_PER_MERGE:
                 yield pa.record_batch({"hash": hashes, "count": counts})
                 hashes, counts = hashes[:0], counts[:0]
         yield pa.record_batch({"hash": hashes, "count": counts})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "hash long, count long")
+    partial = texts_of(docs).mapInArrow(count, "hash long, count long")
     return partial.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
@@ -80,19 +78,37 @@ class Vocabulary:
         id_counts = np.append([n_texts, n_texts, n_tokens - counts[frequent].sum()], counts[frequent])
         return cls(listed["hash"].to_numpy(), np.append(counts, 0), ids, id_counts, n_words)
 
+    @cached_property
+    def log_shares(self) -> np.ndarray:
+        """For each entry, the base-10 logarithm of its word's share of its id."""
+        return np.log10(np.maximum(self.counts, 1) / (self.id_counts[RARE] + 1)) * (self.ids == RARE)
+
     def entries(self, hashes: np.ndarray) -> np.ndarray:
         """Where each word stands in ``counts`` and ``ids``; -1, the last entry, if unlisted."""
-        order = np.argsort(hashes)
-        entries = np.empty(len(hashes), np.int64)
-        entries[order] = positions_in(self.hashes, hashes[order])
-        return entries
+        directory, listed = self._index
+        at = directory.take(self._slots(hashes))
+        behind = np.flatnonzero(listed.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[listed.take(at[behind]) < hashes[behind]]
+        return np.where((listed.take(at) == hashes) & (at < len(self.hashes)), at, -1)
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the hashes of each slot begin, and the hashes with an end that stops any search."""
+        slots = np.bincount(self._slots(self.hashes), minlength=2 << len(self.hashes).bit_length())
+        return offsets_of(slots).astype(np.int32), np.append(self.hashes, np.iinfo(np.int64).max)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Hashes are evenly spread, so their first bits tell nearly where they stand."""
+        bits = len(self.hashes).bit_length()
+        return (hashes >> 63 - bits) + (1 << bits)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """For each word and each text's end: the two ids before it, its own, and its text."""
-        tokens = Tokens.words(texts)
-        ids = self.ids[self.entries(tokens.distinct_hashes())][tokens.codes]
-        last = np.insert(ids, tokens.offsets[1:], END)
-        offsets = tokens.offsets + np.arange(len(tokens.offsets))
+        hashes, offsets = word_hashes(texts)
+        last = np.insert(self.ids.take(self.entries(hashes)), offsets[1:], END)
+        offsets += np.arange(len(offsets))
         middle = np.roll(last, 1)
         middle[offsets[:-1]] = START
         first = np.roll(middle, 1)
@@ -128,17 +144,17 @@ class Sharding:
         return int(self.offsets[-1]) // self.shard_tokens + 1
 
     def shard_of(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        places, widths = self._extent(middle)
-        spread = np.flatnonzero(widths > 1)
-        places[spread] += (scrambled(first[spread]) >> 1).view(np.int64) % widths[spread]
-        return places // self.shard_tokens
+        lowest, widths = self._extents
+        turn = first.astype(np.uint32) * np.uint32(0x9E3779B1) >> 8
+        return lowest.take(middle) + turn % widths.take(middle)
 
     def shards_of(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last shard that each middle word is in."""
-        places, widths = self._extent(middle)
-        return places // self.shard_tokens, (places + widths - 1) // self.shard_tokens
-
-    def _extent(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = self.offsets[middle]
-        counts = self.offsets[1:][middle] - places
-        return places, np.where(2 * counts > self.shard_tokens, counts, 1)
+        lowest, widths = [column.take(middle).astype(np.int64) for column in self._extents]
+        return lowest, lowest + widths - 1
+
+    @cached_property
+    def _extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each id's first shard and number of shards."""
+        borders = (self.offsets // self.shard_tokens).astype(np.uint32)
+        return borders[:-1], np.maximum(np.diff(borders), 1)

@@ -9,9 +9,11 @@ from adweave.llm.arrays import pack, portions, unpack
 from adweave.llm.buckets import unite
 from adweave.llm.corpus import bounded_sample
 from adweave.llm.elias_fano import EliasFano, encode
-from adweave.llm.texts import Tokens
+from adweave.llm.texts import word_hashes
 from tests.llm.build import words_of
 
+FRAGMENTS = [*"aAb  \t\n\x0b\r\x00\x1cÉé書\u00a0", "a" * 7, "b" * 30]
+
 any_case = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -23,12 +25,13 @@ def test_packed_numbers_come_back(columns):
 
 
 @any_case
-@given(st.lists(st.text("aB \t\n\x0b\x1cÉ書 "), min_size=2))
-def test_words_lie_between_ascii_white_space(texts):
-    tokens = Tokens.words(pa.array(texts)[1:])
-    words = [word.decode() for word in tokens.distinct.take(tokens.codes).to_pylist()]
-    found = [words[start:end] for start, end in zip(tokens.offsets, tokens.offsets[1:])]
-    assert found == [words_of(text) for text in texts[1:]]
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=2))
+def test_words_lie_between_ascii_white_space_and_only_equal_ones_share_a_hash(texts):
+    hashes, offsets = word_hashes(pa.array(texts)[1:])
+    words = [word for text in texts[1:] for word in words_of(text)]
+
+    assert np.diff(offsets).tolist() == [len(words_of(text)) for text in texts[1:]]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
 
 
 def test_portions_cover_all_items_and_never_cut_one():
