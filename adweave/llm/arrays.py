@@ -107,7 +107,8 @@ def pack(*columns: np.ndarray) -> bytes:
             parts.append(rest.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(128))
             rest = rest.compress(goes_on) >> 7
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
-    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(part) + stream.flush(end_block) for part in parts]
     return b"".join([*blocks, stream.flush()])
 
 

@@ -73,7 +73,7 @@ class EliasFano:
         return self._from_byte[place >> 3] >> (place & 7) & (1 << self._low_bits) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The places of the ones, or of the zeros, that have ``ranks`` of their kind before them."""
+        """The places of the ones, or the zeros, that have ``ranks`` of their kind before them."""
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self._highs[word] if ones else ~self._highs[word]
@@ -82,5 +82,7 @@ class EliasFano:
             in_lower = np.bitwise_count(bits.astype(half))
             is_upper = (skip >= in_lower).view(np.uint8)
             shift = is_upper * np.uint8(np.iinfo(half).bits)
-            bits, skip, place = (bits >> shift).astype(half), skip - in_lower * is_upper, place + shift
+            bits = (bits >> shift).astype(half)
+            skip -= in_lower * is_upper
+            place += shift
         return 64 * word + (place + _PLACES_IN_BYTE[8 * bits.astype(np.int64) + skip])

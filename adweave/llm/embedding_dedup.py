@@ -125,10 +125,11 @@ def _table_entries(vectors: DataFrame, coder: Coder) -> DataFrame:
                 code = pa.ListArray.from_arrays(offsets, codes.ravel())
                 yield pa.record_batch({"vertex": batch["vertex"][rows], "code": code})
 
-    coded = vectors.select("vertex", "embedding").mapInArrow(encode, "vertex long, code array<long>")
+    rows = vectors.select("vertex", "embedding")
+    coded = rows.mapInArrow(encode, "vertex long, code array<long>")
     entries = coded.select("vertex", "code", F.posexplode("code").alias("table", "substring"))
     return entries.select(
-        (F.shiftleft(F.col("table").cast("long"), coder.width) + F.col("substring")).alias("bucket"),
+        (F.col("table").cast("long") * (1 << coder.width) + F.col("substring")).alias("bucket"),
         "vertex",
         F.lit(False).alias("is_visitor"),
         F.slice("code", 1, HEAD_TABLES).alias("head"),

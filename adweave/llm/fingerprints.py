@@ -106,4 +106,5 @@ def distinct_shingles(hashes: Column, size: int = SKETCH_SIZE) -> Column:
 
 def as_text(hashes: Column) -> Column:
     """A sketch as a string of 16 hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.array_join(digits, "")

@@ -143,12 +143,13 @@ def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         entries, text_of = vocabulary.entries(hashes), owners_of(offsets)
         unlisted, n_tokens = np.flatnonzero(entries < 0), np.diff(offsets) + 1
         unlisted_offsets = np.searchsorted(unlisted, offsets)
+        log_shares = vocabulary.log_shares.take(entries)
         of_words = np.bincount(text_of, np.log10(vocabulary.counts.take(entries) + 1), len(texts))
         return [
             pa.array(n_tokens),
             pa.array(n_tokens - np.diff(unlisted_offsets) - (n_texts == 0)),
             pa.array(of_words + np.log10(n_texts + 1) - n_tokens * log_total),
-            pa.array(np.bincount(text_of, vocabulary.log_shares.take(entries), len(texts)), "double"),
+            pa.array(np.bincount(text_of, log_shares, len(texts)), pa.float64()),
             pa.ListArray.from_arrays(unlisted_offsets, hashes[unlisted]),
         ]
 

@@ -171,7 +171,7 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 1_000) -> DataFrame:
     """
     phrases = F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]++ [A-Za-z]++ [A-Za-z]++"), 0)
     chosen = bounded_sample(docs, "doc_id", max_docs)
-    rows = chosen.select(F.explode(phrases).alias("phrase")).select(F.lower("phrase").alias("words"))
+    rows = chosen.select(F.explode(F.transform(phrases, F.lower)).alias("words")).distinct()
 
     words, draw = F.col("words"), F.crc32("words")
     pascal_case = F.replace(F.initcap(words), F.lit(" "))
@@ -194,7 +194,7 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 1_000) -> DataFrame:
         value = F.get(F.array(*forms), (draw % len(forms)).cast("int"))
         return F.struct(value.alias("value"), F.lit(is_secret).alias("is_secret"))
 
-    return rows.distinct().select(F.inline(F.array(one_of(identifiers, False), one_of(secrets, True))))
+    return rows.select(F.inline(F.array(one_of(identifiers, False), one_of(secrets, True))))
 
 
 def find_secrets(

@@ -59,7 +59,8 @@ def by_shard(
 
     if "lane" not in rows.columns:
         rows = rows.withColumn("lane", F.spark_partition_id() % lanes)
-    dealt = _dealt(rows.select("shard", "kind", "content", "lane"), F.col("shard") * lanes + F.col("lane"))
+    group = F.col("shard") * lanes + F.col("lane")
+    dealt = _dealt(rows.select("shard", "kind", "content", "lane"), group)
     return dealt.sortWithinPartitions("shard", "lane", "kind").mapInArrow(apply, MESSAGES)
 
 

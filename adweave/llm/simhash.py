@@ -91,7 +91,8 @@ def _grid_cells(points: DataFrame, max_distance: int) -> DataFrame:
         for grid, (first, last) in enumerate(pairwise(borders))
     ]
     home, step = F.col("home"), F.col("step").cast("long")
-    cells = points.select("vertex", F.inline(F.array(*homes))).withColumn("step", F.explode("steps"))
+    cells = points.select("vertex", F.inline(F.array(*homes)))
+    cells = cells.withColumn("step", F.explode("steps"))
     inside = cells.filter(home.bitwiseAND(2 * step) == 0)
     return inside.select((home + step).alias("bucket"), "vertex", (step > 0).alias("is_visitor"))
 

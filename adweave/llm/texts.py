@@ -84,7 +84,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     from_byte = np.ndarray(len(data), "<u8", padded, strides=(1,))
     hashes, words = scrambled(lengths), slice(None)
     for done in range(0, _LONG_WORD_BYTES, 8):
-        chunks = from_byte[starts[words] + done] & _FIRST_BYTES.take(lengths[words] - done, mode="clip")
+        masks = _FIRST_BYTES.take(lengths[words] - done, mode="clip")
+        chunks = from_byte[starts[words] + done] & masks
         hashes[words] = scrambled(hashes[words] ^ chunks)
         words = np.flatnonzero(lengths > done + 8)
     for word in words:

@@ -196,7 +196,7 @@ def _texts_per_word(examples: DataFrame) -> DataFrame:
             size = len(encoded.dictionary)
             pairs = np.sort(owners_of(tokens.offsets) * size + encoded.indices.take(tokens.codes))
             text, word = np.divmod(pairs[run_offsets(pairs)[:-1]], size)
-            counts = [np.bincount(word[is_toxic[text] == kind], None, size) for kind in (True, False)]
+            counts = [np.bincount(word[is_toxic[text] == kind], None, size) for kind in (1, 0)]
             yield pa.record_batch([encoded.dictionary, *counts], ["entry", "toxic", "clean"])
 
     texts = examples.select("text", "is_toxic")

@@ -75,13 +75,15 @@ class Vocabulary:
         frequent = np.argsort(-counts, kind="stable")[:max_ids]
         ids = np.full(len(counts) + 1, RARE, np.int32)
         ids[frequent] = RARE + 1 + np.arange(len(frequent))
-        id_counts = np.append([n_texts, n_texts, n_tokens - counts[frequent].sum()], counts[frequent])
+        n_rare = n_tokens - counts[frequent].sum()
+        id_counts = np.append([n_texts, n_texts, n_rare], counts[frequent])
         return cls(listed["hash"].to_numpy(), np.append(counts, 0), ids, id_counts, n_words)
 
     @cached_property
     def log_shares(self) -> np.ndarray:
         """For each entry, the base-10 logarithm of its word's share of its id."""
-        return np.log10(np.maximum(self.counts, 1) / (self.id_counts[RARE] + 1)) * (self.ids == RARE)
+        shares = np.maximum(self.counts, 1) / (self.id_counts[RARE] + 1)
+        return np.log10(shares) * (self.ids == RARE)
 
     def entries(self, hashes: np.ndarray) -> np.ndarray:
         """Where each word stands in ``counts`` and ``ids``; -1, the last entry, if unlisted."""

@@ -35,7 +35,8 @@ def test_words_lie_between_ascii_white_space_and_only_equal_ones_share_a_hash(te
 
 
 def test_portions_cover_all_items_and_never_cut_one():
-    assert list(portions(np.array([4, 4, 4, 50, 1, 0]), 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    found = list(portions(np.array([4, 4, 4, 50, 1, 0]), 10))
+    assert found == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert not list(portions(np.array([], np.int64), 10))
 
 

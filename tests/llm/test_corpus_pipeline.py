@@ -20,7 +20,8 @@ def stages(spark):
     """Each stage's rows. The first row of the input comes twice."""
     ids, texts = zip((0, CLEAN[0]), *(CLEAN | REJECTED | COPIES | LEAK).items())
     langs = [None if doc_id in (2, 73) else "aa" for doc_id in ids]
-    sources = ["hot" if doc_id in range(10, 60) else {60: "long", 90: "leak"}.get(doc_id) for doc_id in ids]
+    source_of = dict.fromkeys(range(10, 60), "hot") | {60: "long", 90: "leak"}
+    sources = [source_of.get(doc_id) for doc_id in ids]
     docs, found = documents(spark, texts, ids, langs, sources), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, with_clashing_columns(docs), ""))
@@ -53,7 +54,8 @@ def test_only_the_secret_is_masked(stages):
 
 
 def test_only_the_dominant_source_is_cut(stages):
-    before, after = [sum(row.n_chars for row in stages[name]) for name in ("secret_scan", "source_mix")]
+    before = sum(row.n_chars for row in stages["secret_scan"])
+    after = sum(row.n_chars for row in stages["source_mix"])
     assert ids_of(stages["secret_scan"]) - ids_of(stages["source_mix"]) < set(range(10, 60))
     assert after / before == pytest.approx(0.9, abs=0.02)
 

@@ -14,7 +14,8 @@ def shingles(text):
 
 
 def compared(spark, pairs):
-    texts = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(rows, "n int, a string, b string")
     a, b = F.col("a"), F.col("b")
     sketched = texts.select("n", sketch("a").alias("a"), sketch("b").alias("b"))
     return by_id(sketched.select("n", resemblance(a, b), containment(a, b), distinct_shingles(a)))
@@ -33,7 +34,8 @@ def test_short_and_odd_texts_are_compared_exactly(spark):
 
 def test_long_texts_are_estimated_closely(spark):
     pairs = [
-        (prose(n, 5_000), prose(-n, 1_000 * n) + " " + prose(n, 1_000 * (6 - n))) for n in range(1, 7)
+        (prose(n, 5_000), prose(99 * n, 1_000 * n) + " " + prose(n, 1_000 * (6 - n)))
+        for n in range(1, 7)
     ]
     for pair, (_, alike, contained, distinct) in zip(pairs, compared(spark, pairs)):
         expected = exactly(*pair)

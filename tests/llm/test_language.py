@@ -40,7 +40,8 @@ def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(encoder):
 
 def test_languages_are_told_apart_and_a_tie_goes_to_the_first(spark, prototypes):
     texts = [prose(9, words, syllables) for words in (6, 900) for syllables in SYLLABLES.values()]
-    *known, foreign = by_id(identify_languages(documents(spark, [*texts, "λόγος " * 99]), prototypes))
+    docs = documents(spark, [*texts, "λόγος " * 99])
+    *known, foreign = by_id(identify_languages(docs, prototypes))
 
     assert prototypes.languages == ["aa", "aa's twin", "bb", "cc"]
     assert [row.lang_pred for row in known] == [*SYLLABLES] * 2

@@ -22,7 +22,8 @@ SOURCES = ["hot"] * 6 + [None, None, "a", "b", "unwanted"]
 
 
 def sized(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    return with_clashing_columns(frame)
 
 
 @pytest.fixture(scope="module")

@@ -35,7 +35,8 @@ def plain_simhash(text):
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(frame)
 
 
 def test_texts_get_their_fingerprints_and_groups(spark):
@@ -73,7 +74,7 @@ def test_the_grid_join_loses_no_link(spark, max_distance, tile_rows):
 
 def test_bit_counts_bound_the_hamming_distance_from_below():
     one, other = np.random.default_rng(0).integers(0, 2**64, (2, 1_000), np.uint64)
-    counts = [np.unpackbits(side.view(np.uint8)).reshape(-1, 32, 2).sum(2, int) for side in (one, other)]
+    counts = np.unpackbits(np.stack([one, other]).view(np.uint8)).reshape(2, -1, 32, 2).sum(3, int)
     manhattan = np.abs(counts[0] - counts[1]).sum(axis=1)
 
     assert (np.bitwise_count(unary_counts(one) ^ unary_counts(other)) == manhattan).all()

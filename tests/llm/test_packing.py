@@ -15,8 +15,8 @@ from adweave.llm.packing import Layout, OpenWindows, Piece, pack_documents, piec
 from adweave.llm.token_ids import TokenEncoder, read_tokenizer
 from tests.llm.build import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\x1c\x85  　 '.,-1é書ßΩ\U0001f600́", " ", "  ", "the", "Ab"]
-FRAGMENTS += ["'s", "'ll", "'r", "e", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0 　 '.,-1é書ßΩ\U0001f600́", " ", "  "]
+FRAGMENTS += ["the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,8 @@ def ids_per_text(encoder, texts):
 
 def packed(sizes, layout):
     windows = OpenWindows(layout)
-    added = [w for n, size in enumerate(sizes) for w in windows.add(Piece(n, size, 0, np.ones(size)))]
+    docs = [Piece(n, size, 0, np.ones(size)) for n, size in enumerate(sizes)]
+    added = [window for doc in docs for window in windows.add(doc)]
     return [[len(piece.ids) for piece in window] for window in [*added, *windows.finish()]]
 
 
@@ -95,7 +96,8 @@ def test_every_document_can_be_put_together_again(spark, plain_ids):
         assert piece.start == len(ids[piece.doc_id or 0])
         ids[piece.doc_id or 0] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id or 0]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id or 0])
         filled[piece.sequence_id] += piece.length
 
     assert ids == {n: [*plain_ids(text), 0] for n, text in enumerate(texts)}

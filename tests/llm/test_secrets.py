@@ -50,7 +50,12 @@ def test_the_rules_give_spans_in_code_points(model):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_lowercase + string.digits,
+        "0123456789ABCDEF",
+    ],
+    ids=["base64", "base36", "hex"],
 )
 def test_random_strings_that_no_rule_knows_are_found(model, alphabet):
     dice = random.Random(0)
@@ -94,5 +99,6 @@ def test_the_report_digests_the_spans_of_the_rules_alone(spark, sample_dir, tmp_
     first, *others = by_id(secret_scan_query(spark, str(tmp_path)))
 
     base = "assign:6:38,hex:6:38"
-    assert first == (-1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:39:63", 1)
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    assert first == (-1, 1, 0, 1, digest, f"{base},random:39:63", 1)
     assert sum(row.n_assign for row in others) > 0 == sum(row.n_random for row in others)

@@ -57,7 +57,8 @@ def test_no_clause_reaches_into_the_next_text():
 
 def test_the_composition_does_what_its_stages_do_in_turn():
     symbols = random.Random(0).choices(range(8), [9, 1, 1, 1, 1, 2, 2, 2], k=5_000)
-    stages = [grammar.reported_speech, grammar.negation, grammar.target, grammar.threat, grammar.insult]
+    stages = [grammar.reported_speech, grammar.negation, grammar.target, grammar.threat]
+    stages.append(grammar.insult)
     expected, expected_weights = list(symbols), np.ones(len(symbols))
     for rule, state in zip(stages, ["direct", 0, 0, 0, 0]):
         for at, symbol in enumerate(expected):
@@ -79,7 +80,8 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     model = fit_toxicity(docs, labels(spark, [0] * 200 + [1] * 70 + [1, 0, None]))
 
     assert scores(["a Zorblax", "grumpf!", "blerghs"], model).min() >= THRESHOLD
-    assert scores(["lantern meadow quartz", prose(999), "no grumpf", "bleriot"], model).max() < THRESHOLD
+    harmless = ["lantern meadow quartz", prose(999), "no grumpf", "bleriot"]
+    assert scores(harmless, model).max() < THRESHOLD
 
 
 @pytest.mark.parametrize("values", [[], [0] * 4, [1] * 4, [None] * 4])
