@@ -42,7 +42,8 @@ def to_stream_clock(time: Column | str) -> Column:
 def with_real_times(rows: DataFrame, *times: str) -> DataFrame:
     """Take the columns ``times`` back from the stream clock. They are then no event times."""
     lead = _STREAM_CLOCK_LEAD // TICK
-    return rows.withColumns({time: F.timestamp_micros(F.unix_micros(time) - lead) for time in times})
+    real = {time: F.timestamp_micros(F.unix_micros(time) - lead) for time in times}
+    return rows.withColumns(real)
 
 
 def without_watermark(time: str) -> Column:

@@ -34,12 +34,15 @@ def forecast_inventory(hourly: DataFrame, start: date, days: int) -> DataFrame:
     It is the website's mean per day in the earlier rows of ``hourly``, which is read several
     times, spread over the day by a blend of its own rhythm and that of all websites.
     """
-    past = hourly.filter(F.col("hour_start") < F.lit(start)).withColumn("hour", F.hour("hour_start"))
+    past = hourly.filter(F.col("hour_start") < F.lit(start))
+    past = past.withColumn("hour", F.hour("hour_start"))
     per_day = past.groupBy(F.to_date("hour_start")).agg(F.sum("impressions").alias("rows"))
-    busy_days = per_day.filter(F.col("rows") >= _LEAST_SHARE_OF_A_DAY * per_day.agg(F.max("rows")).scalar())
+    busiest = per_day.agg(F.max("rows")).scalar()
+    busy_days = per_day.filter(F.col("rows") >= _LEAST_SHARE_OF_A_DAY * busiest)
     days_seen = busy_days.count()
     overall = dict(past.groupBy("hour").agg(F.sum("impressions")).collect())
-    common = [overall.get(hour, 0) / max(1, sum(overall.values())) for hour in range(_HOURS_PER_DAY)]
+    all_rows = max(1, sum(overall.values()))
+    common = [overall.get(hour, 0) / all_rows for hour in range(_HOURS_PER_DAY)]
 
     websites = (
         past.groupBy("website", "hour")
@@ -66,6 +69,7 @@ def inventory_forecast_query(
 ) -> DataFrame:
     """Forecast each website's hourly impressions from ``split`` on, beside the true counts."""
     hourly = materialize(hourly_impressions(read_feed(spark, data_dir, IMPRESSIONS)))
-    compared = forecast_inventory(hourly, split, days).join(hourly, ["website", "hour_start"], "left")
+    forecast = forecast_inventory(hourly, split, days)
+    compared = forecast.join(hourly, ["website", "hour_start"], "left")
     impressions = F.zeroifnull("impressions").alias("impressions")
     return compared.select("website", "hour_start", impressions, "forecast")

@@ -28,7 +28,8 @@ def expected_visits(chances: DataFrame, states: int) -> DataFrame:
             before ``states``. Every walk must be able to end.
     """
     steps = chances.select(F.col("row").cast("int"), F.col("column").cast("int"), "chance")
-    steps = steps.limit(MAX_STEPS + 1).toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    order = [("row", "ascending"), ("column", "ascending")]
+    steps = steps.limit(MAX_STEPS + 1).toArrow().sort_by(order)
     if len(steps) > MAX_STEPS:
         raise ValueError(f"the chain has more than {MAX_STEPS} different steps")
     source, target, chance = [column.to_numpy() for column in steps.columns]

@@ -122,7 +122,8 @@ def hot_requests(sides: Sequence[DataFrame]) -> DataFrame:
         fullest = F.array_position(loads, F.array_max(loads)) - 1
         return F.transform(lengths, lambda n, axis: F.when(axis == fullest, 2 * n).otherwise(n))
 
-    cells = F.least(2 * F.col("joined_rows") / hot_rows(spark), F.lit(4 * shuffle_partitions(spark)))
+    max_cells = F.lit(4 * shuffle_partitions(spark))
+    cells = F.least(2 * F.col("joined_rows") / hot_rows(spark), max_cells)
     halvings = F.sequence(F.lit(1), F.ceil(F.log2(cells)))
     lengths = F.aggregate(halvings, F.lit([1] * len(sides)), halve_fullest)
     return _oversized_requests(sides).select(REQUEST_ID, "sizes", lengths.alias("axis_lengths"))
@@ -131,7 +132,8 @@ def hot_requests(sides: Sequence[DataFrame]) -> DataFrame:
 def _oversized_requests(sides: Sequence[DataFrame]) -> DataFrame:
     """Ids are counted exactly: a sample would miss those with few rows in each of several sides."""
     ids = [rows.select(REQUEST_ID, F.lit(axis).alias("axis")) for axis, rows in enumerate(sides)]
-    sizes = [F.greatest(F.count_if(F.col("axis") == axis), F.lit(1.0)) for axis in range(len(sides))]
+    counts = [F.count_if(F.col("axis") == axis) for axis in range(len(sides))]
+    sizes = [F.greatest(count, F.lit(1.0)) for count in counts]
     return (
         having(reduce(DataFrame.union, ids), REQUEST_ID)
         .groupBy(REQUEST_ID)

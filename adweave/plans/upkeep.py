@@ -33,7 +33,7 @@ _PROFILE_FIELDS = ("user_age", "user_gender", "user_interests", "user_location")
 
 
 def append_spend_run(history: Table, bids: DataFrame, run_id: str) -> None:
-    """Append ``avg_spent`` over all of ``bids`` to ``history``, noting how many bids it has seen."""
+    """Append ``avg_spent`` over all of ``bids`` to ``history``, with the number of these bids."""
     seen = bids.agg(F.count("*")).scalar()
     history.append(metrics.avg_spent(clean_bids(bids)).withColumn("bids_seen", seen), run_id)
 

@@ -106,7 +106,7 @@ class Table:
         return self._write(rows, _REPLACE, write_id, order_by)
 
     def revise(self, rows: DataFrame, keys: DataFrame, write_id: str | None = None) -> str:
-        """Put ``rows`` in place of all whose ``revision_key`` is in ``keys``, rewriting no other."""
+        """Put ``rows`` in place of all whose ``revision_key`` is in ``keys``. No other is read."""
         return self._write(rows, _REVISE, write_id, revised_keys=keys)
 
     def fold(self) -> None:
@@ -146,7 +146,8 @@ class Table:
             key_schema = StructType([schema[REVISION_KEY]]).add("revised_by", "long")
             revised = self.spark.read.schema(key_schema).parquet(*folders, recursiveFileLookup=True)
             is_later = F.col("revised_by") > F.substring_index("write", "-", 1).cast("bigint")
-            rows = rows.join(revised, (rows[REVISION_KEY] == revised[REVISION_KEY]) & is_later, "anti")
+            same_key = rows[REVISION_KEY] == revised[REVISION_KEY]
+            rows = rows.join(revised, same_key & is_later, "left_anti")
         rows = rows.select(*schema.names)
         for name in schema.names:
             if name.startswith(_UNNAMED):
@@ -208,7 +209,8 @@ class Table:
             stored.write.parquet(str(draft), partitionBy=self.partition_by)
             if revised_keys is not None:
                 revised_by = F.lit(write.number).cast("bigint").alias("revised_by")
-                revised_keys.select(REVISION_KEY, revised_by).write.parquet(f"{draft}/{_REVISED_KEYS}")
+                numbered_keys = revised_keys.select(REVISION_KEY, revised_by)
+                numbered_keys.write.parquet(f"{draft}/{_REVISED_KEYS}")
             # Empty writes have no data file, and folder names don't tell a partition's type.
             (draft / _SCHEMA_FILE).write_json(stored.schema.jsonValue())
             target.publish(draft)

@@ -94,7 +94,8 @@ def listed_files(read: DataFrame) -> DataFrame:
 def empty_files(listed: DataFrame, read: DataFrame) -> DataFrame:
     """The ``listed`` files that gave no row to ``read``, with id, name and empty ``content``."""
     name = F.substring_index("path", "/", -1)
-    files = listed.withColumns({"file_id": _file_id("path"), "file_name": name, "content": F.lit("")})
+    described = {"file_id": _file_id("path"), "file_name": name, "content": F.lit("")}
+    files = listed.withColumns(described)
     return files.join(read.select("file_id"), "file_id", "left_anti").drop("path")
 
 

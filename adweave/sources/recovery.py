@@ -15,13 +15,17 @@ from adweave.sources.parsers import first_line, parse_csv_lines, read_records
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
+_BEFORE_FIRST_OBJECT = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*(?=\{)")
+_BEFORE_NEXT_OBJECT = re.compile(r"[ \t\r\n]*,[ \t\r\n]*(?=\{)")
+
 
 def recovered_records(rejected: DataFrame, feed: Feed) -> DataFrame:
     """``file_id`` and the typed columns of every record that the ``rejected`` files still hold."""
     files = rejected.select("file_id", "content")
     if feed.file_format == "json":
         return read_records(files.withColumn("content", _complete_objects("content")), feed)
-    return parse_csv_lines(_lines_in_declared_order(files, feed), feed).select("file_id", *feed.columns)
+    lines = _lines_in_declared_order(files, feed)
+    return parse_csv_lines(lines, feed).select("file_id", *feed.columns)
 
 
 def _lines_in_declared_order(files: DataFrame, feed: Feed) -> DataFrame:
@@ -54,9 +58,8 @@ def _complete_objects(content: str) -> Column:
 
     def mended(text: str) -> str:
         decoder = json.JSONDecoder(parse_constant=refuse, parse_int=str)
-        opening, comma = [re.compile(rf"[ \t\r\n]*{sign}[ \t\r\n]*(?=\{{)") for sign in (r"\[", ",")]
         end = 0
-        while lead := (comma if end else opening).match(text, end):
+        while lead := (_BEFORE_NEXT_OBJECT if end else _BEFORE_FIRST_OBJECT).match(text, end):
             try:
                 _, end = decoder.raw_decode(text, lead.end())
             except (ValueError, RecursionError):

@@ -54,7 +54,8 @@ def read_archives(spark: SparkSession, data_dir: str) -> Feeds:
 def _spread(files: DataFrame, data_dir: str, feed: Feed, *keys: str) -> DataFrame:
     """Parsing costs far more than a shuffle, and a scan's tasks get very unequal shares of it."""
     spark = files.sparkSession
-    needed = partitions_for(_TEXT_BYTES_PER_STORED_BYTE * stored_bytes(spark, data_dir, [feed.archive]))
+    stored = stored_bytes(spark, data_dir, [feed.archive])
+    needed = partitions_for(_TEXT_BYTES_PER_STORED_BYTE * stored)
     return files.repartition(max(spark.sparkContext.defaultParallelism, needed), *keys)
 
 

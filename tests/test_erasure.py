@@ -15,7 +15,8 @@ from tests.compare import assert_rows
 
 def test_an_interrupted_erasure_is_finished_and_leaves_no_file_behind(spark, tmp_path, monkeypatch):
     shown = [impression(user_id="adult"), impression(user_id="child")]
-    feeds = read_feeds(spark, write_feeds(tmp_path, shown, bids=[bid(user_id="child", user_age=17)]))
+    bids = [bid(user_id="child", user_age=17)]
+    feeds = read_feeds(spark, write_feeds(tmp_path, shown, bids=bids))
     tables = result_tables(spark, f"{tmp_path}/out")
     tables |= {feed.table: Table(spark, f"{tmp_path}/out/{feed.table}") for feed in FEEDS}
     store_all(tables, feeds, F.lit(0.5), "build")

@@ -90,7 +90,8 @@ def assert_expected(tables):
 
 
 def stream(spark, paths, lookback=None, **options):
-    return run_job(spark, paths, "streaming", lookback, None, StreamOptions(total_bytes=0, **options))
+    small = StreamOptions(total_bytes=0, **options)
+    return run_job(spark, paths, "streaming", lookback, options=small)
 
 
 def served(**times):
@@ -176,7 +177,8 @@ def test_an_open_job_is_current_after_an_empty_start_a_failure_and_a_stop(
 def test_an_open_job_keeps_to_a_lookback_that_it_is_given(spark, tmp_path, paths):
     deliver(tmp_path, *served(early=at(0), close=at(9)))
     stream(spark, paths, timedelta(hours=1))
-    deliver(tmp_path, [impression(name, at(69), user_id=f"{name} again") for name in ("early", "close")])
+    again = [impression(name, at(69), user_id=f"{name} again") for name in ("early", "close")]
+    deliver(tmp_path, again)
 
     tables = stream(spark, paths)
 

@@ -109,7 +109,8 @@ def test_the_stream_fills_prices_as_a_batch_would(spark, awkward_dir, tmp_path):
 
 def test_the_inventory_forecast_beats_a_flat_mean(spark, large_sample_dir):
     flat = f"""
-        SELECT website, count(*) * 3600 / epoch('{TRAINING_ENDS}' - min(min(event_timestamp)) OVER ())
+        SELECT website,
+               count(*) * 3600 / epoch('{TRAINING_ENDS}' - min(min(event_timestamp)) OVER ())
         FROM ad_impressions WHERE {EARLIER} AND website IS NOT NULL GROUP BY website"""
     means = dict(duck(large_sample_dir, flat).fetchall())
     hours = inventory_forecast_query(spark, large_sample_dir).toPandas()

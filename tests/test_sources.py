@@ -116,7 +116,7 @@ def test_a_json_number_in_a_text_column_keeps_its_text(spark, tmp_path):
 
 
 def test_rejected_files_give_up_their_records_once(spark, tmp_path):
-    cut_off = ' [{"user_id": "a", "ad_campaign_id": 1.50},\n{"timestamp": "2024-12-31 12:00:00"}, {"u'
+    cut_off = ' [{"user_id":"a", "ad_campaign_id":1.50},\n{"timestamp": "2024-12-31 12:00:00"}, {"u'
     impressions = [cut_off, '[{"user_id": "b"}, 7, {}]', '[{}, {"a": NaN}]', "{}", "", "[{}]"]
     conversions = [
         'bid_req_id,extra,user_id,user_id\r\nr1,x,"c,""d""",other\r\n  \r\n"open,,e\n,\n',

@@ -150,7 +150,8 @@ def test_a_replay_that_is_left_open_matches_rows_of_the_next_call(replay):
 def test_an_open_join_without_a_lookback_finds_a_bid_of_any_age(replay):
     query = replays.stream_user_profile_query
     replay(partial(query, final=False), bids=[bid(), bid("other", at(days=8))])
-    assert_rows(replay(query, impressions=[impression(time=at(days=9))]).select("user_age"), [(30,)])
+    profiles = replay(query, impressions=[impression(time=at(days=9))])
+    assert_rows(profiles.select("user_age"), [(30,)])
 
 
 def test_a_late_bid_still_changes_its_spend_window(replay):

@@ -60,7 +60,7 @@ example(
     "interest_performance",
     [("c1", "thé", 2, 1, 2.0), ("c1", "jazz", 1, 0, 0.0)],
     converted=[conversion(time=at(days=9))],
-    bids=[bid(user_interests=" THÉ ,thé,,"), bid("r2", user_interests="jazz,thé"), *[bid("r3")] * 2],
+    bids=[bid(user_interests=" THÉ ,thé,"), bid("r2", user_interests="jazz,thé"), *[bid("r3")] * 2],
 )
 example(
     "top_creatives",
@@ -135,25 +135,33 @@ example(
 example(
     "campaign_lift",
     [("c1", 2, 2, 2, 1, 0.5, 0.5 / sqrt(0.75 * 0.25))],
-    shown=[*[impression(user_id=user) for user in "abz"], impression(time=at() + TICK, user_id="c")],
+    shown=[*[impression(user_id=who) for who in "abz"], impression(time=at() + TICK, user_id="c")],
     converted=[*[conversion(user_id=user) for user in "abc"], conversion(time=at(-1), user_id="d")],
     bids=[bid(user_id=user) for user in [*"abcd", ANONYMOUS_USER]],
 )
 example(
     "identity_clusters",
     [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)],
-    shown=[impression("r1", user_id="c"), impression("r2", user_id="c"), impression("r3", user_id="d")],
+    shown=[impression(f"r{n}", user_id=user) for n, user in enumerate("ccd", start=1)],
     converted=[conversion("r2", user_id="a")],
     bids=[bid("r1", user_id="b"), *[bid(each, user_id=ANONYMOUS_USER) for each in ("r1", "r3")]],
 )
 example(
     "user_location_history",
-    [("u1", 1, "A", at(0), at(2), 2), ("u1", 2, "B", at(2), at(3), 1), ("u1", 3, "A", at(3), None, 1)],
+    [
+        ("u1", 1, "A", at(0), at(2), 2),
+        ("u1", 2, "B", at(2), at(3), 1),
+        ("u1", 3, "A", at(3), None, 1),
+    ],
     bids=[bid(time=at(int(n)), user_location=place) for n, place in "0A 1A 2A 2B 3A".split()],
 )
 example(
     "spend_band_transitions",
-    [("low", "moderate", 1, 1, 1.0), ("moderate", "moderate", 1, 1, 0.5), ("moderate", "high", 1, 1, 0.5)],
+    [
+        ("low", "moderate", 1, 1, 1.0),
+        ("moderate", "moderate", 1, 1, 0.5),
+        ("moderate", "high", 1, 1, 0.5),
+    ],
     bids=[bid(time=at(days=n), bid_price=price) for n, price in enumerate([0.39, 0.4, 0.69, 0.7])],
 )
 example(
