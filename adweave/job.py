@@ -183,9 +183,11 @@ def repair_late_rows(spark: SparkSession, paths: JobPaths) -> dict[str, Table]:
 
     Stop the job first, as a table takes one writer at a time. It can go on afterwards.
     """
+    if not Location(spark, paths.checkpoint_dir).exists():
+        raise FileNotFoundError(paths.checkpoint_dir)
     run = StreamRun(spark, paths.checkpoint_dir)
-    if not (run.is_pinned("stays_open") and run.pinned("stays_open", bool)):
-        raise ValueError(f"{paths.checkpoint_dir} isn't the checkpoint of a job that stays open")
+    if not run.pinned("stays_open", lambda: True):
+        raise ValueError(f"the job in {paths.output} was final from the start and has ended")
     tables = paths.result_tables(spark)
     LiveResults(spark, paths.output, tables, pinned_rule(run, None)).repair()
     return tables
