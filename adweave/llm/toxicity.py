@@ -47,10 +47,10 @@ _SEED_CHANCE = 0.22
 
 _MAX_LEARNED = 50_000
 
-# Of the texts with an insult, at least the first share are toxic. Below the second, it is also an
-# everyday word, and weighs no more than a seed.
+# Of the texts with an insult, at least the first share are toxic. Unless one more clean text
+# would leave the second, it may be an everyday word too, and weighs no more than a seed.
 _MIN_TOXIC_SHARE = 0.6
-_SURE_SHARE = 0.87
+_SURE_SHARE = 0.95
 
 # A gain in log-likelihood that chance rarely gives to any of a hundred thousand words.
 _MIN_GAIN = 11.0
