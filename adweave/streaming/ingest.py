@@ -13,7 +13,7 @@ from adweave.sources.files import empty_files, read_whole_files
 from adweave.sources.parsers import cut_long_files, inspect_files, read_records
 from adweave.streaming.runs import MicroBatch, StreamRun
 
-_LEDGER_SCHEMA = f"""feed string, file_id bigint, file_name string, {LANDED_AT} timestamp,
+_LEDGER = f"""feed string, file_id bigint, file_name string, {LANDED_AT} timestamp,
     digest string, status string, reason string, records bigint"""
 
 
@@ -52,14 +52,17 @@ def start_ingest(
         pieces = cut_long_files(loaded.drop("file_name"), feed).repartition("file_id", "piece")
         records.append(read_records(pieces.drop("piece"), feed), batch.write_id)
 
-    if not ledger.exists():
-        ledger.append(run.spark.createDataFrame([], _LEDGER_SCHEMA).limit(0))
     run.start(name, read_whole_files(run.spark, folder, streaming=True), load)
 
 
+def read_ledger(ledger: Table) -> DataFrame:
+    """The ledger's rows, of which there are none before the first file."""
+    return ledger.read() if ledger.exists() else ledger.spark.createDataFrame([], _LEDGER).limit(0)
+
+
 def _ledger_entries(inspected: DataFrame, feed: Feed, ledger: Table) -> DataFrame:
     arrival = F.struct(F.lit(True).alias("is_new"), LANDED_AT, "file_id")
-    known = ledger.read().filter((F.col("feed") == feed.name) & (F.col("status") == "loaded"))
+    known = read_ledger(ledger).filter((F.col("feed") == feed.name) & (F.col("status") == "loaded"))
     earlier = known.join(inspected, "digest", "left_semi")
     copies = inspected.select("digest", arrival.alias("arrival")).union(
         earlier.select("digest", arrival.withField("is_new", F.lit(False)))
