@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,7 @@ class Layout:
         return tokens if tokens.bit_count() == 1 else self.window
 
 
-@dataclass(frozen=True)
-class Piece:
+class Piece(NamedTuple):
     """The ``ids`` from ``start`` on of a document with ``doc_tokens`` in all."""
 
     doc_id: int | None
@@ -96,7 +96,7 @@ class OpenWindows:
         size = self._layout.window
         for start in range(0, document.doc_tokens, size):
             piece = document.part(start, start + size)
-            level = self.best_level(len(piece.ids))
+            level = self.best_level(len(piece.ids)) if len(piece.ids) < size else 0
             window = [*self._take(level), piece] if level else [piece]
             level += len(piece.ids)
             if level == size:

@@ -8,7 +8,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, models, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models
+from tokenizers.pre_tokenizers import ByteLevel
 
 from adweave.llm.arrays import binary_array, bytes_of, offsets_of, portions
 from adweave.llm.texts import Tokens
@@ -18,7 +20,17 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _MAX_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
-_BYTES_PER_CALL = 4_096
+_BYTES_PER_CALL = 2_048
+
+# A word of letters below U+0800, on which all recent versions of Unicode agree.
+_ONLY_LETTERS = r"\A ?[^\PL\x{800}-\x{10FFFF}]+\z"
+
+# A byte that UTF-8 never has, so that no merge takes it in.
+_SEPARATOR = b"\xff"
+
+# Byte-level BPE writes a printable byte as itself, and the others as the characters from U+0100.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SYMBOL_OF_BYTE = [chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256)]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -39,13 +51,14 @@ class TokenEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(self._tokenizer)
+        self._by_word = _is_plain_byte_level(self._tokenizer)
+        self._merger = Tokenizer(self._tokenizer.model)
         self._remembered: dict[bytes, bytes] = {}
         self._remembered_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their offsets."""
-        if self._token_bytes is None:
+        if not self._by_word:
             each = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of(list(map(len, each)))
         words = _unmergeable_pieces(texts)
@@ -58,63 +71,60 @@ class TokenEncoder:
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
-        words, (data, offsets) = distinct.to_numpy(zero_copy_only=False), bytes_of(distinct)
+        words = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._remembered.get, words), object, len(words))
-        is_new, sizes = ~ids.astype(bool), np.diff(offsets)
-
-        # A call costs more than a word, so words that can't merge with the one before share one.
-        is_joinable = _word_starts(data)[offsets[:-1]] & (sizes > 1)
-        joinable = np.flatnonzero(is_new & is_joinable)
-        for some in portions(sizes[joinable], _BYTES_PER_CALL):
-            ids[joinable[some]] = self._ids_of_each(words[joinable[some]], sizes[joinable[some]])
-        for at in np.flatnonzero(is_new & ~is_joinable):
+        new, sizes = np.flatnonzero(~ids.astype(bool)), pc.binary_length(distinct).to_numpy()
+
+        is_letters = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _ONLY_LETTERS)
+        letters, others = [new[is_letters.to_numpy(False) == wanted] for wanted in (True, False)]
+        for some in portions(sizes[letters], _BYTES_PER_CALL):
+            ids[letters[some]] = self._merged(words[letters[some]])
+        for at in others:
             ids[at] = self._ids(words[at].decode()).tobytes()
 
-        self._remembered.update(zip(words[is_new], ids[is_new]))
-        self._remembered_bytes += (_BYTES_PER_ENTRY + 3 * sizes[is_new]).sum()
+        self._remembered.update(zip(words[new], ids[new]))
+        self._remembered_bytes += (_BYTES_PER_ENTRY + 3 * sizes[new]).sum()
         return pa.array(ids, pa.large_binary())
 
-    def _ids_of_each(self, words: Sequence[bytes], sizes: np.ndarray) -> np.ndarray:
-        ids = self._ids(b"".join(words).decode())
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
-        return binary_array(ids, cuts * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+    def _merged(self, words: Sequence[bytes]) -> np.ndarray:
+        """The ids of each of ``words``, which need no splitting, from one call to the model."""
+        spelled = _SEPARATOR.join([*words, b""]).decode("latin-1").translate(_SYMBOL_OF_BYTE)
+        ids = np.array(self._merger.encode_batch_fast([spelled])[0].ids, ID_TYPE)
+        ends = np.flatnonzero(ids == ids[-1])
+        offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+        return binary_array(ids[ids != ids[-1]], offsets).to_numpy(zero_copy_only=False)
 
 
-def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id stands for, or None unless it is plain byte-level BPE."""
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     model, splitter, vocabulary = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_vocab()
-    is_plain = (
+    return (
         isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and all(letter in vocabulary for letter in splitter.alphabet())
+        and all(symbol in vocabulary for symbol in _SYMBOL_OF_BYTE)
+        and "".join(vocabulary).count(_SYMBOL_OF_BYTE[ord(_SEPARATOR)]) == 1
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    if not is_plain:
-        return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return sizes
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte, and one past the end, whether it is a space that a word follows."""
-    # No white space begins with these bytes in UTF-8, though some does with C2 and E1 to E3.
-    is_word = (data > 32) & (data < 128) | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[:-2] = (data[:-1] == ord(" ")) & is_word[1:]
-    return is_start
 
 
 def _unmergeable_pieces(texts: pa.Array) -> Tokens:
-    """Cut before a space that a word follows, and between a letter and a sign or line end."""
+    """Cut before a word's space, after a lone line end, and between a letter and a sign."""
     data, text_offsets = bytes_of(texts)
     is_ascii, is_letter = data < 128, (data | 32) - np.uint8(ord("a")) < 26
-    is_start = _word_starts(data)
-    is_start[1:-1] |= is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    is_sign, is_visible = is_ascii & ~is_letter, is_ascii & (data > 32)
+    # In UTF-8, all that begins with C3 is a letter but for two signs, and white space beyond ASCII
+    # begins with C2 or E1 to E3.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
+    begins_word = is_visible | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
+
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data[:-1] == ord(" ")) & begins_word[1:]
+    is_start[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & begins_word[2:]
+    is_start[1:-1] |= is_letter[:-1] & is_sign[1:]
     is_start[text_offsets] = True
     starts = np.flatnonzero(is_start[:-1])
     return Tokens.cut(data, starts, np.searchsorted(starts, text_offsets))

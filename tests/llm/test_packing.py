@@ -16,7 +16,7 @@ from adweave.llm.token_ids import TokenEncoder, read_tokenizer
 from tests.llm.build import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　 '.,-1é書ßΩ\U0001f600́", " ", "  "]
-FRAGMENTS += ["the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>"]
+FRAGMENTS += ["the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>", ".\n", "×", "÷", "ÿ", "\0", "\x7f"]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,7 @@ def packed(sizes, layout):
     return [[len(piece.ids) for piece in window] for window in [*added, *windows.finish()]]
 
 
-@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@settings(deadline=None, database=None, derandomize=True, max_examples=1_000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
     assert ids_per_text(encoder, texts) == list(map(plain_ids, texts))
