@@ -213,23 +213,28 @@ def find_secrets(
     return map_texts(docs, lambda texts: [pa.array(model.spans(texts), _SPANS)], schema, keep)
 
 
-def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with one ``mask`` for each stretch that ``spans`` cover. Null stays null."""
+def mask_secrets(
+    docs: DataFrame, model: SecretModel, keep: Sequence[str] = ("doc_id",), mask: str = "[SECRET]"
+) -> DataFrame:
+    """As ``find_secrets``, but with ``masked`` instead of the spans.
 
-    def state(done: Column, end: Column) -> Column:
-        return F.struct(done.alias("done"), end.cast("long").alias("end"))
+    That is the text with one ``mask`` for each stretch that spans cover, or null if it has none.
+    """
 
-    def cover(so_far: Column, span: Column) -> Column:
-        before = F.substr(text, so_far["end"] + 1, span["start"] - so_far["end"])
-        masked = F.concat(so_far["done"], before, F.lit(mask))
-        done = F.when(span["start"] >= so_far["end"], masked).otherwise(so_far["done"])
-        return state(done, F.greatest(so_far["end"], span["end"]))
+    def masked(text: pa.Scalar, spans: Sequence[tuple[str, int, int]]) -> str | None:
+        if not spans:
+            return None
+        content, kept, covered = text.as_py(), [], 0
+        for _, start, end in spans:
+            if start >= covered:
+                kept.append(content[covered:start])
+            covered = max(covered, end)
+        return mask.join([*kept, content[covered:]])
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(text, so_far["end"] + 1))
+    def of_block(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(map(masked, texts, model.spans(texts)), pa.string())]
 
-    masked = F.aggregate(spans, state(F.lit(""), F.lit(0)), cover, finish)
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    return map_texts(docs, of_block, "masked string", keep)
 
 
 def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ import string
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from adweave.llm.corpus import read_table
 from adweave.llm.secrets import (
     bootstrap_samples,
     find_secrets,
     fit_secret_model,
-    redacted,
+    mask_secrets,
     secret_scan_query,
 )
 from tests.llm.build import ODD_TEXTS, by_id, documents
@@ -78,11 +77,12 @@ def test_the_labels_decide_what_is_random(spark):
 def test_masking_covers_overlapping_spans_once_and_spares_odd_texts(spark, model):
     leaks = [f"書 token={HEX} and {KEY}.", "word " * 300_000 + KEY]
     docs = documents(spark, [*ODD_TEXTS, *leaks], ids=[0, 1, 2, 3, 4, 5, 6, 7, 7, 8, 9, None])
-    scanned = find_secrets(docs, model, keep=["doc_id", "text", "spans"])
 
-    masked = by_id(scanned.select("doc_id", redacted(F.col("text"), F.col("spans"), "#")))
+    found = by_id(find_secrets(docs, model, keep=["doc_id", "spans"]))
+    masked = [row.masked for row in by_id(mask_secrets(docs, model, mask="#"))]
 
-    assert [text for _, text in masked] == [*ODD_TEXTS, "書 token=# and #.", "word " * 300_000 + "#"]
+    assert [len(row.spans) for row in found] == [0] * len(ODD_TEXTS) + [3, 1]
+    assert masked == [None] * len(ODD_TEXTS) + ["書 token=# and #.", "word " * 300_000 + "#"]
 
 
 def test_without_samples_only_the_rules_apply(spark):
