@@ -16,7 +16,7 @@ from adweave.llm.corpus import DOCUMENT_COLUMNS, read_table, store
 from adweave.llm.language import UNDETERMINED, fit_prototypes, identify_languages
 from adweave.llm.mixing import document_sizes, even_weights, mix
 from adweave.llm.packing import pack_documents, pieces_of
-from adweave.llm.secrets import bootstrap_samples, find_secrets, fit_secret_model, redacted
+from adweave.llm.secrets import bootstrap_samples, fit_secret_model, mask_secrets
 from adweave.llm.simhash import near_duplicates
 from adweave.session import session_builder
 from adweave.sinks.scratch import working_copies
@@ -47,10 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and count the characters anew. All rows stay, and clean ones unchanged."""
-    scanned = find_secrets(docs, fit_secret_model(bootstrap_samples(docs)), keep=DOCUMENT_COLUMNS)
-    masked = scanned.withColumn("text", redacted(F.col("text"), F.col("spans")))
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    scanned = mask_secrets(docs, fit_secret_model(bootstrap_samples(docs)), keep=DOCUMENT_COLUMNS)
+    text, n_chars = F.coalesce("masked", "text"), F.coalesce(F.length("masked"), "n_chars")
+    return scanned.withColumns({"text": text, "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
