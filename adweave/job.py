@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from adweave.feeds import FEEDS, Feed, Feeds
 from adweave.operators import metrics, validation
 from adweave.operators.cleaning import clean_feeds
-from adweave.operators.matching import MatchRule, join_feeds
+from adweave.operators.match_counts import count_matches, multiplying_requests
+from adweave.operators.matching import DEFAULT_RULE, MatchRule, join_on_grid
+from adweave.operators.request_grid import RequestGrid
 from adweave.session import in_parallel, make_room_for, scoped_settings
 from adweave.sinks.folders import Location
 from adweave.sinks.result_tables import highest_spend_first, result_tables
-from adweave.sinks.scratch import materialize, scratch_folder
+from adweave.sinks.scratch import materialize, working_copies
 from adweave.sinks.tables import Table
 from adweave.sources.files import listed_files, parse_folder, read_folder, with_empty_files
 from adweave.sources.parsers import records_of
@@ -103,7 +105,7 @@ def _run_batch(spark: SparkSession, paths: JobPaths, rule: MatchRule, run_id: st
     tables = paths.result_tables(spark)
     listed: dict[Feed, DataFrame] = {}
     make_room_for(spark, sum(Location(spark, paths.folder_of(feed)).size() for feed in FEEDS))
-    with scratch_folder(spark) as scratch, scoped_settings(spark, _SMALL_FILES):
+    with working_copies(spark) as scratch, scoped_settings(spark, _SMALL_FILES):
 
         def parse(feed: Feed) -> DataFrame:
             text = read_folder(spark, paths.folder_of(feed), feed)
@@ -120,8 +122,12 @@ def _run_batch(spark: SparkSession, paths: JobPaths, rule: MatchRule, run_id: st
             tables["avg_spent"].append(metrics.avg_spent(feeds.bids), run_id, highest_spend_first())
 
         def write_joined_results() -> None:
-            joined = join_feeds(feeds, rule, scratch).select(*metrics.JOINED_COLUMNS)
-            built = metrics.joined_results(materialize(joined, scratch))
+            grid = RequestGrid.fit(feeds)
+            joined = join_on_grid(feeds, rule, grid).select(*metrics.JOINED_COLUMNS)
+            counted = None
+            if rule == DEFAULT_RULE and multiplying_requests(grid) is not None:
+                counted = materialize(count_matches(feeds, grid=grid))
+            built = metrics.joined_results(materialize(joined), counted)
             in_parallel(spark, lambda name: tables[name].append(built[name], run_id), built)
 
         parsed = Feeds(*in_parallel(spark, parse, FEEDS))

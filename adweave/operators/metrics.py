@@ -195,7 +195,10 @@ user_performance = WindowReport(
 WINDOW_REPORTS = (funnel, campaign_ctr, website_conversion_rate, user_performance)
 
 
-def joined_results(joined: DataFrame) -> dict[str, DataFrame]:
-    """The five results below the join, by name."""
-    windowed = {report.name: report(joined) for report in WINDOW_REPORTS}
+def joined_results(joined: DataFrame, counted: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five results below the join, by name. Those that only count can use ``count_matches``."""
+    windowed = {
+        report.name: report(joined if counted is None or report.lists_conversions else counted)
+        for report in WINDOW_REPORTS
+    }
     return {"user_profile": user_profile(joined), **windowed}

@@ -43,13 +43,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def working_copies(spark: SparkSession) -> Iterator[None]:
+def working_copies(spark: SparkSession) -> Iterator[str]:
     """Remove all the working folders that ``spark`` makes within a ``with`` block when it ends.
 
     A query's result is read from such folders, so write or collect it inside the block.
     """
     with scratch_folder(spark) as folder, scoped_settings(spark, {_SCOPE_SETTING: folder}):
-        yield
+        yield folder
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

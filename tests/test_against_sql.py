@@ -16,6 +16,8 @@ from tests.compare import assert_matches_sql, sql_of
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 WITH_HOT_KEY_PLANS = [
+    "batch_job",
+    "streaming_job_live",
     "attribution_join",
     "enriched_impressions",
     "funnel",
