@@ -16,7 +16,7 @@ from adweave.llm.token_ids import TokenEncoder, read_tokenizer
 from tests.llm.build import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　 '.,-1é書ßΩ\U0001f600́", " ", "  "]
-FRAGMENTS += ["the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>", ".\n", "×", "÷", "ÿ", "\0", "\x7f"]
+FRAGMENTS += [*"×÷ÿ\0\x7f", "the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>", ".\n"]
 
 
 @pytest.fixture(scope="module")
