@@ -116,7 +116,8 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
     """Write archived ``files`` out as they were delivered, into the new folder ``folder``.
 
     The folder appears in one step, so a stream that watches its parent gets all files at once.
-    Files are named by landing time and id, as senders' names need be neither unique nor safe.
+    Files are named by landing time and id, as senders' names need be neither unique nor safe, and
+    lie in one sub-folder per landing day.
     """
     target = Location(files.sparkSession, folder)
     draft = target.draft().make_folder()
@@ -129,14 +130,17 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
         # Two attempts at one task mustn't cut each other's files short.
         upload = f"{root}/_{uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
+            for day in batch["day"].unique():
+                file_system.create_dir(f"{root}/{day}")
+            for day, name, content in zip(*batch.columns):
                 with file_system.open_output_stream(upload) as file:
                     file.write(content.as_buffer())
-                file_system.move(upload, f"{root}/{name}.{suffix}")
+                file_system.move(upload, f"{root}/{day}/{name}.{suffix}")
             yield batch.select(["name"])
 
     name = F.concat_ws(".", F.unix_micros(LANDED_AT), "file_id")
-    written = files.select(name.alias("name"), "content").mapInArrow(write, "name string")
+    placed = files.select(F.to_date(LANDED_AT).alias("day"), name.alias("name"), "content")
+    written = placed.mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()
     target.publish(draft)
 
