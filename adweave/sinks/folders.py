@@ -30,6 +30,11 @@ class Location:
         """The full address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address by which tasks reach this path through ``pyarrow.fs``."""
+        return self.uri.replace("s3a://", "s3://")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.session import is_local, scoped_settings
+from adweave.session import is_local
 from adweave.sinks.folders import Location
 
-_SCOPE_SETTING = "spark.adweave.workingCopies"
+_scope: ContextVar[str | None] = ContextVar("working_copies", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``."""
-    parent = spark.conf.get(_SCOPE_SETTING, None) or _shared_root(spark)
+    parent = _scope.get() or _shared_root(spark)
     return f"{parent.rstrip('/')}/adweave-{uuid4().hex}"
 
 
@@ -44,12 +45,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def working_copies(spark: SparkSession) -> Iterator[str]:
-    """Remove all the working folders that ``spark`` makes within a ``with`` block when it ends.
+    """Remove all the working folders that are made within a ``with`` block when it ends.
 
-    A query's result is read from such folders, so write or collect it inside the block.
+    A query's result is read from such folders, so write or collect it inside the block. Those of
+    other threads on the same session aren't touched.
     """
-    with scratch_folder(spark) as folder, scoped_settings(spark, {_SCOPE_SETTING: folder}):
-        yield folder
+    with scratch_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield folder
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

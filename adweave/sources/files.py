@@ -121,7 +121,7 @@ def restore_files(files: DataFrame, feed: Feed, folder: str) -> None:
     """
     target = Location(files.sparkSession, folder)
     draft = target.draft().make_folder()
-    uri, suffix = draft.uri.replace("s3a://", "s3://"), feed.file_format
+    uri, suffix = draft.arrow_uri, feed.file_format
 
     def write(batches):
         from pyarrow.fs import FileSystem

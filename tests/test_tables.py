@@ -1,5 +1,6 @@
 """Stored tables: whole writes, safe repeats, partitions, and what may be removed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from adweave.session import in_parallel
 from adweave.sinks.folders import Location
 from adweave.sinks.publishing import Publisher
-from adweave.sinks.scratch import materialize, new_folder, scratch_folder
+from adweave.sinks.scratch import materialize, new_folder, scratch_folder, working_copies
 from adweave.sinks.tables import REVISION_KEY, Table
 from tests.compare import assert_rows, rows
 
@@ -137,6 +139,15 @@ def test_a_scratch_folder_takes_only_its_own_copies_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_scope_removes_the_copies_of_its_own_work_but_not_of_other_threads(spark):
+    def copy(_=None):
+        return Location(spark, materialize(spark.range(1).coalesce(1)).inputFiles()[0])
+
+    with working_copies(spark), ThreadPoolExecutor() as elsewhere:
+        own, other = [copy(), *in_parallel(spark, copy, [0])], elsewhere.submit(copy).result()
+    assert other.exists() and not any(file.exists() for file in own)
+
+
 def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
