@@ -66,7 +66,7 @@ def fit_trie_model(
     spark = docs.sparkSession
     word_counts = store(count_words(docs))
     vocabulary = Vocabulary.of_counts(word_counts, docs.count(), max_ids, max_listed)
-    folder = Location(spark, new_folder(spark)).make_folder().uri
+    folder = Location(spark, new_folder(spark)).make_folder().arrow_uri
     with scratch_folder(spark) as scratch:
         counted = CountModel.train(docs, vocabulary, shard_tokens, scratch)
         smoothing = counted.smoothing
