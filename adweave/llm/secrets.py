@@ -74,14 +74,18 @@ class SecretModel:
         transitions, value_of = _transitions(values)
         return np.bincount(value_of, self.log_ratios[transitions], len(values))
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """The spans of each text, as ``find_secrets`` describes them."""
+    def spans(self, texts: pa.Array, with_names: bool = True) -> list[list[tuple[str, int, int]]]:
+        """The spans of each text, as ``find_secrets`` describes them.
+
+        Args:
+            with_names: Whether an assignment's span begins at its name rather than its value.
+        """
         found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
         for kind, (pattern, min_length) in enumerate(RULES.values()):
             for row, match in _matches(texts, pattern):
                 start, end = match.span(match.lastindex)
                 if end - start >= min_length:
-                    found[row].append((start, kind, end))
+                    found[row].append((match.start() if with_names else start, kind, end))
         for row, candidates in self._random_runs(texts).items():
             found[row] += [(a, len(RULES), b) for a, b in _uncovered(candidates, found[row])]
         return [[(_KINDS[kind], a, b) for a, kind, b in sorted(spans)] for spans in found]
@@ -205,7 +209,7 @@ def find_secrets(
     Returns:
         One row per row of ``docs``, repeated ones too, with the ``keep`` columns and no other of
         its own, and ``spans``: the ``kind``, ``start`` and exclusive ``end`` of each secret in code
-        points, by start and then in the order of ``RULES``. An assignment's span is its value.
+        points, by start and then in the order of ``RULES``. A rule's span is its whole match.
         Spans of different rules may overlap; the model adds those that no rule's span covers. A
         null or empty text has none.
     """
@@ -219,6 +223,7 @@ def mask_secrets(
     """As ``find_secrets``, but with ``masked`` instead of the spans.
 
     That is the text with one ``mask`` for each stretch that spans cover, or null if it has none.
+    The name in an assignment stays.
     """
 
     def masked(text: pa.Scalar, spans: Sequence[tuple[str, int, int]]) -> str | None:
@@ -232,7 +237,7 @@ def mask_secrets(
         return mask.join([*kept, content[covered:]])
 
     def of_block(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(map(masked, texts, model.spans(texts)), pa.string())]
+        return [pa.array(map(masked, texts, model.spans(texts, with_names=False)), pa.string())]
 
     return map_texts(docs, of_block, "masked string", keep)
 

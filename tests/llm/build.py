@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "One",
     "one  TWO",
     "12 34 ?!",
-    "ÉTÉ été İ ſ\x1c\x00 書 \U0001f600 end",
+    "ÉTÉ été\u00a0İ ſ\x1c\x00 書 \U0001f600 end",
     "the same words " * 3,
     "the same words " * 3,
     "x" * 20_000,

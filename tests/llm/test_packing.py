@@ -15,7 +15,7 @@ from adweave.llm.packing import Layout, OpenWindows, Piece, pack_documents, piec
 from adweave.llm.token_ids import TokenEncoder, read_tokenizer
 from tests.llm.build import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　 '.,-1é書ßΩ\U0001f600́", " ", "  "]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000\u1680'.,-1é書ßΩ\U0001f600\u0301", " ", "  "]
 FRAGMENTS += [*"×÷ÿ\0\x7f", "the", "Ab", "'s", "'ll", "'r", "e", "<|endoftext|>", ".\n"]
 
 

@@ -21,13 +21,13 @@ HEX = "0123456789abcdef" * 2
 KEY = "q7Zp2XvK9mWb4RjT8yHc3NfL"
 
 RULE_CASES = {
-    "é\U0001f600 PassWord = 'hunter22'": [("assign", 15, 23)],
-    '{"api_key":"1234567"} apikey=12345678': [("assign", 29, 37)],
+    "é\U0001f600 PassWord = 'hunter22'": [("assign", 3, 23)],
+    '{"api_key":"1234567"} apikey=12345678': [("assign", 22, 37)],
     "token: token: abcdefgh": [],
-    "toKen=abcdefgh secret\t=abcdefgh": [],
+    "to\u212aen=abcdefgh secret\t=abcdefgh": [],
     "AKIA" + "A" * 11 + " AKIA" + "A" * 12: [("access", 16, 32)],
     f"{HEX[1:].replace('a', '0').replace('bcdef', '11111')} secret={HEX}": [
-        ("assign", 39, 71),
+        ("assign", 32, 71),
         ("hex", 39, 71),
     ],
 }
@@ -98,7 +98,7 @@ def test_the_report_digests_the_spans_of_the_rules_alone(spark, sample_dir, tmp_
 
     first, *others = by_id(secret_scan_query(spark, str(tmp_path)))
 
-    base = "assign:6:38,hex:6:38"
+    base = "assign:0:38,hex:6:38"
     digest = hashlib.sha256(base.encode()).hexdigest()
     assert first == (-1, 1, 0, 1, digest, f"{base},random:39:63", 1)
     assert sum(row.n_assign for row in others) > 0 == sum(row.n_random for row in others)
