@@ -30,7 +30,7 @@ from adweave.sources.deliveries import in_landing_order, pending_deliveries
 from adweave.sources.files import as_archived, listed_files, read_whole_files, restore_files
 from adweave.sources.tables import read_archive, read_feed, read_feeds, stored_bytes
 from adweave.streaming import lateness, monitors, outputs
-from adweave.streaming.ingest import start_ingest
+from adweave.streaming.ingest import read_ledger, start_ingest
 from adweave.streaming.runs import StreamOptions, StreamRun
 
 _FILLED_PRICE_COLUMNS = (REQUEST_ID, "user_id", BIDS.time_column, "bid_price", "was_missing")
@@ -196,7 +196,7 @@ def stream_ingest_files_query(
             _restore_new_files(read_archive(spark, data_dir, feed), feed, inbox)
             records = output_table(spark, out_dir, feed.name)
             start_ingest(run, str(inbox), feed, records, ledger, as_archived)
-    return ledger.read().select("feed", "file_id", "status", "records")
+    return read_ledger(ledger).select("feed", "file_id", "status", "records")
 
 
 def stream_dedup_conversions_query(
