@@ -71,14 +71,17 @@ def test_the_composition_does_what_its_stages_do_in_turn():
 
 
 def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
-    clean = [prose(n) for n in range(200)]
-    toxic = [f"{prose(n)} {['zorblax', 'grumpf'][n % 2]}" for n in range(200, 230)]
-    toxic += [f"{prose(n)} blergh{n}" for n in range(300, 1_000, 50)]
-    copies = [f"zorblax lantern meadow quartz {prose(230)} {n}" for n in range(26)]
-    docs = documents(spark, [*clean, *toxic, *copies, *ODD_TEXTS])
+    clean = [prose(n) for n in range(600)]
+    toxic = [f"{prose(n)} {['zorblax', 'grumpf'][n % 2]}" for n in range(600, 650)]
+    toxic += [f"{prose(n + 600)} blergh{n}" for n in range(100, 1_000, 25)]
+    toxic += [f"{prose(n)} snarfle" for n in range(660, 670)]
+    toxic += [f"zorblax lantern meadow quartz {prose(650)} {n}" for n in range(26)]
+    docs = documents(spark, [*clean, *toxic, *ODD_TEXTS])
 
-    model = fit_toxicity(docs, labels(spark, [0] * 200 + [1] * 70 + [1, 0, None]))
+    model = fit_toxicity(docs, labels(spark, [0] * len(clean) + [1] * len(toxic) + [1, 0, None]))
 
+    once, twice = scores(["snarfle", "snarfle snarfle"], model)
+    assert once < THRESHOLD <= twice
     assert scores(["a Zorblax", "grumpf!", "blerghs"], model).min() >= THRESHOLD
     harmless = ["lantern meadow quartz", prose(999), "no grumpf", "bleriot"]
     assert scores(harmless, model).max() < THRESHOLD
