@@ -111,31 +111,38 @@ def cross_feed_mismatch(feeds: Feeds) -> DataFrame:
     """Per website, how often a request's other rows disagree with its impression.
 
     Pairs are counted, not built: an impression pairs with all of its request's rows in the other
-    feed, and differs from those that have a value but not its own.
+    feed, and differs from those that have a value but not its own. Each row is filed under its
+    request and under each of its values, so that one join brings all of these counts.
     """
-    others = (BIDS.name, CONVERSIONS.name)
-    compared = [REQUEST_ID, *_COMPARED_FIELDS]
-    named = feeds.map(lambda rows, feed: rows.select(F.lit(feed.name).alias("feed"), *compared))
-    partners = having(named.bids.unionByName(named.conversions), REQUEST_ID)
-
-    def counts(suffix: str, condition: Column) -> list[Column]:
-        return [
-            F.count_if((F.col("feed") == other) & condition).alias(f"{other}_{suffix}")
-            for other in others
-        ]
-
-    known = [count for f in _COMPARED_FIELDS for count in counts(f"with_{f}", F.isnotnull(f))]
-    totals = per_request(partners, *counts("rows", F.lit(True)), *known)
-    impressions = lookup(feeds.impressions, totals, [REQUEST_ID], "inner")
-    for field in _COMPARED_FIELDS:
-        agreeing = counts(f"with_same_{field}", F.lit(True))
-        per_value = having(partners, field).groupBy(REQUEST_ID, field).agg(*agreeing)
-        impressions = lookup(impressions, per_value, [REQUEST_ID, field])
+    others, keys = (BIDS.name, CONVERSIONS.name), [REQUEST_ID, "field", "value"]
+    values = {REQUEST_ID: F.lit(""), **{field: F.col(field) for field in _COMPARED_FIELDS}}
+    entries = [F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()]
+
+    def filed(rows: DataFrame, feed: Feed) -> DataFrame:
+        origin = F.col("website") if feed is IMPRESSIONS else F.lit(feed.name).alias("feed")
+        known = [F.isnotnull(field).alias(f"has_{field}") for field in _COMPARED_FIELDS]
+        each = rows.select(REQUEST_ID, origin, *known, F.inline(F.array(*entries)))
+        return having(each, REQUEST_ID, "value")
+
+    counts = []
+    for other in others:
+        of_feed = F.col("feed") == other
+        counts.append(F.count_if(of_feed).alias(f"{other}_rows"))
+        for field in _COMPARED_FIELDS:
+            with_value = F.count_if(of_feed & F.col(f"has_{field}"))
+            counts.append(with_value.alias(f"{other}_with_{field}"))
+    named = feeds.map(filed)
+    partners = named.bids.unionByName(named.conversions).groupBy(keys).agg(*counts)
+    impressions = lookup(named.impressions, partners, keys, "inner")
+
+    def total(count: Column, filed_under: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("field") == filed_under, count)))
 
     def comparison(other: str, field: str) -> Column:
-        pairs = F.sum(f"{other}_rows")
-        comparable = F.sum(F.when(F.isnotnull(field), F.col(f"{other}_with_{field}")).otherwise(0))
-        different = comparable - F.zeroifnull(F.sum(f"{other}_with_same_{field}"))
+        rows, with_value = F.col(f"{other}_rows"), F.col(f"{other}_with_{field}")
+        pairs = total(rows, REQUEST_ID)
+        comparable = total(F.when(F.col(f"has_{field}"), with_value), REQUEST_ID)
+        different = comparable - total(rows, field)
         return F.struct(
             F.lit(other).alias("other_feed"),
             F.lit(field).alias("field"),

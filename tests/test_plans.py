@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adweave.operators import metrics
 from adweave.operators.cleaning import clean_bids, clean_feeds
 from adweave.operators.matching import join_feeds
+from adweave.plans.audits import cross_feed_mismatch
 from adweave.session import make_room_for, scoped_settings, shuffle_partitions
 from adweave.sinks.tables import Table
 from adweave.sources.tables import read_feeds
@@ -42,6 +43,12 @@ def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, sample_d
     assert "IsNotNull(conversion_type)" in plan
 
 
+def test_the_feeds_are_compared_with_one_scan_each_and_one_join(spark, sample_dir, plan_of):
+    plan = plan_of(cross_feed_mismatch(read_feeds(spark, sample_dir)))
+    assert len(columns_read(plan)) == 3
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 4
+
+
 def test_the_fill_price_needs_one_column_and_no_join(spark, sample_dir, plan_of):
     plan = plan_of(clean_bids(read_feeds(spark, sample_dir).bids))
     assert {"bid_price"} in columns_read(plan)
