@@ -13,6 +13,9 @@ from adweave.plans.audiences import activity
 from adweave.sinks.scratch import materialize
 from adweave.sources.tables import read_some
 
+# Affinity lists travel in pages of this many leads, and a user fetches only the pages they need.
+_PAGE_LEADS = 8
+
 
 def campaign_recommendations(
     impressions: DataFrame, conversions: DataFrame, per_user: int = 5
@@ -44,9 +47,12 @@ def campaign_recommendations(
     starts = history.filter(F.col("campaigns_converted") > 0).unionByName(
         popular.distinct(), allowMissingColumns=True
     )
-    reachable = F.slice("leads", 1, per_user + F.col("campaigns_converted"))
+    needed = per_user + F.col("campaigns_converted")
+    skipped = F.explode(F.sequence(F.lit(0), needed - 1, F.lit(_PAGE_LEADS)))
+    wanted = starts.withColumn("skipped", skipped)
+    reachable = F.slice("leads", 1, needed - F.col("skipped"))
     leads = (
-        lookup(starts, _lead_lists(history), ["ad_campaign_id"], "inner")
+        lookup(wanted, _lead_pages(history), ["ad_campaign_id", "skipped"], "inner")
         .select("user_id", "attention", F.inline(reachable))
         .select("user_id", "ad_campaign_id", (-F.col("cost") * F.col("attention")).alias("score"))
     )
@@ -69,11 +75,12 @@ def campaign_recommendations_query(
     return campaign_recommendations(*[rows.filter(F.col(EVENT_TIME) < split) for rows in feeds])
 
 
-def _lead_lists(history: DataFrame) -> DataFrame:
+def _lead_pages(history: DataFrame) -> DataFrame:
     """Per campaign, the campaigns that its audience converted on, strongest first.
 
     The affinity of a to b is b's share of the conversions of a's users, each user weighted by
-    their attention to a. Lists hold its negative, ``cost``, and so sort the right way.
+    their attention to a. Lists hold its negative, ``cost``, and so sort the right way. Each row
+    has the page of ``leads`` that follows the first ``skipped``.
     """
     entries = history.select(
         F.col("user_id").alias("user"),
@@ -89,8 +96,11 @@ def _lead_lists(history: DataFrame) -> DataFrame:
         .agg((1 / F.count("*")).alias("cost"))
     )
     lead = F.struct("cost", F.col("right_item").alias("ad_campaign_id"))
+    strongest_first = Window.partitionBy("left_item").orderBy("cost", "right_item")
+    skipped = F.col("place") - F.col("place") % _PAGE_LEADS
     return (
         affinity.unionByName(popularity, allowMissingColumns=True)
-        .groupBy(F.col("left_item").alias("ad_campaign_id"))
+        .withColumn("place", F.row_number().over(strongest_first) - 1)
+        .groupBy(F.col("left_item").alias("ad_campaign_id"), skipped.alias("skipped"))
         .agg(F.sort_array(F.collect_list(lead)).alias("leads"))
     )
