@@ -19,6 +19,7 @@ from adweave.session import configure, scoped_settings
 from adweave.sinks.folders import Location
 from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
+from adweave.streaming.progress import DroppedRows
 from adweave.streaming.settings import stream_settings
 
 log = logging.getLogger("adweave.streams")
@@ -75,6 +76,7 @@ class StreamRun:
         self.spark = configure(spark)
         self.options = options
         self.queries: dict[str, StreamingQuery] = {}
+        self._dropped, self._is_listening = DroppedRows(), False
         self._folder = Location(spark, checkpoint_dir)
         self._id = self.pinned("id", lambda: uuid4().hex[:12])
         if options.final:
@@ -114,6 +116,9 @@ class StreamRun:
         for ever. A final run therefore sends one mark dated after everything. The mark has no
         nulls, or filters that Spark moves below the watermark would drop it too early.
         """
+        if not self._is_listening:
+            self.spark.streams.addListener(self._dropped)
+            self._is_listening = True
         values = {name: f"CAST(0 AS {kind})" for name, kind in rows.dtypes}
         values[time] = "timestamp_seconds(CAST(value AS BIGINT))"
         return (
@@ -215,17 +220,13 @@ class StreamRun:
         for query in self.queries.values():
             if query.isActive:
                 query.stop()
+        if self._is_listening:
+            self.spark.streams.removeListener(self._dropped)
+            self._is_listening = False
 
     def dropped_rows(self) -> dict[str, int]:
-        """Per query, the rows that its watermark dropped in the batches Spark still remembers."""
-        return {
-            name: sum(
-                operator.numRowsDroppedByWatermark
-                for progress in query.recentProgress
-                for operator in progress.stateOperators
-            )
-            for name, query in self.queries.items()
-        }
+        """Per query, the rows that its watermark has dropped in all batches of this run."""
+        return {name: self._dropped.total(query) for name, query in self.queries.items()}
 
     @cached_property
     def _marks(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +75,30 @@ def test_a_window_is_appended_once_when_it_closes(spark, tmp_path):
     assert stream.run.dropped_rows() == {"rows": 1}
 
 
+def test_dropped_rows_are_counted_after_spark_has_forgotten_their_batch(spark, tmp_path):
+    folder = write_feeds(tmp_path, bids=[bid(time=at(300))])
+    options = StreamOptions(trigger=timedelta(0))
+    with (
+        scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}),
+        StreamRun(spark, f"{folder}/state", options) as run,
+    ):
+        windows = monitors.campaign_pacing(
+            run, read_feeds(spark, folder, streaming=True).bids, span=timedelta(minutes=10)
+        )
+        run.append_to("rows", windows, Table(spark, f"{folder}/out"))
+        for number, minute in enumerate((0, 301, 302)):
+            run.catch_up()
+            # The stream is running, so a file has to appear whole.
+            staged = Path(write_feeds(tmp_path / f"staged-{number}", bids=[bid(time=at(minute))]))
+            (file,) = (staged / f"{BIDS.table}.parquet").iterdir()
+            file.rename(tmp_path / f"{BIDS.table}.parquet/later-{number}.parquet")
+        run.catch_up()
+        remembered = run.queries["rows"].recentProgress
+
+    assert not any(batch.stateOperators[0].numRowsDroppedByWatermark for batch in remembered)
+    assert run.dropped_rows() == {"rows": 1}
+
+
 def test_a_session_continues_across_a_crash(spark, tmp_path, crash_after_next_append):
     stream = Deliveries(spark, tmp_path, lambda run, f: monitors.user_sessions(run, f.impressions))
     crash_after_next_append()
