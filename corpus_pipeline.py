@@ -41,8 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id, null being one, stay or go together, and equal rows stay only once.
     """
-    kept = near_duplicates(docs).filter("kept").select(F.struct("doc_id").alias("key"))
-    return _keyed(docs).join(kept, "key", "left_semi").distinct().drop("key")
+    per_id = near_duplicates(docs).groupBy(F.struct("doc_id").alias("key"))
+    verdicts = per_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    # Most rows pass as they are. Whole texts are compared only where a kept id repeats.
+    exceptions, rows = store(verdicts.filter(~F.col("kept") | (F.col("rows") > 1))), _keyed(docs)
+    repeated = rows.join(exceptions.filter("kept"), "key", "left_semi").distinct()
+    return rows.join(exceptions, "key", "left_anti").union(repeated).drop("key")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
