@@ -47,6 +47,14 @@ def test_one_document_of_each_group_stays(stages):
     assert ids_of(kept) == {*CLEAN, *LEAK} and len(kept) == len(CLEAN) + 1
 
 
+def test_rows_that_share_an_id_stay_or_go_together(spark):
+    staying = [(1, CLEAN[1]), (2, CLEAN[2]), (2, CLEAN[1]), (None, CLEAN[3])]
+    going = [(3, CLEAN[1]), (3, CLEAN[2])]
+    ids, texts = zip(*staying, *staying[2:], *going)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts, ids), "").collect()
+    assert {(row.doc_id, row.text) for row in kept} == set(staying) and len(kept) == len(staying)
+
+
 def test_only_the_secret_is_masked(stages):
     masked = {90: LEAK[90].replace("hunter2222", "[SECRET]")}
     assert {row.doc_id: row.text for row in stages["secret_scan"]} == CLEAN | masked
