@@ -1,17 +1,17 @@
 """Sharded trigram counts with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-A trigram (first, middle, last) has the key ``middle, first, last`` and a bigram ``middle, last``,
-so that sorted keys group n-grams by their context.
+Trigrams (first, middle, last) are sorted by ``middle, first, last`` and bigrams by
+``middle, last``, which groups them by their context.
 
-Words without an id share the class RARE. Such a word's probability is that of the class times its
-share of the class, in which all unseen words together count as one token.
+No task holds the unigrams of all unlisted words. A shard therefore scores an unlisted last word
+without its gain, the factor by which its unigram exceeds an unseen word's. The gain is put back one
+token later, by the shard that has the word in the middle, so that each text's total is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,12 @@ from adweave.llm.arrays import (
     positions_in,
     run_offsets,
     run_sums,
-    summed_by_key,
     unpack,
 )
 from adweave.llm.corpus import store, texts_of
 from adweave.llm.shards import MESSAGES, Message, Parts, by_shard, messages
 from adweave.llm.texts import text_blocks
-from adweave.llm.vocabulary import ID_BITS, START, Sharding, Vocabulary
+from adweave.llm.vocabulary import ID_BITS, START, UNKNOWN, Sharding, Vocabulary, is_hash
 
 TRIGRAMS, BIGRAMS = 3, 2
 
@@ -41,6 +40,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _LAST_ID = (1 << ID_BITS) - 1
 _KEYS_PER_MERGE = 1 << 21
 
+# Trigrams are ``middle, first, last, count``. Bigrams are ``middle, last, count``, and the count of
+# the last word if that is unlisted.
+Columns = list[np.ndarray]
+
 
 def key_of(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context.astype(np.int64) << ID_BITS | word
@@ -51,64 +54,113 @@ def parts_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> ID_BITS, keys & _LAST_ID
 
 
-def _packed_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    contexts, words = parts_of(keys)
-    steps = np.diff(contexts, prepend=0)
-    return pack(steps, words - np.append(0, words[:-1]) * (steps == 0), counts)
+def _packed_counts(order: int, ngrams: Columns) -> bytes:
+    """Each word is given as a gap from the row before, if the words to its left are the same."""
+    gaps, same = [], True
+    for words in ngrams[:order]:
+        gaps.append(words - np.append(0, words[:-1]) * same)
+        same = same & (gaps[-1] == 0)
+    return pack(*gaps, *ngrams[order:])
 
 
-def _merged_counts(blobs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up any number of ``_packed_counts``, holding little more than the distinct keys."""
-    keys, counts, pending = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for blob in blobs:
-        steps, gaps, own_counts = unpack(blob)
+def _unpacked_counts(order: int, blob: bytes) -> Columns:
+    ngrams = unpack(blob)
+    rows, same = np.arange(len(ngrams[0])), np.ones(len(ngrams[0]), bool)
+    for at, gaps in enumerate(ngrams[:order]):
         passed = np.cumsum(gaps)
-        words = passed - np.maximum.accumulate((passed - gaps) * (steps > 0))
-        keys.append(key_of(np.cumsum(steps), words))
-        counts.append(own_counts)
-        pending += len(words)
+        ngrams[at] = passed - (passed - gaps)[np.maximum.accumulate(rows * ~same)]
+        same &= gaps == 0
+    return ngrams
+
+
+def _numbered(words: np.ndarray) -> np.ndarray:
+    """Small numbers that put the ids first and then the hashes, each in their order."""
+    numbers, unlisted = words.copy(), np.flatnonzero(is_hash(words))
+    ranks = np.unique(words[unlisted], return_inverse=True)[1]
+    numbers[unlisted] = 0
+    numbers[unlisted] = numbers.max(initial=0) + 1 + ranks
+    return numbers
+
+
+def _summed(order: int, ngrams: Columns) -> Columns:
+    """The distinct n-grams, sorted, with their counts added up."""
+    keys = key_of(_numbered(ngrams[0]), _numbered(ngrams[1]))
+    if order == TRIGRAMS:
+        keys = key_of(np.unique(keys, return_inverse=True)[1], _numbered(ngrams[2]))
+    rows = np.argsort(keys)
+    offsets = run_offsets(keys[rows])
+    distinct = rows[offsets[:-1]]
+    sums = [run_sums(counts[rows], offsets) for counts in ngrams[order:]]
+    return [words[distinct] for words in ngrams[:order]] + sums
+
+
+def _merged_counts(order: int, blobs: Iterable[bytes]) -> Columns:
+    """Add up any number of ``_packed_counts``, holding little more than the distinct n-grams."""
+    parts, pending = [], 0
+
+    def merge() -> None:
+        ngrams = list(map(np.concatenate, zip(*parts)))
+        parts.clear()
+        parts.append(_summed(order, ngrams))
+
+    for blob in blobs:
+        parts.append(_unpacked_counts(order, blob))
+        pending += len(parts[-1][0])
         if pending > _KEYS_PER_MERGE:
-            merged = summed_by_key(np.concatenate(keys), np.concatenate(counts))
-            keys, counts, pending = [merged[0]], [merged[1]], 0
-    return summed_by_key(np.concatenate(keys), np.concatenate(counts))
+            merge()
+            pending = 0
+    if len(parts) > 1:
+        merge()
+    return parts[0] if parts else [np.zeros(0, np.int64)] * 4
+
+
+def _unlisted_pairs(trigrams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's unlisted middle words, how many different words precede each, and those words."""
+    unlisted = is_hash(trigrams[0])
+    middle, first = _summed(BIGRAMS, [words[unlisted] for words in trigrams[:2]])
+    offsets = run_offsets(middle)
+    return middle[offsets[:-1]], np.diff(offsets), first
 
 
 def count_trigrams(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
     """A few messages per shard, with the counts of its ``TRIGRAMS`` and ``BIGRAMS`` in ``docs``.
 
-    A bigram's count is the number of different words that were seen before it. Those of a spread
-    word are added up in its first shard, and copied from there.
+    A bigram's count is the number of different words that were seen before it, and so is a word's.
+    The bigrams of a spread word are added up in its first shard, and copied from there. An unlisted
+    word's shard sends its count to the bigrams that end with it.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             first, middle, last, _ = vocabulary.trigrams(block["text"])
-            keys, rows = key_of(key_of(middle, first), last), []
-            for shard, members in grouped(sharding.shard_of(first, middle)):
-                counted = np.unique(keys[members], return_counts=True)
-                rows.append((shard, TRIGRAMS, _packed_counts(*counted)))
+            rows = []
+            for shard, own in grouped(sharding.shard_of(first, middle)):
+                counted = _summed(TRIGRAMS, [middle[own], first[own], last[own], np.ones_like(own)])
+                rows.append((shard, TRIGRAMS, _packed_counts(TRIGRAMS, counted)))
             yield messages(rows)
 
-    def by_extent(bigrams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[range, bytes]]:
-        lowest, highest = sharding.shards_of(parts_of(bigrams)[0])
-        for start, end in pairwise(run_offsets(lowest + highest)):
-            content = _packed_counts(bigrams[start:end], counts[start:end])
-            yield range(lowest[start], highest[start] + 1), content
+    def by_extent(bigrams: Columns) -> Iterator[tuple[range, bytes]]:
+        lowest, highest = sharding.shards_of(bigrams[0])
+        for _, own in grouped(lowest + highest):
+            content = _packed_counts(BIGRAMS, [column[own] for column in bigrams])
+            yield range(lowest[own[0]], highest[own[0]] + 1), content
 
     def merge_trigrams(shard: int, parts: Parts) -> Iterator[Message]:
-        keys, counts = _merged_counts(blob for _, blobs in parts for blob in blobs)
-        yield shard, TRIGRAMS, _packed_counts(keys, counts)
-        contexts, last = parts_of(keys)
-        bigrams = np.unique(key_of(parts_of(contexts)[0], last), return_counts=True)
-        for targets, content in by_extent(*bigrams):
-            yield targets[0], BIGRAMS, content
+        trigrams = _merged_counts(TRIGRAMS, (blob for _, blobs in parts for blob in blobs))
+        yield shard, TRIGRAMS, _packed_counts(TRIGRAMS, trigrams)
+        (middle, _, last, _), (words, counts, before) = trigrams, _unlisted_pairs(trigrams)
+        endings = [middle, last, np.ones_like(last), np.zeros_like(last)]
+        beginnings = [before, words.repeat(counts), np.zeros_like(before), counts.repeat(counts)]
+        for bigrams in (endings, beginnings):
+            for targets, content in by_extent(_summed(BIGRAMS, bigrams)):
+                yield targets[0], BIGRAMS, content
 
     def merge_bigrams(shard: int, parts: Parts) -> Iterator[Message]:
         for kind, blobs in parts:
             if kind == TRIGRAMS:
                 yield shard, kind, next(blobs)
                 continue
-            for targets, content in by_extent(*_merged_counts(blobs)):
+            for targets, content in by_extent(_merged_counts(BIGRAMS, blobs)):
                 yield from ((target, kind, content) for target in targets)
 
     partial = texts_of(docs).mapInArrow(count, MESSAGES)
@@ -132,42 +184,89 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share: the discounts, and each id's probability without a context."""
+    """What all shards share: the discounts, and each id's probability without a context.
+
+    Attributes:
+        n_bigrams: How many different bigrams were seen, which is the sum of the words' counts.
+    """
 
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
+    word_discounts: np.ndarray
+    n_bigrams: int
     unigrams: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame, sharding: Sharding) -> Smoothing:
         """From the stored result of ``count_trigrams``."""
-        size = 8 + sharding.n_ids
+        # The frequencies of trigrams, bigrams and unlisted words; the number of unlisted words and
+        # the sum of their counts; and the count of each id.
+        borders = [4, 8, 12, 14]
+        size = borders[-1] + sharding.n_ids
 
         def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(size, np.int64)
+            of_trigrams, of_bigrams, of_unlisted, unlisted_sums, listed = np.split(totals, borders)
             for batch in batches:
                 for shard, kind, blob in zip(*batch.columns):
-                    keys, own_counts = _merged_counts([blob.as_py()])
+                    ngrams = _unpacked_counts(kind.as_py(), blob.as_py())
                     if kind.as_py() == TRIGRAMS:
-                        totals[:4] += _frequencies(own_counts)
+                        word_counts = _unlisted_pairs(ngrams)[1]
+                        of_trigrams += _frequencies(ngrams[-1])
+                        of_unlisted += _frequencies(word_counts)
+                        unlisted_sums += len(word_counts), word_counts.sum()
                         continue
-                    middle, last = parts_of(keys)
+                    middle, last, own_counts, _ = ngrams
                     is_first_copy = sharding.shards_of(middle)[0] == shard.as_py()
-                    totals[4:8] += _frequencies(own_counts[is_first_copy])
-                    totals[8:] += np.bincount(last[is_first_copy], minlength=sharding.n_ids)
+                    of_bigrams += _frequencies(own_counts[is_first_copy])
+                    np.add.at(listed, last[is_first_copy & ~is_hash(last)], 1)
             yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
         partial = counts.mapInArrow(tally, "cell long, count long")
         summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         totals = np.zeros(size, np.int64)
         totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-
-        words = totals[8:]
-        kept = words - discounts_for(_frequencies(words))[np.minimum(words, 3)]
-        kept /= max(1, words.sum())
-        unigrams = kept + (1 - kept.sum()) / (sharding.n_ids - 1)
+        of_trigrams, of_bigrams, of_unlisted, unlisted_sums, listed = np.split(totals, borders)
+        n_unlisted, n_bigrams = unlisted_sums[0], int(listed.sum() + unlisted_sums[1])
+
+        discounts = discounts_for(_frequencies(listed) + of_unlisted)
+        taken = discounts[np.minimum(listed, 3)]
+        once, twice = of_unlisted[:2]
+        freed = taken.sum() + discounts[1:] @ [once, twice, n_unlisted - once - twice]
+        unseen = (freed / n_bigrams if n_bigrams else 1) / (sharding.n_ids - 1 + n_unlisted)
+        unigrams = (listed - taken) / max(1, n_bigrams) + unseen
         unigrams[START] = 0
-        return cls(discounts_for(totals[:4]), discounts_for(totals[4:8]), unigrams)
+        longer = discounts_for(of_trigrams), discounts_for(of_bigrams)
+        return cls(*longer, discounts, n_bigrams, unigrams)
+
+    def gains(self, counts: np.ndarray) -> np.ndarray:
+        """The base-10 logarithms of the gains of words with these ``counts``."""
+        kept = counts - self.word_discounts[np.minimum(counts, 3)]
+        return np.log10(1 + kept / (self.n_bigrams * self.unigrams[UNKNOWN]))
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ids within one shard: those of the listed words, and then one for each of its ``hashes``.
+
+    Attributes:
+        unigrams: Each listed id's probability without a context.
+        hashes: The sorted keys of the unlisted words in the shard's n-grams.
+    """
+
+    unigrams: np.ndarray
+    hashes: np.ndarray
+
+    def ids(self, keys: np.ndarray) -> np.ndarray:
+        ids, unlisted = keys.copy(), np.flatnonzero(is_hash(keys))
+        distinct, own = np.unique(keys[unlisted], return_inverse=True)
+        at = positions_in(self.hashes, distinct)
+        ids[unlisted] = np.where(at >= 0, len(self.unigrams) + at, UNKNOWN)[own]
+        return ids.astype(np.int32)
+
+    def log_unigrams(self, ids: np.ndarray) -> np.ndarray:
+        """The base-10 logarithm of each id's probability without a context, less its gain."""
+        return np.log10(self.unigrams[np.where(ids < len(self.unigrams), ids, UNKNOWN)])
 
 
 @dataclass(frozen=True)
@@ -184,9 +283,12 @@ class Table:
 
 @dataclass(frozen=True)
 class ShardModel:
-    """The probabilities of a shard's seen n-grams, and the weights that its contexts pass down."""
+    """The probabilities of a shard's seen n-grams, and the weights that its contexts pass down.
 
-    unigrams: np.ndarray
+    A trigram's key is made of its context's position in ``pair_backoffs`` and its last id.
+    """
+
+    lexicon: Lexicon
     bigrams: Table
     word_backoffs: Table
     trigrams: Table
@@ -195,21 +297,42 @@ class ShardModel:
     @classmethod
     def of_counts(cls, blobs: dict[int, list[bytes]], smoothing: Smoothing) -> ShardModel:
         """From a shard's messages by kind. A shard that has none knows no n-gram."""
-        keys, counts = _merged_counts(blobs.get(BIGRAMS, []))
-        shorter = smoothing.unigrams[parts_of(keys)[1]]
-        bigrams, word_backoffs = _interpolate(keys, counts, smoothing.bigram_discounts, shorter)
-
-        keys, counts = _merged_counts(blobs.get(TRIGRAMS, []))
-        shorter = 10 ** bigrams.get(key_of(keys >> 2 * ID_BITS, keys & _LAST_ID), 0)
-        longest = _interpolate(keys, counts, smoothing.trigram_discounts, shorter)
-        return cls(smoothing.unigrams, bigrams, word_backoffs, *longest)
+        middle, first, last, counts = _merged_counts(TRIGRAMS, blobs.get(TRIGRAMS, []))
+        left, right, bigram_counts, right_counts = _merged_counts(BIGRAMS, blobs.get(BIGRAMS, []))
+        hashes = np.sort(np.concatenate([keys[is_hash(keys)] for keys in (middle, first, right)]))
+        lexicon = Lexicon(smoothing.unigrams, hashes[run_offsets(hashes)[:-1]])
+        gains = np.zeros(len(lexicon.unigrams) + len(lexicon.hashes))
+        words, word_counts, _ = _unlisted_pairs([middle, first])
+        gains[lexicon.ids(words)] = smoothing.gains(word_counts)
+        middle, first, last = map(lexicon.ids, (middle, first, last))
+
+        left, right = lexicon.ids(left), lexicon.ids(right)
+        gains[right[right_counts > 0]] = smoothing.gains(right_counts[right_counts > 0])
+        shorter = 10 ** (lexicon.log_unigrams(right) + gains[right])
+        bigrams, word_backoffs = _interpolate(
+            key_of(left, right), bigram_counts, smoothing.bigram_discounts, shorter
+        )
+
+        offsets = run_offsets(key_of(middle, first))
+        pairs = key_of(middle[offsets[:-1]], first[offsets[:-1]])
+        shorter = 10 ** bigrams.get(key_of(middle, last), 0)
+        trigrams, backoffs = _interpolate(
+            key_of(owners_of(offsets), last), counts, smoothing.trigram_discounts, shorter
+        )
+
+        word_backoffs.values[:] += gains[word_backoffs.keys]
+        bigrams.values[:] += gains[left] - gains[right]
+        trigrams.values[:] += gains[middle] - gains[last]
+        return cls(lexicon, bigrams, word_backoffs, trigrams, Table(pairs, backoffs.values))
 
     def score(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The base-10 logarithm of each ``last`` id's probability after its two others."""
-        shortest = self.word_backoffs.get(middle, 0) + np.log10(self.unigrams[last])
+        """What each trigram of keys adds to the base-10 logarithm of its text's probability."""
+        first, middle, last = map(self.lexicon.ids, (first, middle, last))
+        shortest = self.word_backoffs.get(middle, 0) + self.lexicon.log_unigrams(last)
         shorter = self.bigrams.get(key_of(middle, last), shortest)
-        pairs = key_of(middle, first)
-        return self.trigrams.get(key_of(pairs, last), self.pair_backoffs.get(pairs, 0) + shorter)
+        pairs = positions_in(self.pair_backoffs.keys, key_of(middle, first))
+        backed_off = np.append(self.pair_backoffs.values, 0)[pairs] + shorter
+        return self.trigrams.get(key_of(pairs, last), backed_off)
 
 
 def _interpolate(

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from adweave.llm.arrays import owners_of
 from adweave.llm.corpus import held_out, read_table, store
 from adweave.llm.kneser_ney import CountModel, ShardModel
-from adweave.llm.shards import Message, Parts, answers, by_shard, document_sums, questions
+from adweave.llm.shards import (
+    Message,
+    Parts,
+    answers,
+    by_shard,
+    document_sums,
+    questions,
+    unasked_sums,
+)
 from adweave.llm.texts import map_texts, word_hashes
 from adweave.llm.trie import Trie, build_trie
 from adweave.llm.vocabulary import END, MAX_LISTED_WORDS, Sharding, Vocabulary, count_words
@@ -49,7 +57,6 @@ class TrieModel:
 
 def fit_trie_model(
     docs: DataFrame,
-    max_ids: int = 1 << 16,
     max_listed: int = MAX_LISTED_WORDS,
     shard_tokens: int = 1 << 20,
 ) -> TrieModel:
@@ -59,13 +66,13 @@ def fit_trie_model(
     empty, every token has a probability of 1/2.
 
     Args:
-        max_ids: So many words have n-grams of their own. Rarer ones have those of their class.
-        max_listed: So many words' counts go to every task. The others' are joined.
+        max_listed: So many words' ids and counts go to every task. The others travel as hashes,
+            and their counts are joined. Every word has n-grams of its own either way.
         shard_tokens: Building a shard takes about 150 bytes of memory for each.
     """
     spark = docs.sparkSession
     word_counts = store(count_words(docs))
-    vocabulary = Vocabulary.of_counts(word_counts, docs.count(), max_ids, max_listed)
+    vocabulary = Vocabulary.of_counts(word_counts, docs.count(), max_listed)
     folder = Location(spark, new_folder(spark)).make_folder().arrow_uri
     with scratch_folder(spark) as scratch:
         counted = CountModel.train(docs, vocabulary, shard_tokens, scratch)
@@ -121,7 +128,7 @@ def score_texts(docs: DataFrame, model: TrieModel) -> DataFrame:
     asked = questions(docs, model.vocabulary, model.sharding)
     parts = document_sums(by_shard(asked, answer, lanes))
 
-    listed = store(_listed_word_scores(docs, model.vocabulary))
+    listed = store(_listed_word_scores(docs, model.vocabulary, unigrams))
     for scores in (listed.drop("unlisted"), _unlisted_word_scores(listed, model.word_counts)):
         parts = parts.unionByName(scores, allowMissingColumns=True)
     figures = ("n_tokens", "n_known", "base_score", "score")
@@ -133,7 +140,7 @@ def training_tokens(vocabulary: Vocabulary) -> int:
     return int(vocabulary.id_counts[END:].sum())
 
 
-def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary, unigrams: np.ndarray) -> DataFrame:
     """What each text's words add by themselves, taking the ``unlisted`` ones as unseen."""
     n_texts = vocabulary.id_counts[END]
     log_total = np.log10(training_tokens(vocabulary) + vocabulary.n_words + (n_texts > 0) + 1)
@@ -143,13 +150,12 @@ def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         entries, text_of = vocabulary.entries(hashes), owners_of(offsets)
         unlisted, n_tokens = np.flatnonzero(entries < 0), np.diff(offsets) + 1
         unlisted_offsets = np.searchsorted(unlisted, offsets)
-        log_shares = vocabulary.log_shares.take(entries)
         of_words = np.bincount(text_of, np.log10(vocabulary.counts.take(entries) + 1), len(texts))
         return [
             pa.array(n_tokens),
             pa.array(n_tokens - np.diff(unlisted_offsets) - (n_texts == 0)),
             pa.array(of_words + np.log10(n_texts + 1) - n_tokens * log_total),
-            pa.array(np.bincount(text_of, log_shares, len(texts)), pa.float64()),
+            unasked_sums(vocabulary.keys(hashes, entries), offsets, unigrams),
             pa.ListArray.from_arrays(unlisted_offsets, hashes[unlisted]),
         ]
 
@@ -163,7 +169,6 @@ def _unlisted_word_scores(listed: DataFrame, word_counts: DataFrame) -> DataFram
         "doc_id",
         F.lit(1).alias("n_known"),
         F.log10(F.col("count") + 1).alias("base_score"),
-        F.log10("count").alias("score"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adweave.llm.arrays import grouped, pack, run_offsets, run_sums, summed_by_key, unpack
 from adweave.llm.corpus import texts_of
 from adweave.llm.texts import text_blocks
-from adweave.llm.vocabulary import Sharding, Vocabulary
+from adweave.llm.vocabulary import END, UNKNOWN, Sharding, Vocabulary
 from adweave.session import shuffle_partitions
 
 MESSAGES = "shard long, kind long, content binary"
@@ -75,11 +75,11 @@ def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 
 def questions(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
-    """Messages that hold every trigram of ``docs`` with its ``doc_id``."""
+    """Messages that hold the trigrams of ``docs`` with their ``doc_id``, but for the unasked."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            first, middle, last, text_of = vocabulary.trigrams(block["text"])
+            first, middle, last, text_of = _asked(*vocabulary.trigrams(block["text"]))
             doc_ids, rows = block["doc_id"].to_numpy(), []
             for shard, own in grouped(sharding.shard_of(first, middle)):
                 runs, middles = run_offsets(text_of[own]), middle[own]
@@ -92,6 +92,24 @@ def questions(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> Da
     return texts_of(docs, doc_id.alias("doc_id")).mapInArrow(ask, MESSAGES)
 
 
+def _asked(first: np.ndarray, middle: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    has_context = middle != UNKNOWN
+    return [column[has_context] for column in (first, middle, *others)]
+
+
+def unasked_sums(keys: np.ndarray, offsets: np.ndarray, unigrams: np.ndarray) -> pa.Array:
+    """Each text's score for its tokens after an UNKNOWN word, which need no shard.
+
+    Args:
+        keys: Those of all words of the texts, which begin at ``offsets``.
+    """
+    following, unknown = np.append(keys[1:], END), np.flatnonzero(keys == UNKNOWN)
+    following[offsets[1:] - 1] = END
+    text_of = np.searchsorted(offsets, unknown, side="right") - 1
+    logs = np.log10(unigrams[following[unknown]])
+    return pa.array(np.bincount(text_of, logs, len(offsets) - 1), pa.float64())
+
+
 def answers(
     asked: Iterable[bytes], log10_probabilities: Callable[..., np.ndarray], collectors: int
 ) -> Iterator[Message]:

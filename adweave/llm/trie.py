@@ -6,6 +6,8 @@ rank among the middle word's successors, a far smaller number than their id.
 
 A level's pointers and labels are Elias-Fano sequences. Its logarithms take one byte each, on a
 scale of 256 even steps, so each is off by at most 1/510 of the level's range.
+
+The file ends with the hashes of the shard's unlisted words, whose order gives them their ids.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 
 from adweave.llm.arrays import offsets_of, owners_of, run_offsets
 from adweave.llm.elias_fano import EliasFano, encode
-from adweave.llm.kneser_ney import ShardModel, key_of, parts_of
+from adweave.llm.kneser_ney import Lexicon, ShardModel, key_of, parts_of
 
 _CODES = 256
 _SECTIONS_PER_LEVEL = 4
@@ -30,15 +32,15 @@ def build_trie(model: ShardModel) -> bytes:
     word_of_bigram = np.searchsorted(words, middle)
     ranks = np.arange(len(last)) - run_offsets(middle)[word_of_bigram]
     pair_middle, first = parts_of(model.pair_backoffs.keys)
-    pairs, last_of_trigram = parts_of(model.trigrams.keys)
-    pair_of_trigram = owners_of(run_offsets(pairs))
-    endings = np.searchsorted(model.bigrams.keys, key_of(parts_of(pairs)[0], last_of_trigram))
+    pair_of_trigram, ending = parts_of(model.trigrams.keys)
+    endings = np.searchsorted(model.bigrams.keys, key_of(pair_middle[pair_of_trigram], ending))
 
     sections = [
         *_level(1, np.zeros_like(words), words, model.word_backoffs.values),
         *_level(len(words), word_of_bigram, last, model.bigrams.values),
         *_level(len(words), np.searchsorted(words, pair_middle), first, model.pair_backoffs.values),
         *_level(len(first), pair_of_trigram, ranks[endings], model.trigrams.values),
+        model.lexicon.hashes,
     ]
     contents = [section.tobytes() + bytes(-section.nbytes % 8) for section in sections]
     offsets = offsets_of(list(map(len, contents))) + 8 * (len(contents) + 1)
@@ -88,18 +90,18 @@ class Trie:
     def __init__(self, content: bytes, unigrams: np.ndarray) -> None:
         data = np.frombuffer(content, np.uint8)
         offsets = data[: data[:8].view("<i8")[0]].view("<i8")
-        sections = [data[start:end] for start, end in pairwise(offsets)]
+        *sections, hashes = [data[start:end] for start, end in pairwise(offsets)]
         self._words, self._bigrams, self._pairs, self._trigrams = [
             _Level(sections[first : first + _SECTIONS_PER_LEVEL])
             for first in range(0, len(sections), _SECTIONS_PER_LEVEL)
         ]
-        self._unigrams = unigrams
+        self._lexicon = Lexicon(unigrams, hashes.view(np.int64))
 
     def score(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The base-10 logarithm of each ``last`` id's probability after its two others."""
-        logs = np.log10(self._unigrams[last])
-        candidates = np.arange(middle.min(), middle.max() + 1)
-        words = self._words.find(np.zeros_like(candidates), candidates)[0][middle - candidates[0]]
+        """What each trigram of keys adds to the base-10 logarithm of its text's probability."""
+        first, middle, last = map(self._lexicon.ids, (first, middle, last))
+        logs = self._lexicon.log_unigrams(last)
+        words, _ = self._words.find(np.zeros_like(middle), middle)
         rows = np.flatnonzero(words >= 0)
         words = words[rows]
 

@@ -1,4 +1,8 @@
-"""The words of a trigram model, and how its trigrams are dealt to shards."""
+"""The words of a trigram model, and how its trigrams are dealt to shards.
+
+Every training word has a key of its own: a small id if it is among the listed, most frequent
+words, and else its 64-bit hash. The list only saves bytes; it doesn't change any probability.
+"""
 
 from __future__ import annotations
 
@@ -15,11 +19,11 @@ from adweave.llm.arrays import offsets_of, owners_of, summed_by_key
 from adweave.llm.corpus import highest_within, texts_of
 from adweave.llm.texts import text_blocks, word_hashes
 
-# The ids before the first word's. RARE is the class of all words without an id of their own.
-START, END, RARE = range(3)
+# The ids before the first word's. UNKNOWN stands for any word that is in no n-gram.
+START, END, UNKNOWN = range(3)
 
-# Three ids make one 64-bit key.
-ID_BITS = 21
+# Two ids fit in one 64-bit number.
+ID_BITS = 31
 
 # Every task gets the counts of at most this many words, which is 20 MB.
 MAX_LISTED_WORDS = 1 << 20
@@ -27,6 +31,11 @@ MAX_LISTED_WORDS = 1 << 20
 _COUNTS_PER_MERGE = 1 << 20
 
 
+def is_hash(keys: np.ndarray) -> np.ndarray:
+    """Which of the words' ``keys`` are hashes rather than ids."""
+    return keys >> ID_BITS != 0
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """The ``hash`` and ``count`` of every word in the texts of ``docs``."""
 
@@ -52,7 +61,8 @@ class Vocabulary:
         hashes: The sorted hashes of the listed words.
         counts: How often each was seen, and a last entry of 0 for any other word.
         ids: Each one's id, with the most frequent first, and a last entry for any other word.
-        id_counts: How often each id was seen. Every text has one START and one END.
+        id_counts: How often each id was seen. Every text has one START and one END, and the
+            tokens of all unlisted words stand at UNKNOWN.
         n_words: How many different words were seen, listed or not.
     """
 
@@ -64,27 +74,18 @@ class Vocabulary:
 
     @classmethod
     def of_counts(
-        cls, word_counts: DataFrame, n_texts: int, max_ids: int, max_listed: int = MAX_LISTED_WORDS
+        cls, word_counts: DataFrame, n_texts: int, max_listed: int = MAX_LISTED_WORDS
     ) -> Vocabulary:
-        """From the stored result of ``count_words``; the first ``max_ids`` words get ids."""
-        if not 0 <= max_ids < (1 << ID_BITS) - RARE:
-            raise ValueError(f"ids have {ID_BITS} bits, too few for {max_ids} words")
+        """From the stored result of ``count_words``."""
         n_words, n_tokens = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         listed = highest_within(word_counts, F.col("count"), max_listed).toArrow().sort_by("hash")
         counts = listed["count"].to_numpy()
-        frequent = np.argsort(-counts, kind="stable")[:max_ids]
-        ids = np.full(len(counts) + 1, RARE, np.int32)
-        ids[frequent] = RARE + 1 + np.arange(len(frequent))
-        n_rare = n_tokens - counts[frequent].sum()
-        id_counts = np.append([n_texts, n_texts, n_rare], counts[frequent])
+        frequent = np.argsort(-counts, kind="stable")
+        ids = np.full(len(counts) + 1, UNKNOWN, np.int32)
+        ids[frequent] = UNKNOWN + 1 + np.arange(len(frequent))
+        id_counts = np.append([n_texts, n_texts, n_tokens - counts.sum()], counts[frequent])
         return cls(listed["hash"].to_numpy(), np.append(counts, 0), ids, id_counts, n_words)
 
-    @cached_property
-    def log_shares(self) -> np.ndarray:
-        """For each entry, the base-10 logarithm of its word's share of its id."""
-        shares = np.maximum(self.counts, 1) / (self.id_counts[RARE] + 1)
-        return np.log10(shares) * (self.ids == RARE)
-
     def entries(self, hashes: np.ndarray) -> np.ndarray:
         """Where each word stands in ``counts`` and ``ids``; -1, the last entry, if unlisted."""
         directory, listed = self._index
@@ -106,10 +107,19 @@ class Vocabulary:
         bits = len(self.hashes).bit_length()
         return (hashes >> 63 - bits) + (1 << bits)
 
+    def keys(self, hashes: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Each word's key. If all training words are listed, any other word is UNKNOWN."""
+        keys = self.ids.take(entries).astype(np.int64)
+        if self.n_words > len(self.hashes):
+            unlisted = np.flatnonzero(entries < 0)
+            own = hashes[unlisted]
+            keys[unlisted] = np.where(is_hash(own), own, ~own)
+        return keys
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For each word and each text's end: the two ids before it, its own, and its text."""
+        """For each word and each text's end: the two keys before it, its own, and its text."""
         hashes, offsets = word_hashes(texts)
-        last = np.insert(self.ids.take(self.entries(hashes)), offsets[1:], END)
+        last = np.insert(self.keys(hashes, self.entries(hashes)), offsets[1:], END)
         offsets += np.arange(len(offsets))
         middle = np.roll(last, 1)
         middle[offsets[:-1]] = START
@@ -124,7 +134,7 @@ class Sharding:
 
     All that a trigram's probability needs, down to the bigram, has the same middle word and so
     lies in one shard. A word too frequent for one shard is spread over several by the word before
-    it, and each of these gets a copy of its bigrams.
+    it, and each of these gets a copy of its bigrams. An unlisted word has one shard, by its hash.
 
     Attributes:
         offsets: The training tokens of all smaller ids, for each id.
@@ -146,15 +156,22 @@ class Sharding:
         return int(self.offsets[-1]) // self.shard_tokens + 1
 
     def shard_of(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        lowest, widths = self._extents
+        lowest, widths = self._extents_of(middle)
         turn = first.astype(np.uint32) * np.uint32(0x9E3779B1) >> 8
-        return lowest.take(middle) + turn % widths.take(middle)
+        return lowest + turn % widths
 
     def shards_of(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last shard that each middle word is in."""
-        lowest, widths = [column.take(middle).astype(np.int64) for column in self._extents]
+        lowest, widths = [column.astype(np.int64) for column in self._extents_of(middle)]
         return lowest, lowest + widths - 1
 
+    def _extents_of(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lowest, widths = [column.take(middle, mode="clip") for column in self._extents]
+        start, width = [int(column[UNKNOWN]) for column in self._extents]
+        unlisted = np.flatnonzero(is_hash(middle))
+        lowest[unlisted], widths[unlisted] = start + middle[unlisted] % width, 1
+        return lowest, widths
+
     @cached_property
     def _extents(self) -> tuple[np.ndarray, np.ndarray]:
         """Each id's first shard and number of shards."""

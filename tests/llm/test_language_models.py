@@ -23,12 +23,10 @@ SCORED = [*TRAINING[:3], prose(77, 3_000), "hot hot hot unseen", *ODD_TEXTS]
 
 
 class PlainModel:
-    """Words seen fewer than ``min_count`` times share the class None."""
+    """Every training word has n-grams of its own. None stands for an unseen word."""
 
-    def __init__(self, texts, min_count):
+    def __init__(self, texts):
         self.seen = Counter(word for text in texts for word in words_of(text))
-        self.frequent = {word for word, count in self.seen.items() if count >= min_count}
-        self.rare_tokens = sum(self.seen[word] for word in self.seen.keys() - self.frequent)
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -46,13 +44,13 @@ class PlainModel:
         return [0, 0.5, 1, 1.5]
 
     def trigrams(self, text):
-        words = [word if word in self.frequent else None for word in words_of(text)]
+        words = [word if word in self.seen else None for word in words_of(text)]
         padded = ["START", "START", *words, "END"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, gram):
         if not gram:
-            return 1 / (len(self.frequent) + 2)
+            return 1 / (len(self.seen) + 2)
         shorter, followers = self.probability(gram[1:]), self.followers[gram[:-1]]
         if not followers:
             return shorter
@@ -61,9 +59,10 @@ class PlainModel:
         return (count - discounts[min(count, 3)] + freed * shorter) / sum(followers.values())
 
     def score(self, text):
-        rare = [word for word in words_of(text) if word not in self.frequent]
-        shares = [max(self.seen[word], 1) / (self.rare_tokens + 1) for word in rare]
-        return sum(map(math.log10, [*map(self.probability, self.trigrams(text)), *shares]))
+        return sum(math.log10(self.probability(gram)) for gram in self.trigrams(text))
+
+    def words_seen(self, min_count):
+        return sum(count >= min_count for count in self.seen.values())
 
 
 def trust(spark, values):
@@ -71,18 +70,19 @@ def trust(spark, values):
 
 
 def test_the_plain_model_is_a_distribution():
-    model = PlainModel(TRAINING, 2)
+    model = PlainModel(TRAINING)
     for context in [("START", "START"), ("hot", "ta"), ("hot", "hot"), (None, None)]:
-        total = sum(model.probability((*context, word)) for word in [*model.frequent, None, "END"])
+        total = sum(model.probability((*context, word)) for word in [*model.seen, None, "END"])
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("min_count", "shard_tokens"), [(1, 1 << 18), (3, 100)])
+@pytest.mark.parametrize(("min_count", "shard_tokens"), [(1, 1 << 18), (3, 100), (9_999, 300)])
 def test_count_joins_give_the_kneser_ney_perplexity(spark, min_count, shard_tokens):
-    plain = PlainModel(TRAINING, min_count)
+    plain = PlainModel(TRAINING)
     docs = documents(spark, [*TRAINING, TRAINING[0], "not trusted", "not judged"])
     labels = trust(spark, [1] * (len(TRAINING) + 1) + [0, None])
-    model = fit_trusted_model(docs, labels, max_ids=len(plain.frequent), shard_tokens=shard_tokens)
+    listed = plain.words_seen(min_count)
+    model = fit_trusted_model(docs, labels, max_listed=listed, shard_tokens=shard_tokens)
 
     ids = [*range(len(SCORED) - 1), None, 0]
     found = by_id(perplexities(documents(spark, [*SCORED, SCORED[0]], ids), model))
@@ -91,12 +91,12 @@ def test_count_joins_give_the_kneser_ney_perplexity(spark, min_count, shard_toke
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-4)
 
 
-@pytest.mark.parametrize(("min_count", "shard_tokens"), [(1, 1 << 20), (3, 100)])
+@pytest.mark.parametrize(("min_count", "shard_tokens"), [(1, 1 << 20), (3, 100), (9_999, 300)])
 def test_the_tries_give_the_kneser_ney_score_but_for_quantisation(spark, min_count, shard_tokens):
     training = [*TRAINING, TRAINING[0], None]
-    plain = PlainModel(training, min_count)
-    size = len(plain.frequent)
-    model = fit_trie_model(documents(spark, training), size, size, shard_tokens)
+    plain = PlainModel(training)
+    listed = plain.words_seen(min_count)
+    model = fit_trie_model(documents(spark, training), max_listed=listed, shard_tokens=shard_tokens)
 
     found = by_id(score_texts(documents(spark, SCORED, [*range(len(SCORED) - 1), None]), model))
 
@@ -108,6 +108,21 @@ def test_the_tries_give_the_kneser_ney_score_but_for_quantisation(spark, min_cou
         assert row.score == pytest.approx(plain.score(text), abs=0.01 + 0.003 * len(seen))
 
 
+def many_words(count):
+    """Texts of ``count`` different made-up words, and some to score, of which one is backwards."""
+    texts = [" ".join(f"w{n}" for n in range(start, start + 50)) for start in range(0, count, 50)]
+    return texts, [*texts[::40], " ".join(reversed(texts[-1].split()))]
+
+
+def test_the_tries_know_the_ngrams_of_every_word_of_a_large_vocabulary(spark):
+    training, scored = many_words(80_000)
+    plain = PlainModel(training)
+
+    found = by_id(score_texts(documents(spark, scored), fit_trie_model(documents(spark, training))))
+
+    assert [row.score for row in found] == pytest.approx(list(map(plain.score, scored)), abs=0.16)
+
+
 def test_models_of_nothing_give_each_token_a_half(spark):
     nothing, docs = documents(spark, []), documents(spark, ["a b", "a b"], ids=[0, 0])
     counted, tries = fit_trusted_model(nothing, trust(spark, [])), fit_trie_model(nothing)
