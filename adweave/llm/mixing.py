@@ -6,22 +6,27 @@ Each source's documents are shuffled, laid end to end and cut into blocks of equ
 late, so after any number of slots each source is less than one block from its share.
 
 The schedule repeats, so only one period of it is worked out, and a join places all blocks.
+Sources with equally many turns in a period have the same windows, so they form one stream whose
+members go in turn. A period of ``p`` slots has at most ``sqrt(2 p)`` streams, however many sources.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.llm.arrays import ranges
 from adweave.llm.corpus import read_table, store, whole_text
 from adweave.operators.ordered import running
+from adweave.operators.skew import lookup
 from adweave.session import shuffle_partitions
 
 BLOCK_SIZE = 4_096
@@ -29,6 +34,11 @@ BLOCK_SIZE = 4_096
 # Weights that are no fractions of at most this are rounded to such for the schedule.
 MAX_PERIOD = 100_000
 
+# A longer period is worked out by tasks, in stretches of this many slots.
+_STRETCH_SLOTS = 1 << 17
+
+_SCHEDULE_COLUMNS = ("stream", "turn", "slot_in_period")
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -60,23 +70,25 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return store(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
-def even_weights(sized: DataFrame, budget: float = 0.9, max_named: int = 1_000) -> Weights:
+def even_weights(sized: DataFrame, budget: float = 0.9) -> DataFrame:
     """The most even weights that use the ``budget`` share of the corpus and repeat nothing.
 
     Small sources are taken whole and the large ones cut to one size (UniMax: Chung and others,
-    2023). Sources beyond the ``max_named`` largest are mixed as one and taken whole.
+    2023).
+
+    Returns:
+        A stored table of every ``source`` with its ``weight``: how much of it to take.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("size")).filter(F.col("size") > 0)
-    largest = sizes.orderBy(F.desc("size"), "source").limit(max_named).collect()
-    if not largest:
-        return Weights({}, others=1)
-    total = sizes.agg(F.sum("size")).first()[0]
-    others = total - sum(size for _, size in largest)
-    named, left = {}, max(0.0, budget * total - others)
-    for source, size in reversed(largest):
-        named[source] = min(size, left / (len(largest) - len(named)))
-        left -= named[source]
-    return Weights(named, others)
+    sizes = store(_with_sizes(sized).groupBy("source").agg(F.sum("size").alias("size")))
+    n_sources, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    size, count = F.col("size"), F.col("count")
+    smaller = {"n_smaller": (F.sum, count), "smaller": (F.sum, size * count)}
+    by_size, piece = sizes.groupBy("size").count(), F.floor(F.log2(size))
+    steps = running(by_size, piece, [], ["size"], smaller, include_current=False)
+    # Take all below some size whole and share out the rest: the right size gives the largest share.
+    share = (budget * total - F.zeroifnull("smaller")) / (n_sources - F.zeroifnull("n_smaller"))
+    level = steps.agg(F.zeroifnull(F.max(share))).first()[0]
+    return sizes.select("source", F.least(size, F.lit(level)).alias("weight"))
 
 
 def turns_per_period(shares: Sequence[Fraction]) -> list[int]:
@@ -88,27 +100,83 @@ def turns_per_period(shares: Sequence[Fraction]) -> list[int]:
     return [max(1, round(share * period)) if share else 0 for share in shares]
 
 
-def earliest_deadline_first(turns: Sequence[int]) -> list[tuple[int, int]]:
-    """One period of the schedule: for each slot, the source and which of its blocks it takes.
+def earliest_deadline_first(
+    turns: Sequence[int],
+    members: Sequence[int] = (),
+    taken: Sequence[int] = (),
+    slots: range | None = None,
+) -> list[tuple[int, int]]:
+    """For each slot of a period, the stream and which of its blocks it takes.
+
+    Of blocks that are due together, that of the earlier stream goes first.
 
-    Of blocks that are due together, that of the earlier source goes first.
+    Args:
+        turns: How many slots of a period each source of a stream gets.
+        members: How many sources each stream has; by default one.
+        taken: How many blocks each stream has had before ``slots``, if those are only a stretch.
     """
-    period = sum(turns)
-    waiting = [(0, source, 0) for source, count in enumerate(turns) if count]
+    members, taken = members or [1] * len(turns), taken or [0] * len(turns)
+    period = sum(count * sources for count, sources in zip(turns, members))
+
+    def queued(stream: int, block: int) -> tuple[int, int, int]:
+        return block // members[stream] * period // turns[stream], stream, block
+
+    waiting = sorted(queued(stream, block) for stream, block in enumerate(taken) if turns[stream])
     released, schedule = [], []
-    for slot in range(period):
+    for slot in slots or range(period):
         while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // turns[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        schedule.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // turns[source], source, block + 1))
+            _, stream, block = heapq.heappop(waiting)
+            deadline = -(-(block // members[stream] + 1) * period // turns[stream])
+            heapq.heappush(released, (deadline, stream, block))
+        _, stream, block = heapq.heappop(released)
+        schedule.append((stream, block))
+        heapq.heappush(waiting, queued(stream, block + 1))
     return schedule
 
 
+def taken_after(
+    turns: Sequence[int], members: Sequence[int], taken: Sequence[int], slots: range
+) -> list[int]:
+    """What ``taken`` is after ``earliest_deadline_first``, without going slot by slot.
+
+    Blocks that are due within ``slots`` come first. The slots that they leave free go to the blocks
+    whose windows reach past the end, of which each source has at most one.
+    """
+    period, counts, sources = int(np.dot(turns, members)), np.array(turns), np.array(members)
+    n_due = _scaled(counts, slots.stop, period)
+    after = np.maximum(n_due * sources, taken)
+    owners = np.repeat(np.arange(len(turns)), after - taken)
+    blocks = ranges(np.array(taken), after - taken) // sources[owners]
+    releases = np.maximum(_scaled(blocks, period, counts[owners]) - slots.start, 0)
+    spare = np.cumsum(1 - np.bincount(releases, minlength=len(slots)))
+    free_before = np.maximum.accumulate(np.append(0, spare))
+
+    opens = np.clip(_scaled(n_due, period, counts) - slots.start, 0, len(slots))
+    order, released = np.argsort(opens), []
+    rooms = np.diff(free_before[opens[order]], append=free_before[-1])
+    deadlines = (-_scaled(-n_due - 1, period, counts)).tolist()
+    after, limits = after.tolist(), ((n_due + 1) * sources).tolist()
+    for stream, room in zip(order.tolist(), rooms.tolist()):
+        heapq.heappush(released, (deadlines[stream], stream))
+        while room:
+            first = released[0][1]
+            step = min(room, limits[first] - after[first])
+            after[first] += step
+            room -= step
+            if after[first] == limits[first]:
+                heapq.heappop(released)
+    return after
+
+
+def _scaled(numbers: np.ndarray, factor: int, divisor: np.ndarray | int) -> np.ndarray:
+    """``numbers * factor // divisor``. The product may overflow, as only the remainder needs it."""
+    estimate = (numbers * (factor / divisor)).astype(np.int64)
+    return estimate + (numbers * factor - estimate * divisor) // divisor
+
+
 def mix(
     sized: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     total: int | None = None,
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
@@ -119,8 +187,11 @@ def mix(
         sized: ``doc_id``, ``source`` and ``size`` in any unit, such as characters or tokens. A
             size that is null or below 1 counts as 1. Repeated rows are separate documents, other
             columns are ignored, and an empty table gives an empty mix. It is read several times.
+        weights: Given by name, or as a table of any length with one row of ``source`` and
+            ``weight`` per source, in the unit of ``size``. A source without a row has weight 0.
         total: The size of the mix. Sources that are too small for their share are repeated, in a
-            new order each time. By default, the largest mix that repeats nothing.
+            new order each time. By default, the largest mix that repeats nothing, or the sum of
+            the weights if they are a table.
 
     Returns:
         One row for each part of a document that lies in one block, with ``doc_id`` and ``source``:
@@ -134,15 +205,10 @@ def mix(
 
         A document of a source with weight 0 has one row, unselected and with a null schedule.
     """
-    spark, shares = sized.sparkSession, weights.shares()
-    docs = _with_streams(sized, list(weights.named))
-    sizes = dict(docs.groupBy("stream").agg(F.sum("size")).collect())
-    if total is None:
-        total = min((size / shares[at] for at, size in sizes.items() if shares[at]), default=0)
-    turns = turns_per_period(shares)
-    quotas = {stream: round(shares[stream] * total) for stream in sizes}
-    plan = [(at, turns[at], quota, max(1, -(-quota // sizes[at]))) for at, quota in quotas.items()]
-    planned = docs.join(_broadcast(spark, plan, "stream", "turns", "quota", "epochs"), "stream")
+    if isinstance(weights, Weights):
+        planned, turns, members = _planned_by_name(_with_sizes(sized), weights, total)
+    else:
+        planned, turns, members = _planned_by_table(_with_sizes(sized), weights, total, block_size)
 
     parts = _cut_into_blocks(_laid_end_to_end(planned.filter("turns > 0"), seed), block_size)
     unused = planned.filter("turns = 0").select(
@@ -153,34 +219,94 @@ def mix(
         F.col("size").alias("length"),
         F.lit(False).alias("selected"),
     )
-    return _scheduled(parts, turns, block_size).unionByName(unused, allowMissingColumns=True)
+    scheduled = _scheduled(parts, turns, members, block_size)
+    return scheduled.unionByName(unused, allowMissingColumns=True)
 
 
-def _broadcast(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str) -> DataFrame:
-    """For tables with one row per named source or per slot of a period."""
+def _with_sizes(sized: DataFrame) -> DataFrame:
+    size = F.greatest(F.col("size").cast("long"), F.lit(1))
+    return sized.select("doc_id", "source", size.alias("size"))
+
+
+def _planned_by_name(
+    docs: DataFrame, weights: Weights, total: int | None
+) -> tuple[DataFrame, list[int], list[int]]:
+    """The documents with their source's part in the mix, and each stream's turns and members."""
+    docs, shares = _with_streams(docs, list(weights.named)), weights.shares()
+    sizes = dict(docs.groupBy("stream").agg(F.sum("size")).collect())
+    if total is None:
+        total = min((size / shares[at] for at, size in sizes.items() if shares[at]), default=0)
+    turns = turns_per_period(shares)
+    quotas = {stream: round(shares[stream] * total) for stream in sizes}
+    rows = [(at, turns[at], quota, max(1, -(-quota // sizes[at]))) for at, quota in quotas.items()]
+    plan = _broadcast(docs.sparkSession, rows, "stream", "turns", "quota", "epochs")
+    planned = docs.join(plan, "stream").withColumns({"member": F.lit(0), "members": F.lit(1)})
+    return planned, turns, [1] * len(turns)
+
+
+def _planned_by_table(
+    docs: DataFrame, weights: DataFrame, total: int | None, block_size: int
+) -> tuple[DataFrame, list[int], list[int]]:
+    """Like ``_planned_by_name``, but only the streams are collected, never the sources.
+
+    A period is about as long as the mix or longer, so rounding a weight to whole turns costs less
+    than a block.
+    """
+    weight = F.col("weight")
+    weights = weights.select("source", weight.cast("double")).filter(weight > 0)
+    whole = weights.agg(F.sum(weight)).first()[0] or 1
+    total = whole if total is None else total
+    slots = max(MAX_PERIOD, round(total / block_size))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("size"))
+    quota = F.bround(weight * (total / whole)).cast("long")
+    sources = lookup(sizes, weights, ["source"], "inner").withColumns(
+        {
+            "turns": F.greatest(F.bround(weight / whole * slots).cast("long"), F.lit(1)),
+            "quota": quota,
+            "epochs": F.greatest(F.ceil(quota / F.col("size")), F.lit(1)),
+            "draw": F.xxhash64("source"),
+        }
+    )
+    piece, order = F.struct("size", F.shiftright("draw", 58)), ["size", "draw", "source"]
+    ranked = running(sources, piece, ["turns"], order, {"rank": (F.sum, F.lit(1))})
+    member = (F.col("rank") - 1).alias("member")
+    sources = store(ranked.select("source", "turns", "quota", "epochs", member))
+
+    streams = sorted(sources.groupBy("turns").count().collect())
+    rows = [(at, *stream) for at, stream in enumerate(streams)]
+    planned = lookup(docs, sources, ["source"]).fillna({"turns": 0})
+    numbers = _broadcast(docs.sparkSession, rows, "stream", "turns", "members")
+    turns, members = [[stream[at] for stream in streams] for at in range(2)]
+    return planned.join(numbers, "turns", "left"), turns, members
+
+
+def _batch(rows: Sequence[Sequence[int]], names: Sequence[str]) -> pa.RecordBatch:
     columns = [pa.array([row[at] for row in rows], pa.int64()) for at in range(len(names))]
-    return F.broadcast(spark.createDataFrame(pa.table(columns, names=names)))
+    return pa.record_batch(columns, names=names)
 
 
-def _with_streams(sized: DataFrame, named: Sequence[str | None]) -> DataFrame:
+def _broadcast(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str) -> DataFrame:
+    """For tables with one row per stream or per slot of a short period."""
+    return F.broadcast(spark.createDataFrame(pa.Table.from_batches([_batch(rows, names)])))
+
+
+def _with_streams(docs: DataFrame, named: Sequence[str | None]) -> DataFrame:
     """A stream is a named source, by its position, or all other sources together."""
     numbers = pa.array(range(len(named)), pa.int64())
     table = pa.table({"name": pa.array(named, pa.string()), "stream": numbers})
-    streams = F.broadcast(sized.sparkSession.createDataFrame(table))
-    size = F.greatest(F.col("size").cast("long"), F.lit(1))
-    docs = sized.select("doc_id", "source", size.alias("size"))
+    streams = F.broadcast(docs.sparkSession.createDataFrame(table))
     joined = docs.join(streams, F.col("source").eqNullSafe(F.col("name")), "left")
     return joined.drop("name").fillna({"stream": len(named)})
 
 
 def _laid_end_to_end(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``first`` and ``end`` in the shuffled stream, which is summed up in many pieces."""
+    """Add ``first`` and ``end`` in the shuffled source, which is summed up in many pieces."""
     drawn = docs.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
     piece_bits = (2 * shuffle_partitions(docs.sparkSession)).bit_length()
     piece = F.shiftleft("epoch", piece_bits) + F.shiftright("draw", 64 - piece_bits)
     order = ["draw", "doc_id", "source"]
-    summed = running(drawn, piece, ["stream"], order, {"end": (F.sum, F.col("size"))})
+    summed = running(drawn, piece, ["stream", "member"], order, {"end": (F.sum, F.col("size"))})
     return summed.withColumn("first", F.col("end") - F.col("size"))
 
 
@@ -193,11 +319,40 @@ def _cut_into_blocks(docs: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _scheduled(parts: DataFrame, turns: Sequence[int], block_size: int) -> DataFrame:
-    period = sum(turns)
-    slots = [(*taken, slot) for slot, taken in enumerate(earliest_deadline_first(turns))]
-    schedule = _broadcast(parts.sparkSession, slots, "stream", "turn", "slot_in_period")
-    placed = parts.withColumn("turn", F.expr("block % turns")).join(schedule, ["stream", "turn"])
+def _one_period(spark: SparkSession, turns: Sequence[int], members: Sequence[int]) -> DataFrame:
+    """The ``stream`` and ``turn`` of each ``slot_in_period``."""
+    period = int(np.dot(turns, members))
+
+    def stretch(start: int) -> range:
+        return range(start, min(start + _STRETCH_SLOTS, period))
+
+    def rows(start: int, taken: Sequence[int]) -> list[tuple[int, int, int]]:
+        schedule = earliest_deadline_first(turns, members, taken, stretch(start))
+        return [(*block, slot) for slot, block in enumerate(schedule, start)]
+
+    def work_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, taken in zip(*batch.columns):
+                yield _batch(rows(start.as_py(), taken.as_py()), _SCHEDULE_COLUMNS)
+
+    if period <= _STRETCH_SLOTS:
+        return _broadcast(spark, rows(0, ()), *_SCHEDULE_COLUMNS)
+    starts, states = range(0, period, _STRETCH_SLOTS), [np.zeros(len(turns), np.int64)]
+    for start in starts[:-1]:
+        states.append(np.array(taken_after(turns, members, states[-1], stretch(start))))
+    stretches = spark.createDataFrame(pa.table({"start": starts, "taken": states}))
+    dealt = stretches.repartition(min(len(starts), shuffle_partitions(spark)))
+    return store(dealt.mapInArrow(work_out, "stream long, turn long, slot_in_period long"))
+
+
+def _scheduled(
+    parts: DataFrame, turns: Sequence[int], members: Sequence[int], block_size: int
+) -> DataFrame:
+    period, schedule = int(np.dot(turns, members)), _one_period(parts.sparkSession, turns, members)
+    turn = F.expr("block % turns * members + member")
+    placed = parts.withColumn("turn", turn).join(schedule, ["stream", "turn"])
+    # A block's number times a long period doesn't fit in 64 bits.
+    wide_period = f"cast({period} as decimal(17))"
     slot = F.expr(f"block div turns * {period} + slot_in_period")
     return placed.select(
         "doc_id",
@@ -208,8 +363,8 @@ def _scheduled(parts: DataFrame, turns: Sequence[int], block_size: int) -> DataF
         (F.col("first") < F.col("quota")).alias("selected"),
         (F.col("turns") / period).alias("weight"),
         "block",
-        F.expr(f"block * {period} div turns").alias("release"),
-        F.expr(f"((block + 1) * {period} + turns - 1) div turns").alias("deadline"),
+        F.expr(f"block * {wide_period} div turns").alias("release"),
+        F.expr(f"((block + 1) * {wide_period} + turns - 1) div turns").alias("deadline"),
         slot.alias("slot"),
         (slot * block_size + F.col("offset")).alias("position"),
     )

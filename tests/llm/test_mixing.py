@@ -13,6 +13,7 @@ from adweave.llm.mixing import (
     earliest_deadline_first,
     even_weights,
     mix,
+    taken_after,
     turns_per_period,
 )
 from tests.llm.build import ODD_TEXTS, documents, with_clashing_columns
@@ -42,6 +43,24 @@ def test_every_prefix_of_a_schedule_is_within_one_block_of_the_weights(turns):
             assert abs(taken[each] - Fraction(slots * count, sum(turns))) < 1
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.integers(1, 40), st.integers(1, 5)), min_size=1, max_size=8),
+    st.integers(1, 50),
+)
+def test_streams_worked_out_in_stretches_give_the_schedule_of_their_sources(streams, length):
+    turns, members = zip(*streams)
+    expected = earliest_deadline_first([count for count, size in streams for _ in range(size)])
+    found, taken = [], [0] * len(streams)
+    for start in range(0, len(expected), length):
+        slots = range(start, min(start + length, len(expected)))
+        for stream, turn in earliest_deadline_first(turns, members, taken, slots):
+            block, member = divmod(turn, members[stream])
+            found.append((sum(members[:stream]) + member, block))
+        taken = taken_after(turns, members, taken, slots)
+    assert found == expected
+
+
 def test_simple_weights_get_a_short_period_and_tiny_ones_a_turn():
     assert turns_per_period(Weights({"a": 1 / 3, "b": 1 / 6}, 0.5).shares()) == [2, 1, 3]
     assert turns_per_period(Weights({"a": 1, "b": 1e-9}).shares()) == [100_000, 1, 0]
@@ -77,7 +96,20 @@ def test_a_larger_mix_repeats_small_sources_however_rows_are_partitioned(corpus)
 
 def test_even_weights_take_small_sources_whole_and_cut_the_large(spark):
     rows = sized(spark, [(0, "a", 600), (1, "b", 300), (2, None, 70), (3, "c", 20), (4, "d", 10)])
-    assert even_weights(rows, 0.5, max_named=3) == Weights({"a": 200, "b": 200, None: 70}, 30)
+    expected = {"a": 200, "b": 200, None: 70, "c": 20, "d": 10}
+    assert dict(even_weights(rows, 0.5).collect()) == expected
+
+
+def test_each_of_many_equal_sources_loses_a_tenth_and_keeps_its_own_deadlines(spark):
+    rows = spark.range(100_000).selectExpr("id doc_id", "string(id % 10000) source", "10 size")
+
+    chosen = mix(rows, even_weights(rows), block_size=5).filter("selected").toPandas()
+
+    assert chosen.groupby("source").length.sum().tolist() == [90] * 10_000
+    assert sorted(chosen.slot) == list(range(180_000)) and (chosen.weight == 1 / 10_000).all()
+    assert (chosen.release == chosen.block * 10_000).all()
+    assert (chosen.deadline == chosen.release + 10_000).all()
+    assert ((chosen.release <= chosen.slot) & (chosen.slot < chosen.deadline)).all()
 
 
 def test_odd_and_repeated_rows_are_all_placed(spark):
