@@ -123,6 +123,17 @@ def test_the_tries_know_the_ngrams_of_every_word_of_a_large_vocabulary(spark):
     assert [row.score for row in found] == pytest.approx(list(map(plain.score, scored)), abs=0.16)
 
 
+def test_the_trusted_model_knows_the_ngrams_of_every_word_of_a_large_vocabulary(spark):
+    training, scored = many_words(40_000)
+    plain, scored = PlainModel(training), [*scored, "w1 unseen w2 w3 unseen"]
+    model = fit_trusted_model(documents(spark, training), trust(spark, [1] * len(training)))
+
+    found = by_id(perplexities(documents(spark, scored), model))
+
+    expected = [10 ** -(plain.score(text) / (len(words_of(text)) + 1)) for text in scored]
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-4)
+
+
 def test_models_of_nothing_give_each_token_a_half(spark):
     nothing, docs = documents(spark, []), documents(spark, ["a b", "a b"], ids=[0, 0])
     counted, tries = fit_trusted_model(nothing, trust(spark, [])), fit_trie_model(nothing)
