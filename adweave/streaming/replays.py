@@ -302,6 +302,6 @@ def _joined_result(
 ) -> DataFrame:
     table = result_table(spark, out_dir, name)
     with replay(table, data_dir, final=final) as run:
-        arriving, waiting = read_feeds(spark, data_dir, streaming=True), read_feeds(spark, data_dir)
-        outputs.start_joined_results(run, arriving, waiting, {name: table}, lookback)
+        arriving = read_feeds(spark, data_dir, streaming=True)
+        outputs.start_joined_results(run, arriving, {name: table}, lookback)
     return table.read()
