@@ -46,8 +46,9 @@ class RequestGrid:
     @classmethod
     def fit(cls, sides: Sequence[DataFrame], scratch: str | None = None) -> RequestGrid:
         """Find the ids that would give one task too many rows, and size a grid for each."""
-        # Mostly there is none, and hashes are quicker to count than the ids.
-        hashed = [having(rows, REQUEST_ID).select(F.xxhash64(REQUEST_ID)) for rows in sides]
+        # Mostly there is none, and short hashes are quicker to count than the ids. Ids that share
+        # one can only cause a needless exact count.
+        hashed = [having(rows, REQUEST_ID).select(F.hash(REQUEST_ID)) for rows in sides]
         if not _oversized_requests([rows.toDF(REQUEST_ID) for rows in hashed]).count():
             return cls()
         return cls.of(materialize(hot_requests(sides), scratch))

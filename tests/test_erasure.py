@@ -33,3 +33,24 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_file_behind(spark, tmp
     assert erase() == files
     assert not [file for file in files if "child" in str(pq.ParquetFile(file).read().to_pylist())]
     assert_rows(tables["user_profile"].read().select("user_id", "user_age"), [("adult", None)])
+
+
+def test_an_erasure_reads_its_users_once(spark, tmp_path):
+    shown = [impression(user_id="kept"), impression(user_id="erased"), impression(user_id=None)]
+    feeds = read_feeds(spark, write_feeds(tmp_path, shown, bids=[bid(user_id="erased")]))
+    tables = result_tables(spark, f"{tmp_path}/out")
+    tables |= {feed.table: Table(spark, f"{tmp_path}/out/{feed.table}") for feed in FEEDS}
+    store_all(tables, feeds, F.lit(0.5), "build")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    users = feeds.bids.select("user_id").mapInArrow(counted, "user_id string")
+    erase_users(tables, users, F.lit(0.5), "request-1")
+
+    assert reads.value == 1
+    ages = tables["user_profile"].read().select("user_id", "user_age")
+    assert_rows(ages, [("kept", None), (None, None)])
