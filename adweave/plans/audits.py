@@ -6,6 +6,7 @@ the join itself explode.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,12 @@ from adweave.sources.tables import read_feeds, read_some
 
 _HOUR = timedelta(hours=1)
 _MICROS_PER_SECOND = 1_000_000
+
+# About the most rows of its request that an impression is compared with one by one.
+_MAX_COMPARED_ROWS = 1_000
+
 _COMPARED_FIELDS = ("user_id", "ad_campaign_id")
+_OTHER_FEEDS = (BIDS.name, CONVERSIONS.name)
 _LAG_LIMITS = {
     "within_2_minutes": timedelta(minutes=2),
     "within_1_hour": timedelta(hours=1),
@@ -110,39 +116,27 @@ def conversion_match_audit_query(spark: SparkSession, data_dir: str) -> DataFram
 def cross_feed_mismatch(feeds: Feeds) -> DataFrame:
     """Per website, how often a request's other rows disagree with its impression.
 
-    Pairs are counted, not built: an impression pairs with all of its request's rows in the other
-    feed, and differs from those that have a value but not its own. Each row is filed under its
-    request and under each of its values, so that one join brings all of these counts.
+    An impression is compared once with each combination of user and campaign in its request. Only
+    requests with too many rows for that are counted value by value, which shuffles far more.
     """
-    others, keys = (BIDS.name, CONVERSIONS.name), [REQUEST_ID, "field", "value"]
-    values = {REQUEST_ID: F.lit(""), **{field: F.col(field) for field in _COMPARED_FIELDS}}
-    entries = [F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()]
 
-    def filed(rows: DataFrame, feed: Feed) -> DataFrame:
+    def side(rows: DataFrame, feed: Feed) -> DataFrame:
         origin = F.col("website") if feed is IMPRESSIONS else F.lit(feed.name).alias("feed")
-        known = [F.isnotnull(field).alias(f"has_{field}") for field in _COMPARED_FIELDS]
-        each = rows.select(REQUEST_ID, origin, *known, F.inline(F.array(*entries)))
-        return having(each, REQUEST_ID, "value")
+        return having(rows, REQUEST_ID).select(REQUEST_ID, *_COMPARED_FIELDS, origin)
 
-    counts = []
-    for other in others:
-        of_feed = F.col("feed") == other
-        counts.append(F.count_if(of_feed).alias(f"{other}_rows"))
-        for field in _COMPARED_FIELDS:
-            with_value = F.count_if(of_feed & F.col(f"has_{field}"))
-            counts.append(with_value.alias(f"{other}_with_{field}"))
-    named = feeds.map(filed)
-    partners = named.bids.unionByName(named.conversions).groupBy(keys).agg(*counts)
-    impressions = lookup(named.impressions, partners, keys, "inner")
-
-    def total(count: Column, filed_under: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("field") == filed_under, count)))
+    impressions, conversions, bids = feeds.map(side)
+    partners = bids.unionByName(conversions)
+    crowded = HotKeys.find(partners, [REQUEST_ID], _MAX_COMPARED_ROWS)
+    if crowded.hashes is None:
+        counts = _pairs_by_combination(impressions, partners)
+    else:
+        ordinary, hot = zip(crowded.split(impressions), crowded.split(partners))
+        counts = _pairs_by_combination(*ordinary).unionByName(_pairs_by_value(*hot))
 
     def comparison(other: str, field: str) -> Column:
-        rows, with_value = F.col(f"{other}_rows"), F.col(f"{other}_with_{field}")
-        pairs = total(rows, REQUEST_ID)
-        comparable = total(F.when(F.col(f"has_{field}"), with_value), REQUEST_ID)
-        different = comparable - total(rows, field)
+        names = other, f"{other}_known_{field}", f"{other}_same_{field}"
+        pairs, comparable, same = [F.zeroifnull(F.sum(name)) for name in names]
+        different = comparable - same
         return F.struct(
             F.lit(other).alias("other_feed"),
             F.lit(field).alias("field"),
@@ -152,15 +146,56 @@ def cross_feed_mismatch(feeds: Feeds) -> DataFrame:
             F.try_divide(different, comparable).alias("mismatch_rate"),
         )
 
-    comparisons = [comparison(other, field) for other in others for field in _COMPARED_FIELDS]
+    comparisons = [comparison(other, field) for other in _OTHER_FEEDS for field in _COMPARED_FIELDS]
     return (
-        impressions.groupBy("website")
+        counts.groupBy("website")
         .agg(F.array(*comparisons).alias("comparisons"))
         .select("website", F.inline("comparisons"))
         .filter(F.col("pairs") > 0)
     )
 
 
+def _pairs_by_combination(impressions: DataFrame, partners: DataFrame) -> DataFrame:
+    """Rows that add up to each website's pairs per feed: all, and those known and same by field."""
+    theirs = [F.col(field).alias(f"their_{field}") for field in _COMPARED_FIELDS]
+    rows = [F.count_if(F.col("feed") == other).alias(other) for other in _OTHER_FEEDS]
+    combinations = partners.groupBy(REQUEST_ID, *theirs).agg(*rows)
+    counts = {other: F.col(other) for other in _OTHER_FEEDS}
+    for other, field in product(_OTHER_FEEDS, _COMPARED_FIELDS):
+        is_same = F.col(field) == F.col(f"their_{field}")
+        counts[f"{other}_known_{field}"] = F.when(F.isnotnull(is_same), F.col(other))
+        counts[f"{other}_same_{field}"] = F.when(is_same, F.col(other))
+    paired = lookup(impressions, combinations, [REQUEST_ID], "inner")
+    return paired.select("website", *[count.alias(name) for name, count in counts.items()])
+
+
+def _pairs_by_value(impressions: DataFrame, partners: DataFrame) -> DataFrame:
+    """The same as ``_pairs_by_combination``, without multiplying any rows.
+
+    Each row is filed under its request and under each of its values, so one join brings all counts.
+    """
+    keys = [REQUEST_ID, "field", "value"]
+    values = {REQUEST_ID: F.lit(""), **{field: F.col(field) for field in _COMPARED_FIELDS}}
+    entries = [F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()]
+
+    def filed(rows: DataFrame) -> DataFrame:
+        known = [F.isnotnull(field).alias(f"has_{field}") for field in _COMPARED_FIELDS]
+        return having(rows.select("*", *known, F.inline(F.array(*entries))), "value")
+
+    rows, counts, of_request = [], {}, F.col("field") == REQUEST_ID
+    for other in _OTHER_FEEDS:
+        of_feed = F.col("feed") == other
+        rows.append(F.count_if(of_feed).alias(other))
+        counts[other] = F.when(of_request, F.col(other))
+        for field in _COMPARED_FIELDS:
+            known, has_value = f"{other}_known_{field}", F.col(f"has_{field}")
+            rows.append(F.count_if(of_feed & has_value).alias(known))
+            counts[known] = F.when(of_request & has_value, F.col(known))
+            counts[f"{other}_same_{field}"] = F.when(F.col("field") == field, F.col(other))
+    paired = lookup(filed(impressions), filed(partners).groupBy(keys).agg(*rows), keys, "inner")
+    return paired.select("website", *[count.alias(name) for name, count in counts.items()])
+
+
 def cross_feed_mismatch_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often bids and conversions name another user or campaign than their impression."""
     return cross_feed_mismatch(read_feeds(spark, data_dir))
