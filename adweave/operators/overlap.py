@@ -15,6 +15,7 @@ def shared_weight(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
     Joining the entries to themselves would give a user with n items n * n rows. Here users are
     dealt to tasks, and each task multiplies its users' weight matrices and emits only the sums.
     Many items are cut into tiles, so that a task's memory is bounded whatever their number.
+    Ids stay in Arrow's buffers, since Python strings would take several times the memory.
 
     Args:
         entries: ``user``, ``item``, ``left`` and ``right``, one row per user and item. It is
@@ -30,27 +31,40 @@ def shared_weight(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
 
     def multiply(key, rows):
         import numpy as np
-        import pandas as pd
-
-        _, left_tile, right_tile = key
-        items, names = pd.factorize(rows["item"])
-        rows = rows.assign(user=pd.factorize(rows["user"])[0], item=items).sort_values("user")
-        left = rows[(rows["tile"] == left_tile) & (rows["left"] != 0)]
-        right = rows[(rows["tile"] == right_tile) & (rows["right"] != 0)]
-        left_weights, right_weights = left["left"].to_numpy(), right["right"].to_numpy()
-        right_items = right["item"].to_numpy()
-        # For each left entry, the run of right entries that belong to its user.
-        starts = right["user"].searchsorted(left["user"], "left")
-        lengths = right["user"].searchsorted(left["user"], "right") - starts
-
-        sums = np.zeros((len(names), len(names)))
-        for item, own in left.groupby("item").indices.items():
-            runs = lengths[own]
-            shared = np.repeat(starts[own] + runs - runs.cumsum(), runs) + np.arange(runs.sum())
+        import pyarrow as pa
+
+        def encoded(column):
+            return rows[column].dictionary_encode("encode").combine_chunks()
+
+        users, items = encoded("user").indices.to_numpy(), encoded("item")
+
+        def side(weight, tile):
+            """Its items' names, and each entry's user, number among these items, and weight."""
+            weights = rows[weight].to_numpy()
+            own = (rows["tile"].to_numpy() == tile.as_py()) & (weights != 0)
+            codes = items.indices.to_numpy()[own]
+            is_used = np.bincount(codes, minlength=len(items.dictionary)) > 0
+            numbers = is_used.cumsum(dtype=np.int32) - 1
+            return items.dictionary.filter(is_used), users[own], numbers[codes], weights[own]
+
+        left_names, left_users, left_items, left_weights = side("left", key[1])
+        right_names, right_users, right_items, right_weights = side("right", key[2])
+        # Each user's run of right entries.
+        order = np.argsort(right_users, kind="stable")
+        right_items, right_weights = right_items[order], right_weights[order]
+        lengths = np.bincount(right_users, minlength=users.max() + 1)
+        ends = lengths.cumsum()
+
+        sums = np.zeros((len(left_names), len(right_names)))
+        order = np.argsort(left_items, kind="stable")
+        for item, own in enumerate(np.split(order, np.bincount(left_items).cumsum())[:-1]):
+            runs = lengths[left_users[own]]
+            shared = np.repeat(ends[left_users[own]] - runs.cumsum(), runs) + np.arange(runs.sum())
             products = np.repeat(left_weights[own], runs) * right_weights[shared]
-            sums[item] = np.bincount(right_items[shared], products, len(names))
+            sums[item] = np.bincount(right_items[shared], products, len(right_names))
         a, b = sums.nonzero()
-        return pd.DataFrame({"left_item": names[a], "right_item": names[b], "weight": sums[a, b]})
+        columns = [left_names.take(a), right_names.take(b), sums[a, b]]
+        return pa.table(columns, ["left_item", "right_item", "weight"])
 
     def tile_pair(left: Column, right: Column) -> Column:
         return F.struct(left.alias("left_tile"), right.alias("right_tile"))
@@ -64,7 +78,7 @@ def shared_weight(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
         entries.withColumn("tile", F.pmod(F.hash("item"), F.lit(tiles)))
         .select("*", F.pmod(F.xxhash64("user"), F.lit(shards)).alias("shard"), F.inline(tile_pairs))
         .groupBy("shard", "left_tile", "right_tile")
-        .applyInPandas(multiply, "left_item string, right_item string, weight double")
+        .applyInArrow(multiply, "left_item string, right_item string, weight double")
         .groupBy("left_item", "right_item")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -108,6 +108,15 @@ def test_shared_weight_is_the_sum_over_common_users(spark, tile_items):
     assert_rows(shared_weight(frame, tile_items), [(*pair, n) for pair, n in expected.items() if n])
 
 
+def test_shared_weight_keeps_ids_out_of_python_objects(spark, capsys):
+    entries = [("u1", "a", 2, 0), ("u1", "b", 0, 3), ("u2", "c", 0, 0)]
+    frame = spark.createDataFrame(entries, "user string, item string, left int, right int")
+    product = shared_weight(frame)
+    product.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    assert_rows(product, [("a", "b", 6.0)])
+
+
 @pytest.mark.parametrize(("states", "density"), [(11, 0.7), (300, 0.01)])
 def test_expected_visits_are_those_of_the_inverted_matrix(spark, states, density):
     dice = np.random.default_rng(0)
