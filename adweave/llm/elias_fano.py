@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from adweave.llm.arrays import offsets_of
+from adweave.llm.arrays import offsets_of, ranges
 
 _HEADER_WORDS = 3
 
@@ -25,7 +25,8 @@ def encode(values: np.ndarray) -> np.ndarray:
 
     lows = np.zeros(size * low_bits // 64 + 2, np.uint64)
     low = values.astype(np.uint64) & np.uint64((1 << low_bits) - 1)
-    word, shift = np.divmod(np.arange(size, dtype=np.uint64) * np.uint64(low_bits), 64)
+    place = np.arange(size) * low_bits
+    word, shift = place >> 6, (place & 63).view(np.uint64)
     np.add.at(lows, word, low << shift)
     np.add.at(lows, word + 1, low >> 1 >> (63 - shift))
 
@@ -52,28 +53,36 @@ class EliasFano:
         return (self._select(indexes, ones=True) - indexes) << self._low_bits | self._low(indexes)
 
     def successors(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first number not below each of ``wanted``, and whether it is equal."""
-        value = np.minimum(wanted, self._largest)
-        high, low = value >> self._low_bits, value & (1 << self._low_bits) - 1
+        """The index of the first number not below each of ``wanted``, and whether it is equal.
+
+        Only the numbers that share their high part with a wanted one are read, and each only once.
+        """
+        high = np.minimum(wanted, self._largest) >> self._low_bits
+        is_asked = np.zeros((self._largest >> self._low_bits) + 1, bool)
+        is_asked[high] = True
+        asked = np.flatnonzero(is_asked)
         # The numbers with one high part lie between two zeros, in the order of their low parts.
-        end = self._select(high, ones=False) - high
-        begin = (self._select(np.maximum(high - 1, 0), ones=False) - high + 1) * (high > 0)
-        limit, unsettled = end.copy(), np.flatnonzero(begin < end)
-        while len(unsettled):
-            middle = (begin[unsettled] + limit[unsettled]) >> 1
-            is_below = self._low(middle) < low[unsettled]
-            begin[unsettled] = lower = np.where(is_below, middle + 1, begin[unsettled])
-            limit[unsettled] = upper = np.where(is_below, limit[unsettled], middle)
-            unsettled = unsettled[lower < upper]
-        is_equal = (begin < end) & (self._low(begin) == low) & (wanted == value)
-        return np.where(wanted == value, begin, self.size), is_equal
+        begin = (self._select(np.maximum(asked - 1, 0), ones=False) - asked + 1) * (asked > 0)
+        sizes = self._select(asked, ones=False) - asked - begin
+        numbers = np.repeat(asked << self._low_bits, sizes) | self._low(ranges(begin, sizes))
+        unread_before = np.empty(len(is_asked), np.int64)
+        unread_before[asked] = begin - offsets_of(sizes)[:-1]
+        at = np.searchsorted(numbers, wanted)
+        return at + unread_before[high], np.append(numbers, -1)[at] == wanted
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
+        if not self._low_bits:
+            return np.zeros_like(indexes)
         place = indexes * self._low_bits
         return self._from_byte[place >> 3] >> (place & 7) & (1 << self._low_bits) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The places of the ones, or the zeros, that have ``ranks`` of their kind before them."""
+        # With several ranks to a word, one scan of the bits is cheaper than a search for each.
+        if len(ranks) > 2 * len(self._highs):
+            words = self._highs if ones else ~self._highs
+            is_set = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+            return np.flatnonzero(is_set)[ranks]
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self._highs[word] if ones else ~self._highs[word]

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from adweave.llm.arrays import offsets_of, owners_of, run_offsets
+from adweave.llm.arrays import offsets_of, owners_of, paired, ranked, run_offsets
 from adweave.llm.elias_fano import EliasFano, encode
 from adweave.llm.kneser_ney import Lexicon, ShardModel, key_of, parts_of
 
@@ -71,8 +71,8 @@ class _Level:
 
         Every distinct question is asked once and in order, which keeps reads close together.
         """
-        asked, answer_of = np.unique(key_of(parents, labels), return_inverse=True)
-        parents, labels = parts_of(asked)
+        asked, answer_of = ranked(paired(parents, labels))
+        parents, labels = parents[asked].astype(np.int64), labels[asked]
         runs = run_offsets(parents)
         distinct, parent_of = parents[runs[:-1]], owners_of(runs)
         begin, end = self._pointers.at(distinct), self._pointers.at(distinct + 1)
@@ -101,7 +101,7 @@ class Trie:
         """What each trigram of keys adds to the base-10 logarithm of its text's probability."""
         first, middle, last = map(self._lexicon.ids, (first, middle, last))
         logs = self._lexicon.log_unigrams(last)
-        words, _ = self._words.find(np.zeros_like(middle), middle)
+        words = self._word_nodes(middle)
         rows = np.flatnonzero(words >= 0)
         words = words[rows]
 
@@ -115,3 +115,10 @@ class Trie:
         trigrams, _ = self._trigrams.find(pairs[possible], ranks[possible])
         logs[rows[possible[trigrams >= 0]]] = self._trigrams.logs(trigrams[trigrams >= 0])
         return logs
+
+    def _word_nodes(self, ids: np.ndarray) -> np.ndarray:
+        """The root's child for each id, or -1. Ids are few enough to tell apart without sorting."""
+        nodes = np.bincount(ids)
+        distinct = np.flatnonzero(nodes)
+        nodes[distinct] = self._words.find(np.zeros_like(distinct), distinct)[0]
+        return nodes[ids]

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adweave.llm.arrays import pack, portions, unpack
+from adweave.llm.arrays import pack, portions, ranked, unpack
 from adweave.llm.buckets import unite
 from adweave.llm.corpus import bounded_sample
 from adweave.llm.elias_fano import EliasFano, encode
@@ -75,3 +75,25 @@ def test_a_sample_is_bounded_and_takes_all_of_a_small_table(spark):
     rows = spark.range(20_000)
     assert 950 <= bounded_sample(rows, "id", 1_000).count() <= 1_000
     assert bounded_sample(rows, "id", 20_000).count() == 20_000
+
+
+@any_case
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_keys_of_any_width_are_ranked(values):
+    keys, distinct = np.array(values, np.int64), sorted(set(values))
+    places, ranks = ranked(keys)
+    assert keys[places].tolist() == distinct
+    assert ranks.tolist() == [distinct.index(value) for value in values]
+
+
+def test_many_lookups_read_each_coded_number_at_most_once(monkeypatch):
+    values, wanted = np.append(np.arange(0, 3_000, 3), 1 << 40), np.arange(3_000)
+    coded, read = EliasFano(encode(values)), []
+    low = coded._low
+    monkeypatch.setattr(coded, "_low", lambda indexes: read.extend(indexes) or low(indexes))
+
+    indexes, is_equal = coded.successors(wanted)
+
+    assert indexes.tolist() == np.searchsorted(values, wanted).tolist()
+    assert is_equal.tolist() == np.isin(wanted, values).tolist()
+    assert len(read) == len(set(read))
