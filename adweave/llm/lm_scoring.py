@@ -144,8 +144,10 @@ def _listed_word_scores(docs: DataFrame, vocabulary: Vocabulary, unigrams: np.nd
     """What each text's words add by themselves, taking the ``unlisted`` ones as unseen."""
     n_texts = vocabulary.id_counts[END]
     log_total = np.log10(training_tokens(vocabulary) + vocabulary.n_words + (n_texts > 0) + 1)
+    shared = vocabulary.shared
 
     def score(texts: pa.Array) -> list[pa.Array]:
+        vocabulary = shared.value
         hashes, offsets = word_hashes(texts)
         entries, text_of = vocabulary.entries(hashes), owners_of(offsets)
         unlisted, n_tokens = np.flatnonzero(entries < 0), np.diff(offsets) + 1

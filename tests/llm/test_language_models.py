@@ -1,6 +1,7 @@
 """The sharded trigram models, against Kneser-Ney smoothing written out with dictionaries."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 
 import pytest
@@ -166,3 +167,16 @@ def test_trigrams_predict_held_out_documents_better_than_unigrams(spark, sample_
     assert_rows(scores.drop("score"), corpus_sql(sample_dir, ADD_ONE_UNIGRAM_SCORES))
     held_out = scores.filter("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.9
+
+
+def test_a_model_reaches_the_tasks_in_a_few_bytes_per_word(spark):
+    texts = [" ".join(f"w{n}" for n in range(0, 6_000, step)) for step in (1, 2, 3)]
+    model = fit_trusted_model(documents(spark, texts), trust(spark, [1] * len(texts)))
+
+    sent = pickle.dumps((model.vocabulary, model.sharding))
+
+    assert len(sent) < 13 * 6_000
+    vocabulary, sharding = pickle.loads(sent)
+    for name in ("hashes", "counts", "ids", "id_counts"):
+        assert getattr(vocabulary, name).tolist() == getattr(model.vocabulary, name).tolist()
+    assert sharding.offsets.tolist() == model.sharding.offsets.tolist()
