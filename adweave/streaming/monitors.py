stream_unserved_bids: skip the state store when nothing waits

Symptom: Replaying stored bids and impressions to the end took 1,449 CPU seconds per input GB, for one join.
Evidence: On 0.07 GB, 84 of 94 JVM CPU seconds went to the two stages that put 4 million rows into RocksDB and deleted them one batch later.
Fix: A run that is final from its first start gets all rows in one batch, so the same join is now applied to that batch without state. Runs left open and existing checkpoints keep the state store and their cost.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1670 -> 381 s, shuffle 1.58 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.18 GB, longest task 64 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 8828 -> 1375 s, shuffle 9.90 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 6.95 GB, longest task 93 -> 11 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1482 -> 378 s, shuffle 1.58 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.18 GB, longest task 57 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -69,6 +69,7 @@ def unserved_bids(
     Bids aren't paired with impressions, which is quadratic for an id that is used over and over.
     The period in which a bid can be served covers the middle of one window of twice its length,
     so the bid is served exactly if one of the two impressions nearest that middle serves it.
+    Batch frames are taken for streams that have ended.
 
     Args:
         grid: Fitted to the bids alone: the ids whose bids are spread over several tasks.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from adweave.sources.files import as_archived, listed_files, read_whole_files, r
 from adweave.sources.tables import read_archive, read_feed, read_feeds, stored_bytes
 from adweave.streaming import lateness, monitors, outputs
 from adweave.streaming.ingest import read_ledger, start_ingest
+from adweave.streaming.joins import Side, append_joined
 from adweave.streaming.runs import StreamOptions, StreamRun
 
 _FILLED_PRICE_COLUMNS = (REQUEST_ID, "user_id", BIDS.time_column, "bid_price", "was_missing")
@@ -219,7 +221,9 @@ def stream_unserved_bids_query(
         bids = read_feed(spark, data_dir, BIDS, streaming=True)
         impressions = read_feed(spark, data_dir, IMPRESSIONS, streaming=True)
         grid = outputs.pinned_grid(run, [read_feed(spark, data_dir, BIDS)])
-        run.append_to("unserved_bids", monitors.unserved_bids(run, bids, impressions, grid), table)
+        sides = [Side(bids, ["ad_campaign_id", "application", "bid_price"]), Side(impressions)]
+        unserved = partial(monitors.unserved_bids, run, grid=grid)
+        append_joined(run, "unserved_bids", sides, unserved, table)
     return table.read()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -132,14 +133,15 @@ class StreamRun:
         """The ``rows`` that have a ``time``, allowed to be up to ``lateness`` behind.
 
         ``time`` is then on the stream clock. Pass what derives from it to ``with_real_times``.
-        A final run moves the watermark past all rows.
+        A final run moves the watermark past all rows. In a batch frame no row is late.
         """
-        if not self._is_listening:
-            self.spark.streams.addListener(self._dropped)
-            self._is_listening = True
+        if rows.isStreaming:
+            rows = self.with_end_mark(rows, time)
+            if not self._is_listening:
+                self.spark.streams.addListener(self._dropped)
+                self._is_listening = True
         return (
-            self.with_end_mark(rows, time)
-            .withColumn(time, to_stream_clock(time))
+            rows.withColumn(time, to_stream_clock(time))
             .withWatermark(time, interval(lateness + _WATERMARK_STEP))
             .filter(F.col(time) < to_stream_clock(F.timestamp_seconds(F.lit(END_OF_TIME))))
         )
@@ -171,14 +173,26 @@ class StreamRun:
         with scoped_settings(self.spark, stream_settings(self._folder, self.options.total_bytes)):
             self.queries[name] = writer.start()
 
-    def append_to(self, name: str, rows: DataFrame, table: Table, mode: str = "append") -> None:
-        """Start a query that appends each batch of ``rows`` to ``table``, exactly once."""
+    def append_to(
+        self,
+        name: str,
+        rows: DataFrame,
+        table: Table,
+        mode: str = "append",
+        result_of: Callable[[MicroBatch], AbstractContextManager[DataFrame]] | None = None,
+    ) -> None:
+        """Start a query that appends each batch of ``rows`` to ``table``, exactly once.
+
+        Args:
+            result_of: Gives what to append in place of a batch's rows, for the length of the write.
+        """
 
         def append(batch: MicroBatch) -> None:
             if table.holds(batch.write_id):
                 _save_state_only(batch)
-            else:
-                table.append(batch.rows, batch.write_id)
+                return
+            with result_of(batch) if result_of else nullcontext(batch.rows) as result:
+                table.append(result, batch.write_id)
 
         self.start(name, rows, append, mode)
 
