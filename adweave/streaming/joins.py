stream_attribution_bounded: join a final run without state

Symptom: Replaying the three stored feeds to the end took 1,492 CPU seconds per input GB, for two left joins.
Evidence: On 0.07 GB, 93 of 102 JVM CPU seconds went to the two stages that stored every row in RocksDB, impressions once per join, and evicted them one batch later.
Fix: A run that is final from its first start now applies the same joins to its one batch, from a working copy of the columns they use. Runs left open and existing checkpoints keep the state store and their cost.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2162 -> 418 s, shuffle 1.39 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.05 GB, longest task 96 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 13360 -> 1535 s, shuffle 8.46 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 12.15 GB, longest task 146 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2156 -> 431 s, shuffle 1.38 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.01 GB, longest task 100 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adweave.feeds import EVENT_TIME, REQUEST_ID
 from adweave.operators.cleaning import having
 from adweave.session import partitions_for, scoped_settings, shuffle_partitions
+from adweave.sinks.scratch import materialize, scratch_folder
 from adweave.sinks.tables import Table
 from adweave.streaming.runs import MicroBatch, StreamRun
 
@@ -32,6 +33,22 @@ class Side(NamedTuple):
     rows: DataFrame
     columns: Sequence[str] = ()
 
+    @property
+    def used(self) -> list[str]:
+        return [REQUEST_ID, EVENT_TIME, *self.columns]
+
+    def as_events(self, number: int) -> DataFrame:
+        """Only the used columns: Spark can't prune the others once a batch has been handed over."""
+        return self.rows.select(*self.used, F.lit(number).alias("side"))
+
+    def from_events(self, events: DataFrame, number: int) -> DataFrame:
+        """This side's rows under the feed's schema again, with nulls in the unused columns."""
+        columns = [
+            name if name in self.used else F.lit(None).cast(kind).alias(name)
+            for name, kind in self.rows.dtypes
+        ]
+        return events.filter(F.col("side") == number).select(*columns)
+
 
 def append_joined(
     run: StreamRun, name: str, sides: Sequence[Side], join: Callable[..., DataFrame], table: Table
@@ -48,17 +65,18 @@ def append_joined(
         return
 
     name, settings = _current_attempt(run, name, table), _batch_settings(run)
-    used = [side.rows.select(REQUEST_ID, EVENT_TIME, *side.columns) for side in sides]
-    numbered = dict(enumerate(used, start=1))
-    tagged = [rows.withColumn("side", F.lit(number)) for number, rows in numbered.items()]
+    numbered = list(enumerate(sides, start=1))
+    tagged = [side.as_events(number) for number, side in numbered]
     arriving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     @contextmanager
     def joined(batch: MicroBatch) -> Iterator[DataFrame]:
         events = _without_late_rows(run, name, batch)
-        with scoped_settings(events.sparkSession, settings):
-            own = [events.filter(F.col("side") == n).select(numbered[n].columns) for n in numbered]
-            yield join(*own)
+        with scoped_settings(events.sparkSession, settings), scratch_folder(run.spark) as scratch:
+            # Each side scans the whole batch, but only its own part of a stored copy.
+            if len(sides) > 2:
+                events = materialize(events, scratch)
+            yield join(*[side.from_events(events, number) for number, side in numbered])
 
     # The end mark is on no side. It makes a first batch, and so the table, even without any files.
     run.append_to(name, run.with_end_mark(arriving, EVENT_TIME), table, result_of=joined)

@@ -55,7 +55,8 @@ def join_streams(
     """Clean and join the timed rows of the ``arriving`` streams, under their lateness limits.
 
     Missing prices stay missing, since no table below the join has a price. The bid's time is left
-    on the stream clock. Without a ``lookback``, no bid or conversion is ever forgotten.
+    on the stream clock. Without a ``lookback``, no bid or conversion is ever forgotten. Batch
+    frames are taken for streams that have ended.
 
     Args:
         at_start: The rows already waiting, as batch frames. At the first start they fix which

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.feeds import BIDS, CONVERSIONS, FEEDS, IMPRESSIONS, LANDED_AT, REQUEST_ID, Feed
+from adweave.feeds import BIDS, CONVERSIONS, FEEDS, IMPRESSIONS, LANDED_AT, REQUEST_ID, Feed, Feeds
 from adweave.functions.numbers import finite
 from adweave.functions.times import with_real_times
 from adweave.models.prices import fit_prices, with_predicted_price
@@ -128,17 +128,15 @@ def stream_attribution_bounded_query(
     table = output_table(spark, out_dir, "attributed_impressions")
     with replay(table, data_dir, final=final) as run:
         arriving = read_feeds(spark, data_dir, streaming=True)
-        joined = outputs.join_streams(run, arriving, read_feeds(spark, data_dir), lookback)
-        attributed = outputs.with_untimed_impressions(joined, arriving.impressions).select(
-            REQUEST_ID,
-            "user_id",
-            "ad_campaign_id",
-            IMPRESSIONS.time_column,
-            "conversion_type",
-            "device_type",
-            BIDS.time_column,
-        )
-        run.append_to("attribution", with_real_times(attributed, BIDS.time_column), table)
+        attributed = partial(_attributed, run, read_feeds(spark, data_dir), lookback)
+        # Another look-back is refused even if no batch comes to be joined.
+        outputs.pinned_rule(run, lookback)
+        sides = [
+            Side(arriving.impressions, ["user_id", "ad_campaign_id"]),
+            Side(arriving.conversions, ["conversion_type"]),
+            Side(arriving.bids, ["device_type"]),
+        ]
+        append_joined(run, "attribution", sides, attributed, table)
     return table.read()
 
 
@@ -273,6 +271,23 @@ def stream_late_bids_query(
     return lateness.bid_windows(counts)
 
 
+def _attributed(
+    run: StreamRun, at_start: Feeds, lookback: timedelta, *sides: DataFrame
+) -> DataFrame:
+    arriving = Feeds(*sides)
+    joined = outputs.join_streams(run, arriving, at_start, lookback)
+    attributed = outputs.with_untimed_impressions(joined, arriving.impressions).select(
+        REQUEST_ID,
+        "user_id",
+        "ad_campaign_id",
+        IMPRESSIONS.time_column,
+        "conversion_type",
+        "device_type",
+        BIDS.time_column,
+    )
+    return with_real_times(attributed, BIDS.time_column)
+
+
 def _fill_and_mark(bids: DataFrame, price: Column) -> DataFrame:
     return clean_bids(bids.withColumn("was_missing", finite("bid_price").isNull()), price)
 

@@ -1,12 +1,15 @@
 """Replays that join streams, whether they are final from the start or left open."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from adweave.session import scoped_settings
 from adweave.sinks.tables import Table
-from adweave.streaming.replays import stream_unserved_bids_query
-from tests.build import TICK, at, bid, impression, write_feeds
+from adweave.streaming.replays import stream_attribution_bounded_query, stream_unserved_bids_query
+from tests.build import TICK, at, bid, conversion, impression, write_feeds
 from tests.compare import assert_rows, rows
 
 # Each query, the feed whose unmatched rows it lists, and how to make such a row.
@@ -14,6 +17,7 @@ each_join = pytest.mark.parametrize(
     ("query", "feed", "row"),
     [
         (stream_unserved_bids_query, "bids", bid),
+        (stream_attribution_bounded_query, "impressions", impression),
     ],
 )
 
@@ -95,3 +99,41 @@ def test_a_bid_of_an_open_run_is_served_in_the_final_one(replay):
     assert replay(query, final=False, bids=[bid("served"), bid("missed")]).isEmpty()
     unserved = replay(query, impressions=[impression("served", at(10))])
     assert_rows(unserved.select("bid_req_id"), [("missed",)])
+
+
+def test_odd_impressions_are_attributed_alike_with_and_without_state(replay):
+    query = stream_attribution_bounded_query
+    times = {
+        "too old": at(days=-1) - TICK,
+        "oldest": at(days=-1),
+        "newest": at(2),
+        "too new": at(2) + TICK,
+        "untimed": None,
+    }
+    conversions = [conversion(time=time, conversion_type=name) for name, time in times.items()]
+    bids = [bid(time=time, device_type=name, user_id="u2") for name, time in times.items()]
+    feeds = {
+        "impressions": [impression(), impression(None), impression(time=None)] * 2,
+        "conversions": [*conversions, conversion(None), conversion(conversion_type=None)],
+        "bids": [*bids, bid(None, device_type="no id")],
+    }
+    replay(query, final=False, out="open", **feeds)
+
+    at_once = replay(query)
+
+    ends = ("oldest", "newest")
+    matched = [("r1", "u1", kind, device) for kind in ends for device in ends]
+    expected = [*matched, (None, "u1", None, None), ("r1", "u1", None, None)] * 2
+    assert_rows(at_once.select("bid_req_id", "user_id", "conversion_type", "device_type"), expected)
+    assert_rows(replay(query, out="open"), rows(at_once))
+
+
+def test_an_ended_attribution_keeps_its_lookback_and_takes_untimed_impressions(replay):
+    query = stream_attribution_bounded_query
+    assert replay(query).isEmpty()
+
+    written = replay(query, impressions=[impression("untimed", None)])
+
+    assert_rows(written.select("bid_req_id"), [("untimed",)])
+    with pytest.raises(ValueError, match="look-back"):
+        replay(partial(query, lookback=timedelta(hours=1)))
