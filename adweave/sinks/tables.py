@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -32,6 +32,7 @@ _APPEND, _REPLACE, _PARTITIONS, _REVISE = "append", "replace", "partitions", "re
 _REVISED_KEYS = "_revised/keys"
 _WRITE_ID = re.compile(r"[\w.-]+", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
+_ROW_COUNT_FILE = "_row_count.json"
 
 # A row whose partition value can't be a folder name goes to the null partition. The value is
 # kept in a column that is named for the partition column, with this in front.
@@ -93,6 +94,14 @@ class Table:
         writes = self._writes()
         return [f"{self.location}/{write.folder}" for write in writes[: -len(_current(writes))]]
 
+    def known_row_count(self) -> int | None:
+        """The number of current rows, if all come from one write that counted them."""
+        writes = _current(self._writes())
+        if len(writes) != 1:
+            return None
+        file = self.location / f"{writes[0].folder}/{_ROW_COUNT_FILE}"
+        return file.read_json() if file.exists() else None
+
     def append(
         self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
     ) -> str:
@@ -100,10 +109,18 @@ class Table:
         return self._write(rows, _APPEND, write_id, order_by)
 
     def replace(
-        self, rows: DataFrame, write_id: str | None = None, order_by: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        write_id: str | None = None,
+        order_by: Sequence[Column] = (),
+        counted: bool = False,
     ) -> str:
-        """Make ``rows`` the whole table. Readers of the old version can finish."""
-        return self._write(rows, _REPLACE, write_id, order_by)
+        """Make ``rows`` the whole table. Readers of the old version can finish.
+
+        Args:
+            counted: Whether to count the rows as they are written, for ``known_row_count``.
+        """
+        return self._write(rows, _REPLACE, write_id, order_by, counted=counted)
 
     def revise(self, rows: DataFrame, keys: DataFrame, write_id: str | None = None) -> str:
         """Put ``rows`` in place of all whose ``revision_key`` is in ``keys``. No other is read."""
@@ -192,6 +209,7 @@ class Table:
         order_by: Sequence[Column] = (),
         revised_keys: DataFrame | None = None,
         stamp: Column | None = None,
+        counted: bool = False,
     ) -> str:
         if write_id is None:
             write_id = uuid4().hex
@@ -201,6 +219,10 @@ class Table:
 
         stamp = F.current_timestamp() if stamp is None else stamp
         stored = self._arrange(rows, order_by).withColumn(UPDATED_TS, stamp)
+        if counted:
+            # After the last shuffle, where a task that is run again doesn't count twice.
+            written = Observation()
+            stored = stored.observe(written, F.count("*").alias("rows"))
         last = self._last_write()
         write = _Write(last.number + 1 if last else 0, kind, write_id)
         target = self.location / write.folder
@@ -213,6 +235,8 @@ class Table:
                 numbered_keys.write.parquet(f"{draft}/{_REVISED_KEYS}")
             # Empty writes have no data file, and folder names don't tell a partition's type.
             (draft / _SCHEMA_FILE).write_json(stored.schema.jsonValue())
+            if counted:
+                (draft / _ROW_COUNT_FILE).write_json(written.get["rows"])
             target.publish(draft)
         except Exception:
             draft.remove()

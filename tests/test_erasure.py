@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from adweave.feeds import FEEDS
 from adweave.plans.stewardship import erase_users, minors, store_all
-from adweave.sinks.result_tables import result_tables
+from adweave.sinks.result_tables import control_totals, result_tables
 from adweave.sinks.tables import Table
 from adweave.sources.tables import read_feeds
 from tests.build import bid, impression, write_feeds
@@ -54,3 +54,27 @@ def test_an_erasure_reads_its_users_once(spark, tmp_path):
     assert reads.value == 1
     ages = tables["user_profile"].read().select("user_id", "user_age")
     assert_rows(ages, [("kept", None), (None, None)])
+
+
+def test_stored_tables_are_counted_without_being_read_again(spark, tmp_path):
+    shown = [impression(), impression(None), impression(time=None), impression(website="")] * 2
+    bids = [bid(), bid(user_id=None, user_age=None)]
+    feeds = read_feeds(spark, write_feeds(tmp_path, shown, bids=bids))
+    tables = result_tables(spark, f"{tmp_path}/out")
+    tables |= {feed.table: Table(spark, f"{tmp_path}/out/{feed.table}") for feed in FEEDS}
+    store_all(tables, feeds, F.lit(0.5), "build")
+
+    sizes = control_totals(tables, total_of=None)
+
+    assert sizes.inputFiles() == []
+    assert_rows(sizes, [(name, table.read().count()) for name, table in tables.items()])
+
+
+def test_a_table_that_has_changed_since_it_was_counted_is_read(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(3), counted=True)
+
+    table.append(spark.range(2))
+    assert_rows(control_totals({"numbers": table}, total_of=None), [("numbers", 5)])
+    table.replace(spark.range(1))
+    assert_rows(control_totals({"numbers": table}, total_of=None), [("numbers", 1)])
