@@ -53,15 +53,18 @@ def attach_conversions(
 
 
 def join_feeds(
-    feeds: Feeds, rule: MatchRule = DEFAULT_RULE, scratch: str | None = None
+    feeds: Feeds,
+    rule: MatchRule = DEFAULT_RULE,
+    scratch: str | None = None,
+    grid: RequestGrid | None = None,
 ) -> DataFrame:
     """Left-join cleaned impressions to their conversions, then to their bids.
 
     Every match counts: two conversions and three bids give six rows, and no match gives one.
     Where feeds share a column, the impression's value is kept. Each feed is shuffled once. Hot
-    request ids, if there are any, are stored in ``scratch``.
+    request ids are searched for and stored in ``scratch``, unless their ``grid`` is given.
     """
-    return join_on_grid(feeds, rule, RequestGrid.fit(feeds, scratch))
+    return join_on_grid(feeds, rule, grid or RequestGrid.fit(feeds, scratch))
 
 
 def join_on_grid(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adweave.feeds import Feeds
 from adweave.operators import metrics
 from adweave.operators.matching import join_feeds
+from adweave.operators.request_grid import RequestGrid
 from adweave.sinks.scratch import materialize
 from adweave.sinks.tables import Table, output_table
 
@@ -48,9 +49,9 @@ def highest_spend_first() -> list[Column]:
     return [F.desc("avg_spent"), F.asc("window_start"), F.asc("user_id")]
 
 
-def build_results(cleaned: Feeds) -> dict[str, DataFrame]:
+def build_results(cleaned: Feeds, grid: RequestGrid | None = None) -> dict[str, DataFrame]:
     """The rows of the six tables by name. They read a working copy of the joined rows."""
-    joined = materialize(join_feeds(cleaned).select(*metrics.JOINED_COLUMNS))
+    joined = materialize(join_feeds(cleaned, grid=grid).select(*metrics.JOINED_COLUMNS))
     return {"avg_spent": metrics.avg_spent(cleaned.bids), **metrics.joined_results(joined)}
 
 

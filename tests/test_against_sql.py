@@ -38,6 +38,7 @@ WITH_HOT_KEY_PLANS = [
     "last_touch_attribution",
     "linear_attribution",
     "time_decay_attribution",
+    "user_erasure",
 ]
 
 WITH_WATERMARKS = [

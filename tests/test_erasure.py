@@ -1,16 +1,21 @@
 """Erasing users from stored tables."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adweave.feeds import FEEDS
-from adweave.plans.stewardship import erase_users, minors, store_all
+from adweave.operators.request_grid import RequestGrid
+from adweave.plans.stewardship import erase_users, minors, store_all, user_erasure_query
+from adweave.plans.stewardship_sql import USER_ERASURE
+from adweave.session import scoped_settings
 from adweave.sinks.result_tables import control_totals, result_tables
 from adweave.sinks.tables import Table
 from adweave.sources.tables import read_feeds
-from tests.build import bid, impression, write_feeds
-from tests.compare import assert_rows
+from tests.build import AS_IF_LARGE, at, bid, impression, write_feeds
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_an_interrupted_erasure_is_finished_and_leaves_no_file_behind(spark, tmp_path, monkeypatch):
@@ -78,3 +83,18 @@ def test_a_table_that_has_changed_since_it_was_counted_is_read(spark, tmp_path):
     assert_rows(control_totals({"numbers": table}, total_of=None), [("numbers", 5)])
     table.replace(spark.range(1))
     assert_rows(control_totals({"numbers": table}, total_of=None), [("numbers", 1)])
+
+
+def test_hot_requests_are_searched_once_though_the_erasure_cools_one(spark, tmp_path, monkeypatch):
+    shown = [impression(request) for request in ("hot", "cooled", None)] * 2
+    bids = [
+        *[bid("hot", at(-n), user_id=None) for n in range(20)],
+        *[bid("cooled", at(-n), user_id="child", user_age=17) for n in range(20)],
+    ]
+    folder = write_feeds(tmp_path, shown, bids=bids)
+    monkeypatch.setattr(RequestGrid, "fit", Mock(wraps=RequestGrid.fit))
+
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(user_erasure_query(spark, folder), folder, USER_ERASURE)
+
+    assert RequestGrid.fit.call_count == 1
