@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from adweave.session import in_session_copy
 from adweave.sinks.folders import Location
 from adweave.sinks.scratch import new_folder
 
@@ -222,7 +223,7 @@ class Table:
         if counted:
             # After the last shuffle, where a task that is run again doesn't count twice.
             written = Observation()
-            stored = stored.observe(written, F.count("*").alias("rows"))
+            stored = in_session_copy(stored).observe(written, F.count("*").alias("rows"))
         last = self._last_write()
         write = _Write(last.number + 1 if last else 0, kind, write_id)
         target = self.location / write.folder

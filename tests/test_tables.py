@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from adweave.session import in_parallel
@@ -156,3 +158,14 @@ def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
 
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert new_folder(cluster).startswith("hdfs:///shared/adweave-")
+
+
+def test_a_model_can_be_applied_after_a_counted_write(spark, tmp_path):
+    session = spark.newSession()
+    table = Table(session, str(tmp_path))
+    table.replace(session.range(2).toDF("label"), counted=True)
+    examples = table.read().withColumn("features", array_to_vector(F.array("label")))
+
+    scored = LogisticRegression(maxIter=1).fit(examples).transform(examples)
+
+    assert len(scored.collect()) == table.known_row_count() == 2
